@@ -1,0 +1,73 @@
+"""Makes ordinary Spark writes atomic and repeatable.
+
+Each write goes to a hidden folder and is then renamed into place, so it needs the atomic rename
+that streaming checkpoints need too. The final name carries a tag, such as a micro-batch id, and a
+write whose tag is already there is skipped. One job at a time may write to a folder.
+"""
+
+import re
+import uuid
+from collections.abc import Callable, Collection
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from wattloom.filesystem import FileSystem
+
+APPEND, REPLACE, MERGE = "append", "replace", "merge"
+_FOLDER_NAME = re.compile(rf"(\d{{10}})-({APPEND}|{REPLACE}|{MERGE})-([\w.-]+)")
+
+
+class Commit(NamedTuple):
+    number: int
+    kind: str
+    tag: str
+    folder: str
+
+
+def holds_commits(spark: SparkSession, path: str) -> bool:
+    return FileSystem(spark, path).matches_any(f"{path}/[0-9]*-{{{APPEND},{REPLACE},{MERGE}}}-*")
+
+
+class CommitFolder:
+    """A folder of numbered, finished writes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self.files = FileSystem(spark, self.path)
+        self._written_here: set[Commit] = set()
+
+    def commits(self) -> list[Commit]:
+        """The finished writes, oldest first."""
+        commits = []
+        for name in self.files.names(self.path):
+            match = _FOLDER_NAME.fullmatch(name)
+            if not match:
+                raise ValueError(f"{self.path} holds {name}, which this library did not write")
+            commits.append(Commit(int(match[1]), match[2], match[3], f"{self.path}/{name}"))
+        return commits
+
+    def commit(self, kind: str, tag: str | None, write: Callable[[str], None]) -> Commit:
+        """Have ``write`` fill a new folder and publish it, unless the tag was published before."""
+        commits = self.commits()
+        for commit in commits:
+            if commit.tag == tag:
+                return commit
+        attempt = uuid.uuid4().hex
+        number = commits[-1].number + 1 if commits else 1
+        name = f"{number:010d}-{kind}-{tag or attempt}"
+        if not _FOLDER_NAME.fullmatch(name):
+            raise ValueError(f"a tag may hold letters, digits, '_', '.' and '-', not {tag!r}")
+
+        hidden = f"{self.path}/_writing-{attempt}"
+        write(hidden)
+        commit = Commit(number, kind, tag or attempt, f"{self.path}/{name}")
+        self.files.rename(hidden, commit.folder)
+        self._written_here.add(commit)
+        return commit
+
+    def discard_own(self, unused: Collection[Commit]) -> None:
+        """Remove those of the given writes that this very object made; leave all others."""
+        for commit in self._written_here.intersection(unused):
+            self.files.remove(commit.folder)
+            self._written_here.remove(commit)
