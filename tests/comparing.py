@@ -30,6 +30,7 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_statement(frame: DataFrame, name: str, data_dir: str) -> None:
     columns, expected = run_sql(sql_statements()[name], data_dir)
+    assert expected, "the tables give this query nothing to return"
     assert frame.columns == columns
     assert_same_rows(frame, expected)
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
@@ -15,15 +17,22 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def matches_any(self, pattern: str) -> bool:
-        return bool(self._system.globStatus(self._path(pattern)))
+    def first_name(self, folder: str) -> str:
+        """Some visible entry of a folder, found without listing it all; '' if there is none."""
+        if self.exists(folder):
+            entries = self._system.listStatusIterator(self._path(folder))
+            while entries.hasNext():
+                name = entries.next().getPath().getName()
+                if not name.startswith(_HIDDEN):
+                    return name
+        return ""
 
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder that Spark's readers would see; none if it is absent."""
         if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))

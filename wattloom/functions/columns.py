@@ -27,13 +27,13 @@ def quotient(number: ColumnOrName, divisor: int) -> Column:
     return F.call_function("div", as_column(number), F.lit(divisor))
 
 
-def evaluated_once(costly: Column) -> Column:
-    """The same value, computed once per row however many filters and fields use it.
+def evaluated_once(*costly: Column) -> Column:
+    """The same named columns, computed once per row however many filters use them.
 
     Catalyst copies a plain expression into each filter that it pushes down. It does not push
     filters through a generator.
     """
-    return F.explode(F.array(costly))
+    return F.inline(F.array(F.struct(*costly)))
 
 
 def collect_in_order(value: ColumnOrName, *order: ColumnOrName) -> Column:

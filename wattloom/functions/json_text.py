@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import ColumnOrName, as_column
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Field names for the parser's own use, which no message is expected to have.
+_CORRUPT = "wattloom_corrupt_record"
+_CHECKSUM = "wattloom_checksum"
 _WHITE_SPACE = " \t\r\n"
 
 
@@ -24,33 +23,35 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.coalesce(F.btrim(text, F.lit(_WHITE_SPACE)) == "", F.lit(True))
 
 
-def parse_object(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
-    """A struct of the given fields; null unless the text is one object whose fields fit them.
-
-    ``from_json`` alone stops after the first value and ignores whatever follows. So the text is
-    parsed as the first item of a list whose second item is a checksum of the text: the checksum
-    is only reached, in second place, if exactly one value came before it.
+def is_object(text: ColumnOrName) -> Column:
+    """Whether the text is exactly one well-formed JSON object.
 
-    A ``string`` field fits any JSON value and yields its text.
+    ``from_json`` stops after the first value and ignores whatever follows. So the text is parsed as
+    the first item of a list whose next item is a checksum of the text: the checksum is only reached,
+    in second place, if exactly one value came before it.
     """
-    checksum = F.xxhash64(text)
-    wrapped = F.concat(
-        F.lit('{"items":['), text, F.lit(',{" end":'), checksum.cast("string"), F.lit("}]}")
-    )
-    item = ", ".join(f"`{name}`: {kind}" for name, kind in {**fields, " end": "string"}.items())
-    parsed = F.from_json(wrapped, f"items array<struct<{item}>>, corrupt string", _STRICT)
+    checksum = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_CHECKSUM}":'), checksum, F.lit("}]"))
+    second = F.get(F.from_json(wrapped, f"array<struct<{_CHECKSUM}: string>>", _STRICT), 1)
+    opens_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
+    return F.coalesce(opens_object & (second[_CHECKSUM] == checksum), F.lit(False))
+
 
-    def first_item(result: Column) -> Column:
-        items = result["items"]
-        reached_end = F.get(items, 1)[" end"] == checksum.cast("string")
-        return F.when(result["corrupt"].isNull() & reached_end, F.get(items, 0))
+def parse_fields(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
+    """A struct of an object's fields, to be trusted only where :func:`fits` holds.
 
-    return F.get(F.transform(F.array(parsed), first_item), 0)
+    A ``string`` field takes any JSON value and yields its text.
+    """
+    schema = _schema({**fields, _CORRUPT: "string"})
+    return F.from_json(text, schema, {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT})
 
 
-def is_object(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one well-formed JSON object."""
-    return parse_object(text, {}).isNotNull()
+def fits(text: ColumnOrName, parsed: Column) -> Column:
+    """Whether the text is one object and each of the parsed fields has its declared type."""
+    # Nothing can follow an object whose only closing brace ends the text, which spares nearly all
+    # messages a second parse.
+    is_flat = as_column(text).rlike(r"\A\{[^}]*+\}\z")
+    return F.when(parsed[_CORRUPT].isNull(), is_flat | is_object(text)).eqNullSafe(True)
 
 
 def field_names(document: ColumnOrName) -> Column:
@@ -65,8 +66,7 @@ def to_message(*fields: ColumnOrName) -> Column:
 
 def from_message(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
     """The fields, as columns, of a message that is known to be well formed."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    return F.inline(F.array(F.from_json(text, schema)))
+    return F.inline(F.array(F.from_json(text, _schema(fields))))
 
 
 def with_number(document: Column, name: str, number: int) -> Column:
@@ -86,6 +86,10 @@ def with_number(document: Column, name: str, number: int) -> Column:
     return F.concat(F.lit("{"), F.array_join(pieces, ","), F.lit("}"))
 
 
+def _schema(fields: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in fields.items())
+
+
 def _members_text(document: Column) -> Column:
     """What stands between the outer braces of a well-formed object."""
     inside = F.regexp_extract(document, r"(?s)\{(.*)\}", 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import all_present, evaluated_once
 from wattloom.functions.csv_text import CsvLayout
-from wattloom.functions.json_text import is_blank, is_object, parse_object
+from wattloom.functions.json_text import fits, is_blank, is_object, parse_fields
 from wattloom.schemas import SENSOR_RECORD, THREE_FIELDS, TIME, USER_RECORD, VALUE
 
 REASON = "reason"
@@ -32,18 +32,23 @@ def reject_where(rows: DataFrame, **faults: Column) -> DataFrame:
     return rows.withColumn(REASON, F.coalesce(*earlier, *found))
 
 
+def raw_only_if_rejected(rows: DataFrame, raw: str) -> DataFrame:
+    """Blank the raw text of accepted rows, so that a cache holds it only for the quarantine."""
+    return rows.withColumn(raw, F.when(F.col(REASON).isNotNull(), F.col(raw)))
+
+
 def decode_json(messages: DataFrame, fields: Mapping[str, str], text: str = "payload") -> DataFrame:
     """Add the fields of each message, or the reason 'empty', 'not_object' or 'bad_type'."""
     record = F.col("_record")
-    fault = (
-        F.when(is_blank(text), "empty").when(is_object(text), "bad_type").otherwise("not_object")
-    )
-    return (
-        messages.select("*", evaluated_once(parse_object(text, fields)).alias("_record"))
-        .withColumns({name: record[name] for name in fields})
-        .withColumn(REASON, F.when(record.isNull(), fault))
-        .drop("_record")
+    reason = (
+        F.when(fits(text, record), None)
+        .when(is_blank(text), "empty")
+        .when(is_object(text), "bad_type")
+        .otherwise("not_object")
     )
+    parsed = messages.withColumn("_record", parse_fields(text, fields))
+    columns = evaluated_once(*(record[name].alias(name) for name in fields), reason.alias(REASON))
+    return parsed.select(*messages.columns, columns)
 
 
 def decode_sensor_messages(messages: DataFrame) -> DataFrame:
@@ -83,13 +88,13 @@ def decode_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         "_fields", layout.split(F.col("line_text"))
     )
     fields = layout.named(F.col("_fields"))
-    typed = F.struct(
+    typed = evaluated_once(
         fields["id"].try_cast("bigint").alias("sensor_id"),
         fields["value"].try_cast("double").alias(VALUE),
         layout.seconds(fields).alias(TIME),
         fields["value"].alias("value_text"),
     )
-    decoded = split.select(*lines.columns, F.inline(F.array(typed)))
+    decoded = split.select(*lines.columns, typed)
     good = all_present(*THREE_FIELDS) & (F.abs(VALUE) < float("inf"))
     return reject_where(decoded, bad_line=~good)
 

@@ -10,7 +10,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
@@ -80,7 +80,7 @@ class SeriesOrder:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
         self._is_hot: Column | None = None
-        self._block = F.lit(0)
+        self._cuts: list[Row] = []
 
         spark = rows.sparkSession
         hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
@@ -97,8 +97,7 @@ class SeriesOrder:
             n_rows = sum(row["count"] for row in largest)
             n_blocks = min(most_blocks, 2 * n_rows // hot_rows)
             self._is_hot = F.xxhash64(*self.keys).isin([row["series"] for row in largest])
-            block = self._find_block(rows.where(self._is_hot), n_rows, n_blocks)
-            self._block = F.when(self._is_hot, block).otherwise(0)
+            self._cuts = self._choose_cuts(rows.where(self._is_hot), n_rows, n_blocks)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column for each scan."""
@@ -106,7 +105,7 @@ class SeriesOrder:
 
     def scan_in_steps(self, rows: DataFrame, *steps: dict[str, Scan]) -> DataFrame:
         """Run scans that build on each other's columns, all on one shuffle."""
-        rows = rows.withColumn(BLOCK, self._block)
+        rows = self._with_block(rows)
         for scans in steps:
             rows = self._scan_blocks(rows, scans)
         return rows.drop(BLOCK)
@@ -145,29 +144,33 @@ class SeriesOrder:
             carries.append(scan.aggregate(F.col(name)).over(frame).alias(name))
         return totals.select(*self.keys, BLOCK, F.struct(*carries).alias("_carry"))
 
-    def _find_block(self, hot: DataFrame, n_rows: int, n_blocks: int) -> Column:
-        """Choose cuts from a small sample, as range partitioning does, and bisect among them."""
+    def _place(self, rows: DataFrame) -> Column:
+        """A struct of numbers that sorts all series, one after the other."""
         parts = [F.xxhash64(*self.keys)] + [
-            F.unix_micros(name) if hot.schema[name].dataType == TimestampType() else F.col(name)
+            F.unix_micros(name) if rows.schema[name].dataType == TimestampType() else F.col(name)
             for name in self.order
         ]
-        parts = [part.alias(f"part{index}") for index, part in enumerate(parts)]
-        places = hot.select(*parts)
-        fraction = min(1.0, SAMPLES_PER_BLOCK * n_blocks / n_rows)
-        sample = sorted(places.sample(fraction, seed=0).collect())
-        chosen = [sample[len(sample) * index // n_blocks] for index in range(1, n_blocks) if sample]
-        cuts_text = json.dumps([cut.asDict() for cut in chosen])
-        cuts = F.from_json(F.lit(cuts_text), ArrayType(places.schema))
-
-        def bisect(place: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                reached = F.get(cuts, passed + stride - 1) <= place
-                return F.when(reached, passed + stride).otherwise(passed)
+        return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
 
-            strides = [2**power for power in reversed(range(n_blocks.bit_length()))]
-            return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-        return F.get(F.transform(F.array(F.struct(*parts)), bisect), 0)
+    def _choose_cuts(self, hot: DataFrame, n_rows: int, n_blocks: int) -> list[Row]:
+        """Take evenly spaced places from a small sample, as range partitioning does."""
+        fraction = min(1.0, SAMPLES_PER_BLOCK * n_blocks / n_rows)
+        sample = sorted(hot.sample(fraction, seed=0).select(self._place(hot)).collect())
+        return [place for (place,) in sample[:: max(len(sample) // n_blocks, 1)][1:n_blocks]]
+
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        """Count the cuts at or before each hot row, by a bisection that stays in generated code."""
+        rows = rows.withColumn(BLOCK, F.lit(0))
+        if not self._cuts:
+            return rows
+        rows = rows.withColumn("_place", F.when(self._is_hot, self._place(rows)))
+        cuts_text = json.dumps([cut.asDict() for cut in self._cuts])
+        cuts = F.from_json(F.lit(cuts_text), ArrayType(rows.schema["_place"].dataType))
+        for power in reversed(range(len(self._cuts).bit_length())):
+            further = F.col(BLOCK) + 2**power
+            reached = F.col("_place") >= F.get(cuts, further - 1)
+            rows = rows.withColumn(BLOCK, F.when(reached, further).otherwise(F.col(BLOCK)))
+        return rows.drop("_place")
 
 
 def first_rows(

@@ -6,7 +6,7 @@ would depend on where the batches end. Here each device has its own watermark, w
 every reading.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from wattloom.functions.times import MINUTE, minute_of
 from wattloom.operators.ordering import SeriesOrder, max_before, min_before, running_max
 from wattloom.schemas import SENSOR, TIME
+from wattloom.session import materialize
 
 RELEASED, OPEN, LATE = "released", "open", "late"
 IDLE_GAP_MS = 1000
 
 
 def with_window_status(
-    readings: DataFrame, position: str = "arrival_seq", allowed_seconds: int = 0
+    readings: DataFrame,
+    position: str = "arrival_seq",
+    allowed_seconds: int = 0,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Tell for each placed reading whether it is released, still in an open window, or late.
 
@@ -29,6 +33,7 @@ def with_window_status(
     the arrival time of the closing reading.
 
     The readings are never sorted: it is enough to know the first arrival of each device and minute.
+    That much smaller table is used twice, so it is stored by ``keep``.
     """
     if allowed_seconds < 0:
         raise ValueError(f"the allowed disorder cannot be negative: {allowed_seconds}")
@@ -38,7 +43,7 @@ def with_window_status(
     reached = minute_of(F.col(TIME) - allowed_seconds)
     minute = F.explode(F.array_distinct(F.array("window_start", reached)))
     reaching = F.when(F.col("minute") == reached, F.col(position))
-    minutes = (
+    minutes = keep(
         readings.withColumn("minute", minute if allowed_seconds else reached)
         .groupBy("device", "minute")
         .agg(F.min(reaching).alias("position"), F.min_by("arrival_ms", reaching).alias("ms"))

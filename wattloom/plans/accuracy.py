@@ -63,7 +63,7 @@ def forecast_error_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     models = usable_models(load(spark, data_dir, "model_store"), LIVE_BUCKET)
-    minutes = materialize(minutes, "minute_errors")
+    minutes = materialize(minutes)
     return (
         with_model_in_force(minutes, models, F.col("minute_start"), ["model_version"])
         .where(F.col("model").isNotNull())

@@ -13,6 +13,7 @@ from wattloom.operators.series import COUNT_BATCH_ROWS, count_batch_no
 from wattloom.operators.user_functions import WindowFunction, apply_per_minute
 from wattloom.operators.windows import arrival_bounds, is_late, with_burst, with_watermark
 from wattloom.schemas import SENSOR, TIME, VALUE
+from wattloom.session import materialize
 from wattloom.sources.tables import load
 
 ALLOWANCES = (0, 10, 60, 120, 180)
@@ -98,11 +99,11 @@ def idle_source_periods(
     """When each device counts as idle, after a minute of silence, and when it wakes again."""
     readings = load(spark, data_dir, "readings")
     # No such silence fits inside a stretch of its own length, so only a stretch's ends matter.
-    stretches = readings.groupBy(
-        "device", (-floor_to("arrival_ms", idle_after_ms)).alias("newest_first")
-    ).agg(F.min("arrival_ms").alias("first_ms"), F.max("arrival_ms").alias("last_seen_ms"))
+    stretch = (-floor_to("arrival_ms", idle_after_ms)).alias("newest_first")
+    ends = F.min("arrival_ms").alias("first_ms"), F.max("arrival_ms").alias("last_seen_ms")
+    stretches = materialize(readings.groupBy("device", stretch).agg(*ends))
     order = SeriesOrder(stretches, ["device"], ["newest_first"])
-    end_of_data = readings.select(F.max("arrival_ms")).scalar()
+    end_of_data = stretches.select(F.max("last_seen_ms")).scalar()
     return (
         order.scan(stretches, resumed_ms=min_before("first_ms"))
         .withColumn("idle_from_ms", F.col("last_seen_ms") + idle_after_ms)

@@ -16,9 +16,9 @@ from wattloom.operators.model_lookup import (
 )
 from wattloom.operators.ordering import SeriesOrder, running_max
 from wattloom.schemas import MODELS, SENSOR, TIME, VALUE
-from wattloom.session import new_folder, side_by_side
-from wattloom.sinks.stores import SENSOR_VERSION
-from wattloom.sinks.table import Table, kept_by
+from wattloom.session import materialize, new_folder, side_by_side
+from wattloom.sinks.stores import SENSOR_VERSION, device_table
+from wattloom.sinks.table import Table
 from wattloom.sources.tables import load
 
 
@@ -30,18 +30,18 @@ def apply_uploads(
     Uploads may be applied in any order and in any portions. A portion is applied once per ``tag``.
     """
     spark = uploads.sparkSession
-    catalog = Table(spark, catalog_path, f"{MODELS}, n_uploads bigint", kept_by(*SENSOR))
+    catalog = device_table(spark, catalog_path, f"{MODELS}, n_uploads bigint", "model_version")
+    usable = uploads.where(is_usable_model()).withColumn("n_uploads", F.lit(1))
 
-    def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
+    def keep_latest(stored: DataFrame) -> DataFrame:
         upload = F.struct("uploaded_at", "model_id", "scaler", "weights", "intercept")
         return (
-            stored.unionByName(new.select(*stored.columns))
+            stored.unionByName(usable.select(*stored.columns))
             .groupBy(*SENSOR_VERSION)
             .agg(F.max(upload).alias("latest"), F.sum("n_uploads").alias("n_uploads"))
             .select(*SENSOR_VERSION, "latest.*", "n_uploads")
         )
 
-    usable = uploads.where(is_usable_model()).withColumn("n_uploads", F.lit(1))
     side_by_side(
         spark,
         lambda: catalog.merge(usable, keep_latest, tag),
@@ -51,7 +51,8 @@ def apply_uploads(
 
 
 def stored_minutes(actuals: DataFrame) -> DataFrame:
-    return placed(actuals).select(*SENSOR, truncated(TIME, MINUTE).alias("minute_start")).distinct()
+    minutes = placed(actuals).select(*SENSOR, truncated(TIME, MINUTE).alias("minute_start"))
+    return materialize(minutes.distinct())
 
 
 def model_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

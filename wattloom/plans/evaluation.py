@@ -39,7 +39,7 @@ def _root_mean(total: str) -> Column:
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-step predictions of the second half of each history, by a model of its first half."""
     actuals = load(spark, data_dir, "actual_values")
-    chunks = materialize(half_chunks(actuals, MIN_ROWS, "actual_id"), "chunks")
+    chunks = materialize(half_chunks(actuals, MIN_ROWS, "actual_id"))
     train = chunks.where(F.col("half") == TRAIN)
     model = linear.solve("moments").withField("scaler", F.col("scaler"))
     models = (
@@ -68,7 +68,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_pooled(actuals: DataFrame, output: str) -> DataFrame:
     """Fit one least-squares ``model`` to all sensors, publish it with their ``scalers``, score it."""
     spark = actuals.sparkSession
-    chunks = materialize(half_chunks(actuals, MIN_ROWS), "chunks")
+    chunks = materialize(half_chunks(actuals, MIN_ROWS))
     is_train = F.col("half") == TRAIN
     scalers = scalers_table(spark, f"{output}/scalers")
     scalers.replace(_scalers(chunks.where(is_train)))
@@ -132,7 +132,7 @@ def full_minutes(actuals: DataFrame) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of forecasting each full minute from the one before, by the model then in force."""
-    minutes = materialize(full_minutes(load(spark, data_dir, "actual_values")), "minutes")
+    minutes = materialize(full_minutes(load(spark, data_dir, "actual_values")))
     following = minutes.select(
         *SENSOR,
         plus_seconds("minute_start", -MINUTE).alias("minute_start"),

@@ -24,7 +24,7 @@ from wattloom.operators.model_lookup import (
 )
 from wattloom.operators.series import count_batch_no, latest_values, numbered_lines
 from wattloom.schemas import PREDICTION, SENSOR, TIME, VALUE
-from wattloom.session import cached, new_folder, side_by_side
+from wattloom.session import cached, new_folder, side_by_side, task_count
 from wattloom.sinks.stores import device_list, forecasts_table, reset_devices
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import load
@@ -63,7 +63,7 @@ def forecast_with_networks(
 
     def network_forecasts(rows: DataFrame) -> DataFrame:
         return forecast_rows(
-            rows,
+            rows.repartition(task_count(rows.sparkSession)),
             lstm.forecast("values", "model.scaler", "model"),
             F.col("model.network_id").alias("model_id"),
             F.lit(None).cast("string").alias("model_version"),

@@ -9,14 +9,15 @@ from wattloom.operators.cleaning import clean_minutes, last_per_second, to_actua
 from wattloom.operators.filters import placed
 from wattloom.schemas import ACTUALS, CREATED, FORECASTS, SENSOR, TIME, VALUE
 from wattloom.session import new_folder, side_by_side
-from wattloom.sinks.stores import reset_devices, sensor_table
-from wattloom.sinks.table import Table, kept_by_period
+from wattloom.sinks.stores import device_table, reset_devices
+from wattloom.sinks.table import Table, by_period
 from wattloom.sources.tables import load
 
 MERGED_SECONDS = """
     device string, sensor_id bigint, sensor_timestamp timestamp, sensor_energy_value double,
     merge_action string
 """
+WRITERS_PER_DAY = 8
 
 
 def clean_history(readings: DataFrame) -> DataFrame:
@@ -26,26 +27,25 @@ def clean_history(readings: DataFrame) -> DataFrame:
 
 def merged_seconds_table(spark: SparkSession, path: str) -> Table:
     """A table that holds each sensor and second once, partitioned by UTC day."""
-    layout = kept_by_period(F.unix_seconds(TIME), DAY, *SENSOR, TIME)
-    return Table(spark, path, MERGED_SECONDS, layout)
-
-
-def merge_seconds(table: Table, changes: DataFrame, tag: str | None = None) -> None:
-    """Insert or update cleaned seconds, rewriting only the days that they fall in."""
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        new = new.select(*SENSOR, TIME, F.struct(VALUE).alias("change"))
-        unchanged = F.col("change").isNull()
-        action = (
-            F.when(unchanged, F.col("merge_action"))
-            .when(F.col("merge_action").isNull(), "inserted")
-            .otherwise("updated")
-        )
-        value = F.when(unchanged, F.col(VALUE)).otherwise(F.col("change")[VALUE])
-        merged = stored.join(new, [*SENSOR, TIME], "full")
-        return merged.withColumns({VALUE: value, "merge_action": action})
-
-    table.merge(changes.select(*SENSOR, TIME, VALUE), combine, tag)
+    days = by_period(F.unix_seconds(TIME), DAY, WRITERS_PER_DAY)
+    return Table(spark, path, MERGED_SECONDS, [*SENSOR, TIME], days)
+
+
+def merge_readings(table: Table, readings: DataFrame, tag: str | None = None) -> None:
+    """Clean readings and insert or update their seconds, rewriting only the days they fall in."""
+    changes = clean_history(readings).select(*SENSOR, TIME, F.struct(VALUE).alias("change"))
+    unchanged = F.col("change").isNull()
+    outcome = {
+        VALUE: F.when(unchanged, F.col(VALUE)).otherwise(F.col("change")[VALUE]),
+        "merge_action": F.when(unchanged, F.col("merge_action"))
+        .when(F.col("merge_action").isNull(), "inserted")
+        .otherwise("updated"),
+    }
+    table.merge(
+        placed(readings).select(F.timestamp_seconds(TIME).alias(TIME)),
+        lambda stored: stored.join(changes, [*SENSOR, TIME], "full").withColumns(outcome),
+        tag,
+    )
 
 
 def restart_devices(actuals: Table, forecasts: Table, readings: DataFrame) -> None:
@@ -75,15 +75,15 @@ def actuals_minute_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = merged_seconds_table(spark, new_folder(spark, "merged_seconds"))
     stored = last_per_second(placed(load(spark, data_dir, "actual_values")), "actual_id", [VALUE])
     table.replace(stored.withColumn("merge_action", F.lit("kept")))
-    merge_seconds(table, clean_history(load(spark, data_dir, "readings")))
+    merge_readings(table, load(spark, data_dir, "readings"))
     return table.read()
 
 
 def device_restart_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored tables hold for each device after those with new readings are restarted."""
     folder = new_folder(spark, "restart")
-    actuals = sensor_table(spark, f"{folder}/actuals", ACTUALS)
-    forecasts = sensor_table(spark, f"{folder}/forecasts", FORECASTS)
+    actuals = device_table(spark, f"{folder}/actuals", ACTUALS)
+    forecasts = device_table(spark, f"{folder}/forecasts", FORECASTS)
     side_by_side(
         spark,
         lambda: actuals.append(load(spark, data_dir, "actual_values")),

@@ -13,7 +13,7 @@ from wattloom.operators.decoding import good_lines
 from wattloom.operators.series import numbered_lines
 from wattloom.schemas import TIME, VALUE
 from wattloom.session import materialize, new_folder
-from wattloom.sinks.device_csv import BATCH_FILE, DEVICE_FILE, DeviceCsvExport
+from wattloom.sinks.device_csv import BATCH_FILE, DEVICE_FILE, DeviceCsvExport, by_file
 from wattloom.sources.tables import load
 
 # Load profiles as id and scale, for device files and for batch files, and the least load of any.
@@ -40,21 +40,21 @@ def derive_series(
     lines: DataFrame, path: str, profiles: Mapping[int, str] = DEVICE_PROFILES
 ) -> DataFrame:
     """Write a scaled copy of each device file for each profile, and return the rows written."""
-    seconds = last_per_second(good_lines(lines, DEVICE_CSV), "line_no", ["value_text"], keys=["device"])
-    base = materialize(seconds, "base_series")
+    good = good_lines(lines, DEVICE_CSV)
+    base = materialize(last_per_second(good, "line_no", ["value_text"], keys=["device"]))
+    as_text = {"timestamp": F.concat(utc_text(TIME), F.lit("+00"))}
+    scaled = under_profiles(by_file(base, TIME).withColumns(as_text), profiles)
+    fields = scaled.withColumnsRenamed({"profile_id": "id", "watts": "aprt_power"})
+    DeviceCsvExport(lines.sparkSession, path, DEVICE_FILE).write(fields, TIME, "id")
+
     starts = base.groupBy("device").agg(F.min(TIME).alias("start"))
-    timed = base.join(starts, "device").withColumns(
-        {
-            "offset_seconds": F.col(TIME) - F.col("start"),
-            "timestamp_text": F.concat(utc_text(TIME), F.lit("+00")),
-        }
-    )
-    derived = under_profiles(timed, profiles).select(
-        "device", "profile_id", "offset_seconds", "timestamp_text", F.col("watts").alias("aprt_power")
+    return under_profiles(base.join(starts, "device").withColumns(as_text), profiles).select(
+        "device",
+        "profile_id",
+        (F.col(TIME) - F.col("start")).alias("offset_seconds"),
+        F.col("timestamp").alias("timestamp_text"),
+        F.col("watts").alias("aprt_power"),
     )
-    fields = derived.withColumnsRenamed({"profile_id": "id", "timestamp_text": "timestamp"})
-    DeviceCsvExport(lines.sparkSession, path, DEVICE_FILE).write(fields, "id", "offset_seconds")
-    return derived
 
 
 def tile_series(
@@ -68,13 +68,13 @@ def tile_series(
     Returns the statistics of each series, as taken from the written files.
     """
     needed = numbered_lines(lines, BATCH_CSV).where(F.col("row_no") <= n_points)
-    base = materialize(needed.select("device", "row_no", "n_rows", TIME, "value_text"), "base_series")
+    base = materialize(needed.select("device", "row_no", "n_rows", TIME, "value_text"))
     firsts = base.where(F.col("row_no") == 1).select(
         "device", F.col(TIME).alias("start"), F.col("n_rows").alias("n_base")
     )
     offsets = F.sequence(F.col("row_no") - 1, F.lit(n_points - 1), "n_base")
     points = (
-        under_profiles(base.join(firsts, "device"), profiles)
+        under_profiles(by_file(base.join(firsts, "device"), "row_no"), profiles)
         .withColumn("offset", F.explode(offsets))
         .withColumns(
             {

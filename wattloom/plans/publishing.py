@@ -14,7 +14,7 @@ from wattloom.operators.series import numbered_lines
 from wattloom.schemas import CREATED, SENSOR_MESSAGES, SENSOR_RECORD, THREE_FIELDS
 from wattloom.session import new_folder, side_by_side
 from wattloom.sinks.stores import BAD_LINES
-from wattloom.sinks.table import Table, kept_by
+from wattloom.sinks.table import Table
 from wattloom.sources.csv_files import read_lines
 from wattloom.sources.tables import table_path
 
@@ -31,13 +31,14 @@ def publish_csv(
     layout: CsvLayout = DEVICE_CSV,
     clock_start_ms: int | None = None,
     devices: Sequence[str] | None = None,
+    max_messages: int | None = None,
     tag: str | None = None,
 ) -> Table:
     """Append each file's good lines, in order, to its device's topic and quarantine the others.
 
     A message's id is its place among the file's good lines. With ``clock_start_ms``, messages carry
     a creation time from a clock that advances one second for each, without any waiting. Publishing
-    again under the same ``tag`` adds nothing.
+    again under the same ``tag`` adds nothing. ``max_messages`` cuts each file short, for a trial.
     """
     lines = of_devices(read_lines(spark, csv_path), devices)
     sent_ms = F.lit(clock_start_ms or 0) + F.col("row_no") * MS_PER_MESSAGE
@@ -50,7 +51,9 @@ def publish_csv(
             "topic": topic_name("device"),
         }
     )
-    topic = Table(spark, topic_path, PUBLISHED, kept_by("device", "message_id"))
+    if max_messages is not None:
+        messages = messages.where(F.col("row_no") <= max_messages)
+    topic = Table(spark, topic_path, PUBLISHED, ["topic", "message_id"])
     quarantine = Table(spark, quarantine_path, BAD_LINES)
     side_by_side(
         spark,

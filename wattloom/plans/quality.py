@@ -9,6 +9,7 @@ from wattloom.operators.filters import measured, placed
 from wattloom.operators.ordering import SeriesOrder, max_before
 from wattloom.operators.windows import LATE, with_window_status
 from wattloom.schemas import SENSOR, TIME, VALUE
+from wattloom.session import materialize
 from wattloom.sources.tables import load
 
 
@@ -26,7 +27,7 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of missing seconds of a sensor, and how much of it the per-minute fill covers."""
-    minutes = (
+    minutes = materialize(
         placed(load(spark, data_dir, "readings"))
         .groupBy(*SENSOR, minute_of(TIME).alias("minute"))
         .agg(seconds_seen(TIME).alias("seen"))

@@ -1,13 +1,16 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from wattloom.filesystem import FileSystem
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,6 +18,7 @@ DEFAULT_SETTINGS = {
     # Recording a Python stack for every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CACHING = threading.Lock()
 
 
 def build_session(
@@ -50,31 +54,50 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows that are costly to compute and needed more than once, and read them back."""
+def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    return spark.range(1, numPartitions=1).withColumns(columns).select(*columns)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write rows that are costly to compute and needed more than once, and read them back.
+
+    This cuts their lineage, outlives any executor, and tells Catalyst their true size.
+    """
     spark = rows.sparkSession
-    folder = new_folder(spark, name)
+    folder = folder or new_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions at the same time; wait for all, then raise the first error."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for run in runs:
-        run.result()
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block, in a new folder that is then removed."""
+    folder = new_folder(rows.sparkSession, "staged")
+    try:
+        yield materialize(rows, folder)
+    finally:
+        FileSystem(rows.sparkSession, folder).remove(folder)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Parts lost with an executor are recomputed."""
-    already_cached = rows.is_cached
+    # Without this setting a cache keeps every shuffle partition, and each becomes a tiny file.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with _CACHING, overridden(rows.sparkSession, coalescing):
+        rows.persist()
     try:
-        yield rows if already_cached else rows.persist()
+        yield rows
     finally:
-        if not already_cached:
-            rows.unpersist()
+        rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at the same time; wait for all, then raise the first error."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for run in runs:
+        run.result()
 
 
 @contextmanager

@@ -26,7 +26,7 @@ class Commit(NamedTuple):
 
 
 def holds_commits(spark: SparkSession, path: str) -> bool:
-    return FileSystem(spark, path).matches_any(f"{path}/[0-9]*-{{{APPEND},{REPLACE},{MERGE}}}-*")
+    return bool(_FOLDER_NAME.fullmatch(FileSystem(spark, path).first_name(path)))
 
 
 class CommitFolder:

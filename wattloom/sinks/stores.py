@@ -18,7 +18,8 @@ from wattloom.schemas import (
     SENSOR_MESSAGES,
     TIME,
 )
-from wattloom.sinks.table import Table, kept_by
+from wattloom.session import one_row
+from wattloom.sinks.table import Table, by_device
 
 TRAINING_REPORT = "n_rows bigint, train_rmse double, test_rmse double"
 BAD_LINES = f"{LINES}, reason string"
@@ -27,28 +28,28 @@ SENSOR_VERSION = ("bucket_name", *SENSOR, "model_version")
 DEVICE_VERSION = ("bucket_name", "device", "model_version")
 
 
-def sensor_table(spark: SparkSession, path: str, schema: str) -> Table:
-    """A table kept by device, in which each sensor's rows follow each other in time."""
-    return Table(spark, path, schema, kept_by("device", "sensor_id", TIME))
+def device_table(spark: SparkSession, path: str, schema: str, then_by: str = TIME) -> Table:
+    """A table kept by device, so that one device's rows can be replaced without the others'."""
+    return Table(spark, path, schema, [*SENSOR, then_by], by_device(spark, path))
 
 
 def actuals_table(spark: SparkSession, path: str) -> Table:
-    return sensor_table(spark, path, f"{ACTUALS}, cleaned_ms bigint")
+    return device_table(spark, path, f"{ACTUALS}, cleaned_ms bigint")
 
 
 def forecasts_table(spark: SparkSession, path: str) -> Table:
     """Forecasts with their origin: the input's place in its log, the step and the model."""
     origin = "input_position bigint, step int, model_id bigint, model_version string"
-    return sensor_table(spark, path, f"{FORECASTS}, {origin}")
+    return device_table(spark, path, f"{FORECASTS}, {origin}")
 
 
 def models_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, f"{MODELS}, {TRAINING_REPORT}", kept_by("device", "sensor_id"))
+    return device_table(spark, path, f"{MODELS}, {TRAINING_REPORT}", "uploaded_at")
 
 
 def networks_table(spark: SparkSession, path: str) -> Table:
     schema = f"{NETWORKS}, bucket_name string, model_version string, {TRAINING_REPORT}"
-    return Table(spark, path, schema, kept_by("device", "sensor_id"))
+    return device_table(spark, path, schema, "uploaded_at")
 
 
 def scalers_table(spark: SparkSession, path: str) -> Table:
@@ -64,8 +65,7 @@ def as_uploads(fitted: DataFrame, bucket: str, uploaded_at: Column | None = None
 
 
 def device_list(spark: SparkSession, devices: Sequence[str]) -> DataFrame:
-    names = F.lit(list(devices)).cast("array<string>")
-    return spark.range(1).select(F.explode(names).alias("device"))
+    return one_row(spark, device=F.explode(F.lit(list(devices)).cast("array<string>")))
 
 
 def reset_devices(
@@ -78,10 +78,11 @@ def reset_devices(
     """
     if new_rows is None and not table.tags():
         return
+    devices = devices.select("device").distinct()
+    names = devices.select(table_name("device").alias("_name"))
 
-    def combine(stored: DataFrame, restarted: DataFrame) -> DataFrame:
-        names = restarted.select(table_name("device").alias("_name"))
-        kept = stored.join(names, table_name("device") == F.col("_name"), "left_anti")
+    def rewrite(stored: DataFrame) -> DataFrame:
+        kept = stored.join(names, table_name("device") == F.col("_name"), "anti")
         return kept if new_rows is None else kept.unionByName(new_rows.select(*kept.columns))
 
-    table.merge(devices.select("device").distinct(), combine, tag)
+    table.merge(devices, rewrite, tag)

@@ -1,5 +1,6 @@
 """Output tables: Parquet folders that can be appended to, replaced and merged into."""
 
+import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -9,38 +10,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.functions.columns import floor_to
+from wattloom.functions.names import table_name
 from wattloom.session import cached
 from wattloom.sinks.commits import APPEND, MERGE, REPLACE, Commit, CommitFolder
 
 SHARDS_SETTING = "spark.wattloom.shards"
-DEFAULT_SHARDS = 8
+CORES_PER_SHARD = 16
 VERSIONS_KEPT = 3
 
 
 @dataclass(frozen=True)
-class Layout:
-    """Which partition folder a row goes to, and the order of the rows within a file."""
+class Partitioning:
+    """Which folder ``<name>=<value>`` a row goes to.
+
+    Each folder's rows are gathered in ``writers`` tasks, or in more if they are many. With no
+    writers given, every task writes the rows that it has.
+    """
 
     name: str
-    partition: Column
-    order: Sequence[str]
+    value: Column
+    writers: int | None
 
 
-def kept_by(name: str, *order: str) -> Layout:
-    """Keep the rows of a device or topic together, in order, in one of a fixed number of shards.
+def by_device(spark: SparkSession, path: str) -> Partitioning:
+    """Keep all rows of a device in one of a fixed number of shards.
 
-    A folder for each of millions of devices would swamp the file system. With shards, a reader of
-    one device opens one folder and skips the other devices by their Parquet statistics. Names that
-    differ only in case share a shard, since they share their stored rows.
+    A folder for each of millions of devices would swamp the file system. A new table gets
+    ``spark.wattloom.shards`` shards, by default one for every 16 cores, and keeps that number.
     """
-    shards = int(SparkSession.active().conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS)))
-    shard = F.pmod(F.xxhash64(F.lower(name)), F.lit(shards))
-    return Layout(f"{name}_shard_of_{shards}", shard, (name, *order))
+    log = CommitFolder(spark, path)
+    folders = (name for commit in reversed(log.commits()) for name in log.files.names(commit.folder))
+    existing = re.match(r"shard_of_(\d+)=", next(folders, ""))
+    default = max(spark.sparkContext.defaultParallelism // CORES_PER_SHARD, 1)
+    shards = int(existing[1] if existing else spark.conf.get(SHARDS_SETTING, str(default)))
+    shard = F.pmod(F.xxhash64(table_name("device")), F.lit(shards))
+    return Partitioning(f"shard_of_{shards}", shard, writers=1 if shards > 1 else None)
 
 
-def kept_by_period(seconds: Column, length: int, *order: str) -> Layout:
+def by_period(seconds: Column, length: int, writers: int = 1) -> Partitioning:
     """Partition by periods of event time, so that a merge of fresh rows leaves history alone."""
-    return Layout(f"period_of_{length}s", floor_to(seconds, length), order)
+    return Partitioning(f"period_of_{length}s", floor_to(seconds, length), writers)
 
 
 class Table:
@@ -49,6 +58,9 @@ class Table:
     Every write is all or nothing, and is done only once for each ``tag``. Nothing is overwritten
     in place, so a write that is stopped leaves the table as it was. A table that is only appended
     to is also a topic: any Spark reader or stream can follow its folder.
+
+    Files are sorted by ``order``, so that Parquet statistics lead a reader straight to the rows of
+    one device or topic. Only a table with a ``partitioning`` can be merged into.
     """
 
     def __init__(
@@ -56,12 +68,14 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: str | StructType,
-        layout: Layout | None = None,
+        order: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.layout = layout
+        self.order = order
+        self.partitioning = partitioning
         self.file_format = file_format
         self._log = CommitFolder(spark, path)
         self.path = self._log.path
@@ -75,10 +89,6 @@ class Table:
         commits = list(takewhile(lambda commit: commit.tag != before, self._log.commits()))
         return self._scan(self._live_folders(commits))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The current rows of only those partitions that the given rows would fall in."""
-        return self._scan(self._live_folders(self._log.commits(), self._partitions_of(rows)))
-
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         self._log.commit(APPEND, tag, lambda folder: self._write(rows, folder))
 
@@ -87,22 +97,22 @@ class Table:
         self._log.discard_own(self.unused())
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        tag: str | None = None,
+        self, touching: DataFrame, rewrite: Callable[[DataFrame], DataFrame], tag: str | None = None
     ) -> None:
-        """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows, changes)``."""
+        """Replace the partitions that the rows of ``touching`` fall in by ``rewrite(their rows)``.
+
+        What ``rewrite`` returns must fall in those same partitions.
+        """
         commits = self._log.commits()
         if not commits:
-            self.replace(combine(self._scan({}), changes), tag)
+            self.replace(rewrite(self._scan([])), tag)
             return
 
         def write(folder: str) -> None:
-            with cached(changes):
-                touched = self._partitions_of(changes)
-                stored = self._scan(self._live_folders(commits, touched))
-                self._write(combine(stored, changes), folder)
+            touched = self._partitions_of(touching)
+            self._write(rewrite(self._scan(self._live_folders(commits, touched))), folder)
+            if strays := set(self._log.files.names(folder)) - touched:
+                raise ValueError(f"a merge would drop the stored rows of {sorted(strays)}")
             # A partition that ends up without rows must still hide its earlier rows.
             for partition in touched:
                 self._log.files.make_folder(f"{folder}/{partition}")
@@ -112,12 +122,8 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
         """Put the rows in place of all stored rows with the same keys."""
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            kept = stored.join(changes.select(*keys), list(keys), "left_anti")
-            return kept.unionByName(changes.select(*self.schema.names))
-
-        self.merge(rows, combine, tag)
+        new = rows.select(*self.schema.names)
+        self.merge(new, lambda stored: stored.join(new, list(keys), "anti").unionByName(new), tag)
 
     def unused(self) -> list[Commit]:
         """The writes that none of the latest versions reads.
@@ -134,8 +140,8 @@ class Table:
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         """Folder names: at most one for each shard or period, however many rows there are."""
-        values = rows.select(self.layout.partition).distinct().collect()
-        return {f"{self.layout.name}={value}" for (value,) in values}
+        values = rows.select(self.partitioning.value).distinct().collect()
+        return {f"{self.partitioning.name}={value}" for (value,) in values}
 
     def _live_folders(
         self, commits: Sequence[Commit], partitions: Collection[str] | None = None
@@ -158,20 +164,21 @@ class Table:
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(1).select(F.inline(F.array(F.lit(None).cast(self.schema)))).limit(0)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.load(sorted(folders), self.file_format)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows = rows.select(*self.schema.names).to(self.schema)
-        if self.layout is None:
-            rows.write.save(folder, self.file_format)
-            return
-        # Rebalancing splits a partition that is too large for one task and merges small ones.
-        name = self.layout.name
-        (
-            rows.withColumn(name, self.layout.partition)
-            .hint("rebalance", name)
-            .sortWithinPartitions(name, *self.layout.order)
-            .write.save(folder, self.file_format, partitionBy=name)
-        )
+        folders = []
+        if self.partitioning:
+            folders = [self.partitioning.name]
+            rows = rows.withColumn(self.partitioning.name, self.partitioning.value)
+        if self.partitioning and self.partitioning.writers:
+            # Rebalancing splits a share that is too large for one task and joins small ones.
+            writer = F.pmod(F.xxhash64(*self.order), F.lit(self.partitioning.writers))
+            rows = rows.withColumn("_writer", writer).hint("rebalance", *folders, "_writer")
+        if self.order:
+            rows = rows.sortWithinPartitions(*folders, *self.order)
+        rows.drop("_writer").write.save(folder, self.file_format, partitionBy=folders)

@@ -9,7 +9,7 @@ from wattloom.operators.ordering import SeriesOrder, running_sum, series_sum
 from wattloom.operators.series import COUNT_BATCH_ROWS, count_batch_no
 from wattloom.schemas import TIME, VALUE
 from wattloom.sinks.named_files import write_named_files
-from wattloom.sinks.table import Table, kept_by
+from wattloom.sinks.table import Table
 from wattloom.sources.tables import table_path
 from wattloom.streaming.csv_feed import CsvJob
 from wattloom.streaming.job import MicroBatch, StreamConfig
@@ -26,7 +26,7 @@ class CountBatchIngest(CsvJob):
     def __init__(self, spark: SparkSession, config: StreamConfig, snapshots: str | None = None):
         super().__init__(spark, config)
         self.snapshots = snapshots or f"{self.work}/snapshots"
-        self.batched = Table(spark, self.sink_path, BATCHED, kept_by("device", "batch_no", "row_no"))
+        self.batched = Table(spark, self.sink_path, BATCHED, ["device", "batch_no", "row_no"])
         self.partial = self.own_table("partial", f"device string, line_no bigint, {_READING}")
         self.counts = self.own_table("counts", "device string, n_stored bigint")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.csv_text import CsvLayout
-from wattloom.operators.decoding import accepted, decode_lines, rejected
+from wattloom.operators.decoding import accepted, decode_lines, raw_only_if_rejected, rejected
 from wattloom.operators.filters import of_devices
 from wattloom.schemas import LINES
 from wattloom.sinks.stores import BAD_LINES
@@ -29,7 +29,10 @@ class CsvJob(StreamJob):
 
     def good_lines(self, batch: MicroBatch) -> DataFrame:
         """The batch's decoded good lines. Its bad lines go to the quarantine."""
-        lines = batch.rows if "line_no" in batch.rows.columns else number_lines(batch.rows)
-        decoded = batch.cache(decode_lines(lines, self.layout).drop("value_text"))
+        lines = batch.rows
+        if "line_no" not in lines.columns:
+            lines = number_lines(lines, batch.stage)
+        decoded = decode_lines(lines, self.layout).drop("value_text")
+        decoded = batch.cache(raw_only_if_rejected(decoded, "line_text"))
         batch.write(self.quarantine.append, rejected(decoded))
         return accepted(decoded).drop("line_text")

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.columns import collect_in_order
 from wattloom.functions.csv_text import DEVICE_CSV
-from wattloom.functions.schedule import RETRAIN_HOURS, is_trigger
+from wattloom.functions.schedule import RETRAIN_HOURS, is_trigger, slot_version
 from wattloom.functions.times import MINUTE, plus_seconds
-from wattloom.operators.cleaning import clean_minutes, to_actuals
+from wattloom.operators.cleaning import clean_minutes, minute_values, to_actuals
 from wattloom.operators.forecasting import linear_forecasts
 from wattloom.operators.model_lookup import LIVE_BUCKET, device_models
-from wattloom.operators.ordering import first_rows
-from wattloom.operators.series import TRAINING_ROWS, histories_at_triggers, latest_rows
+from wattloom.operators.ordering import SeriesOrder, first_rows, position, series_length
+from wattloom.operators.series import TRAINING_ROWS
 from wattloom.operators.training import fit_linear_models
 from wattloom.plans.publishing import MS_PER_MESSAGE
 from wattloom.plans.training import train_initial
@@ -32,10 +33,7 @@ from wattloom.streaming.csv_feed import CsvJob
 from wattloom.streaming.job import MicroBatch, StreamConfig
 from wattloom.streaming.minutes import OpenWindows, forecast_inputs
 
-RECENT_ACTUALS = """
-    actual_id bigint, device string, sensor_id bigint, sensor_timestamp timestamp,
-    sensor_energy_value double
-"""
+RECENT_MINUTES = "device string, sensor_id bigint, window_start bigint, values array<double>"
 
 
 class DeviceRun(CsvJob):
@@ -57,7 +55,7 @@ class DeviceRun(CsvJob):
         self.forecasts = forecasts_table(spark, f"{self.sink_path}/forecasts")
         self.models = models_table(spark, f"{self.sink_path}/models")
         self.windows = OpenWindows(self)
-        self.recent = self.own_table("recent_actuals", RECENT_ACTUALS)
+        self.recent = self.own_table("recent_minutes", RECENT_MINUTES)
         self.in_force = self.own_table("retrained_models", MODELS)
 
     def on_fresh_start(self) -> None:
@@ -75,7 +73,8 @@ class DeviceRun(CsvJob):
         readings = lines.withColumns(
             {"arrival_seq": F.col("line_no"), "arrival_ms": clock, CREATED: clock}
         )
-        minutes = batch.cache(clean_minutes(self.windows.release(batch, readings), clock="closed_ms"))
+        released = self.windows.release(batch, readings)
+        minutes = batch.stage(clean_minutes(released, clock="closed_ms"))
         batch.write(self.actuals.append, to_actuals(minutes))
 
         inputs = (
@@ -87,15 +86,8 @@ class DeviceRun(CsvJob):
 
     def _retrained_models(self, batch: MicroBatch, minutes: DataFrame) -> DataFrame:
         """Retrain at the batch's trigger minutes; return these models and those in force before."""
-        recent = batch.state(self.recent)
-        history = to_actuals(minutes).select(*recent.columns).unionByName(recent)
-        batch.write(self.recent.replace, latest_rows(history, TRAINING_ROWS - MINUTE))
-
-        slot_end = F.timestamp_seconds(F.col("window_start") + MINUTE).alias("slot_end")
-        due = minutes.where(is_trigger("window_start", self.hours)).select(*SENSOR, slot_end)
-        series = histories_at_triggers(history.join(due, list(SENSOR), "semi"), self.hours)
-        fitted = fit_linear_models(series.join(due, due.columns, "semi"))
-        new = batch.cache(as_uploads(fitted, LIVE_BUCKET, F.col("slot_end")))
+        fitted = fit_linear_models(self._histories_at_triggers(batch, minutes))
+        new = batch.stage(as_uploads(fitted, LIVE_BUCKET, F.col("slot_end")))
         batch.write(self.models.upsert, new, SENSOR_VERSION)
 
         earlier = batch.state(self.in_force)
@@ -104,6 +96,32 @@ class DeviceRun(CsvJob):
         batch.write(self.in_force.replace, latest)
         return models
 
+    def _histories_at_triggers(self, batch: MicroBatch, minutes: DataFrame) -> DataFrame:
+        """Each new trigger minute with the values of the sensor's last ten stored minutes."""
+        new = minutes.select(
+            *SENSOR,
+            "window_start",
+            minute_values().alias("values"),
+            is_trigger("window_start", self.hours).alias("is_due"),
+        )
+        history = new.unionByName(batch.state(self.recent), allowMissingColumns=True)
+        order = SeriesOrder(history, SENSOR, ["window_start"])
+        numbered = batch.cache(order.scan(history, row_no=position(), n_rows=series_length()))
+        row_no, look_back = F.col("row_no"), TRAINING_ROWS // MINUTE - 1
+        batch.write(self.recent.replace, numbered.where(row_no > F.col("n_rows") - look_back))
+
+        wanted = numbered.where("is_due").select(
+            *SENSOR,
+            slot_version("window_start").alias("model_version"),
+            F.timestamp_seconds(F.col("window_start") + MINUTE).alias("slot_end"),
+            F.explode(F.sequence(row_no - look_back, row_no)).alias("row_no"),
+        )
+        return (
+            wanted.join(numbered, [*SENSOR, "row_no"])
+            .groupBy(*SENSOR, "model_version", "slot_end")
+            .agg(F.flatten(collect_in_order("values", "row_no")).alias("values"))
+        )
+
 
 def run_devices(
     spark: SparkSession,

@@ -56,12 +56,13 @@ class CoordinatorFlush(StreamJob):
         if self._finish_tag() in self.actuals.tags():
             self.finish()
         readings = batch.rows.unionByName(batch.state(self.buffers).drop("first_ms"))
-        bursts = batch.cache(with_burst(readings, SENSOR, self.gap_ms))
-        flushes = batch.cache(clean_flushes(bursts))
+        flushes = batch.cache(clean_flushes(with_burst(readings, SENSOR, self.gap_ms)))
         (now_ms,) = flushes.select(F.max("cleaned_ms")).first()
         is_over = F.lit(now_ms) - F.col("cleaned_ms") > self.gap_ms
+        ongoing = flushes.where(~is_over).select(*FLUSH)
+        buffered = readings.join(ongoing, list(SENSOR)).where("arrival_ms >= first_ms")
         batch.write(self.actuals.append, to_actuals(flushes.where(is_over)))
-        batch.write(self.buffers.replace, bursts.join(flushes.where(~is_over), list(FLUSH), "semi"))
+        batch.write(self.buffers.replace, buffered)
 
     def finish(self) -> Self:
         """Flush whatever is still buffered. If this is cut short, the next batch completes it."""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.filesystem import FileSystem
 from wattloom.operators.filters import of_devices
-from wattloom.session import cached, new_folder, side_by_side
+from wattloom.session import cached, new_folder, side_by_side, staged
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import stream_topic
 
@@ -53,6 +53,10 @@ class MicroBatch:
         """Cache rows until the batch is done."""
         return self._resources.enter_context(cached(rows))
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write rows out until the batch is done, which keeps the plans built on them short."""
+        return self._resources.enter_context(staged(rows))
+
     def state(self, table: Table) -> DataFrame:
         """What the batch before this one left in a table."""
         return table.read(before=self.tag)

@@ -7,7 +7,12 @@ from wattloom.functions.json_text import from_message, to_message
 from wattloom.functions.names import SINK_SUFFIX, topic_name
 from wattloom.functions.times import MINUTE
 from wattloom.operators.cleaning import clean_minutes, minute_values, to_actuals
-from wattloom.operators.decoding import accepted, decode_placed_messages, rejected
+from wattloom.operators.decoding import (
+    accepted,
+    decode_placed_messages,
+    raw_only_if_rejected,
+    rejected,
+)
 from wattloom.operators.filters import placed
 from wattloom.operators.forecasting import linear_forecasts, without_model
 from wattloom.operators.model_lookup import LIVE_BUCKET, usable_models, with_model_in_force
@@ -23,7 +28,7 @@ from wattloom.schemas import (
     VALUE,
 )
 from wattloom.sinks.stores import BAD_MESSAGES, actuals_table, forecasts_table
-from wattloom.sinks.table import Table, kept_by
+from wattloom.sinks.table import Table
 from wattloom.sources.tables import read_table, table_path
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
 
@@ -49,10 +54,9 @@ class OpenWindows:
         """Take in a batch's placed readings; return those of all minutes that are now closed."""
         waiting = batch.state(self.table)
         # The waiting readings come first, even before a redelivered copy with its old position.
-        rows = (
-            readings.select(*waiting.columns, F.col("arrival_seq").alias("_position"))
-        ).unionByName(waiting.withColumn("_position", F.lit(BEFORE_ALL_POSITIONS)))
-        marked = batch.cache(with_window_status(rows, "_position", self.allowed_seconds))
+        rows = readings.select(*waiting.columns, F.col("arrival_seq").alias("_position"))
+        rows = rows.unionByName(waiting.withColumn("_position", F.lit(BEFORE_ALL_POSITIONS)))
+        marked = with_window_status(rows, "_position", self.allowed_seconds, batch.cache)
         batch.write(self.table.replace, marked.where(F.col("status") == OPEN))
         return marked.where(F.col("status") == RELEASED).drop("_position", "status")
 
@@ -66,7 +70,7 @@ class MessageWindowJob(StreamJob):
         self.windows = OpenWindows(self, allowed_seconds)
 
     def source(self) -> DataFrame:
-        return decode_placed_messages(self.topic(SENSOR_MESSAGES))
+        return raw_only_if_rejected(decode_placed_messages(self.topic(SENSOR_MESSAGES)), "payload")
 
     def released(self, batch: MicroBatch) -> DataFrame:
         messages = batch.cache(batch.rows)
@@ -81,7 +85,7 @@ class MessageRelease(MessageWindowJob):
     def __init__(self, spark: SparkSession, config: StreamConfig, allowed_seconds: int = 0):
         super().__init__(spark, config, allowed_seconds)
         schema = f"{SENSOR_MESSAGES}, topic string, window_start bigint"
-        self.output = Table(spark, self.sink_path, schema, kept_by("device", "message_id"))
+        self.output = Table(spark, self.sink_path, schema, ["topic", "message_id"])
         self.window_log = self.own_table("window_log", WINDOW_LOG)
 
     def process(self, batch: MicroBatch) -> None:
@@ -147,7 +151,7 @@ class MinuteForecast(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         released = self.windows.release(batch, batch.rows)
-        minutes = batch.cache(clean_minutes(released, clock="closed_ms"))
+        minutes = batch.stage(clean_minutes(released, clock="closed_ms"))
         models = usable_models(read_table(self.spark, self.models_path, MODELS), self.bucket)
         inputs = batch.cache(forecast_inputs(minutes, models))
         batch.write(self.actuals.append, to_actuals(minutes))

@@ -1,0 +1,142 @@
+"""Replays device files against the wall clock, to measure the live jobs' true delay."""
+
+from threading import Event
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattloom.functions.csv_text import DEVICE_CSV
+from wattloom.functions.json_text import to_message
+from wattloom.functions.times import now_ms
+from wattloom.operators.cleaning import clean_minutes, to_actuals
+from wattloom.operators.filters import of_devices
+from wattloom.operators.series import numbered_lines
+from wattloom.schemas import CREATED, SENSOR_MESSAGES, THREE_FIELDS
+from wattloom.session import one_row
+from wattloom.sinks.table import Table
+from wattloom.sources.csv_files import read_lines
+from wattloom.sources.tables import table_path
+from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
+from wattloom.streaming.minutes import MessagesToActuals
+
+SCHEDULE = """
+    device string, row_no bigint, sensor_id bigint, sensor_energy_value double,
+    sensor_timestamp bigint
+"""
+DELAYS = "device string, n bigint, total_ms bigint, min_ms bigint, max_ms bigint"
+TICK_MS = 1000
+SHORT_REPLAY_SECONDS = 5
+
+
+class PacedPublisher(StreamJob):
+    """Publishes one message a second for each device file, stamped with the true time of sending.
+
+    With ``within_seconds``, the pace is raised as far as it takes to send the longest file in that
+    time. ``done`` is set once everything is sent.
+    """
+
+    default_interval_ms = TICK_MS
+
+    def __init__(self, spark: SparkSession, config: StreamConfig, within_seconds: int | None = None):
+        super().__init__(spark, config)
+        self.within_seconds = within_seconds
+        self.output = Table(spark, self.sink_path, SENSOR_MESSAGES)
+        self.schedule = Table(spark, f"{self.work}/schedule", SCHEDULE, ["row_no"])
+        self.progress = self.own_table("progress", "n_sent bigint")
+        self.done = Event()
+
+    def on_fresh_start(self) -> None:
+        lines = of_devices(read_lines(self.spark, self.config.source), self.config.devices)
+        self.schedule.replace(numbered_lines(lines, DEVICE_CSV))
+        self.output.append(self.output.read(), "created")
+
+    def source(self) -> DataFrame:
+        self._longest = self._greatest(self.schedule.read(), "row_no")
+        self._per_second = max(1, self._longest / self.within_seconds) if self.within_seconds else 1
+        self._sent_at_start, self._start_ms = self._greatest(self.progress.read(), "n_sent"), now_ms()
+        ticks = self.spark.readStream.format("rate-micro-batch")
+        return ticks.load(rowsPerBatch=1, numPartitions=1)
+
+    def process(self, batch: MicroBatch) -> None:
+        if self.done.is_set():
+            return
+        sent = self._greatest(batch.state(self.progress), "n_sent")
+        if sent >= self._longest:
+            self.done.set()
+            return
+        # How far this tick goes is stored first, so that a second attempt sends the same messages.
+        due = self._sent_at_start + int((now_ms() - self._start_ms) / 1000 * self._per_second)
+        self.progress.replace(one_row(self.spark, n_sent=F.lit(due)), batch.tag)
+        due = self._greatest(self.progress.read(), "n_sent")
+
+        stamp = F.lit(now_ms())
+        lines = self.schedule.read().where(F.col("row_no").between(sent + 1, due))
+        payload = to_message(*THREE_FIELDS, stamp.alias(CREATED))
+        envelope = {"message_id": F.col("row_no"), "arrival_ms": stamp, "payload": payload}
+        batch.write(self.output.append, lines.withColumns(envelope))
+
+    @staticmethod
+    def _greatest(rows: DataFrame, column: str) -> int:
+        return rows.select(F.max(column)).first()[0] or 0
+
+
+class TimedIngest(MessagesToActuals):
+    """Also records how long each message took from its creation until its minute was stored."""
+
+    default_interval_ms = TICK_MS
+
+    def __init__(self, spark: SparkSession, config: StreamConfig):
+        super().__init__(spark, config)
+        self.delays = self.own_table("delays", DELAYS)
+
+    def process(self, batch: MicroBatch) -> None:
+        released = batch.cache(self.released(batch))
+        self.actuals.append(to_actuals(clean_minutes(released, clock="closed_ms")), batch.tag)
+        delay = now_ms() - F.col(CREATED)
+        delays = released.groupBy("device").agg(
+            F.count(delay).alias("n"),
+            F.sum(delay).alias("total_ms"),
+            F.min(delay).alias("min_ms"),
+            F.max(delay).alias("max_ms"),
+        )
+        batch.write(self.delays.append, delays)
+
+
+def replay_live(
+    spark: SparkSession, config: StreamConfig, within_seconds: int | None = None
+) -> DataFrame:
+    """Run publisher and ingest side by side until the files are through; report each device."""
+    publisher = PacedPublisher(spark, config, within_seconds)
+    ingest = TimedIngest(spark, StreamConfig(publisher.sink_path, work=f"{publisher.work}/ingest"))
+    queries = [publisher.start()]
+    try:
+        queries.append(ingest.start())
+        while not publisher.done.wait(0.1) and all(query.isActive for query in queries):
+            pass
+        if error := queries[0].exception():
+            raise error
+        queries[1].processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+    published = publisher.output.read().groupBy("device").agg(F.count("*").alias("n_published"))
+    stored = ingest.delays.read().groupBy("device")
+    delays = stored.agg(
+        F.sum("n").alias("n_stored"),
+        F.min("min_ms").alias("min_delay_ms"),
+        F.try_divide(F.sum("total_ms"), F.sum("n")).alias("mean_delay_ms"),
+        F.max("max_ms").alias("max_delay_ms"),
+    )
+    return published.join(delays, "device", "left").fillna(0, "n_stored")
+
+
+def wall_clock_replay_latency(
+    spark: SparkSession, data_dir: str, within_seconds: int | None = SHORT_REPLAY_SECONDS
+) -> DataFrame:
+    """Each device's true delay from publishing to storage, in a live replay of its whole file.
+
+    By default the replay is sped up to take a few seconds. Pass ``within_seconds=None`` for one
+    message a second, which takes as many seconds as the longest file has lines.
+    """
+    return replay_live(spark, StreamConfig(table_path(data_dir, "device_csv_lines")), within_seconds)

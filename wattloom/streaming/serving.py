@@ -1,5 +1,7 @@
 """Tables that are revised as readings arrive. No reading is too late for them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from wattloom.operators.cleaning import last_per_second
 from wattloom.operators.filters import measured, placed
 from wattloom.operators.series import latest_rows
 from wattloom.schemas import READINGS, SENSOR, TIME, VALUE
-from wattloom.sinks.stores import sensor_table
-from wattloom.sinks.table import Table, kept_by_period
+from wattloom.sinks.stores import device_table
+from wattloom.sinks.table import Table, by_period
 from wattloom.sources.tables import table_path
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
 
@@ -30,15 +32,15 @@ class LatestSeconds(StreamJob):
     def __init__(self, spark: SparkSession, config: StreamConfig, count: int = 10):
         super().__init__(spark, config)
         self.count = count
-        self.serving = sensor_table(spark, self.sink_path, LATEST_SECONDS)
+        self.serving = device_table(spark, self.sink_path, LATEST_SECONDS)
 
     def source(self) -> DataFrame:
         return placed(self.topic(READINGS)).select(*SENSOR, TIME, "arrival_seq", VALUE)
 
     def process(self, batch: MicroBatch) -> None:
-        batch.write(self.serving.merge, batch.rows, self._latest)
+        batch.write(self.serving.merge, batch.rows, partial(self._latest, batch.rows))
 
-    def _latest(self, stored: DataFrame, readings: DataFrame) -> DataFrame:
+    def _latest(self, readings: DataFrame, stored: DataFrame) -> DataFrame:
         candidates = readings.unionByName(stored.drop("recency"))
         seconds = last_per_second(candidates, "arrival_seq", [VALUE])
         return latest_rows(seconds, self.count, "arrival_seq")
@@ -54,8 +56,8 @@ class WindowMeans(StreamJob):
     def __init__(self, spark: SparkSession, config: StreamConfig, window_seconds: int = 5):
         super().__init__(spark, config)
         self.window_seconds = window_seconds
-        layout = kept_by_period(F.col("window_start"), HOUR, *SENSOR, "window_start")
-        self.means = Table(spark, self.sink_path, WINDOW_MEANS, layout)
+        hours = by_period(F.col("window_start"), HOUR)
+        self.means = Table(spark, self.sink_path, WINDOW_MEANS, [*SENSOR, "window_start"], hours)
 
     def source(self) -> DataFrame:
         return measured(self.topic(READINGS)).select(
@@ -68,10 +70,10 @@ class WindowMeans(StreamJob):
         )
 
     def process(self, batch: MicroBatch) -> None:
-        batch.write(self.means.merge, batch.rows, self._add_up)
+        batch.write(self.means.merge, batch.rows, partial(self._add_up, batch.rows))
 
     @staticmethod
-    def _add_up(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    def _add_up(readings: DataFrame, stored: DataFrame) -> DataFrame:
         return (
             readings.unionByName(stored.drop("mean_value"))
             .groupBy(*SENSOR, "window_start")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import now_ms
 from wattloom.schemas import READINGS
-from wattloom.session import new_folder, side_by_side
+from wattloom.session import new_folder, one_row, side_by_side
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import table_path
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
@@ -46,7 +46,7 @@ class Subscription(StreamJob):
     def on_fresh_start(self) -> None:
         opened_ms = now_ms() if self.opened_ms is None else self.opened_ms
         from_ms = F.lit(opened_ms if self.position == LATEST else None).cast("bigint")
-        self.opening.append(self.spark.range(0, 1, 1, 1).select(from_ms.alias("from_ms")), "opened")
+        self.opening.append(one_row(self.spark, from_ms=from_ms), "opened")
 
     def source(self) -> DataFrame:
         readings = self.topic(READINGS)

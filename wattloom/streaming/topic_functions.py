@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import all_present
-from wattloom.functions.json_text import field_names, parse_object, utf8_text, with_number
+from wattloom.functions.json_text import field_names, parse_fields, utf8_text, with_number
 from wattloom.functions.names import MODEL_SUFFIX, topic_name
 from wattloom.operators.decoding import (
     REASON,
@@ -15,6 +15,7 @@ from wattloom.operators.decoding import (
     decode_json,
     decode_sensor_messages,
     decode_user_messages,
+    raw_only_if_rejected,
     reject_where,
     rejected,
 )
@@ -29,7 +30,7 @@ from wattloom.schemas import (
     USER_MESSAGES,
     VALUE,
 )
-from wattloom.sinks.table import Table, kept_by
+from wattloom.sinks.table import Table
 from wattloom.sources.tables import table_path
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
 
@@ -48,13 +49,13 @@ class TopicFunction:
     """A function of a streaming DataFrame, with the schemas of its two topics.
 
     It rejects a message by giving it a ``reason``. The first input column is the log position.
-    ``kept_by`` names the column that tells the output topics apart, and then their order.
+    An output of many topics has a ``topic`` column, and ``order`` keeps each topic together.
     """
 
     input_schema: str
     output_schema: str
     apply: Callable[[DataFrame], DataFrame]
-    kept_by: Sequence[str] = ()
+    order: Sequence[str] = ()
 
 
 class RejectedMessage(Exception):
@@ -108,13 +109,13 @@ def _require_three_fields(readings: DataFrame) -> DataFrame:
 
 FUNCTIONS = {
     "bridge": TopicFunction(
-        SENSOR_MESSAGES, f"{SENSOR_MESSAGES}, topic string", _bridge, ("device", "message_id")
+        SENSOR_MESSAGES, f"{SENSOR_MESSAGES}, topic string", _bridge, ("topic", "message_id")
     ),
     "republish": TopicFunction(
         SENSOR_MESSAGES,
         f"{READINGS}, topic string, message_key string",
         _republish,
-        ("device", "arrival_seq"),
+        ("topic", "arrival_seq"),
     ),
     "add_sensor_id": TopicFunction(
         APPLIANCE_MESSAGES, APPLIANCE_MESSAGES, _add_sensor_id, ("topic", "message_id")
@@ -144,8 +145,7 @@ class FunctionJob(StreamJob):
         super().__init__(spark, config)
         self.function = FUNCTIONS[function] if isinstance(function, str) else function
         self.stop_on_error = stop_on_error
-        layout = kept_by(*self.function.kept_by) if self.function.kept_by else None
-        self.output = Table(spark, self.sink_path, self.function.output_schema, layout)
+        self.output = Table(spark, self.sink_path, self.function.output_schema, self.function.order)
         failed = f"{self.function.input_schema}, {REASON} string"
         self.quarantine = Table(spark, self.quarantine_path, failed)
 
@@ -157,7 +157,10 @@ class FunctionJob(StreamJob):
         if REASON not in batch.rows.columns:
             batch.write(self.output.append, batch.rows)
             return
-        rows = batch.cache(batch.rows)
+        rows = batch.rows
+        if "payload" in rows.columns and "payload" not in self.output.schema.names:
+            rows = raw_only_if_rejected(rows, "payload")
+        rows = batch.cache(rows)
         if self.stop_on_error:
             position = self.quarantine.schema.names[0]
             first = rejected(rows).select(position, REASON).orderBy(position).first()
@@ -196,7 +199,7 @@ def appliance_id_bridge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     forwarded = _output_of(spark, data_dir, "appliance_messages", "add_sensor_id")
     # Each field is read on its own, so that one of a wrong type does not hide the others.
     fields = [
-        parse_object("payload", {name: SENSOR_RECORD[name]})[name].alias(name)
+        parse_fields("payload", {name: SENSOR_RECORD[name]})[name].alias(name)
         for name in ("sensor_id", TIME, VALUE)
     ]
     return forwarded.withColumn("payload", utf8_text("payload")).select(
