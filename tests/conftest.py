@@ -47,7 +47,7 @@ def tables(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Make small data take the paths of large data: hot keys, many chunks, shards, no broadcasts."""
+    """Make small data take the paths of large data: hot keys, chunks, shards, no broadcasts."""
     monkeypatch.setattr("wattloom.operators.series.CHUNK_ROWS", 600)
     settings = {
         HOT_ROWS_SETTING: "10",
@@ -56,3 +56,11 @@ def as_if_large(spark, monkeypatch):
     }
     with overridden(spark, settings):
         yield
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request) -> str:
+    """The sample tables, and then the odd ones treated as if they were large."""
+    if request.param == "odd":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -10,6 +10,7 @@ from itertools import count
 from random import Random
 
 from tests.building import MIDNIGHT
+from wattloom.functions.csv_text import BATCH_CSV, DEVICE_CSV, LEGACY_CSV
 from wattloom.schemas import SENSOR_RECORD
 
 SECONDS_BY_DEVICE = {"hub": 1500, "Hub": 200, "a b/c=%41+é": 330, "007": 140, "": 70, "tiny": 1}
@@ -49,10 +50,12 @@ def odd_tables() -> dict[str, list[tuple]]:
         "appliance_messages": _redelivered(random, _appliance_messages()),
         "user_messages": _redelivered(random, list(enumerate(ODD_USERS + BROKEN_JSON))),
         "documents": list(enumerate([None, "", " straße é\n", "ıi ǆ ﬁ 漢 😀"])),
-        "device_csv_lines": _lines(random, "id,aprt_power,timestamp", _device_line),
-        "batch_csv_lines": _lines(random, "sensor_timestamp,sensor_id,sensor_energy_value", _batch_line),
-        "legacy_csv_lines": _lines(random, "id aprt_power timestamp", _legacy_line),
-        "actual_values": [(*row, _maybe(random, random.randint(-3, 40) / 2)) for row in _stored(random)],
+        "device_csv_lines": _lines(random, DEVICE_CSV.header, _device_line),
+        "batch_csv_lines": _lines(random, BATCH_CSV.header, _batch_line),
+        "legacy_csv_lines": _lines(random, LEGACY_CSV.header, _legacy_line),
+        "actual_values": [
+            (*row, _maybe(random, random.randint(-3, 40) / 2)) for row in _stored(random)
+        ],
         "forecast_values": _stored(random),
         "model_store": _models(random),
         "lstm_models": _networks(random),
@@ -131,7 +134,7 @@ def _legacy_line(random: Random, sensor: int, value: str, time: int) -> str:
 
 
 def _lines(random: Random, header: str, write) -> list[tuple]:
-    rows = [("header_only", 1, "﻿" + header)]
+    rows = [("header_only", 1, "\ufeff" + header)]
     for device, length in SECONDS_BY_DEVICE.items():
         lines = [] if device == "007" else [header]
         for elapsed, time in _event_times(random, length):

@@ -44,13 +44,14 @@ def _segments(table: pa.Table, order: str) -> list[pa.Table]:
     table = table.sort_by(order)
     if order == "message_id":
         ids = table[order].to_pylist()
-        table = table.take(sorted(range(len(ids)), key=lambda at: at > 0 and ids[at] == ids[at - 1]))
+        is_copy = [False, *(left == right for left, right in zip(ids, ids[1:]))]
+        table = table.take(sorted(range(len(ids)), key=is_copy.__getitem__))
     size = -(-len(table) // N_SEGMENTS)
     return [table.slice(start, size) for start in range(0, len(table), size)]
 
 
 def crash_and_resume(monkeypatch) -> None:
-    """Make each job take one file at a time and fail twice, after different halves of its writes."""
+    """Make each job take one file at a time and fail twice, after either half of its writes."""
     run = StreamJob.run
 
     def run_with_crashes(job: StreamJob) -> StreamJob:

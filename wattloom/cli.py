@@ -105,7 +105,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Retrain and publish each sensor's model from its latest actuals."""
-    actuals, paths = read_table(spark, args.actuals, ACTUALS), (args.models, _set_aside(spark, args))
+    actuals = read_table(spark, args.actuals, ACTUALS)
+    paths = (args.models, _set_aside(spark, args))
     training.retrain_latest(actuals, *paths, args.bucket, MODEL_KINDS[args.kind], args.devices)
 
 

@@ -27,8 +27,8 @@ def is_object(text: ColumnOrName) -> Column:
     """Whether the text is exactly one well-formed JSON object.
 
     ``from_json`` stops after the first value and ignores whatever follows. So the text is parsed as
-    the first item of a list whose next item is a checksum of the text: the checksum is only reached,
-    in second place, if exactly one value came before it.
+    the first item of a list whose next item is a checksum of the text: the checksum is only
+    reached, in second place, if exactly one value came before it.
     """
     checksum = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_CHECKSUM}":'), checksum, F.lit("}]"))

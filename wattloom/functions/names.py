@@ -1,9 +1,9 @@
-"""Names of a device's topics and tables."""
+"""Names of a device's topics, tables and files."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattloom.functions.columns import ColumnOrName
+from wattloom.functions.columns import ColumnOrName, as_column
 
 # The prefix of every durable topic, and the suffixes that tell a device's topics and tables apart.
 TOPIC_PREFIX = "persistent://public/default/"
@@ -12,6 +12,9 @@ MODEL_SUFFIX = "_model_consume"
 ACTUALS_SUFFIX = "_actualvalues"
 FORECASTS_SUFFIX = "_forecastedvalues"
 
+# URL encoding never yields this character, so it can mark a name that would be empty or hidden.
+_ESCAPE = "~"
+
 
 def topic_name(device: ColumnOrName, suffix: str = "", prefix: str = TOPIC_PREFIX) -> Column:
     """Topics keep the case of the device's name."""
@@ -21,3 +24,13 @@ def topic_name(device: ColumnOrName, suffix: str = "", prefix: str = TOPIC_PREFI
 def table_name(device: ColumnOrName, suffix: str = "") -> Column:
     """Tables fold the case, so devices whose names differ only in case share their stored rows."""
     return F.concat(F.lower(device), F.lit(suffix))
+
+
+def file_name(device: ColumnOrName) -> Column:
+    """Any device's name in a form that is valid, and visible, as the name of a file or folder."""
+    return F.regexp_replace(F.url_encode(device), r"\A(?=[_.]|\z)", _ESCAPE)
+
+
+def device_of_file(name: ColumnOrName) -> Column:
+    """The inverse of :func:`file_name`."""
+    return F.url_decode(F.ltrim(as_column(name), F.lit(_ESCAPE)))

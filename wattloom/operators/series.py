@@ -116,7 +116,10 @@ def histories_at_triggers(actuals: DataFrame, hours: Sequence[int] = RETRAIN_HOU
     chunks = (
         in_chunks(numbered, TRAINING_ROWS - 1)
         .groupBy(*SENSOR, "chunk_no")
-        .agg(collect_in_order(VALUE, "row_no").alias("chunk"), F.min("row_no").alias("first_row_no"))
+        .agg(
+            collect_in_order(VALUE, "row_no").alias("chunk"),
+            F.min("row_no").alias("first_row_no"),
+        )
     )
     length = F.least("last_row_no", F.lit(TRAINING_ROWS))
     start = F.col("last_row_no") - length - F.col("first_row_no") + 2

@@ -96,7 +96,11 @@ def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         both.groupBy(*SENSOR, truncated(TIME, MINUTE).alias("minute_start"))
-        .agg(n_actuals.alias("n_actuals"), n_forecasts.alias("n_forecasts"), problem.alias("problem"))
+        .agg(
+            n_actuals.alias("n_actuals"),
+            n_forecasts.alias("n_forecasts"),
+            problem.alias("problem"),
+        )
         .where(F.col("problem").isNotNull())
     )
 

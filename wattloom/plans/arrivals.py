@@ -54,15 +54,16 @@ def window_arrival_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idle_gap_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches that a one-second idle timeout gives, and their readings past the first minute."""
+    """The batches that a one-second idle timeout gives, and what lies past their first minute."""
     readings = placed(load(spark, data_dir, "readings"))
     batch = ["device", "first_ms"]
     # Each reading is counted once under its minute and once under its sensor. Both counts then
     # merge before the shuffle, however many sensors and readings a batch has.
+    cell = F.when(F.col("by_minute"), minute_of(TIME)).otherwise(F.col("sensor_id"))
     cells = (
         with_burst(readings, ["device"])
         .withColumn("by_minute", F.explode(F.lit([True, False])))
-        .withColumn("cell", F.when(F.col("by_minute"), minute_of(TIME)).otherwise(F.col("sensor_id")))
+        .withColumn("cell", cell)
         .groupBy(*batch, "by_minute", "cell")
         .agg(F.count("*").alias("n"), F.max("arrival_ms").alias("last_ms"))
     )

@@ -107,10 +107,10 @@ def active_model_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that forecasting asks for but that are absent or unusable."""
     seconds = F.unix_seconds(TIME)
-    scheduled = F.when(is_trigger(seconds), slot_version(seconds))
+    versions = F.array(F.lit(INITIAL_VERSION), F.when(is_trigger(seconds), slot_version(seconds)))
     needed = (
         placed(load(spark, data_dir, "actual_values"))
-        .select(*SENSOR, F.explode(F.array(F.lit(INITIAL_VERSION), scheduled)).alias("model_version"))
+        .select(*SENSOR, F.explode(versions).alias("model_version"))
         .where(F.col("model_version").isNotNull())
         .distinct()
     )

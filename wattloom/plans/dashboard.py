@@ -35,7 +35,9 @@ def chart_points(
     return points.select(*SENSOR, point_no, "series", "sensordate", "sensorvalue")
 
 
-def json_feed(actuals: DataFrame, forecasts: DataFrame, count: int = POINTS_PER_SERIES) -> DataFrame:
+def json_feed(
+    actuals: DataFrame, forecasts: DataFrame, count: int = POINTS_PER_SERIES
+) -> DataFrame:
     """Each sensor's chart points as one JSON array, from the newest forecast backwards."""
     element = F.struct(
         F.col("sensor_id").cast("string").alias("sensorid"),

@@ -66,7 +66,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_pooled(actuals: DataFrame, output: str) -> DataFrame:
-    """Fit one least-squares ``model`` to all sensors, publish it with their ``scalers``, score it."""
+    """Fit one least-squares ``model`` to all sensors, publish it with ``scalers``, and score it."""
     spark = actuals.sparkSession
     chunks = materialize(half_chunks(actuals, MIN_ROWS))
     is_train = F.col("half") == TRAIN

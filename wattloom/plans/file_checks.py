@@ -10,7 +10,7 @@ from wattloom.operators.ordering import SeriesOrder, max_before
 from wattloom.schemas import TIME
 from wattloom.sources.tables import load
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def validate_files(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -44,7 +44,10 @@ def gaps_per_minute_report(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes = (
         good_lines(load(spark, data_dir, "device_csv_lines"), DEVICE_CSV)
         .groupBy("device", minute_of(TIME))
-        .agg(F.count("*").alias("n_lines"), (MINUTE - F.bit_count(seconds_seen(TIME))).alias("gaps"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            (MINUTE - F.bit_count(seconds_seen(TIME))).alias("gaps"),
+        )
     )
     return minutes.groupBy("device").agg(
         F.sum("n_lines").alias("n_records"),

@@ -20,7 +20,8 @@ CHATTY_PERCENT = 1
 
 def hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy used and peak load of each sensor and hour; a second stored twice counts once."""
-    seconds = last_per_second(measured(load(spark, data_dir, "actual_values")), "actual_id", [VALUE])
+    actuals = measured(load(spark, data_dir, "actual_values"))
+    seconds = last_per_second(actuals, "actual_id", [VALUE])
     earliest_peak = F.struct(VALUE, -F.unix_seconds(TIME))
     return seconds.groupBy(*SENSOR, truncated(TIME, HOUR).alias("hour_start")).agg(
         F.count("*").alias("n_seconds"),
@@ -67,7 +68,7 @@ def message_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median and tail of each device's transport delay, from mergeable sketches."""
+    """The median and tail of each device's transport delay, estimated by mergeable sketches."""
     percents = (50, 95, 99)
     delay = F.col("arrival_ms") - F.col(CREATED)
     estimates = F.percentile_approx(delay, [p / 100 for p in percents], QUANTILE_ACCURACY)

@@ -27,7 +27,8 @@ def under_profiles(lines: DataFrame, profiles: Mapping[int, str]) -> DataFrame:
     """Each decoded line once for each ``profile_id``, with its scaled load as ``watts``.
 
     The product is taken in decimal on the number as written, because a double would move the ties
-    of rounding half to even. Past 14 digits before the point, a double holds no tenths to get wrong.
+    of rounding half to even. That covers 14 digits before the point and 20 after it; a larger
+    number is scaled as a double.
     """
     scales = F.map_from_arrays(F.lit(list(profiles)), F.lit(list(map(Decimal, profiles.values()))))
     exact = F.bround(F.col("value_text").try_cast("decimal(34, 20)") * F.col("scale"), 1)

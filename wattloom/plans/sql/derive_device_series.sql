@@ -1,6 +1,6 @@
 SELECT device, profile_id,
        sensor_timestamp - min(sensor_timestamp) OVER (PARTITION BY device) AS offset_seconds,
-       strftime(make_timestamp(sensor_timestamp * 1000000), '%Y-%m-%d %H:%M:%S+00') AS timestamp_text,
+       make_timestamp(sensor_timestamp * 1000000) || '+00' AS timestamp_text,
        watts AS aprt_power
 FROM {{scaled_lines}}
 WHERE layout = 'device'

@@ -1,7 +1,8 @@
 WITH neighbours AS (
     SELECT *, lead(sensor_timestamp) OVER seconds AS next_second,
            lead(window_start) OVER seconds AS next_minute
-    FROM (SELECT DISTINCT device, sensor_id, sensor_timestamp, window_start FROM {{placed_readings}})
+    FROM (SELECT DISTINCT device, sensor_id, sensor_timestamp, window_start
+          FROM {{placed_readings}})
     WINDOW seconds AS (PARTITION BY device, sensor_id ORDER BY sensor_timestamp)
 )
 SELECT device, sensor_id, sensor_timestamp + 1 AS gap_start, next_second - 1 AS gap_end,

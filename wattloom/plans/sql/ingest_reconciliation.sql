@@ -16,6 +16,7 @@ SELECT device, n_delivered, n_delivered - n_messages AS n_redelivered,
        count(*) FILTER (fate = 'open') AS n_pending,
        count(*) FILTER (fate = 'superseded') AS n_superseded,
        count(*) FILTER (fate = 'stored') AS n_stored,
-       60 * count(DISTINCT (sensor_id, window_start)) FILTER (fate = 'stored') - n_stored AS n_filled
+       60 * count(DISTINCT (sensor_id, window_start)) FILTER (fate = 'stored')
+           - n_stored AS n_filled
 FROM deliveries LEFT JOIN fates USING (device)
 GROUP BY device, n_delivered, n_messages

@@ -6,5 +6,5 @@ WITH profiles(layout, profile_id, scale) AS (
     SELECT *, greatest(500, value_text::DECIMAL(30, 15) * scale * 10) AS tenths
     FROM {{good_lines}} JOIN profiles USING (layout)
 )
-SELECT *, (CASE WHEN tenths % 2 = 0.5 THEN floor(tenths) ELSE round(tenths) END)::DOUBLE / 10 AS watts
+SELECT *, if(tenths % 2 = 0.5, floor(tenths), round(tenths))::DOUBLE / 10 AS watts
 FROM exact

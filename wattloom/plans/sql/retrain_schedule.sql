@@ -14,5 +14,6 @@ SELECT device, sensor_id, minute_start, is_trigger,
                || '_batch'
        END AS slot_name,
        coalesce(strftime(last_trigger - INTERVAL 9 MINUTE, '%Y-%m-%d-%H-%M-00-')
-                    || strftime(last_trigger, '%Y-%m-%d-%H-%M-59-model'), 'initial') AS model_version
+                    || strftime(last_trigger, '%Y-%m-%d-%H-%M-59-model'),
+                'initial') AS model_version
 FROM marked

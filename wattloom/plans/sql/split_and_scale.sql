@@ -8,5 +8,6 @@ WITH bounded AS (
 )
 SELECT actual_id, device, sensor_id, row_no,
        CASE WHEN row_no <= n_rows // 2 THEN 'train' ELSE 'test' END AS half, data_min, data_max,
-       (sensor_energy_value - data_min) / coalesce(nullif(data_max - data_min, 0), 1) AS scaled_value
+       (sensor_energy_value - data_min)
+           / coalesce(nullif(data_max - data_min, 0), 1) AS scaled_value
 FROM bounded

@@ -96,10 +96,10 @@ class DatabaseTable:
         return rows.withColumnRenamed("sensor_timestamp_us", TIME)
 
     def _insert(self, rows: DataFrame) -> None:
-        # Each connection fills its own stretch of the key's index, so they do not wait for each other.
+        # Each connection fills its own stretch of the key's index, so none waits for another.
         ranges = rows.repartitionByRange(self.connections, "actual_id")
-        properties = {**self.properties, "batchsize": ROWS_PER_CALL}
-        ranges.sortWithinPartitions("actual_id").write.jdbc(self.url, self.name, "append", properties)
+        writer = ranges.sortWithinPartitions("actual_id").write.option("batchsize", ROWS_PER_CALL)
+        writer.jdbc(self.url, self.name, "append", dict(self.properties))
 
     def _create(self) -> None:
         columns = ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())

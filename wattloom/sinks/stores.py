@@ -57,7 +57,7 @@ def scalers_table(spark: SparkSession, path: str) -> Table:
 
 
 def as_uploads(fitted: DataFrame, bucket: str, uploaded_at: Column | None = None) -> DataFrame:
-    """Give trained models or networks their bucket, their upload time (now by default) and an id."""
+    """Give trained models or networks a bucket, an upload time (now by default) and an id."""
     uploaded_at = F.timestamp_millis(F.lit(now_ms())) if uploaded_at is None else uploaded_at
     stamped = fitted.withColumns({"bucket_name": F.lit(bucket), "uploaded_at": uploaded_at})
     upload_id = F.shiftrightunsigned(F.xxhash64(*SENSOR_VERSION, "uploaded_at"), 1)

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from wattloom.functions.columns import floor_to
 from wattloom.functions.names import table_name
-from wattloom.session import cached
 from wattloom.sinks.commits import APPEND, MERGE, REPLACE, Commit, CommitFolder
 
 SHARDS_SETTING = "spark.wattloom.shards"
@@ -39,7 +38,8 @@ def by_device(spark: SparkSession, path: str) -> Partitioning:
     ``spark.wattloom.shards`` shards, by default one for every 16 cores, and keeps that number.
     """
     log = CommitFolder(spark, path)
-    folders = (name for commit in reversed(log.commits()) for name in log.files.names(commit.folder))
+    newest_first = reversed(log.commits())
+    folders = (name for commit in newest_first for name in log.files.names(commit.folder))
     existing = re.match(r"shard_of_(\d+)=", next(folders, ""))
     default = max(spark.sparkContext.defaultParallelism // CORES_PER_SHARD, 1)
     shards = int(existing[1] if existing else spark.conf.get(SHARDS_SETTING, str(default)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import quotient
+from wattloom.functions.names import device_of_file, file_name
 from wattloom.sinks.commits import APPEND, CommitFolder
 from wattloom.sinks.device_csv import few_listing_tasks
 from wattloom.sinks.named_files import RECEIPTS, write_named_files
@@ -35,12 +36,12 @@ class TextArchive:
         self._log = CommitFolder(spark, path)
 
     def append(self, texts: DataFrame, tag: str | None = None) -> None:
-        """Add each ``text`` to a file of its ``device``; a large device is dealt over many files."""
+        """Add each ``text`` to a file of its ``device``; a large device gets many files."""
         n_files = quotient(F.sum(F.octet_length("text") + 1), self.file_bytes) + 1
         shares = texts.groupBy("device").agg(n_files.alias("n_files"))
         file = F.concat(
             F.lit("device="),
-            F.url_encode("device"),
+            file_name("device"),
             F.lit(f"/{self.prefix}"),
             F.pmod("turn", "n_files").cast("string"),
             F.lit(self.suffix),
@@ -67,7 +68,7 @@ class TextArchive:
             F.col("length").alias("n_bytes"),
             F.length(F.col("content").cast("string")).alias("n_chars"),
         )
-        device = F.url_decode(F.regexp_extract("file", r"device=([^/]*)/[^/]*\z", 1))
+        device = device_of_file(F.regexp_extract("file", r"device=([^/]*)/[^/]*\z", 1))
         return (
             receipts.unionByName(sizes, allowMissingColumns=True)
             .groupBy(device.alias("device"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import collect_in_order, floor_to
 from wattloom.functions.csv_text import BATCH_CSV
+from wattloom.functions.names import file_name
 from wattloom.operators.ordering import SeriesOrder, running_sum, series_sum
 from wattloom.operators.series import COUNT_BATCH_ROWS, count_batch_no
 from wattloom.schemas import TIME, VALUE
@@ -32,7 +33,7 @@ class CountBatchIngest(CsvJob):
 
     def process(self, batch: MicroBatch) -> None:
         lines = self.good_lines(batch).unionByName(batch.state(self.partial))
-        # A device's stored lines enter the numbering as one row that comes first and weighs as much.
+        # A device's stored lines enter the numbering as one first row that weighs as much.
         stored = batch.state(self.counts).select(
             "device", F.lit(0).alias("line_no"), F.col("n_stored").alias("weight")
         )
@@ -44,7 +45,8 @@ class CountBatchIngest(CsvJob):
         )
         lines = numbered.where(F.col("line_no") > 0)
         full = lines.where(F.col("row_no") <= F.col("n_stored"))
-        place = {"batch_no": count_batch_no(), "row_no": (F.col("row_no") - 1) % COUNT_BATCH_ROWS + 1}
+        in_batch = (F.col("row_no") - 1) % COUNT_BATCH_ROWS + 1
+        place = {"batch_no": count_batch_no(), "row_no": in_batch}
         newest = full.where(F.col("row_no") > F.col("n_stored") - COUNT_BATCH_ROWS)
 
         batch.write(self.batched.append, full.withColumns(place))
@@ -56,7 +58,7 @@ class CountBatchIngest(CsvJob):
 def _as_csv_files(lines: DataFrame) -> DataFrame:
     line = F.concat(F.concat_ws(",", TIME, "sensor_id", VALUE), F.lit("\n"))
     text = F.concat_ws("", F.lit(f"{BATCH_CSV.header}\n"), collect_in_order(line, "row_no"))
-    file = F.concat(F.url_encode("device"), F.lit(".csv"))
+    file = F.concat(file_name("device"), F.lit(".csv"))
     return lines.groupBy(file.alias("file")).agg(text.alias("text"))
 
 

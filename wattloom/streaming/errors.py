@@ -32,7 +32,8 @@ class ForecastErrors(StreamJob):
         self.waiting = self.own_table("waiting", _SIDES)
 
     def source(self) -> DataFrame:
-        forecasts = stream_topic(self.spark, self.forecasts_path, FORECASTS, self.config.files_per_batch)
+        files_per_batch = self.config.files_per_batch
+        forecasts = stream_topic(self.spark, self.forecasts_path, FORECASTS, files_per_batch)
         forecasts = measured(of_devices(forecasts, self.config.devices), PREDICTION)
         both = measured(self.topic(ACTUALS)).unionByName(forecasts, allowMissingColumns=True)
         renamed = both.withColumnsRenamed({VALUE: "actual", PREDICTION: "prediction"})
@@ -61,4 +62,5 @@ class ForecastErrors(StreamJob):
 def forecast_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of every forecast against every actual of the same sensor and second."""
     config = StreamConfig(table_path(data_dir, "actual_values"))
-    return ForecastErrors(spark, config, table_path(data_dir, "forecast_values")).run().errors.read()
+    job = ForecastErrors(spark, config, table_path(data_dir, "forecast_values")).run()
+    return job.errors.read()

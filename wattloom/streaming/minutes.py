@@ -1,4 +1,4 @@
-"""Jobs that act when a device's event-time minute closes: release it, clean it, forecast from it."""
+"""Jobs that act when a device's minute closes: they release it, clean it or forecast from it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +32,8 @@ from wattloom.sinks.table import Table
 from wattloom.sources.tables import read_table, table_path
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
 
-WINDOW_LOG = """
-    device string, sensor_id bigint, window_start bigint, n_readings bigint, first_arrived bigint,
-    last_arrived bigint
-"""
+SENSOR_MINUTES = "device string, sensor_id bigint, window_start bigint"
+WINDOW_LOG = f"{SENSOR_MINUTES}, n_readings bigint, first_arrived bigint, last_arrived bigint"
 BEFORE_ALL_POSITIONS = -(2**63)
 
 
@@ -143,7 +141,7 @@ class MinuteForecast(StreamJob):
         self.models_path, self.bucket = models, bucket
         self.actuals = actuals_table(spark, f"{self.sink_path}/actuals")
         self.forecasts = forecasts_table(spark, f"{self.sink_path}/forecasts")
-        self.no_model = self.own_table("no_model", "device string, sensor_id bigint, window_start bigint")
+        self.no_model = self.own_table("no_model", SENSOR_MINUTES)
         self.windows = OpenWindows(self)
 
     def source(self) -> DataFrame:

@@ -37,7 +37,9 @@ class PacedPublisher(StreamJob):
 
     default_interval_ms = TICK_MS
 
-    def __init__(self, spark: SparkSession, config: StreamConfig, within_seconds: int | None = None):
+    def __init__(
+        self, spark: SparkSession, config: StreamConfig, within_seconds: int | None = None
+    ):
         super().__init__(spark, config)
         self.within_seconds = within_seconds
         self.output = Table(spark, self.sink_path, SENSOR_MESSAGES)
@@ -53,7 +55,8 @@ class PacedPublisher(StreamJob):
     def source(self) -> DataFrame:
         self._longest = self._greatest(self.schedule.read(), "row_no")
         self._per_second = max(1, self._longest / self.within_seconds) if self.within_seconds else 1
-        self._sent_at_start, self._start_ms = self._greatest(self.progress.read(), "n_sent"), now_ms()
+        self._sent_at_start = self._greatest(self.progress.read(), "n_sent")
+        self._start_ms = now_ms()
         ticks = self.spark.readStream.format("rate-micro-batch")
         return ticks.load(rowsPerBatch=1, numPartitions=1)
 
@@ -139,4 +142,5 @@ def wall_clock_replay_latency(
     By default the replay is sped up to take a few seconds. Pass ``within_seconds=None`` for one
     message a second, which takes as many seconds as the longest file has lines.
     """
-    return replay_live(spark, StreamConfig(table_path(data_dir, "device_csv_lines")), within_seconds)
+    config = StreamConfig(table_path(data_dir, "device_csv_lines"))
+    return replay_live(spark, config, within_seconds)

@@ -35,7 +35,9 @@ from wattloom.sources.tables import table_path
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
 
 USERS = "message_id bigint, name string, age int, salary int"
-SENSOR_ROWS = "arrival_seq bigint, sensor_id bigint, sensor_energy_value double, sensor_timestamp bigint"
+SENSOR_ROWS = """
+    arrival_seq bigint, sensor_id bigint, sensor_energy_value double, sensor_timestamp bigint
+"""
 
 # Constants that consumers rely on: the key of every republished record, the id given to meters that
 # send none, and what the overwrite function puts in a user record.
