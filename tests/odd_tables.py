@@ -88,7 +88,7 @@ def _readings(random: Random) -> list[tuple]:
             fields = (
                 random.choice([1, 1, 1, -2]),
                 None if time // 60 % 11 == 0 else _watts(random, device, time),
-                time + (200 if (device, elapsed) == ("hub", 700) else 0),
+                time + (500 if (device, elapsed) == ("hub", 700) else 0),
                 None if device == "007" else arrival_ms - random.randint(-50, 900),
             )
             arrivals.append((device, arrival_ms, *(_maybe(random, field) for field in fields)))

@@ -86,18 +86,19 @@ def test_interrupted_run_forecasts_with_the_right_models(spark, odd_dir, tmp_pat
     assert job.quarantine.read().count() == job.quarantine.read().distinct().count() > 0
 
 
-def test_fresh_start_from_real_files_empties_only_the_named_devices(spark, tmp_path):
-    def run(watts: int, devices):
-        folder = tmp_path / f"files_{watts}"
-        folder.mkdir()
-        lines = [f"1,{watts},2026-04-30 12:{s // 60:02d}:{s % 60:02d}+00" for s in range(130)]
-        for name in ("a", "b"):
-            (folder / f"{name}.csv").write_text("\n".join(["id,aprt_power,timestamp", *lines]))
-        return run_devices(spark, str(folder), devices, output=f"{tmp_path}/tables")
-
-    run(10, None)
-    job = run(20, ["a"])
-    expected = [("a", 20.0, 120), ("b", 10.0, 120)]
+def test_real_files_replace_the_rows_of_only_their_own_devices(spark, tmp_path):
+    def run(name: str, files: dict[str, int], devices=None):
+        (tmp_path / name).mkdir(exist_ok=True)
+        for device, watts in files.items():
+            lines = [f"1,{watts},2026-04-30 12:{s // 60:02d}:{s % 60:02d}+00" for s in range(130)]
+            (tmp_path / name / f"{device}.csv").write_text("\n".join(["header", *lines]))
+        folders = {"output": f"{tmp_path}/tables", "work": f"{tmp_path}/work_{name}"}
+        return run_devices(spark, f"{tmp_path}/{name}", devices, **folders)
+
+    run("first", {"a": 10, "gone": 10})
+    run("first", {"added_later": 15})
+    job = run("second", {"a": 20, "added_later": 20}, ["a", "gone"])
+    expected = [("a", 20.0, 120), ("added_later", 15.0, 120)]
     assert_same_rows(job.actuals.read().groupBy("device", "sensor_energy_value").count(), expected)
     assert_same_rows(job.forecasts.read().groupBy("device", PREDICTION).count(), expected)
 

@@ -66,7 +66,10 @@ def test_appends_upserts_and_resets_in_any_mix(spark, tmp_path, rows):
     table.append(rows(e=9))
     reset_devices(table, device_list(spark, ["d"]), rows(d=10))
     assert contents(table) == [("b", 1), ("b", 2), ("c", 7), ("d", 10), ("e", 9)]
-    assert read_table(spark, str(tmp_path), SCHEMA).count() == 5
+    table.compact()
+    compacted = read_table(spark, str(tmp_path), SCHEMA)
+    assert compacted.count() == 5
+    assert all("-replace-" in file for file in compacted.inputFiles())
 
 
 def test_a_merge_may_not_write_outside_the_partitions_that_it_read(spark, tmp_path, rows):

@@ -31,6 +31,7 @@ from wattloom.streaming.replay import replay_live
 from wattloom.streaming.serving import LatestSeconds, WindowMeans
 from wattloom.streaming.subscriptions import Subscription
 from wattloom.streaming.topic_functions import FunctionJob
+from wattloom.streaming.traffic import ArrivalRate
 
 STREAM_JOBS = {
     "function": FunctionJob,
@@ -44,6 +45,7 @@ STREAM_JOBS = {
     "latest_seconds": LatestSeconds,
     "window_means": WindowMeans,
     "forecast_errors": ForecastErrors,
+    "arrival_rate": ArrivalRate,
     "documents": DocumentSink,
     "text_files": TextFileSink,
     "distinct_messages": DistinctMessageStore,

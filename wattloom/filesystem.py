@@ -7,7 +7,8 @@ _HIDDEN = ("_", ".")
 
 class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._scala, self._hadoop = spark._jvm.scala, spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self, path: str) -> str:
@@ -31,7 +32,10 @@ class FileSystem:
         """The sorted entries of a folder that Spark's readers would see; none if it is absent."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        # Joined in the JVM: a call for each entry would slow a stream down as its tables grow.
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
+        joined = self._scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def make_folder(self, folder: str) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import MINUTE, minute_of
+from wattloom.operators.joins import look_up
 from wattloom.operators.ordering import SeriesOrder, max_before, min_before, running_max
 from wattloom.schemas import SENSOR, TIME
 from wattloom.session import materialize
@@ -60,7 +61,7 @@ def with_window_status(
         .when(F.col(position) < F.col("_closer.position"), RELEASED)
         .otherwise(LATE)
     )
-    return readings.join(closers, ["device", "window_start"], "left").select(
+    return look_up(readings, closers, ["device", "window_start"], "left").select(
         *readings.columns, status.alias("status"), F.col("_closer.ms").alias("closed_ms")
     )
 

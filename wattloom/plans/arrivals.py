@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.columns import floor_to
-from wattloom.functions.times import minute_of
+from wattloom.functions.columns import floor_to, quotient
+from wattloom.functions.times import MINUTE, minute_of
 from wattloom.operators.filters import measured, placed
 from wattloom.operators.ordering import SeriesOrder, min_before, position, running_sum
 from wattloom.operators.series import COUNT_BATCH_ROWS, count_batch_no
@@ -48,6 +48,31 @@ def lateness_tolerance_sweep(
     )
 
 
+def clock_jump_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings from the future that moved a device's watermark, and how many others each cost.
+
+    One such reading closes every minute up to its own, so all that follows is dropped as late
+    until the true time has caught up.
+    """
+    marked = with_watermark(placed(load(spark, data_dir, "readings")))
+    seconds_ahead = F.col(TIME) - quotient("arrival_ms", 1000)
+    moves_watermark = F.coalesce(F.col(TIME) > F.col("watermark"), F.lit(True))
+    jump = F.when(moves_watermark, F.col("arrival_seq"))
+    # A jump and the readings that it makes late all leave the device at the same watermark.
+    return (
+        marked.where(is_late() | (moves_watermark & (seconds_ahead >= MINUTE)))
+        .groupBy("device", F.greatest(TIME, "watermark").alias("reached"))
+        .agg(
+            F.min(jump).alias("arrival_seq"),
+            F.min_by("sensor_id", jump).alias("sensor_id"),
+            F.min_by(seconds_ahead, jump).alias("seconds_ahead"),
+            F.count_if(is_late()).alias("n_lost"),
+        )
+        .where(F.col("arrival_seq").isNotNull())
+        .select("arrival_seq", *SENSOR, F.col("reached").alias(TIME), "seconds_ahead", "n_lost")
+    )
+
+
 def window_arrival_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's first and last time in order of arrival, next to its true time range."""
     return arrival_bounds(placed(load(spark, data_dir, "readings")))

@@ -7,6 +7,7 @@ from wattloom.functions.scaling import scaled
 from wattloom.functions.schedule import INITIAL_VERSION, is_trigger, slot_name, slot_version
 from wattloom.functions.times import MINUTE, plus_seconds, truncated
 from wattloom.operators.filters import placed
+from wattloom.operators.joins import look_up
 from wattloom.operators.model_lookup import (
     LIVE_BUCKET,
     current_models,
@@ -133,10 +134,9 @@ def scaler_range_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     models = current_models(usable_models(load(spark, data_dir, "model_store"), LIVE_BUCKET))
     scalers = models.select(*SENSOR, "model.model_id", "model.scaler")
     value = F.col(VALUE)
+    readings = load(spark, data_dir, "readings").where(value.isNotNull())
     return (
-        load(spark, data_dir, "readings")
-        .where(value.isNotNull())
-        .join(scalers, list(SENSOR))
+        look_up(readings, scalers, SENSOR)
         .groupBy(*SENSOR, "model_id")
         .agg(
             F.count("*").alias("n_values"),

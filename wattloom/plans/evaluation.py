@@ -11,6 +11,7 @@ from wattloom.models import linear
 from wattloom.models.arrays import LAGS
 from wattloom.operators.cleaning import last_per_second
 from wattloom.operators.filters import measured
+from wattloom.operators.joins import look_up
 from wattloom.operators.model_lookup import (
     LIVE_BUCKET,
     current_models,
@@ -43,7 +44,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     train = chunks.where(F.col("half") == TRAIN)
     model = linear.solve("moments").withField("scaler", F.col("scaler"))
     models = (
-        train.join(_scalers(train), list(SENSOR))
+        look_up(train, _scalers(train), SENSOR)
         .withColumn("moments", linear.moments("values", "scaler"))
         .groupBy(*SENSOR, "scaler")
         .agg(linear.sum_moments("moments").alias("moments"))
@@ -52,8 +53,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = F.posexplode(linear.predict_one_step("values", "model"))
     target = F.col("sample") + LAGS
     return (
-        chunks.where(F.col("half") == TEST)
-        .join(models, list(SENSOR))
+        look_up(chunks.where(F.col("half") == TEST), models, SENSOR)
         .select(*SENSOR, "actual_id", "values", predictions.alias("sample", "prediction"))
         .select(
             F.col("actual_id")[target].alias("actual_id"),
@@ -72,7 +72,7 @@ def train_pooled(actuals: DataFrame, output: str) -> DataFrame:
     is_train = F.col("half") == TRAIN
     scalers = scalers_table(spark, f"{output}/scalers")
     scalers.replace(_scalers(chunks.where(is_train)))
-    chunks = chunks.join(scalers.read(), list(SENSOR))
+    chunks = look_up(chunks, scalers.read(), SENSOR)
 
     shared = Table(spark, f"{output}/model", linear.COEFFICIENTS)
     shared.replace(
@@ -107,9 +107,9 @@ def bucket_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-step error, over each sensor's whole history, of its initial model in each bucket."""
     is_initial = F.col("model_version") == INITIAL_VERSION
     initial = load(spark, data_dir, "model_store").where(is_initial & is_usable_model())
+    chunks = lag_chunks(numbered_history(load(spark, data_dir, "actual_values")), SENSOR)
     return (
-        lag_chunks(numbered_history(load(spark, data_dir, "actual_values")), SENSOR)
-        .join(current_models(initial, [*SENSOR, "bucket_name"]), list(SENSOR))
+        look_up(chunks, current_models(initial, [*SENSOR, "bucket_name"]), SENSOR)
         .withColumn("errors", linear.one_step_errors("values", "model"))
         .groupBy(*SENSOR, "bucket_name", F.col("model.model_id").alias("model_id"))
         .agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.scaling import scaled, scaler
 from wattloom.models.arrays import LAGS
 from wattloom.operators.filters import of_devices, placed
+from wattloom.operators.joins import look_up
 from wattloom.operators.series import (
     TRAIN,
     TRAINING_ROWS,
@@ -45,7 +46,7 @@ def scale_halves(actuals: DataFrame, scalers_path: str) -> DataFrame:
         .groupBy(*SENSOR)
         .agg(scaler(F.min(VALUE), F.max(VALUE)).alias("scaler"))
     )
-    return halves.join(scalers.read(), list(SENSOR)).select(
+    return look_up(halves, scalers.read(), SENSOR).select(
         "actual_id",
         *SENSOR,
         "row_no",

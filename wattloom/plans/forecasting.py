@@ -14,6 +14,7 @@ from wattloom.models import lstm
 from wattloom.models.arrays import LAGS
 from wattloom.operators.filters import of_devices
 from wattloom.operators.forecasting import forecast_rows, linear_forecasts, without_model
+from wattloom.operators.joins import look_up
 from wattloom.operators.model_lookup import (
     BATCH_BUCKET,
     LIVE_BUCKET,
@@ -87,7 +88,7 @@ def forecast_count_batches(
         )
         .where(F.size("values") == LAGS)
     )
-    inputs = batches.join(device_models(models, BATCH_BUCKET), "device", "left")
+    inputs = look_up(batches, device_models(models, BATCH_BUCKET), ["device"], "left")
     return _append(inputs, linear_forecasts, ["device"], forecasts_path, no_model_path)
 
 

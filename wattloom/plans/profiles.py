@@ -10,6 +10,7 @@ from wattloom.functions.csv_text import BATCH_CSV, DEVICE_CSV
 from wattloom.functions.times import utc_seconds, utc_text
 from wattloom.operators.cleaning import last_per_second
 from wattloom.operators.decoding import good_lines
+from wattloom.operators.joins import look_up
 from wattloom.operators.series import numbered_lines
 from wattloom.schemas import TIME, VALUE
 from wattloom.session import materialize, new_folder
@@ -49,7 +50,7 @@ def derive_series(
     DeviceCsvExport(lines.sparkSession, path, DEVICE_FILE).write(fields, TIME, "id")
 
     starts = base.groupBy("device").agg(F.min(TIME).alias("start"))
-    return under_profiles(base.join(starts, "device").withColumns(as_text), profiles).select(
+    return under_profiles(look_up(base, starts, ["device"]).withColumns(as_text), profiles).select(
         "device",
         "profile_id",
         (F.col(TIME) - F.col("start")).alias("offset_seconds"),

@@ -1,5 +1,6 @@
 """Loads actuals into a relational table over JDBC and scans them back, both in parallel."""
 
+import os
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.schemas import TIME, VALUE
-from wattloom.session import runs_in_one_process
+from wattloom.session import new_folder, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.wattloom.database."
-EMBEDDED_URL = "jdbc:derby:memory:wattloom;create=true"
 LOAD_ATTEMPTS = 3
 ROWS_PER_CALL = "10000"
 
@@ -54,9 +54,7 @@ class DatabaseTable:
         def setting(name: str, default: str | None = None) -> str | None:
             return spark.conf.get(SETTINGS_PREFIX + name, default)
 
-        url = setting("url", EMBEDDED_URL if runs_in_one_process(spark) else None)
-        if url is None:
-            raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+        url = setting("url") or _embedded_url(spark)
         login = {name: setting(name) for name in ("user", "password") if setting(name)}
         connections = int(setting("connections", str(cls.connections)))
         return cls(spark, url, setting("table", cls.name), connections, login)
@@ -126,3 +124,10 @@ class DatabaseTable:
             yield connection.createStatement()
         finally:
             connection.close()
+
+
+def _embedded_url(spark: SparkSession) -> str:
+    folder = new_folder(spark, "database").removeprefix("file:")
+    if not runs_in_one_process(spark) or "://" in folder:
+        raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+    return f"jdbc:derby:directory:{os.path.abspath(folder)};create=true"

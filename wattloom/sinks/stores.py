@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.names import table_name
 from wattloom.functions.times import now_ms
+from wattloom.operators.joins import look_up
 from wattloom.schemas import (
     ACTUALS,
     FORECASTS,
@@ -82,7 +83,8 @@ def reset_devices(
     names = devices.select(table_name("device").alias("_name"))
 
     def rewrite(stored: DataFrame) -> DataFrame:
-        kept = stored.join(names, table_name("device") == F.col("_name"), "anti")
+        named = stored.withColumn("_name", table_name("device"))
+        kept = look_up(named, names, ["_name"], "anti").drop("_name")
         return kept if new_rows is None else kept.unionByName(new_rows.select(*kept.columns))
 
     table.merge(devices, rewrite, tag)

@@ -125,6 +125,10 @@ class Table:
         new = rows.select(*self.schema.names)
         self.merge(new, lambda stored: stored.join(new, list(keys), "anti").unionByName(new), tag)
 
+    def compact(self) -> None:
+        """Fold all writes into one. A stream that follows the folder would see the rows again."""
+        self.replace(self.read())
+
     def unused(self) -> list[Commit]:
         """The writes that none of the latest versions reads.
 

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import quotient
 from wattloom.functions.names import device_of_file, file_name
+from wattloom.operators.joins import look_up
 from wattloom.sinks.commits import APPEND, CommitFolder
 from wattloom.sinks.device_csv import few_listing_tasks
 from wattloom.sinks.named_files import RECEIPTS, write_named_files
 
 DEFAULT_PREFIX = "test-out"
 DEFAULT_SUFFIX = ".tmp"
-FILE_BYTES = 8 * 2**20
+FILE_BYTES = 32 * 2**20
 
 
 class TextArchive:
@@ -47,7 +48,8 @@ class TextArchive:
             F.lit(self.suffix),
         )
         # Numbered straight after the scan, a row gets the same turn when its task is run again.
-        dealt = texts.withColumn("turn", F.monotonically_increasing_id()).join(shares, "device")
+        turns = texts.withColumn("turn", F.xxhash64(F.monotonically_increasing_id()))
+        dealt = look_up(turns, shares, ["device"])
 
         def write(folder: str) -> None:
             receipts = write_named_files(dealt.withColumn("file", file), folder)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.columns import collect_in_order, floor_to
 from wattloom.functions.csv_text import BATCH_CSV
 from wattloom.functions.names import file_name
+from wattloom.operators.joins import look_up
 from wattloom.operators.ordering import SeriesOrder, running_sum, series_sum
 from wattloom.operators.series import COUNT_BATCH_ROWS, count_batch_no
 from wattloom.schemas import TIME, VALUE
@@ -32,7 +33,7 @@ class CountBatchIngest(CsvJob):
         self.counts = self.own_table("counts", "device string, n_stored bigint")
 
     def process(self, batch: MicroBatch) -> None:
-        lines = self.good_lines(batch).unionByName(batch.state(self.partial))
+        lines = self.good_lines(batch, self.lines(batch)).unionByName(batch.state(self.partial))
         # A device's stored lines enter the numbering as one first row that weighs as much.
         stored = batch.state(self.counts).select(
             "device", F.lit(0).alias("line_no"), F.col("n_stored").alias("weight")
@@ -66,5 +67,5 @@ def count_batch_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all full batches of 60, marking the batch that the device's snapshot holds."""
     job = CountBatchIngest(spark, StreamConfig(table_path(data_dir, "batch_csv_lines"))).run()
     in_snapshot = F.col("batch_no") * COUNT_BATCH_ROWS == F.col("n_stored")
-    rows = job.batched.read().join(job.counts.read(), "device")
+    rows = look_up(job.batched.read(), job.counts.read(), ["device"])
     return rows.withColumn("in_snapshot", in_snapshot).drop("n_stored")

@@ -27,11 +27,13 @@ class CsvJob(StreamJob):
         text = stream_text(self.spark, self.config.source, self.config.files_per_batch)
         return of_devices(text, self.config.devices)
 
-    def good_lines(self, batch: MicroBatch) -> DataFrame:
-        """The batch's decoded good lines. Its bad lines go to the quarantine."""
-        lines = batch.rows
-        if "line_no" not in lines.columns:
-            lines = number_lines(lines, batch.stage)
+    def lines(self, batch: MicroBatch) -> DataFrame:
+        if "line_no" in batch.rows.columns:
+            return batch.rows
+        return number_lines(batch.rows, batch.stage)
+
+    def good_lines(self, batch: MicroBatch, lines: DataFrame) -> DataFrame:
+        """The decoded good lines. The bad ones go to the quarantine."""
         decoded = decode_lines(lines, self.layout).drop("value_text")
         decoded = batch.cache(raw_only_if_rejected(decoded, "line_text"))
         batch.write(self.quarantine.append, rejected(decoded))

@@ -11,12 +11,13 @@ from wattloom.functions.schedule import RETRAIN_HOURS, is_trigger, slot_version
 from wattloom.functions.times import MINUTE, plus_seconds
 from wattloom.operators.cleaning import clean_minutes, minute_values, to_actuals
 from wattloom.operators.forecasting import linear_forecasts
+from wattloom.operators.joins import look_up
 from wattloom.operators.model_lookup import LIVE_BUCKET, device_models
 from wattloom.operators.ordering import SeriesOrder, first_rows, position, series_length
 from wattloom.operators.series import TRAINING_ROWS
 from wattloom.operators.training import fit_linear_models
 from wattloom.plans.publishing import MS_PER_MESSAGE
-from wattloom.plans.training import train_initial
+from wattloom.plans.training import train_on_lines
 from wattloom.schemas import CREATED, MODELS, PREDICTION, SENSOR, TIME, VALUE
 from wattloom.sinks.stores import (
     SENSOR_VERSION,
@@ -39,9 +40,9 @@ RECENT_MINUTES = "device string, sensor_id bigint, window_start bigint, values a
 class DeviceRun(CsvJob):
     """Replays device files: closes and cleans minutes, retrains on schedule and forecasts.
 
-    The sink gets the tables ``actuals``, ``forecasts`` and ``models``. A fresh start empties the
-    devices' actuals and forecasts and trains their initial models on the files as they are then. A
-    device whose file is too short for a model is listed in ``skipped`` and is not replayed.
+    The sink gets the tables ``actuals``, ``forecasts`` and ``models``. When a run first meets a
+    device, it empties the device's actuals and forecasts and trains its initial model on the file.
+    A file that is too short for a model is listed under ``<work>/skipped`` and is not replayed.
     """
 
     layout = DEVICE_CSV
@@ -55,19 +56,19 @@ class DeviceRun(CsvJob):
         self.forecasts = forecasts_table(spark, f"{self.sink_path}/forecasts")
         self.models = models_table(spark, f"{self.sink_path}/models")
         self.windows = OpenWindows(self)
+        self.begun = self.own_table("devices", "device string")
         self.recent = self.own_table("recent_minutes", RECENT_MINUTES)
         self.in_force = self.own_table("retrained_models", MODELS)
 
     def on_fresh_start(self) -> None:
-        spark, source, names = self.spark, self.config.source, self.config.devices
-        devices = read_lines(spark, source) if names is None else device_list(spark, names)
-        reset_devices(self.actuals, devices)
-        reset_devices(self.forecasts, devices)
-        train_initial(spark, source, self.models.path, f"{self.work}/skipped", devices=names)
+        if self.config.devices is not None:
+            self._empty(device_list(self.spark, self.config.devices))
 
     def process(self, batch: MicroBatch) -> None:
-        initial = device_models(batch.state(self.models), LIVE_BUCKET)
-        lines = self.good_lines(batch).join(initial, "device", "semi")
+        raw_lines = self.lines(batch)
+        self._begin_new_devices(batch, raw_lines)
+        initial = device_models(self.models.read(), LIVE_BUCKET)
+        lines = look_up(self.good_lines(batch, raw_lines), initial, ["device"], "semi")
         # The replay clock advances one second for each line of a file.
         clock = F.col("line_no") * MS_PER_MESSAGE
         readings = lines.withColumns(
@@ -77,12 +78,27 @@ class DeviceRun(CsvJob):
         minutes = batch.stage(clean_minutes(released, clock="closed_ms"))
         batch.write(self.actuals.append, to_actuals(minutes))
 
-        inputs = (
-            forecast_inputs(minutes, self._retrained_models(batch, minutes))
-            .join(initial.withColumnRenamed("model", "initial"), "device")
-            .withColumn("model", F.coalesce("model", "initial"))
-        )
-        batch.write(self.forecasts.append, linear_forecasts(inputs))
+        inputs = forecast_inputs(minutes, self._retrained_models(batch, minutes))
+        inputs = look_up(inputs, initial.withColumnRenamed("model", "initial"), ["device"])
+        forecasts = linear_forecasts(inputs.withColumn("model", F.coalesce("model", "initial")))
+        batch.write(self.forecasts.append, forecasts)
+
+    def _empty(self, devices: DataFrame) -> None:
+        reset_devices(self.actuals, devices)
+        reset_devices(self.forecasts, devices)
+
+    def _begin_new_devices(self, batch: MicroBatch, lines: DataFrame) -> None:
+        """This comes before any output of the new devices, so it is safe to do a second time."""
+        devices = lines.select("device").distinct()
+        new = batch.cache(devices.join(self.begun.read(), "device", "anti"))
+        if not new.count():
+            return
+        # A batch holds CSV files whole, but it may hold only the first lines from a table of lines.
+        files = read_lines(self.spark, self.config.source) if lines is batch.rows else lines
+        self._empty(new)
+        skipped = f"{self.work}/skipped/{batch.tag}"
+        train_on_lines(look_up(files, new, ["device"], "semi"), self.models.path, skipped)
+        self.begun.append(new)
 
     def _retrained_models(self, batch: MicroBatch, minutes: DataFrame) -> DataFrame:
         """Retrain at the batch's trigger minutes; return these models and those in force before."""

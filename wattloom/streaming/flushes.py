@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.operators.cleaning import clean_minutes, to_actuals
 from wattloom.operators.filters import placed
+from wattloom.operators.joins import look_up
 from wattloom.operators.windows import IDLE_GAP_MS, with_burst
 from wattloom.schemas import READINGS, SENSOR, TIME, VALUE
 from wattloom.sinks.stores import actuals_table, device_list, reset_devices
@@ -60,7 +61,7 @@ class CoordinatorFlush(StreamJob):
         (now_ms,) = flushes.select(F.max("cleaned_ms")).first()
         is_over = F.lit(now_ms) - F.col("cleaned_ms") > self.gap_ms
         ongoing = flushes.where(~is_over).select(*FLUSH)
-        buffered = readings.join(ongoing, list(SENSOR)).where("arrival_ms >= first_ms")
+        buffered = look_up(readings, ongoing, SENSOR).where("arrival_ms >= first_ms")
         batch.write(self.actuals.append, to_actuals(flushes.where(is_over)))
         batch.write(self.buffers.replace, buffered)
 
