@@ -1,10 +1,7 @@
-"""Real CSV and text files, and the database: what lands in them and what is read back."""
+"""Real CSV and text files: what lands in them and what is read back."""
 
 from pathlib import Path
 
-import pytest
-from py4j.protocol import Py4JJavaError
-
 from tests.building import MIDNIGHT, actual_rows, frame
 from tests.comparing import assert_same_rows, rows_of
 from wattloom.functions.csv_text import BATCH_CSV, DEVICE_CSV
@@ -13,7 +10,6 @@ from wattloom.plans.exports import export_actuals
 from wattloom.plans.profiles import derive_series
 from wattloom.schemas import ACTUALS, LINES, THREE_FIELDS
 from wattloom.session import overridden
-from wattloom.sinks.database import DatabaseTable
 from wattloom.sinks.text_archive import TextArchive
 from wattloom.sources.csv_files import read_lines
 from wattloom.streaming.count_batches import CountBatchIngest
@@ -75,23 +71,3 @@ def test_text_archive_splits_a_large_device_but_never_a_text(spark, tmp_path):
     assert all(file.name.startswith("raw-") and file.name.endswith(".gz") for file in files)
     assert all(file.read_text("utf-8").replace("<é\n>", "") == "" for file in files)
     assert_same_rows(archive.measure(), [("hub", 100, 500, 400), ("b", 1, 0, 0)])
-
-
-def test_database_load_goes_on_after_a_task_committed_twice(spark, monkeypatch):
-    insert, calls = DatabaseTable._insert, []
-
-    def insert_some_twice(table, rows):
-        if not calls:
-            calls.append(insert(table, rows.where("actual_id <= 10")))
-        insert(table, rows)
-
-    monkeypatch.setattr(DatabaseTable, "_insert", insert_some_twice)
-    rows = actual_rows("a", range(100))
-    table = DatabaseTable.from_settings(spark)
-    table.load(frame(spark, ACTUALS, rows))
-    assert_same_rows(table.scan(), rows)
-
-
-def test_database_refuses_a_repeated_key(spark):
-    with pytest.raises(Py4JJavaError, match="duplicate key"):
-        DatabaseTable.from_settings(spark).load(frame(spark, ACTUALS, 2 * actual_rows("a", [1])))

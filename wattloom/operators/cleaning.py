@@ -1,8 +1,8 @@
 """Cleans readings onto a grid of 60 seconds a minute.
 
 The last reading of a second wins, even if its value is null, and a second without a value gets
-the mean of its minute. Both steps are aggregations that combine before the shuffle, so neither a
-chatty sensor nor a stuck clock overloads a task, and no group holds more than 60 entries.
+the mean of its minute. The winners are picked by an aggregation that combines before the shuffle,
+so neither a chatty sensor nor a stuck clock overloads a task, and a minute has at most 60 entries.
 """
 
 from collections.abc import Sequence
@@ -41,7 +41,11 @@ def clean_minutes(
         readings, position, [VALUE, CREATED], F.max(clock).alias("cleaned_ms"), keys=keys
     )
     entry = F.struct(F.pmod(TIME, F.lit(MINUTE)).cast("int"), F.struct(VALUE, CREATED))
-    return seconds.groupBy(*keys, minute_of(TIME).alias("window_start")).agg(
+    # The seconds of a minute now lie in different tasks, so there is nothing to combine before the
+    # next shuffle, and plain rows move faster than one-entry lists.
+    minute = [*keys, "window_start"]
+    seconds = seconds.withColumn("window_start", minute_of(TIME)).repartition(*minute)
+    return seconds.groupBy(*minute).agg(
         F.map_from_entries(F.collect_list(entry)).alias("winners"),
         F.avg(VALUE).alias("mean_value"),
         F.sum(F.col(CREATED).cast("double")).alias("created_sum"),

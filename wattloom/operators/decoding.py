@@ -8,6 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattloom.functions.columns import all_present, evaluated_once
 from wattloom.functions.csv_text import CsvLayout
@@ -32,6 +33,12 @@ def reject_where(rows: DataFrame, **faults: Column) -> DataFrame:
     return rows.withColumn(REASON, F.coalesce(*earlier, *found))
 
 
+def reject_nulls(rows: DataFrame, schema: str) -> DataFrame:
+    """Reject, as 'null_field', the rows with a null where the schema allows none."""
+    required = (field.name for field in StructType.fromDDL(schema) if not field.nullable)
+    return reject_where(rows, null_field=~all_present(*required))
+
+
 def raw_only_if_rejected(rows: DataFrame, raw: str) -> DataFrame:
     """Blank the raw text of accepted rows, so that a cache holds it only for the quarantine."""
     return rows.withColumn(raw, F.when(F.col(REASON).isNotNull(), F.col(raw)))

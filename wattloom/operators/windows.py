@@ -61,7 +61,7 @@ def with_window_status(
         .when(F.col(position) < F.col("_closer.position"), RELEASED)
         .otherwise(LATE)
     )
-    return look_up(readings, closers, ["device", "window_start"], "left").select(
+    return look_up(readings, closers, ["device", "window_start"]).select(
         *readings.columns, status.alias("status"), F.col("_closer.ms").alias("closed_ms")
     )
 

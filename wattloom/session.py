@@ -49,9 +49,9 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks it takes to keep the whole cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """One task for each core, or for each shuffle partition if the session asks for more."""
+    asked_for = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
+    return max(asked_for, spark.sparkContext.defaultParallelism)
 
 
 def one_row(spark: SparkSession, **columns: Column) -> DataFrame:

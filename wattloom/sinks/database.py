@@ -1,125 +1,170 @@
-"""Loads actuals into a relational table over JDBC and scans them back, both in parallel."""
+"""Tables of a relational database, written and scanned in parallel over JDBC."""
 
 import os
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from wattloom.schemas import TIME, VALUE
 from wattloom.session import new_folder, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.wattloom.database."
-LOAD_ATTEMPTS = 3
+WRITE_ATTEMPTS = 3
 ROWS_PER_CALL = "10000"
-
-# The time is kept as epoch microseconds: JDBC moves a TIMESTAMP through the local time zones of
-# both ends, which shifts instants and merges those of a daylight-saving change.
-COLUMNS = {
-    "actual_id": "BIGINT NOT NULL PRIMARY KEY",
-    "device": "VARCHAR(32000) NOT NULL",
-    "sensor_id": "BIGINT",
-    "sensor_timestamp_us": "BIGINT",
-    VALUE: "DOUBLE PRECISION",
-    "message_delay": "DOUBLE PRECISION",
+TAG_COLUMN = "write_tag"
+
+# A time is kept as epoch microseconds: JDBC moves a TIMESTAMP through the local time zones of both
+# ends, which shifts instants and merges those of a daylight-saving change.
+SQL_TYPES = {
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE PRECISION",
+    "timestamp": "BIGINT",
+    "string": "TEXT",
 }
 
 
 @dataclass(frozen=True)
-class DatabaseTable:
-    """A table of actuals in a database that takes up to ``connections`` sessions at a time."""
+class Database:
+    """How to reach a database, and how many sessions it takes at a time."""
 
-    spark: SparkSession
     url: str
-    name: str = "actual_values"
     connections: int = 8
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-
-    def __post_init__(self):
-        if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", self.name):
-            raise ValueError(f"not a plain table name: {self.name!r}")
+    login: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "DatabaseTable":
-        """Use the session's ``spark.wattloom.database.{url,table,connections,user,password}``.
+    def from_settings(cls, spark: SparkSession) -> Self:
+        """Use the session's ``spark.wattloom.database.{url,connections,user,password}``.
 
-        Without a URL, a session in local mode falls back to an embedded database, which only its
-        own process can see.
+        Without a URL, a session in local mode gets a new embedded database, which only its own
+        process can see.
         """
+        settings = {
+            name: value
+            for name in ("url", "connections", "user", "password")
+            if (value := spark.conf.get(SETTINGS_PREFIX + name, None))
+        }
+        url = settings.pop("url", None) or _embedded_url(spark)
+        return cls(url, int(settings.pop("connections", cls.connections)), settings)
 
-        def setting(name: str, default: str | None = None) -> str | None:
-            return spark.conf.get(SETTINGS_PREFIX + name, default)
 
-        url = setting("url") or _embedded_url(spark)
-        login = {name: setting(name) for name in ("user", "password") if setting(name)}
-        connections = int(setting("connections", str(cls.connections)))
-        return cls(spark, url, setting("table", cls.name), connections, login)
+class DatabaseTable:
+    """A table with a declared schema whose first column is a whole-number id."""
 
-    def load(self, actuals: DataFrame) -> None:
-        """Create the table anew and fill it.
+    def __init__(self, spark: SparkSession, database: Database, name: str, schema: str):
+        if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", name):
+            raise ValueError(f"not a plain table name: {name!r}")
+        self.spark, self.database, self.name = spark, database, name
+        self.schema = StructType.fromDDL(schema)
+        self._id = self.schema.names[0]
+        self._times = [item.name for item in self.schema if item.dataType == TimestampType()]
 
-        A task that is lost just after its commit runs again and trips over the primary key. The
-        load then goes on with the rows that the table still lacks.
+    def replace(self, rows: DataFrame) -> None:
+        """Create the table anew, with the id as its primary key, and fill it.
+
+        A task that is lost just after its commit runs again and trips over the key. The load then
+        goes on with the rows that the table still lacks.
         """
-        rows = actuals.withColumn("sensor_timestamp_us", F.unix_micros(TIME)).select(*COLUMNS)
-        self._create()
-        missing = rows
-        for attempts_left in reversed(range(LOAD_ATTEMPTS)):
+        if self._exists():
+            self._execute(f"DROP TABLE {self.name}")
+        self._create(f"PRIMARY KEY ({self._id})")
+        missing = rows = rows.select(*self.schema.names)
+        for attempts_left in reversed(range(WRITE_ATTEMPTS)):
             try:
-                return self._insert(missing)
+                self._insert(missing)
+                return
             except Py4JJavaError:
                 if not attempts_left:
                     raise
-                missing = rows.join(self.scan().select("actual_id"), "actual_id", "left_anti")
-
-    def scan(self) -> DataFrame:
-        """Read the table in ranges of its key. Filters on the result run in the database."""
-        properties = {**self.properties, "fetchsize": ROWS_PER_CALL}
-        limits = f"(SELECT MIN(actual_id) AS low, MAX(actual_id) AS high FROM {self.name}) limits"
-        low, high = self.spark.read.jdbc(self.url, limits, properties=properties).first()
-        rows = self.spark.read.jdbc(
-            self.url,
+                missing = rows.join(self.read().select(self._id), self._id, "anti")
+
+    def append(self, rows: DataFrame, tag: str) -> None:
+        """Add rows, whose ids may repeat, once for each tag.
+
+        The tag is stored with the rows. If a failure left too few or too many under it, they are
+        taken out and written again.
+        """
+        if not re.fullmatch(r"[\w.-]{1,100}", tag):
+            raise ValueError(f"a tag may hold letters, digits, '_', '.' and '-', not {tag!r}")
+        if not self._exists():
+            self._create(f"{TAG_COLUMN} VARCHAR(100) NOT NULL")
+            index = f"{self.name.replace('.', '_')}_{TAG_COLUMN}"
+            self._execute(f"CREATE INDEX {index} ON {self.name} ({TAG_COLUMN})")
+
+        of_tag = f"FROM {self.name} WHERE {TAG_COLUMN} = '{tag}'"
+        n_rows, attempts = rows.count(), 0
+        while self._fetch(f"SELECT COUNT(*) AS n {of_tag}") != (n_rows,):
+            if attempts == WRITE_ATTEMPTS:
+                raise RuntimeError(f"{self.name} did not get exactly {n_rows} rows for {tag}")
+            attempts += 1
+            self._execute(f"DELETE {of_tag}")
+            self._insert(rows.select(*self.schema.names, F.lit(tag).alias(TAG_COLUMN)))
+
+    def read(self) -> DataFrame:
+        """Scan the table in ranges of its id. Filters on the result run in the database."""
+        limits = f"SELECT MIN({self._id}) AS low, MAX({self._id}) AS high FROM {self.name}"
+        low, high = self._fetch(limits)
+        rows = self.spark.read.option("fetchsize", ROWS_PER_CALL).jdbc(
+            self.database.url,
             self.name,
-            column="actual_id",
+            column=self._id,
             lowerBound=low or 0,
             upperBound=high or 0,
-            numPartitions=self.connections,
-            properties=properties,
-        ).toDF(*COLUMNS)
-        rows = rows.withColumn("sensor_timestamp_us", F.timestamp_micros("sensor_timestamp_us"))
-        return rows.withColumnRenamed("sensor_timestamp_us", TIME)
+            numPartitions=self.database.connections,
+            properties=dict(self.database.login),
+        )
+        rows = rows.withColumns({name: F.timestamp_micros(name) for name in self._times})
+        return rows.select(*(F.col(name).alias(name) for name in self.schema.names))
 
     def _insert(self, rows: DataFrame) -> None:
+        rows = rows.withColumns({name: F.unix_micros(name) for name in self._times})
         # Each connection fills its own stretch of the key's index, so none waits for another.
-        ranges = rows.repartitionByRange(self.connections, "actual_id")
-        writer = ranges.sortWithinPartitions("actual_id").write.option("batchsize", ROWS_PER_CALL)
-        writer.jdbc(self.url, self.name, "append", dict(self.properties))
+        ranges = rows.repartitionByRange(self.database.connections, self._id)
+        writer = ranges.sortWithinPartitions(self._id).write.option("batchsize", ROWS_PER_CALL)
+        writer.jdbc(self.database.url, self.name, "append", dict(self.database.login))
 
-    def _create(self) -> None:
-        columns = ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
-        with self._statement() as statement:
-            if self._exists(statement):
-                statement.execute(f"DROP TABLE {self.name}")
-            statement.execute(f"CREATE TABLE {self.name} ({columns})")
+    def _create(self, addition: str) -> None:
+        columns = ", ".join(map(self._declaration, self.schema))
+        self._execute(f"CREATE TABLE {self.name} ({columns}, {addition})")
 
-    def _exists(self, statement) -> bool:
+    def _declaration(self, column: StructField) -> str:
+        kind = SQL_TYPES[column.dataType.simpleString()]
+        if kind == "TEXT" and self.database.url.startswith("jdbc:derby:"):
+            kind = "CLOB" if column.nullable else "VARCHAR(32672)"
+        return f"{column.name} {kind}" + ("" if column.nullable else " NOT NULL")
+
+    def _exists(self) -> bool:
         try:
-            statement.executeQuery(f"SELECT 1 FROM {self.name} WHERE 1 = 0").close()
+            self._execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
         except Py4JJavaError:
             return False
         return True
 
+    def _fetch(self, query: str) -> tuple:
+        """The first row of a small query."""
+        with self._statement() as statement:
+            result = statement.executeQuery(query)
+            result.next()
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            return tuple(result.getObject(column) for column in columns)
+
+    def _execute(self, command: str) -> None:
+        with self._statement() as statement:
+            statement.execute(command)
+
     @contextmanager
     def _statement(self) -> Iterator:
         java = self.spark._jvm.java
         properties = java.util.Properties()
-        for name, value in self.properties.items():
+        for name, value in self.database.login.items():
             properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        connection = java.sql.DriverManager.getConnection(self.database.url, properties)
         try:
             yield connection.createStatement()
         finally:

@@ -73,7 +73,8 @@ class Table:
         file_format: str = "parquet",
     ):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = declared.toNullable()
         self.order = order
         self.partitioning = partitioning
         self.file_format = file_format

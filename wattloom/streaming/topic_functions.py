@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.columns import all_present
 from wattloom.functions.json_text import field_names, parse_fields, utf8_text, with_number
 from wattloom.functions.names import MODEL_SUFFIX, topic_name
 from wattloom.operators.decoding import (
@@ -16,6 +15,7 @@ from wattloom.operators.decoding import (
     decode_sensor_messages,
     decode_user_messages,
     raw_only_if_rejected,
+    reject_nulls,
     reject_where,
     rejected,
 )
@@ -25,18 +25,19 @@ from wattloom.schemas import (
     SENSOR_MESSAGES,
     SENSOR_RECORD,
     TEXT_MESSAGES,
-    THREE_FIELDS,
     TIME,
     USER_MESSAGES,
     VALUE,
 )
+from wattloom.sinks.database import Database, DatabaseTable
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import table_path
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
 
 USERS = "message_id bigint, name string, age int, salary int"
 SENSOR_ROWS = """
-    arrival_seq bigint, sensor_id bigint, sensor_energy_value double, sensor_timestamp bigint
+    arrival_seq bigint, sensor_id bigint not null, sensor_energy_value double not null,
+    sensor_timestamp bigint not null
 """
 
 # Constants that consumers rely on: the key of every republished record, the id given to meters that
@@ -105,8 +106,8 @@ def _overwrite_user(messages: DataFrame) -> DataFrame:
     return decode_user_messages(messages).withColumns(overwrites)
 
 
-def _require_three_fields(readings: DataFrame) -> DataFrame:
-    return reject_where(readings, null_field=~all_present(*THREE_FIELDS))
+def _check_sensor_rows(readings: DataFrame) -> DataFrame:
+    return reject_nulls(readings, SENSOR_ROWS)
 
 
 FUNCTIONS = {
@@ -126,7 +127,7 @@ FUNCTIONS = {
     "uppercase": TopicFunction(TEXT_MESSAGES, TEXT_MESSAGES, _uppercase),
     "overwrite_user": TopicFunction(USER_MESSAGES, USERS, _overwrite_user),
     "user_table": TopicFunction(USER_MESSAGES, USERS, decode_user_messages),
-    "sensor_table": TopicFunction(READINGS, SENSOR_ROWS, _require_three_fields),
+    "sensor_table": TopicFunction(READINGS, SENSOR_ROWS, _check_sensor_rows),
 }
 
 
@@ -134,7 +135,8 @@ class FunctionJob(StreamJob):
     """Applies one of ``FUNCTIONS``, or the caller's own, between a topic and a topic or table.
 
     With ``stop_on_error``, the first micro-batch with a failing message writes nothing and ends
-    the query, so that the job can go on from there once the cause is dealt with.
+    the query, so that the job can go on from there once the cause is dealt with. With
+    ``database_table``, the output goes to that table of the session's database, not to the sink.
     """
 
     def __init__(
@@ -143,11 +145,17 @@ class FunctionJob(StreamJob):
         config: StreamConfig,
         function: TopicFunction | str,
         stop_on_error: bool = False,
+        database_table: str | None = None,
     ):
         super().__init__(spark, config)
         self.function = FUNCTIONS[function] if isinstance(function, str) else function
         self.stop_on_error = stop_on_error
-        self.output = Table(spark, self.sink_path, self.function.output_schema, self.function.order)
+        schema = self.function.output_schema
+        if database_table:
+            database = Database.from_settings(spark)
+            self.output = DatabaseTable(spark, database, database_table, schema)
+        else:
+            self.output = Table(spark, self.sink_path, schema, self.function.order)
         failed = f"{self.function.input_schema}, {REASON} string"
         self.quarantine = Table(spark, self.quarantine_path, failed)
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.functions.columns import all_present
 from wattloom.schemas import CREATED, READINGS, TIME
+from wattloom.session import overridden, task_count
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import table_path
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
@@ -48,6 +50,11 @@ class ArrivalRate(StreamJob):
         minutes.count()
         batch.write(self.traffic.append, minutes)
 
+    def _start(self, **trigger) -> StreamingQuery:
+        # Adaptive execution does not size the state, whose partitions are fixed on the first start.
+        with overridden(self.spark, {"spark.sql.shuffle.partitions": str(task_count(self.spark))}):
+            return super()._start(**trigger)
+
 
 def arrival_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's readings and transport delay in every finished minute of arrival."""
