@@ -7,7 +7,7 @@ from tests.building import write_tables
 from tests.odd_tables import odd_tables
 from wattloom.operators.ordering import HOT_ROWS_SETTING
 from wattloom.session import build_session, overridden
-from wattloom.sinks.table import SHARDS_SETTING
+from wattloom.sinks.partitioned import SHARDS_SETTING
 
 
 @pytest.fixture(scope="session")

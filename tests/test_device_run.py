@@ -95,10 +95,10 @@ def test_real_files_replace_the_rows_of_only_their_own_devices(spark, tmp_path):
         folders = {"output": f"{tmp_path}/tables", "work": f"{tmp_path}/work_{name}"}
         return run_devices(spark, f"{tmp_path}/{name}", devices, **folders)
 
-    run("first", {"a": 10, "gone": 10})
-    run("first", {"added_later": 15})
-    job = run("second", {"a": 20, "added_later": 20}, ["a", "gone"])
-    expected = [("a", 20.0, 120), ("added_later", 15.0, 120)]
+    run("first", {"a": 10, "b": 10, "gone": 10})
+    run("first", {"B": 15})
+    job = run("second", {"a": 20, "b": 20}, ["a", "gone"])
+    expected = [("a", 20.0, 120), ("b", 10.0, 120), ("B", 15.0, 120)]
     assert_same_rows(job.actuals.read().groupBy("device", "sensor_energy_value").count(), expected)
     assert_same_rows(job.forecasts.read().groupBy("device", PREDICTION).count(), expected)
 

@@ -98,6 +98,8 @@ def test_forecast_job_options(spark, tmp_path):
 
     def last_steps(**options):
         table = forecasting.forecast_sensors(*inputs, *paths, **options)
+        ids = rows_of(table.read().select("device", "forecast_id"))
+        assert len(ids) == len(set(ids))
         return sorted(rows_of(table.read().where("step = 60").select("device", PREDICTION)))
 
     assert last_steps() == [("a", 130), ("b", 20)]

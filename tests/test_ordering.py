@@ -2,6 +2,7 @@
 
 from itertools import accumulate
 from random import Random
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,16 @@ def test_no_task_gets_much_of_a_hot_key(spark, time):
     assert max(sizes) < 200_000
 
 
+def test_the_greatest_number_of_blocks_is_still_quick_to_plan(spark):
+    rows = spark.range(50_000).selectExpr("'hub' AS key", "id")
+    settings = {ordering.HOT_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "20000"}
+    with overridden(spark, settings):
+        order = ordering.SeriesOrder(rows, ["key"], ["id"])
+    started = monotonic()
+    assert order.scan(rows, n=ordering.position()).where("n = id + 1").count() == 50_000
+    assert monotonic() - started < 60
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_users_function_can_look_back_across_chunks(spark):
     values = [float(index * index % 101) for index in range(1500)]

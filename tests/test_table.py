@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import rows_of
 from wattloom.session import overridden
-from wattloom.sinks.stores import device_list, device_table, reset_devices
-from wattloom.sinks.table import SHARDS_SETTING, VERSIONS_KEPT, Table, by_period
+from wattloom.sinks.partitioned import SHARDS_SETTING, DeviceTable, PeriodTable
+from wattloom.sinks.stores import device_list, reset_devices
+from wattloom.sinks.table import VERSIONS_KEPT, Table
 from wattloom.sources.tables import read_table
 
 SCHEMA = "device string, sensor_id bigint, n bigint"
@@ -54,10 +55,10 @@ def test_only_this_runs_own_outdated_writes_are_removed(spark, tmp_path, rows):
 
 
 def test_appends_upserts_and_resets_in_any_mix(spark, tmp_path, rows):
+    table = DeviceTable(spark, str(tmp_path), SCHEMA, "n")
     with overridden(spark, {SHARDS_SETTING: "5"}):
-        device_table(spark, str(tmp_path), SCHEMA, "n").append(rows(a=1, A=1, b=1, c=1, d=1))
-    table = device_table(spark, str(tmp_path), SCHEMA, "n")
-    assert table.partitioning.name == "shard_of_5"
+        DeviceTable(spark, str(tmp_path), SCHEMA, "n").append(rows(a=1, A=1, b=1, c=1, d=1))
+    assert table.partitioning().name == "shard_of_5"
 
     table.append(rows(a=2, b=2))
     for n in range(3, 8):
@@ -73,7 +74,7 @@ def test_appends_upserts_and_resets_in_any_mix(spark, tmp_path, rows):
 
 
 def test_a_merge_may_not_write_outside_the_partitions_that_it_read(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path), SCHEMA, ["device"], by_period(F.col("n"), 10))
+    table = PeriodTable(spark, str(tmp_path), SCHEMA, "n", 10)
     table.append(rows(a=1, b=11))
     with pytest.raises(ValueError, match="would drop"):
         table.merge(rows(a=1), lambda stored: rows(c=12))

@@ -34,6 +34,13 @@ def test_the_chain_of_single_jobs_stores_what_the_combined_job_stores(spark, odd
     assert_same_rows(chained.read(), combined.read())
 
 
+def test_publishing_continues_a_topic_once_for_each_tag(spark, odd_dir, tmp_path):
+    paths = table_path(odd_dir, "device_csv_lines"), f"{tmp_path}/topic", f"{tmp_path}/bad"
+    for tag in ("monday", "tuesday", "monday"):
+        topic = publish_csv(spark, *paths, devices=["hub"], max_messages=2, tag=tag)
+    assert_same_rows(topic.read().select("message_id"), [(1,), (2,), (3,), (4,)])
+
+
 def test_window_log_has_the_first_and_last_arrival(spark, tables):
     times = (30, 50, 9, 60, 1)
     payloads = [json.dumps({"sensor_id": 1, "sensor_timestamp": time}) for time in times]

@@ -89,7 +89,7 @@ def row_id(position: Column, index: Column) -> Column:
 
     It rises with the position, needs no counter, and comes out the same when a task is run again.
     """
-    return F.shiftleft(position, 6).bitwiseOR(index.cast("bigint"))
+    return F.shiftleft(position.cast("bigint"), 6).bitwiseOR(index.cast("bigint"))
 
 
 def _seconds_of_a_minute() -> Column:

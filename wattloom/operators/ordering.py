@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
-from wattloom.functions.columns import ColumnOrName, as_column
+from wattloom.functions.columns import ColumnOrName, as_column, evaluated_once
 from wattloom.session import task_count
 
 HOT_ROWS_SETTING = "spark.wattloom.hotKeyRows"
@@ -72,9 +72,12 @@ def series_length() -> Scan:
 class SeriesOrder:
     """The order of the rows of each key, with the places at which hot keys are cut.
 
-    Creating one counts the rows of each key in ``rows``. The cuts only spread the work and never
-    change a result, so they may be measured on a cheaper form of the data, such as lines that are
-    not parsed yet. Keys and order columns must not be null; order columns are numbers or times.
+    Creating one counts the rows of each key in ``rows``. A key is hot if it has more rows than
+    ``spark.wattloom.hotKeyRows`` and more than a quarter of an average task's.
+
+    The cuts only spread the work and never change a result, so they may be measured on a cheaper
+    form of the data, such as lines that are not parsed yet. Keys and order columns must not be
+    null; order columns are numbers or times.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -85,18 +88,20 @@ class SeriesOrder:
         spark = rows.sparkSession
         hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         most_blocks = min(BLOCKS_PER_TASK * task_count(spark), MAX_BLOCKS)
-        # A key that is not among the n largest holds less than an n-th of the rows.
-        largest = (
-            rows.groupBy(F.xxhash64(*self.keys).alias("series"))
+        # The rollup's row for all keys together, with a null series, gives the total.
+        sizes = dict(
+            rows.select(F.xxhash64(*self.keys).alias("series"))
+            .rollup("series")
             .count()
             .where(F.col("count") > hot_rows)
             .orderBy(F.desc("count"))
-            .take(most_blocks)
+            .take(most_blocks + 1)
         )
-        if largest:
-            n_rows = sum(row["count"] for row in largest)
-            n_blocks = min(most_blocks, 2 * n_rows // hot_rows)
-            self._is_hot = F.xxhash64(*self.keys).isin([row["series"] for row in largest])
+        limit = max(hot_rows, sizes.pop(None, 0) // most_blocks)
+        if hot := {series: size for series, size in sizes.items() if size > limit}:
+            n_rows = sum(hot.values())
+            n_blocks = min(most_blocks, 2 * n_rows // limit)
+            self._is_hot = F.xxhash64(*self.keys).isin(list(hot))
             self._cuts = self._choose_cuts(rows.where(self._is_hot), n_rows, n_blocks)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
@@ -170,7 +175,9 @@ class SeriesOrder:
             further = F.col(BLOCK) + 2**power
             reached = F.col("_place") >= F.get(cuts, further - 1)
             rows = rows.withColumn(BLOCK, F.when(reached, further).otherwise(F.col(BLOCK)))
-        return rows.drop("_place")
+        # Without the barrier, Catalyst inlines the steps into each other, tripling them each time.
+        others = [name for name in rows.columns if name not in ("_place", BLOCK)]
+        return rows.select(*others, evaluated_once(F.col(BLOCK)))
 
 
 def first_rows(

@@ -76,18 +76,15 @@ def in_chunks(numbered: DataFrame, overlap: int) -> DataFrame:
     return chunked.withColumn("is_overlap", F.col("chunk_no") != own)
 
 
-def lag_chunks(numbered: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
-    """Pack series into arrays that hold every lag-60 sample exactly once.
-
-    ``values`` and each of ``columns`` become parallel arrays that start at ``first_row_no``. This
-    moves each value about once, where a row for each sample would move it 61 times.
-    """
+def packed_chunks(
+    numbered: DataFrame, keys: Sequence[str], overlap: int, *columns: str
+) -> DataFrame:
+    """A row for each chunk: ``values`` and ``columns`` as arrays that start at ``first_row_no``."""
     rows = collect_in_order(F.struct(VALUE, *columns), "row_no")
     return (
-        in_chunks(numbered, LAGS)
+        in_chunks(numbered, overlap)
         .groupBy(*keys, "chunk_no")
         .agg(rows.alias("rows"), F.min("row_no").alias("first_row_no"))
-        .where(F.size("rows") > LAGS)
         .select(
             *keys,
             "first_row_no",
@@ -97,6 +94,14 @@ def lag_chunks(numbered: DataFrame, keys: Sequence[str], *columns: str) -> DataF
     )
 
 
+def lag_chunks(numbered: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """Pack series into arrays that hold every lag-60 sample exactly once.
+
+    This moves each value about once, where a row for each sample would move it 61 times.
+    """
+    return packed_chunks(numbered, keys, LAGS, *columns).where(F.size("values") > LAGS)
+
+
 def half_chunks(actuals: DataFrame, min_rows: int, *columns: str) -> DataFrame:
     """:func:`lag_chunks` of each ``half`` of the histories that have at least ``min_rows``."""
     halves = numbered_history(actuals).where(F.col("n_rows") >= min_rows).withColumn("half", half())
@@ -105,28 +110,21 @@ def half_chunks(actuals: DataFrame, min_rows: int, *columns: str) -> DataFrame:
 
 def histories_at_triggers(actuals: DataFrame, hours: Sequence[int] = RETRAIN_HOURS) -> DataFrame:
     """For each stored trigger minute, its ``model_version`` and the latest values at its end."""
-    seconds = F.unix_seconds(TIME)
-    numbered = numbered_history(actuals)
-    triggers = (
-        numbered.where(is_trigger(seconds, hours))
-        .groupBy(*SENSOR, minute_of(seconds).alias("window_start"))
-        .agg(F.max("row_no").alias("last_row_no"))
-        .withColumn("chunk_no", quotient(F.col("last_row_no") - 1, CHUNK_ROWS))
-    )
-    chunks = (
-        in_chunks(numbered, TRAINING_ROWS - 1)
-        .groupBy(*SENSOR, "chunk_no")
-        .agg(
-            collect_in_order(VALUE, "row_no").alias("chunk"),
-            F.min("row_no").alias("first_row_no"),
+    numbered = numbered_history(actuals).withColumn("minutes", minute_of(F.unix_seconds(TIME)))
+    chunks = packed_chunks(numbered, SENSOR, TRAINING_ROWS - 1, "minutes")
+    minute, n_so_far = F.col("minute"), F.col("index") + 1
+    is_last_in_chunk = ~F.get("minutes", n_so_far).eqNullSafe(minute)
+    is_overlap = (F.col("first_row_no") > 1) & (n_so_far < TRAINING_ROWS)
+    length = F.least(n_so_far, F.lit(TRAINING_ROWS))
+    values = F.slice("values", n_so_far - length + 1, length)
+    # A minute that spans several chunks gives a history in each; the last chunk's is the true one.
+    return (
+        chunks.select("*", F.posexplode("minutes").alias("index", "minute"))
+        .where(is_trigger(minute, hours) & is_last_in_chunk & ~is_overlap)
+        .groupBy(
+            *SENSOR,
+            slot_version(minute).alias("model_version"),
+            F.timestamp_seconds(minute + MINUTE).alias("slot_end"),
         )
-    )
-    length = F.least("last_row_no", F.lit(TRAINING_ROWS))
-    start = F.col("last_row_no") - length - F.col("first_row_no") + 2
-    values = F.slice("chunk", start.cast("int"), length.cast("int"))
-    return triggers.join(chunks, [*SENSOR, "chunk_no"]).select(
-        *SENSOR,
-        slot_version("window_start").alias("model_version"),
-        F.timestamp_seconds(F.col("window_start") + MINUTE).alias("slot_end"),
-        values.alias("values"),
+        .agg(F.max_by(values, "first_row_no").alias("values"))
     )

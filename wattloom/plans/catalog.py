@@ -18,7 +18,8 @@ from wattloom.operators.model_lookup import (
 from wattloom.operators.ordering import SeriesOrder, running_max
 from wattloom.schemas import MODELS, SENSOR, TIME, VALUE
 from wattloom.session import materialize, new_folder, side_by_side
-from wattloom.sinks.stores import SENSOR_VERSION, device_table
+from wattloom.sinks.partitioned import DeviceTable
+from wattloom.sinks.stores import SENSOR_VERSION
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import load
 
@@ -31,7 +32,7 @@ def apply_uploads(
     Uploads may be applied in any order and in any portions. A portion is applied once per ``tag``.
     """
     spark = uploads.sparkSession
-    catalog = device_table(spark, catalog_path, f"{MODELS}, n_uploads bigint", "model_version")
+    catalog = DeviceTable(spark, catalog_path, f"{MODELS}, n_uploads bigint", "model_version")
     usable = uploads.where(is_usable_model()).withColumn("n_uploads", F.lit(1))
 
     def keep_latest(stored: DataFrame) -> DataFrame:

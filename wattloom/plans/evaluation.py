@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.columns import collect_in_order
+from wattloom.functions.columns import collect_in_order, evaluated_once
 from wattloom.functions.scaling import scaler
 from wattloom.functions.schedule import INITIAL_VERSION
 from wattloom.functions.times import MINUTE, plus_seconds, truncated
@@ -42,13 +42,13 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     actuals = load(spark, data_dir, "actual_values")
     chunks = materialize(half_chunks(actuals, MIN_ROWS, "actual_id"))
     train = chunks.where(F.col("half") == TRAIN)
-    model = linear.solve("moments").withField("scaler", F.col("scaler"))
     models = (
         look_up(train, _scalers(train), SENSOR)
         .withColumn("moments", linear.moments("values", "scaler"))
         .groupBy(*SENSOR, "scaler")
         .agg(linear.sum_moments("moments").alias("moments"))
-        .select(*SENSOR, model.alias("model"))
+        .select(*SENSOR, "scaler", evaluated_once(linear.solve("moments").alias("fit")))
+        .select(*SENSOR, F.struct("scaler", "fit.*").alias("model"))
     )
     predictions = F.posexplode(linear.predict_one_step("values", "model"))
     target = F.col("sample") + LAGS

@@ -12,6 +12,7 @@ from wattloom.functions.columns import collect_in_order
 from wattloom.functions.csv_text import BATCH_CSV
 from wattloom.models import lstm
 from wattloom.models.arrays import LAGS
+from wattloom.operators.cleaning import row_id
 from wattloom.operators.filters import of_devices
 from wattloom.operators.forecasting import forecast_rows, linear_forecasts, without_model
 from wattloom.operators.joins import look_up
@@ -105,11 +106,13 @@ def _append(
 ) -> Table:
     spark = inputs.sparkSession
     forecasts = forecasts_table(spark, forecasts_path)
+    # A forecast that is made again from the same inputs must get a higher id than the first one.
+    forecast_id = F.col("forecast_id") + row_id(F.lit(len(forecasts.tags())), F.lit(0))
     with cached(inputs):
         lacking = without_model(inputs).select(*keys).distinct()
         side_by_side(
             spark,
-            lambda: forecasts.append(forecast(inputs)),
+            lambda: forecasts.append(forecast(inputs).withColumn("forecast_id", forecast_id)),
             lambda: Table(spark, no_model_path, lacking.schema).replace(lacking),
         )
     return forecasts

@@ -9,8 +9,8 @@ from wattloom.operators.cleaning import clean_minutes, last_per_second, to_actua
 from wattloom.operators.filters import placed
 from wattloom.schemas import ACTUALS, CREATED, FORECASTS, SENSOR, TIME, VALUE
 from wattloom.session import new_folder, side_by_side
-from wattloom.sinks.stores import device_table, reset_devices
-from wattloom.sinks.table import Table, by_period
+from wattloom.sinks.partitioned import DeviceTable, PeriodTable
+from wattloom.sinks.stores import reset_devices
 from wattloom.sources.tables import load
 
 MERGED_SECONDS = """
@@ -25,13 +25,12 @@ def clean_history(readings: DataFrame) -> DataFrame:
     return to_actuals(clean_minutes(placed(readings)))
 
 
-def merged_seconds_table(spark: SparkSession, path: str) -> Table:
+def merged_seconds_table(spark: SparkSession, path: str) -> PeriodTable:
     """A table that holds each sensor and second once, partitioned by UTC day."""
-    days = by_period(F.unix_seconds(TIME), DAY, WRITERS_PER_DAY)
-    return Table(spark, path, MERGED_SECONDS, [*SENSOR, TIME], days)
+    return PeriodTable(spark, path, MERGED_SECONDS, TIME, DAY, WRITERS_PER_DAY)
 
 
-def merge_readings(table: Table, readings: DataFrame, tag: str | None = None) -> None:
+def merge_readings(table: PeriodTable, readings: DataFrame, tag: str | None = None) -> None:
     """Clean readings and insert or update their seconds, rewriting only the days they fall in."""
     changes = clean_history(readings).select(*SENSOR, TIME, F.struct(VALUE).alias("change"))
     unchanged = F.col("change").isNull()
@@ -48,12 +47,15 @@ def merge_readings(table: Table, readings: DataFrame, tag: str | None = None) ->
     )
 
 
-def restart_devices(actuals: Table, forecasts: Table, readings: DataFrame) -> None:
-    """Start afresh every device that occurs in ``readings``, even if none of its rows is usable."""
+def restart_devices(actuals: DeviceTable, forecasts: DeviceTable, readings: DataFrame) -> None:
+    """Start afresh every device that occurs in ``readings``, even if none of its rows is usable.
+
+    A table that does not exist yet is created.
+    """
     side_by_side(
         readings.sparkSession,
         lambda: reset_devices(actuals, readings, clean_history(readings)),
-        lambda: reset_devices(forecasts, readings),
+        lambda: reset_devices(forecasts, readings, forecasts.read().limit(0)),
     )
 
 
@@ -82,8 +84,8 @@ def actuals_minute_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_restart_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored tables hold for each device after those with new readings are restarted."""
     folder = new_folder(spark, "restart")
-    actuals = device_table(spark, f"{folder}/actuals", ACTUALS)
-    forecasts = device_table(spark, f"{folder}/forecasts", FORECASTS)
+    actuals = DeviceTable(spark, f"{folder}/actuals", ACTUALS)
+    forecasts = DeviceTable(spark, f"{folder}/forecasts", FORECASTS)
     side_by_side(
         spark,
         lambda: actuals.append(load(spark, data_dir, "actual_values")),

@@ -10,6 +10,7 @@ from wattloom.functions.json_text import from_message, to_message
 from wattloom.functions.names import topic_name
 from wattloom.operators.decoding import decode_lines, rejected
 from wattloom.operators.filters import of_devices
+from wattloom.operators.joins import look_up
 from wattloom.operators.series import numbered_lines
 from wattloom.schemas import CREATED, SENSOR_MESSAGES, SENSOR_RECORD, THREE_FIELDS
 from wattloom.session import new_folder, side_by_side
@@ -36,9 +37,10 @@ def publish_csv(
 ) -> Table:
     """Append each file's good lines, in order, to its device's topic and quarantine the others.
 
-    A message's id is its place among the file's good lines. With ``clock_start_ms``, messages carry
-    a creation time from a clock that advances one second for each, without any waiting. Publishing
-    again under the same ``tag`` adds nothing. ``max_messages`` cuts each file short, for a trial.
+    A message's id is its place in its device's topic, from 1. With ``clock_start_ms``, messages
+    carry a creation time from a clock that advances one second for each, without any waiting.
+    ``max_messages`` cuts each file short, for a trial. Publishing again under the same ``tag`` adds
+    nothing.
     """
     lines = of_devices(read_lines(spark, csv_path), devices)
     sent_ms = F.lit(clock_start_ms or 0) + F.col("row_no") * MS_PER_MESSAGE
@@ -54,6 +56,10 @@ def publish_csv(
     if max_messages is not None:
         messages = messages.where(F.col("row_no") <= max_messages)
     topic = Table(spark, topic_path, PUBLISHED, ["topic", "message_id"])
+    if topic.tags():
+        ends = topic.read().groupBy("device").agg(F.max("message_id").alias("last_id"))
+        message_id = F.zeroifnull("last_id") + F.col("row_no")
+        messages = look_up(messages, ends, ["device"], "left").withColumn("message_id", message_id)
     quarantine = Table(spark, quarantine_path, BAD_LINES)
     side_by_side(
         spark,

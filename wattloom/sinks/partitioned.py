@@ -1,0 +1,119 @@
+"""Output tables in which a merge rewrites only the partitions that it touches."""
+
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattloom.functions.columns import floor_to
+from wattloom.functions.names import table_name
+from wattloom.schemas import SENSOR, TIME
+from wattloom.sinks.commits import MERGE
+from wattloom.sinks.table import Table
+
+SHARDS_SETTING = "spark.wattloom.shards"
+CORES_PER_SHARD = 16
+
+
+class Partitioning(NamedTuple):
+    """Which folder ``<name>=<value>`` a row goes to.
+
+    Each folder's rows are gathered in ``writers`` tasks, or in more if they are many. With no
+    writers given, every task writes the rows that it has.
+    """
+
+    name: str
+    value: Column
+    writers: int | None
+
+
+class PartitionedTable(Table, ABC):
+    @abstractmethod
+    def partitioning(self) -> Partitioning:
+        """How the next write is to be partitioned."""
+
+    def merge(
+        self, touching: DataFrame, rewrite: Callable[[DataFrame], DataFrame], tag: str | None = None
+    ) -> None:
+        """Replace the partitions that the rows of ``touching`` fall in by ``rewrite(their rows)``.
+
+        What ``rewrite`` returns must fall in those same partitions.
+        """
+        commits = self._log.commits()
+        if not commits:
+            self.replace(rewrite(self._scan([])), tag)
+            return
+
+        def write(folder: str) -> None:
+            touched = self._partitions_of(touching)
+            self._write(rewrite(self._scan(self._live_folders(commits, touched))), folder)
+            if strays := set(self._log.files.names(folder)) - touched:
+                raise ValueError(f"a merge would drop the stored rows of {sorted(strays)}")
+            # A partition that ends up without rows must still hide its earlier rows.
+            for partition in touched:
+                self._log.files.make_folder(f"{folder}/{partition}")
+
+        self._log.commit(MERGE, tag, write)
+        self._log.discard_own(self.unused())
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
+        """Put the rows in place of all stored rows with the same keys."""
+        new = rows.select(*self.schema.names)
+        self.merge(new, lambda stored: stored.join(new, list(keys), "anti").unionByName(new), tag)
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        """Folder names: at most one for each shard or period, however many rows there are."""
+        name, value, _ = self.partitioning()
+        return {f"{name}={row[0]}" for row in rows.select(value).distinct().collect()}
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        name, value, writers = self.partitioning()
+        rows = self._conformed(rows).withColumn(name, value)
+        if writers:
+            # Rebalancing splits a share that is too large for one task and joins small ones.
+            writer = F.pmod(F.xxhash64(*self.order), F.lit(writers))
+            rows = rows.withColumn("_writer", writer).hint("rebalance", name, "_writer")
+        ordered = rows.drop("_writer").sortWithinPartitions(name, *self.order)
+        ordered.write.save(folder, self.file_format, partitionBy=name)
+
+
+class DeviceTable(PartitionedTable):
+    """Keeps all rows of a device in one of a fixed number of shards.
+
+    A folder for each of millions of devices would swamp the file system. A new table gets
+    ``spark.wattloom.shards`` shards, by default one for every 16 cores, and keeps that number.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, then_by: str = TIME):
+        super().__init__(spark, path, schema, [*SENSOR, then_by])
+
+    def partitioning(self) -> Partitioning:
+        shards = self._stored_shards()
+        if shards is None:
+            default = max(self.spark.sparkContext.defaultParallelism // CORES_PER_SHARD, 1)
+            shards = int(self.spark.conf.get(SHARDS_SETTING, str(default)))
+        shard = F.pmod(F.xxhash64(table_name("device")), F.lit(shards))
+        return Partitioning(f"shard_of_{shards}", shard, writers=1 if shards > 1 else None)
+
+    def _stored_shards(self) -> int | None:
+        for commit in reversed(self._log.commits()):
+            if folders := self._log.files.names(commit.folder):
+                return int(re.match(r"shard_of_(\d+)=", folders[0])[1])
+        return None
+
+
+class PeriodTable(PartitionedTable):
+    """Partitions by periods of a time column, so that a merge of new rows leaves history alone."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time: str, seconds: int, writers: int = 1
+    ):
+        super().__init__(spark, path, schema, [*SENSOR, time])
+        start = floor_to(F.col(time).cast("bigint"), seconds)
+        self._periods = Partitioning(f"period_of_{seconds}s", start, writers)
+
+    def partitioning(self) -> Partitioning:
+        return self._periods

@@ -17,10 +17,10 @@ from wattloom.schemas import (
     SCALER,
     SENSOR,
     SENSOR_MESSAGES,
-    TIME,
 )
 from wattloom.session import one_row
-from wattloom.sinks.table import Table, by_device
+from wattloom.sinks.partitioned import DeviceTable
+from wattloom.sinks.table import Table
 
 TRAINING_REPORT = "n_rows bigint, train_rmse double, test_rmse double"
 BAD_LINES = f"{LINES}, reason string"
@@ -29,28 +29,23 @@ SENSOR_VERSION = ("bucket_name", *SENSOR, "model_version")
 DEVICE_VERSION = ("bucket_name", "device", "model_version")
 
 
-def device_table(spark: SparkSession, path: str, schema: str, then_by: str = TIME) -> Table:
-    """A table kept by device, so that one device's rows can be replaced without the others'."""
-    return Table(spark, path, schema, [*SENSOR, then_by], by_device(spark, path))
+def actuals_table(spark: SparkSession, path: str) -> DeviceTable:
+    return DeviceTable(spark, path, f"{ACTUALS}, cleaned_ms bigint")
 
 
-def actuals_table(spark: SparkSession, path: str) -> Table:
-    return device_table(spark, path, f"{ACTUALS}, cleaned_ms bigint")
-
-
-def forecasts_table(spark: SparkSession, path: str) -> Table:
+def forecasts_table(spark: SparkSession, path: str) -> DeviceTable:
     """Forecasts with their origin: the input's place in its log, the step and the model."""
     origin = "input_position bigint, step int, model_id bigint, model_version string"
-    return device_table(spark, path, f"{FORECASTS}, {origin}")
+    return DeviceTable(spark, path, f"{FORECASTS}, {origin}")
 
 
-def models_table(spark: SparkSession, path: str) -> Table:
-    return device_table(spark, path, f"{MODELS}, {TRAINING_REPORT}", "uploaded_at")
+def models_table(spark: SparkSession, path: str) -> DeviceTable:
+    return DeviceTable(spark, path, f"{MODELS}, {TRAINING_REPORT}", "uploaded_at")
 
 
-def networks_table(spark: SparkSession, path: str) -> Table:
+def networks_table(spark: SparkSession, path: str) -> DeviceTable:
     schema = f"{NETWORKS}, bucket_name string, model_version string, {TRAINING_REPORT}"
-    return device_table(spark, path, schema, "uploaded_at")
+    return DeviceTable(spark, path, schema, "uploaded_at")
 
 
 def scalers_table(spark: SparkSession, path: str) -> Table:
@@ -70,7 +65,7 @@ def device_list(spark: SparkSession, devices: Sequence[str]) -> DataFrame:
 
 
 def reset_devices(
-    table: Table, devices: DataFrame, new_rows: DataFrame | None = None, tag: str | None = None
+    table: DeviceTable, devices: DataFrame, new_rows: DataFrame | None = None
 ) -> None:
     """Empty the stored rows of some devices and, in the same write, add their ``new_rows``.
 
@@ -87,4 +82,4 @@ def reset_devices(
         kept = look_up(named, names, ["_name"], "anti").drop("_name")
         return kept if new_rows is None else kept.unionByName(new_rows.select(*kept.columns))
 
-    table.merge(devices, rewrite, tag)
+    table.merge(devices, rewrite)

@@ -1,57 +1,17 @@
-"""Output tables: Parquet folders that can be appended to, replaced and merged into."""
+"""Output tables: Parquet folders that can be appended to and replaced."""
 
-import re
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.functions.columns import floor_to
-from wattloom.functions.names import table_name
 from wattloom.sinks.commits import APPEND, MERGE, REPLACE, Commit, CommitFolder
 
-SHARDS_SETTING = "spark.wattloom.shards"
-CORES_PER_SHARD = 16
 VERSIONS_KEPT = 3
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """Which folder ``<name>=<value>`` a row goes to.
-
-    Each folder's rows are gathered in ``writers`` tasks, or in more if they are many. With no
-    writers given, every task writes the rows that it has.
-    """
-
-    name: str
-    value: Column
-    writers: int | None
-
-
-def by_device(spark: SparkSession, path: str) -> Partitioning:
-    """Keep all rows of a device in one of a fixed number of shards.
-
-    A folder for each of millions of devices would swamp the file system. A new table gets
-    ``spark.wattloom.shards`` shards, by default one for every 16 cores, and keeps that number.
-    """
-    log = CommitFolder(spark, path)
-    newest_first = reversed(log.commits())
-    folders = (name for commit in newest_first for name in log.files.names(commit.folder))
-    existing = re.match(r"shard_of_(\d+)=", next(folders, ""))
-    default = max(spark.sparkContext.defaultParallelism // CORES_PER_SHARD, 1)
-    shards = int(existing[1] if existing else spark.conf.get(SHARDS_SETTING, str(default)))
-    shard = F.pmod(F.xxhash64(table_name("device")), F.lit(shards))
-    return Partitioning(f"shard_of_{shards}", shard, writers=1 if shards > 1 else None)
-
-
-def by_period(seconds: Column, length: int, writers: int = 1) -> Partitioning:
-    """Partition by periods of event time, so that a merge of fresh rows leaves history alone."""
-    return Partitioning(f"period_of_{length}s", floor_to(seconds, length), writers)
-
-
 class Table:
     """A table with a declared schema. It reads as empty until it is first written.
 
@@ -60,7 +20,7 @@ class Table:
     to is also a topic: any Spark reader or stream can follow its folder.
 
     Files are sorted by ``order``, so that Parquet statistics lead a reader straight to the rows of
-    one device or topic. Only a table with a ``partitioning`` can be merged into.
+    one device or topic.
     """
 
     def __init__(
@@ -69,14 +29,12 @@ class Table:
         path: str,
         schema: str | StructType,
         order: Sequence[str] = (),
-        partitioning: Partitioning | None = None,
         file_format: str = "parquet",
     ):
         self.spark = spark
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = declared.toNullable()
         self.order = order
-        self.partitioning = partitioning
         self.file_format = file_format
         self._log = CommitFolder(spark, path)
         self.path = self._log.path
@@ -97,35 +55,6 @@ class Table:
         self._log.commit(REPLACE, tag, lambda folder: self._write(rows, folder))
         self._log.discard_own(self.unused())
 
-    def merge(
-        self, touching: DataFrame, rewrite: Callable[[DataFrame], DataFrame], tag: str | None = None
-    ) -> None:
-        """Replace the partitions that the rows of ``touching`` fall in by ``rewrite(their rows)``.
-
-        What ``rewrite`` returns must fall in those same partitions.
-        """
-        commits = self._log.commits()
-        if not commits:
-            self.replace(rewrite(self._scan([])), tag)
-            return
-
-        def write(folder: str) -> None:
-            touched = self._partitions_of(touching)
-            self._write(rewrite(self._scan(self._live_folders(commits, touched))), folder)
-            if strays := set(self._log.files.names(folder)) - touched:
-                raise ValueError(f"a merge would drop the stored rows of {sorted(strays)}")
-            # A partition that ends up without rows must still hide its earlier rows.
-            for partition in touched:
-                self._log.files.make_folder(f"{folder}/{partition}")
-
-        self._log.commit(MERGE, tag, write)
-        self._log.discard_own(self.unused())
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
-        """Put the rows in place of all stored rows with the same keys."""
-        new = rows.select(*self.schema.names)
-        self.merge(new, lambda stored: stored.join(new, list(keys), "anti").unionByName(new), tag)
-
     def compact(self) -> None:
         """Fold all writes into one. A stream that follows the folder would see the rows again."""
         self.replace(self.read())
@@ -143,11 +72,6 @@ class Table:
         in_use = set(self._live_folders(oldest_version).values())
         return [commit for commit in oldest_version if commit not in in_use]
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        """Folder names: at most one for each shard or period, however many rows there are."""
-        values = rows.select(self.partitioning.value).distinct().collect()
-        return {f"{self.partitioning.name}={value}" for (value,) in values}
-
     def _live_folders(
         self, commits: Sequence[Commit], partitions: Collection[str] | None = None
     ) -> dict[str, Commit]:
@@ -174,16 +98,11 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.load(sorted(folders), self.file_format)
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).to(self.schema)
+
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = rows.select(*self.schema.names).to(self.schema)
-        folders = []
-        if self.partitioning:
-            folders = [self.partitioning.name]
-            rows = rows.withColumn(self.partitioning.name, self.partitioning.value)
-        if self.partitioning and self.partitioning.writers:
-            # Rebalancing splits a share that is too large for one task and joins small ones.
-            writer = F.pmod(F.xxhash64(*self.order), F.lit(self.partitioning.writers))
-            rows = rows.withColumn("_writer", writer).hint("rebalance", *folders, "_writer")
+        rows = self._conformed(rows)
         if self.order:
-            rows = rows.sortWithinPartitions(*folders, *self.order)
-        rows.drop("_writer").write.save(folder, self.file_format, partitionBy=folders)
+            rows = rows.sortWithinPartitions(*self.order)
+        rows.write.save(folder, self.file_format)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import collect_in_order
 from wattloom.functions.csv_text import DEVICE_CSV
+from wattloom.functions.names import table_name
 from wattloom.functions.schedule import RETRAIN_HOURS, is_trigger, slot_version
 from wattloom.functions.times import MINUTE, plus_seconds
 from wattloom.operators.cleaning import clean_minutes, minute_values, to_actuals
@@ -89,13 +90,14 @@ class DeviceRun(CsvJob):
 
     def _begin_new_devices(self, batch: MicroBatch, lines: DataFrame) -> None:
         """This comes before any output of the new devices, so it is safe to do a second time."""
-        devices = lines.select("device").distinct()
-        new = batch.cache(devices.join(self.begun.read(), "device", "anti"))
+        begun = self.begun.read()
+        new = batch.cache(lines.select("device").distinct().join(begun, "device", "anti"))
         if not new.count():
             return
         # A batch holds CSV files whole, but it may hold only the first lines from a table of lines.
         files = read_lines(self.spark, self.config.source) if lines is batch.rows else lines
-        self._empty(new)
+        # Rows that this run stored for a namesake in another case must stay.
+        self._empty(_table_names(new).subtract(_table_names(begun)))
         skipped = f"{self.work}/skipped/{batch.tag}"
         train_on_lines(look_up(files, new, ["device"], "semi"), self.models.path, skipped)
         self.begun.append(new)
@@ -139,6 +141,10 @@ class DeviceRun(CsvJob):
         )
 
 
+def _table_names(devices: DataFrame) -> DataFrame:
+    return devices.select(table_name("device").alias("device"))
+
+
 def run_devices(
     spark: SparkSession,
     csv_path: str,

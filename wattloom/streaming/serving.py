@@ -11,8 +11,7 @@ from wattloom.operators.cleaning import last_per_second
 from wattloom.operators.filters import measured, placed
 from wattloom.operators.series import latest_rows
 from wattloom.schemas import READINGS, SENSOR, TIME, VALUE
-from wattloom.sinks.stores import device_table
-from wattloom.sinks.table import Table, by_period
+from wattloom.sinks.partitioned import DeviceTable, PeriodTable
 from wattloom.sources.tables import table_path
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
 
@@ -32,7 +31,7 @@ class LatestSeconds(StreamJob):
     def __init__(self, spark: SparkSession, config: StreamConfig, count: int = 10):
         super().__init__(spark, config)
         self.count = count
-        self.serving = device_table(spark, self.sink_path, LATEST_SECONDS)
+        self.serving = DeviceTable(spark, self.sink_path, LATEST_SECONDS)
 
     def source(self) -> DataFrame:
         return placed(self.topic(READINGS)).select(*SENSOR, TIME, "arrival_seq", VALUE)
@@ -56,8 +55,7 @@ class WindowMeans(StreamJob):
     def __init__(self, spark: SparkSession, config: StreamConfig, window_seconds: int = 5):
         super().__init__(spark, config)
         self.window_seconds = window_seconds
-        hours = by_period(F.col("window_start"), HOUR)
-        self.means = Table(spark, self.sink_path, WINDOW_MEANS, [*SENSOR, "window_start"], hours)
+        self.means = PeriodTable(spark, self.sink_path, WINDOW_MEANS, "window_start", HOUR)
 
     def source(self) -> DataFrame:
         return measured(self.topic(READINGS)).select(

@@ -46,7 +46,7 @@ class ArrivalRate(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         # Spark's state moves on only if the batch is computed, even when its write is done already.
-        minutes = batch.cache(batch.rows.hint("rebalance"))
+        minutes = batch.cache(batch.rows)
         minutes.count()
         batch.write(self.traffic.append, minutes)
 
