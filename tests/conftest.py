@@ -5,9 +5,8 @@ import pytest
 
 from tests.building import write_tables
 from tests.odd_tables import odd_tables
-from wattloom.operators.ordering import HOT_ROWS_SETTING
-from wattloom.session import build_session, overridden
-from wattloom.sinks.partitioned import SHARDS_SETTING
+from tests.running import large_data_paths
+from wattloom.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -46,15 +45,8 @@ def tables(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small data take the paths of large data: hot keys, chunks, shards, no broadcasts."""
-    monkeypatch.setattr("wattloom.operators.series.CHUNK_ROWS", 600)
-    settings = {
-        HOT_ROWS_SETTING: "10",
-        SHARDS_SETTING: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with overridden(spark, settings):
+def as_if_large(spark):
+    with large_data_paths(spark):
         yield
 
 

@@ -1,16 +1,60 @@
 """Batch boundaries, failures and restarts do not change what a streaming job writes."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_matches_statement
+from tests.building import arrow_table
+from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.restarting import as_topics, crash_and_resume
+from tests.running import check_together, large_data_paths
 from wattloom.queries import all_queries
+from wattloom.schemas import READINGS
+from wattloom.sources.tables import table_path
 from wattloom.statements import sql_statements
+from wattloom.streaming.archives import DistinctMessageStore
+from wattloom.streaming.flushes import CoordinatorFlush
+from wattloom.streaming.job import StreamConfig
+
+
+@pytest.fixture(scope="module")
+def interrupted_jobs(request, spark, odd_dir, tmp_path_factory):
+    topics = as_topics(odd_dir, tmp_path_factory.mktemp("restarts") / "topics")
+
+    def compare(name: str) -> None:
+        assert_matches_statement(all_queries()[name](spark, topics), name, odd_dir)
+
+    with large_data_paths(spark), pytest.MonkeyPatch.context() as monkeypatch:
+        crash_and_resume(monkeypatch)
+        return check_together(request, compare)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", [name for name in sql_statements() if name.endswith("_stream")])
-def test_interrupted_job_on_odd_rows(spark, odd_dir, tmp_path, monkeypatch, name):
-    crash_and_resume(monkeypatch)
-    result = all_queries()[name](spark, as_topics(odd_dir, tmp_path / "topics"))
-    assert_matches_statement(result, name, odd_dir)
+def test_interrupted_job_on_odd_rows(interrupted_jobs, name):
+    interrupted_jobs[name].result()
+
+
+def test_replaying_a_topic_without_the_checkpoint_adds_no_message(spark, odd_dir, tmp_path):
+    config = StreamConfig(table_path(odd_dir, "sensor_messages"), sink=str(tmp_path))
+    for _ in range(2):
+        store = DistinctMessageStore(spark, config).run().store
+    assert_matches_statement(store.read(), "redelivery_dedup_stream", odd_dir)
+
+
+def test_a_final_flush_that_is_cut_short_is_not_stored_twice(spark, tmp_path):
+    def arrive(ms: int) -> None:
+        rows = [(ms, "a", ms, 1, 1.0, 0, None)]
+        pq.write_table(arrow_table(READINGS, rows), tmp_path / "topic" / f"{ms}.parquet")
+
+    def crash(*_):
+        raise RuntimeError("planned crash")
+
+    (tmp_path / "topic").mkdir()
+    config = StreamConfig(f"{tmp_path}/topic", work=f"{tmp_path}/work")
+    arrive(0)
+    job = CoordinatorFlush(spark, config).run()
+    job.buffers.replace = crash
+    with pytest.raises(RuntimeError, match="planned crash"):
+        job.finish()
+    arrive(5000)
+    actuals = CoordinatorFlush(spark, config).run().finish().actuals.read()
+    assert_same_rows(actuals.groupBy("cleaned_ms").count(), [(0, 60), (5000, 60)])

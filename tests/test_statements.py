@@ -1,8 +1,12 @@
 """Every query that has a SQL statement returns what the statement returns."""
 
+from functools import partial
+
 import pytest
 
+from tests.building import write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows
+from tests.running import check_together, large_data_paths
 from wattloom.queries import all_queries
 from wattloom.statements import sql_statements
 
@@ -10,25 +14,43 @@ QUERIES = all_queries()
 STATED = sorted(sql_statements())
 
 
+def compare(spark, data_dir: str, name: str) -> None:
+    assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_dir):
+    return check_together(request, partial(compare, spark, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, odd_dir):
+    with large_data_paths(spark):
+        return check_together(request, partial(compare, spark, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    data_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return check_together(request, lambda name: QUERIES[name](spark, data_dir).collect())
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_statement(QUERIES[name](spark, sample_dir), name, sample_dir)
+def test_on_the_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", [name for name in STATED if not name.endswith("_stream")])
-def test_batch_plans_on_odd_rows_with_hot_keys(spark, odd_dir, name):
-    assert_matches_statement(QUERIES[name](spark, odd_dir), name, odd_dir)
+def test_batch_plans_on_odd_rows_with_hot_keys(on_odd_tables, name):
+    on_odd_tables[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables_give_empty_results(spark, tables, name):
-    assert QUERIES[name](spark, tables()).collect() == []
+def test_empty_tables_give_empty_results(on_empty_tables, name):
+    assert on_empty_tables[name].result() == []
 
 
-@pytest.mark.parametrize(
-    "other", [[(1, 2.001)], [(1, None)], [(2, 2.0)], [], [(1, 2.0), (1, 2.0)]]
-)
+@pytest.mark.parametrize("other", [[(1, 2.001)], [(1, None)], [(2, 2.0)], [], 2 * [(1, 2.0)]])
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same_rows([(1, 2.0)], other)
