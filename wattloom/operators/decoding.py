@@ -53,8 +53,8 @@ def decode_json(messages: DataFrame, fields: Mapping[str, str], text: str = "pay
         .when(is_object(text), "bad_type")
         .otherwise("not_object")
     )
-    parsed = messages.withColumn("_record", parse_fields(text, fields))
-    columns = evaluated_once(*(record[name].alias(name) for name in fields), reason.alias(REASON))
+    parsed = messages.withColumn("_record", parse_fields(text, fields)).withColumn(REASON, reason)
+    columns = evaluated_once(*(record[name].alias(name) for name in fields), F.col(REASON))
     return parsed.select(*messages.columns, columns)
 
 

@@ -32,10 +32,13 @@ def under_profiles(lines: DataFrame, profiles: Mapping[int, str]) -> DataFrame:
     number is scaled as a double.
     """
     scales = F.map_from_arrays(F.lit(list(profiles)), F.lit(list(map(Decimal, profiles.values()))))
-    exact = F.bround(F.col("value_text").try_cast("decimal(34, 20)") * F.col("scale"), 1)
+    exact = F.bround(F.col("as_written") * F.col("scale"), 1)
     watts = F.coalesce(exact.cast("double"), F.col("value_text").cast("double") * F.col("scale"))
-    scaled = lines.select("*", F.explode(scales).alias("profile_id", "scale"))
-    return scaled.withColumn("watts", F.greatest(watts, F.lit(FLOOR_WATTS)))
+    return (
+        lines.withColumn("as_written", F.col("value_text").try_cast("decimal(34, 20)"))
+        .select("*", F.explode(scales).alias("profile_id", "scale"))
+        .withColumn("watts", F.greatest(watts, F.lit(FLOOR_WATTS)))
+    )
 
 
 def derive_series(

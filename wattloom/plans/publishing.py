@@ -21,6 +21,7 @@ from wattloom.sources.tables import table_path
 
 PUBLISHED = f"{SENSOR_MESSAGES}, topic string, line_no bigint"
 MS_PER_MESSAGE = 1000
+# Where the ready-made query starts its replay clock: 2026-04-29 12:00:00 UTC.
 REPLAY_START_MS = 1_777_464_000_000
 
 

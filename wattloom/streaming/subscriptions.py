@@ -14,6 +14,7 @@ from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
 
 EARLIEST, LATEST = "earliest", "latest"
 RECEIPTS = "device string, n_readings bigint, first_seq bigint, last_seq bigint"
+# When the ready-made query opens its subscriptions: 2026-04-30 00:10:00 UTC.
 OPENING_MS = 1_777_507_800_000
 
 
@@ -23,7 +24,7 @@ class Subscription(StreamJob):
     At the ``latest`` position it gets what arrives from ``opened_ms`` on, by default from now. The
     position is fixed when the subscription is first opened and does not apply again on a restart.
     Subscriptions may share a configuration: each has a folder of its name under the work folder and
-    under the sink.
+    under the sink. Override ``process`` to do more with the readings.
     """
 
     def __init__(
