@@ -67,6 +67,15 @@ def test_run_stores_minutes_and_forecasts_better_than_no_change(spark, sample_di
 def test_interrupted_run_forecasts_with_the_right_models(spark, odd_dir, tmp_path, monkeypatch):
     crash_and_resume(monkeypatch)
     job = run_devices(spark, table_path(as_topics(odd_dir, tmp_path / "in"), "device_csv_lines"))
+    assert_forecasts_by_the_right_models(job, odd_dir)
+
+
+def test_run_with_networks_forecasts_with_the_right_ones(spark, odd_dir):
+    job = run_devices(spark, table_path(odd_dir, "device_csv_lines"), kind="lstm")
+    assert_forecasts_by_the_right_models(job, odd_dir)
+
+
+def assert_forecasts_by_the_right_models(job, odd_dir: str) -> None:
     models = records_of(job.models.read().select("*", "scaler.*"))
 
     expected = []

@@ -81,6 +81,13 @@ def test_a_merge_may_not_write_outside_the_partitions_that_it_read(spark, tmp_pa
     assert contents(table) == [("a", 1), ("b", 11)]
 
 
+def test_a_merge_may_not_lose_columns(spark, tmp_path, rows):
+    DeviceTable(spark, str(tmp_path), SCHEMA, "n").append(rows(a=1))
+    narrower = DeviceTable(spark, str(tmp_path), "device string, sensor_id bigint", "sensor_id")
+    with pytest.raises(ValueError, match="stored columns"):
+        narrower.upsert(rows(a=2), ["device"])
+
+
 def test_a_folder_with_foreign_files_is_refused(spark, tmp_path, rows):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(ValueError, match="did not write"):

@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.csv_text import BATCH_CSV, DEVICE_CSV, LEGACY_CSV
+from wattloom.operators.model_kinds import MODEL_KINDS
 from wattloom.operators.model_lookup import BUCKETS, LIVE_BUCKET
 from wattloom.plans import exports, forecasting, publishing, training
 from wattloom.queries import all_queries
@@ -52,7 +53,6 @@ STREAM_JOBS = {
     "subscription": Subscription,
 }
 LAYOUTS = {layout.name: layout for layout in (DEVICE_CSV, BATCH_CSV, LEGACY_CSV)}
-MODEL_KINDS = {"linear": training.LINEAR, "lstm": training.LSTM}
 
 ARGUMENTS = {
     "name": {"help": "a query, as printed by the command 'list'"},
@@ -89,7 +89,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run the whole application over device files: actuals, models and forecasts."""
-    print(run_devices(spark, args.csv, args.devices, args.output, args.work).work)
+    print(run_devices(spark, args.csv, args.devices, args.output, args.work, args.kind).work)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -155,7 +155,7 @@ def tail(spark: SparkSession, args: Namespace) -> None:
 
 COMMANDS = {
     query: "name data --output",
-    run: "csv output --work --devices",
+    run: "csv output --kind --work --devices",
     publish: "csv topic --layout --clock-start-ms --devices --set-aside",
     train: "csv models --bucket --kind --layout --devices --set-aside",
     retrain: "actuals models --bucket --kind --devices --set-aside",

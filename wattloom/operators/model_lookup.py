@@ -1,16 +1,12 @@
-"""Validates stored models and picks the one that a sensor forecasts with."""
+"""Picks the stored model that a sensor forecasts with."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.columns import all_present
 from wattloom.functions.schedule import INITIAL_VERSION
-from wattloom.models import lstm
-from wattloom.models.arrays import LAGS
+from wattloom.operators.model_kinds import LINEAR, LSTM, ModelKind
 from wattloom.operators.ordering import SeriesOrder, running_max
 from wattloom.schemas import SENSOR
 
@@ -19,8 +15,6 @@ LIVE_BUCKET = "missingtimestamp"
 BATCH_BUCKET = "batch"
 BUCKETS = (LIVE_BUCKET, BATCH_BUCKET)
 
-MODEL_FIELDS = ("model_version", "scaler", "weights", "intercept")
-
 
 def checked_bucket(bucket: str) -> str:
     if bucket not in BUCKETS:
@@ -28,42 +22,37 @@ def checked_bucket(bucket: str) -> str:
     return bucket
 
 
-def is_usable_model() -> Column:
-    return _is_complete({"weights": LAGS}, "intercept")
-
-
-def is_usable_network() -> Column:
-    return _is_complete(lstm.LIST_LENGTHS, "dense_bias")
-
-
-def usable_models(models: DataFrame, bucket: str, version: str | None = None) -> DataFrame:
-    usable = models.where((F.col("bucket_name") == checked_bucket(bucket)) & is_usable_model())
+def usable_models(
+    models: DataFrame, bucket: str, version: str | None = None, kind: ModelKind = LINEAR
+) -> DataFrame:
+    usable = models.where((F.col("bucket_name") == checked_bucket(bucket)) & kind.is_usable())
     return usable if version is None else usable.where(F.col("model_version") == version)
 
 
 def current_models(usable: DataFrame, keys: Sequence[str] = SENSOR) -> DataFrame:
     """Each key's preferred ``model``: retrained before initial, then the latest upload."""
-    return usable.groupBy(*keys).agg(F.max(_ranked(MODEL_FIELDS)).alias("model"))
+    return usable.groupBy(*keys).agg(F.max(_ranked(LINEAR.fields)).alias("model"))
 
 
-def device_models(models: DataFrame, bucket: str) -> DataFrame:
+def device_models(models: DataFrame, bucket: str, kind: ModelKind = LINEAR) -> DataFrame:
     """Each device's initial ``model``, for jobs that forecast a file whatever sensors it holds."""
     lowest_sensor_first = F.struct(F.bitwise_not("sensor_id"), "uploaded_at", "model_id")
     return (
-        usable_models(models, bucket, INITIAL_VERSION)
+        usable_models(models, bucket, INITIAL_VERSION, kind)
         .groupBy("device")
-        .agg(F.max_by(_ranked(MODEL_FIELDS), lowest_sensor_first).alias("model"))
+        .agg(F.max_by(_ranked(kind.fields), lowest_sensor_first).alias("model"))
     )
 
 
 def current_networks(networks: DataFrame) -> DataFrame:
-    """Each sensor's latest usable network, as ``model``."""
-    network = F.struct("uploaded_at", "network_id", "scaler", *lstm.PARAMETERS)
-    return networks.where(is_usable_network()).groupBy(*SENSOR).agg(F.max(network).alias("model"))
+    """Each sensor's latest usable network, as ``model``, from a log that need not have versions."""
+    names = {"model_id": F.col("network_id"), "model_version": F.lit(None).cast("string")}
+    latest = F.max(F.struct("uploaded_at", "model_id", *LSTM.fields)).alias("model")
+    return networks.where(LSTM.is_usable()).withColumns(names).groupBy(*SENSOR).agg(latest)
 
 
 def with_model_in_force(
-    rows: DataFrame, usable: DataFrame, at: Column, fields: Sequence[str] = MODEL_FIELDS
+    rows: DataFrame, usable: DataFrame, at: Column, fields: Sequence[str] = LINEAR.fields
 ) -> DataFrame:
     """Add the sensor's preferred ``model`` among those uploaded up to the timestamp ``at``.
 
@@ -91,12 +80,3 @@ def _ranked(fields: Sequence[str]) -> Column:
     """A model as a struct that compares greater the more it is preferred."""
     is_retrained = (F.col("model_version") != INITIAL_VERSION).alias("is_retrained")
     return F.struct(is_retrained, "uploaded_at", "model_id", *fields)
-
-
-def _is_complete(list_lengths: dict[str, int], number: str) -> Column:
-    lists = (
-        (F.size(name) == length) & (F.size(F.array_compact(name)) == length)
-        for name, length in list_lengths.items()
-    )
-    complete = reduce(and_, lists, all_present("scaler.data_min", "scaler.data_max", number))
-    return F.coalesce(complete, F.lit(False))

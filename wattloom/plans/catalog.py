@@ -8,10 +8,10 @@ from wattloom.functions.schedule import INITIAL_VERSION, is_trigger, slot_name,
 from wattloom.functions.times import MINUTE, plus_seconds, truncated
 from wattloom.operators.filters import placed
 from wattloom.operators.joins import look_up
+from wattloom.operators.model_kinds import LINEAR
 from wattloom.operators.model_lookup import (
     LIVE_BUCKET,
     current_models,
-    is_usable_model,
     usable_models,
     with_model_in_force,
 )
@@ -33,7 +33,7 @@ def apply_uploads(
     """
     spark = uploads.sparkSession
     catalog = DeviceTable(spark, catalog_path, f"{MODELS}, n_uploads bigint", "model_version")
-    usable = uploads.where(is_usable_model()).withColumn("n_uploads", F.lit(1))
+    usable = uploads.where(LINEAR.is_usable()).withColumn("n_uploads", F.lit(1))
 
     def keep_latest(stored: DataFrame) -> DataFrame:
         upload = F.struct("uploaded_at", "model_id", "scaler", "weights", "intercept")
@@ -47,7 +47,7 @@ def apply_uploads(
     side_by_side(
         spark,
         lambda: catalog.merge(usable, keep_latest, tag),
-        lambda: Table(spark, rejected_path, MODELS).append(uploads.where(~is_usable_model()), tag),
+        lambda: Table(spark, rejected_path, MODELS).append(uploads.where(~LINEAR.is_usable()), tag),
     )
     return catalog
 
@@ -120,7 +120,7 @@ def missing_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "model_store")
         .where(F.col("bucket_name") == LIVE_BUCKET)
         .groupBy(*needed.columns)
-        .agg(F.bool_or(is_usable_model()).alias("is_usable"))
+        .agg(F.bool_or(LINEAR.is_usable()).alias("is_usable"))
     )
     reason = F.when(F.col("is_usable").isNull(), "absent").when(~F.col("is_usable"), "unusable")
     return (

@@ -12,10 +12,10 @@ from wattloom.models.arrays import LAGS
 from wattloom.operators.cleaning import last_per_second
 from wattloom.operators.filters import measured
 from wattloom.operators.joins import look_up
+from wattloom.operators.model_kinds import LINEAR
 from wattloom.operators.model_lookup import (
     LIVE_BUCKET,
     current_models,
-    is_usable_model,
     usable_models,
     with_model_in_force,
 )
@@ -106,7 +106,7 @@ def pooled_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-step error, over each sensor's whole history, of its initial model in each bucket."""
     is_initial = F.col("model_version") == INITIAL_VERSION
-    initial = load(spark, data_dir, "model_store").where(is_initial & is_usable_model())
+    initial = load(spark, data_dir, "model_store").where(is_initial & LINEAR.is_usable())
     chunks = lag_chunks(numbered_history(load(spark, data_dir, "actual_values")), SENSOR)
     return (
         look_up(chunks, current_models(initial, [*SENSOR, "bucket_name"]), SENSOR)

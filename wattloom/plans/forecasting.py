@@ -3,19 +3,19 @@
 A sensor or device without a usable model holds up nothing: it is listed at ``no_model_path``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import collect_in_order
 from wattloom.functions.csv_text import BATCH_CSV
-from wattloom.models import lstm
 from wattloom.models.arrays import LAGS
 from wattloom.operators.cleaning import row_id
 from wattloom.operators.filters import of_devices
-from wattloom.operators.forecasting import forecast_rows, linear_forecasts, without_model
+from wattloom.operators.forecasting import forecast_rows, without_model
 from wattloom.operators.joins import look_up
+from wattloom.operators.model_kinds import LINEAR, LSTM, ModelKind
 from wattloom.operators.model_lookup import (
     BATCH_BUCKET,
     LIVE_BUCKET,
@@ -49,7 +49,7 @@ def forecast_sensors(
     if empty_first:
         emptied = actuals if devices is None else device_list(spark, devices)
         reset_devices(forecasts_table(spark, forecasts_path), emptied)
-    return _append(inputs, linear_forecasts, SENSOR, forecasts_path, no_model_path)
+    return _append(inputs, LINEAR, SENSOR, forecasts_path, no_model_path)
 
 
 def forecast_with_networks(
@@ -62,16 +62,9 @@ def forecast_with_networks(
     """Forecast from each sensor's latest 60 actuals with its latest LSTM network."""
     chosen = current_networks(of_devices(networks, devices))
     inputs = _latest_minute(of_devices(actuals, devices)).join(chosen, list(SENSOR), "left")
-
-    def network_forecasts(rows: DataFrame) -> DataFrame:
-        return forecast_rows(
-            rows.repartition(task_count(rows.sparkSession)),
-            lstm.forecast("values", "model.scaler", "model"),
-            F.col("model.network_id").alias("model_id"),
-            F.lit(None).cast("string").alias("model_version"),
-        )
-
-    return _append(inputs, network_forecasts, SENSOR, forecasts_path, no_model_path)
+    # The rows are small and the work on each is large, so sizing tasks by bytes would give too few.
+    inputs = inputs.repartition(task_count(actuals.sparkSession))
+    return _append(inputs, LSTM, SENSOR, forecasts_path, no_model_path)
 
 
 def forecast_count_batches(
@@ -90,7 +83,7 @@ def forecast_count_batches(
         .where(F.size("values") == LAGS)
     )
     inputs = look_up(batches, device_models(models, BATCH_BUCKET), ["device"], "left")
-    return _append(inputs, linear_forecasts, ["device"], forecasts_path, no_model_path)
+    return _append(inputs, LINEAR, ["device"], forecasts_path, no_model_path)
 
 
 def _latest_minute(actuals: DataFrame) -> DataFrame:
@@ -99,7 +92,7 @@ def _latest_minute(actuals: DataFrame) -> DataFrame:
 
 def _append(
     inputs: DataFrame,
-    forecast: Callable[[DataFrame], DataFrame],
+    kind: ModelKind,
     keys: Sequence[str],
     forecasts_path: str,
     no_model_path: str,
@@ -109,10 +102,11 @@ def _append(
     # A forecast that is made again from the same inputs must get a higher id than the first one.
     forecast_id = F.col("forecast_id") + row_id(F.lit(len(forecasts.tags())), F.lit(0))
     with cached(inputs):
+        rows = forecast_rows(inputs, kind).withColumn("forecast_id", forecast_id)
         lacking = without_model(inputs).select(*keys).distinct()
         side_by_side(
             spark,
-            lambda: forecasts.append(forecast(inputs).withColumn("forecast_id", forecast_id)),
+            lambda: forecasts.append(rows),
             lambda: Table(spark, no_model_path, lacking.schema).replace(lacking),
         )
     return forecasts

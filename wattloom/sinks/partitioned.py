@@ -2,7 +2,7 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +49,9 @@ class PartitionedTable(Table, ABC):
 
         def write(folder: str) -> None:
             touched = self._partitions_of(touching)
-            self._write(rewrite(self._scan(self._live_folders(commits, touched))), folder)
+            stored = self._live_folders(commits, touched)
+            self._check_columns(stored)
+            self._write(rewrite(self._scan(stored)), folder)
             if strays := set(self._log.files.names(folder)) - touched:
                 raise ValueError(f"a merge would drop the stored rows of {sorted(strays)}")
             # A partition that ends up without rows must still hide its earlier rows.
@@ -64,6 +66,15 @@ class PartitionedTable(Table, ABC):
         new = rows.select(*self.schema.names)
         self.merge(new, lambda stored: stored.join(new, list(keys), "anti").unionByName(new), tag)
 
+    def _check_columns(self, folders: Iterable[str]) -> None:
+        """Refuse to rewrite rows with a schema that is not theirs, such as another model kind's."""
+        for folder in folders:
+            if name := self._log.files.first_name(folder):
+                columns = self.spark.read.parquet(f"{folder}/{name}").columns
+                if lost := set(columns) - set(self.schema.names):
+                    raise ValueError(f"a merge would drop the stored columns {sorted(lost)}")
+                return
+
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         """Folder names: at most one for each shard or period, however many rows there are."""
         name, value, _ = self.partitioning()

@@ -8,16 +8,8 @@ from pyspark.sql import functions as F
 from wattloom.functions.names import table_name
 from wattloom.functions.times import now_ms
 from wattloom.operators.joins import look_up
-from wattloom.schemas import (
-    ACTUALS,
-    FORECASTS,
-    LINES,
-    MODELS,
-    NETWORKS,
-    SCALER,
-    SENSOR,
-    SENSOR_MESSAGES,
-)
+from wattloom.operators.model_kinds import LINEAR, ModelKind
+from wattloom.schemas import ACTUALS, FORECASTS, LINES, SCALER, SENSOR, SENSOR_MESSAGES
 from wattloom.session import one_row
 from wattloom.sinks.partitioned import DeviceTable
 from wattloom.sinks.table import Table
@@ -39,13 +31,8 @@ def forecasts_table(spark: SparkSession, path: str) -> DeviceTable:
     return DeviceTable(spark, path, f"{FORECASTS}, {origin}")
 
 
-def models_table(spark: SparkSession, path: str) -> DeviceTable:
-    return DeviceTable(spark, path, f"{MODELS}, {TRAINING_REPORT}", "uploaded_at")
-
-
-def networks_table(spark: SparkSession, path: str) -> DeviceTable:
-    schema = f"{NETWORKS}, bucket_name string, model_version string, {TRAINING_REPORT}"
-    return DeviceTable(spark, path, schema, "uploaded_at")
+def models_table(spark: SparkSession, path: str, kind: ModelKind = LINEAR) -> DeviceTable:
+    return DeviceTable(spark, path, f"{kind.schema}, {TRAINING_REPORT}", "uploaded_at")
 
 
 def scalers_table(spark: SparkSession, path: str) -> Table:
@@ -57,7 +44,7 @@ def as_uploads(fitted: DataFrame, bucket: str, uploaded_at: Column | None = None
     uploaded_at = F.timestamp_millis(F.lit(now_ms())) if uploaded_at is None else uploaded_at
     stamped = fitted.withColumns({"bucket_name": F.lit(bucket), "uploaded_at": uploaded_at})
     upload_id = F.shiftrightunsigned(F.xxhash64(*SENSOR_VERSION, "uploaded_at"), 1)
-    return stamped.withColumn("network_id" if "kernel" in fitted.columns else "model_id", upload_id)
+    return stamped.withColumns({"model_id": upload_id, "network_id": upload_id})
 
 
 def device_list(spark: SparkSession, devices: Sequence[str]) -> DataFrame:

@@ -11,15 +11,15 @@ from wattloom.functions.names import table_name
 from wattloom.functions.schedule import RETRAIN_HOURS, is_trigger, slot_version
 from wattloom.functions.times import MINUTE, plus_seconds
 from wattloom.operators.cleaning import clean_minutes, minute_values, to_actuals
-from wattloom.operators.forecasting import linear_forecasts
+from wattloom.operators.forecasting import forecast_rows
 from wattloom.operators.joins import look_up
+from wattloom.operators.model_kinds import MODEL_KINDS
 from wattloom.operators.model_lookup import LIVE_BUCKET, device_models
 from wattloom.operators.ordering import SeriesOrder, first_rows, position, series_length
 from wattloom.operators.series import TRAINING_ROWS
-from wattloom.operators.training import fit_linear_models
 from wattloom.plans.publishing import MS_PER_MESSAGE
 from wattloom.plans.training import train_on_lines
-from wattloom.schemas import CREATED, MODELS, PREDICTION, SENSOR, TIME, VALUE
+from wattloom.schemas import CREATED, PREDICTION, SENSOR, TIME, VALUE
 from wattloom.sinks.stores import (
     SENSOR_VERSION,
     actuals_table,
@@ -49,17 +49,21 @@ class DeviceRun(CsvJob):
     layout = DEVICE_CSV
 
     def __init__(
-        self, spark: SparkSession, config: StreamConfig, hours: Sequence[int] = RETRAIN_HOURS
+        self,
+        spark: SparkSession,
+        config: StreamConfig,
+        kind: str = "linear",
+        hours: Sequence[int] = RETRAIN_HOURS,
     ):
         super().__init__(spark, config)
-        self.hours = hours
+        self.kind, self.hours = MODEL_KINDS[kind], hours
         self.actuals = actuals_table(spark, f"{self.sink_path}/actuals")
         self.forecasts = forecasts_table(spark, f"{self.sink_path}/forecasts")
-        self.models = models_table(spark, f"{self.sink_path}/models")
+        self.models = models_table(spark, f"{self.sink_path}/models", self.kind)
         self.windows = OpenWindows(self)
         self.begun = self.own_table("devices", "device string")
         self.recent = self.own_table("recent_minutes", RECENT_MINUTES)
-        self.in_force = self.own_table("retrained_models", MODELS)
+        self.in_force = self.own_table("retrained_models", self.kind.schema)
 
     def on_fresh_start(self) -> None:
         if self.config.devices is not None:
@@ -68,7 +72,7 @@ class DeviceRun(CsvJob):
     def process(self, batch: MicroBatch) -> None:
         raw_lines = self.lines(batch)
         self._begin_new_devices(batch, raw_lines)
-        initial = device_models(self.models.read(), LIVE_BUCKET)
+        initial = device_models(self.models.read(), LIVE_BUCKET, self.kind)
         lines = look_up(self.good_lines(batch, raw_lines), initial, ["device"], "semi")
         # The replay clock advances one second for each line of a file.
         clock = F.col("line_no") * MS_PER_MESSAGE
@@ -79,10 +83,10 @@ class DeviceRun(CsvJob):
         minutes = batch.stage(clean_minutes(released, clock="closed_ms"))
         batch.write(self.actuals.append, to_actuals(minutes))
 
-        inputs = forecast_inputs(minutes, self._retrained_models(batch, minutes))
+        inputs = forecast_inputs(minutes, self._retrained_models(batch, minutes), self.kind)
         inputs = look_up(inputs, initial.withColumnRenamed("model", "initial"), ["device"])
-        forecasts = linear_forecasts(inputs.withColumn("model", F.coalesce("model", "initial")))
-        batch.write(self.forecasts.append, forecasts)
+        inputs = inputs.withColumn("model", F.coalesce("model", "initial"))
+        batch.write(self.forecasts.append, forecast_rows(inputs, self.kind))
 
     def _empty(self, devices: DataFrame) -> None:
         reset_devices(self.actuals, devices)
@@ -99,12 +103,13 @@ class DeviceRun(CsvJob):
         # Rows that this run stored for a namesake in another case must stay.
         self._empty(_table_names(new).subtract(_table_names(begun)))
         skipped = f"{self.work}/skipped/{batch.tag}"
-        train_on_lines(look_up(files, new, ["device"], "semi"), self.models.path, skipped)
+        new_files = look_up(files, new, ["device"], "semi")
+        train_on_lines(new_files, self.models.path, skipped, kind=self.kind)
         self.begun.append(new)
 
     def _retrained_models(self, batch: MicroBatch, minutes: DataFrame) -> DataFrame:
         """Retrain at the batch's trigger minutes; return these models and those in force before."""
-        fitted = fit_linear_models(self._histories_at_triggers(batch, minutes))
+        fitted = self.kind.fit(self._histories_at_triggers(batch, minutes))
         new = batch.stage(as_uploads(fitted, LIVE_BUCKET, F.col("slot_end")))
         batch.write(self.models.upsert, new, SENSOR_VERSION)
 
@@ -151,9 +156,11 @@ def run_devices(
     devices: Sequence[str] | None = None,
     output: str | None = None,
     work: str | None = None,
+    kind: str = "linear",
 ) -> DeviceRun:
     """Run the application over the files of some or all devices; with ``work``, it can resume."""
-    return DeviceRun(spark, StreamConfig(csv_path, sink=output, work=work, devices=devices)).run()
+    config = StreamConfig(csv_path, sink=output, work=work, devices=devices)
+    return DeviceRun(spark, config, kind).run()
 
 
 def device_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,11 @@ from wattloom.operators.decoding import (
     rejected,
 )
 from wattloom.operators.filters import placed
-from wattloom.operators.forecasting import linear_forecasts, without_model
+from wattloom.operators.forecasting import forecast_rows, without_model
+from wattloom.operators.model_kinds import MODEL_KINDS, ModelKind
 from wattloom.operators.model_lookup import LIVE_BUCKET, usable_models, with_model_in_force
 from wattloom.operators.windows import OPEN, RELEASED, arrival_bounds, with_window_status
 from wattloom.schemas import (
-    MODELS,
     PREDICTION,
     READINGS,
     SENSOR,
@@ -135,10 +135,15 @@ class MinuteForecast(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, config: StreamConfig, models: str, bucket: str = LIVE_BUCKET
+        self,
+        spark: SparkSession,
+        config: StreamConfig,
+        models: str,
+        bucket: str = LIVE_BUCKET,
+        kind: str = "linear",
     ):
         super().__init__(spark, config)
-        self.models_path, self.bucket = models, bucket
+        self.models_path, self.bucket, self.kind = models, bucket, MODEL_KINDS[kind]
         self.actuals = actuals_table(spark, f"{self.sink_path}/actuals")
         self.forecasts = forecasts_table(spark, f"{self.sink_path}/forecasts")
         self.no_model = self.own_table("no_model", SENSOR_MINUTES)
@@ -150,19 +155,21 @@ class MinuteForecast(StreamJob):
     def process(self, batch: MicroBatch) -> None:
         released = self.windows.release(batch, batch.rows)
         minutes = batch.stage(clean_minutes(released, clock="closed_ms"))
-        models = usable_models(read_table(self.spark, self.models_path, MODELS), self.bucket)
-        inputs = batch.cache(forecast_inputs(minutes, models))
+        store = read_table(self.spark, self.models_path, self.kind.schema)
+        models = usable_models(store, self.bucket, kind=self.kind)
+        inputs = batch.cache(forecast_inputs(minutes, models, self.kind))
         batch.write(self.actuals.append, to_actuals(minutes))
-        batch.write(self.forecasts.append, linear_forecasts(inputs))
+        batch.write(self.forecasts.append, forecast_rows(inputs, self.kind))
         batch.write(self.no_model.append, without_model(inputs))
 
 
-def forecast_inputs(minutes: DataFrame, models: DataFrame) -> DataFrame:
+def forecast_inputs(minutes: DataFrame, models: DataFrame, kind: ModelKind) -> DataFrame:
     """The cleaned minutes that have values, each with the ``model`` in force at its end."""
     inputs = minutes.where(F.col("mean_value").isNotNull()).select(
         *SENSOR, "window_start", "last_position", minute_values().alias("values")
     )
-    return with_model_in_force(inputs, models, F.timestamp_seconds(F.col("window_start") + MINUTE))
+    minute_end = F.timestamp_seconds(F.col("window_start") + MINUTE)
+    return with_model_in_force(inputs, models, minute_end, kind.fields)
 
 
 def minute_window_release_stream(spark: SparkSession, data_dir: str) -> DataFrame:
