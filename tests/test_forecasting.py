@@ -1,6 +1,7 @@
 """Forecasts and held-out scores against literal, value-by-value versions."""
 
 import numpy as np
+import pytest
 
 from tests import brute_force
 from tests.building import actual_rows, frame, model_row
@@ -10,10 +11,11 @@ from wattloom.schemas import ACTUALS, MODELS, PREDICTION
 from wattloom.sources.tables import read_table
 
 
-def latest_networks(data_dir: str) -> dict[tuple, dict]:
+def usable_networks(data_dir: str) -> list[tuple[tuple, dict]]:
+    """Each network with its sensor, the most preferred last."""
     columns, rows = run_sql(
         """
-        SELECT * EXCLUDE (scaler, uploaded_at), scaler.*
+        SELECT * EXCLUDE (scaler, uploaded_at), scaler.*, epoch(uploaded_at) AS uploaded
         FROM lstm_models
         WHERE scaler.data_min + scaler.data_max + dense_bias IS NOT NULL
           AND [list_count(kernel), list_count(recurrent_kernel), list_count(bias),
@@ -22,7 +24,7 @@ def latest_networks(data_dir: str) -> dict[tuple, dict]:
         """,
         data_dir,
     )
-    return {row[1:3]: dict(zip(columns, row)) for row in rows}
+    return [(row[1:3], dict(zip(columns, row))) for row in rows]
 
 
 def long_histories(data_dir: str) -> dict[tuple, list[tuple]]:
@@ -31,7 +33,7 @@ def long_histories(data_dir: str) -> dict[tuple, list[tuple]]:
 
 def test_network_forecasts(spark, data_dir):
     expected, histories = [], brute_force.histories(data_dir)
-    for sensor, network in latest_networks(data_dir).items():
+    for sensor, network in dict(usable_networks(data_dir)).items():
         rows = histories.get(sensor, [])[-60:]
         if len(rows) == 60:
             predictions = brute_force.forecast(network, [value for *_, value in rows])
@@ -43,6 +45,24 @@ def test_network_forecasts(spark, data_dir):
     assert_same_rows(forecasting.lstm_forecast_next_minute(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_network_backtest(spark, odd_dir):
+    expected, networks = [], usable_networks(odd_dir)
+    for sensor, rows in brute_force.histories(odd_dir).items():
+        stored = {time: value for time, _, value in rows}
+        for start in {time - time % 60 for time in stored}:
+            values = [stored.get(time) for time in range(start, start + 120)]
+            in_force = [n for key, n in networks if key == sensor and n["uploaded"] <= start + 60]
+            if in_force and None not in values:
+                truth = np.array(values[60:])
+                errors = brute_force.forecast(in_force[-1], values[:60]) - truth
+                scores = abs(errors).mean(), brute_force.rmse(errors)
+                naive = abs(truth - values[59]).mean()
+                expected.append((*sensor, start, in_force[-1]["network_id"], *scores, naive))
+    assert expected
+    assert_same_rows(evaluation.lstm_forecast_backtest(spark, odd_dir), expected)
+
+
 def test_pooled_model_is_the_least_squares_fit_of_all_samples(spark, data_dir):
     sensors, inputs, targets = {}, [], []
     for sensor, rows in long_histories(data_dir).items():

@@ -44,11 +44,16 @@ def device_models(models: DataFrame, bucket: str, kind: ModelKind = LINEAR) -> D
     )
 
 
-def current_networks(networks: DataFrame) -> DataFrame:
-    """Each sensor's latest usable network, as ``model``, from a log that need not have versions."""
+def usable_networks(networks: DataFrame) -> DataFrame:
+    """The usable networks of a log that need not have versions, as uploads of a single one."""
     names = {"model_id": F.col("network_id"), "model_version": F.lit(None).cast("string")}
-    latest = F.max(F.struct("uploaded_at", "model_id", *LSTM.fields)).alias("model")
-    return networks.where(LSTM.is_usable()).withColumns(names).groupBy(*SENSOR).agg(latest)
+    return networks.where(LSTM.is_usable()).withColumns(names)
+
+
+def current_networks(networks: DataFrame) -> DataFrame:
+    """Each sensor's latest usable network, as ``model``."""
+    latest = F.max(_ranked(LSTM.fields)).alias("model")
+    return usable_networks(networks).groupBy(*SENSOR).agg(latest)
 
 
 def with_model_in_force(

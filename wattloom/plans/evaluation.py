@@ -12,17 +12,18 @@ from wattloom.models.arrays import LAGS
 from wattloom.operators.cleaning import last_per_second
 from wattloom.operators.filters import measured
 from wattloom.operators.joins import look_up
-from wattloom.operators.model_kinds import LINEAR
+from wattloom.operators.model_kinds import LINEAR, LSTM, ModelKind
 from wattloom.operators.model_lookup import (
     LIVE_BUCKET,
     current_models,
     usable_models,
+    usable_networks,
     with_model_in_force,
 )
 from wattloom.operators.series import TEST, TRAIN, half_chunks, lag_chunks, numbered_history
 from wattloom.operators.training import MIN_ROWS
 from wattloom.schemas import SENSOR, TIME, VALUE
-from wattloom.session import materialize, new_folder
+from wattloom.session import materialize, new_folder, task_count
 from wattloom.sinks.stores import scalers_table
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import load
@@ -130,20 +131,20 @@ def full_minutes(actuals: DataFrame) -> DataFrame:
     )
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error of forecasting each full minute from the one before, by the model then in force."""
-    minutes = materialize(full_minutes(load(spark, data_dir, "actual_values")))
+def backtest(actuals: DataFrame, usable: DataFrame, kind: ModelKind = LINEAR) -> DataFrame:
+    """Forecast from each full minute by the model then in force, and score it on the next one."""
+    minutes = materialize(full_minutes(actuals))
     following = minutes.select(
         *SENSOR,
         plus_seconds("minute_start", -MINUTE).alias("minute_start"),
         F.col("values").alias("truth"),
     )
-    models = usable_models(load(spark, data_dir, "model_store"), LIVE_BUCKET)
     forecasts = (
-        with_model_in_force(minutes, models, plus_seconds("minute_start", MINUTE))
+        with_model_in_force(minutes, usable, plus_seconds("minute_start", MINUTE), kind.fields)
         .where(F.col("model").isNotNull())
+        .repartition(task_count(actuals.sparkSession), *SENSOR, "minute_start")
         .join(following, [*SENSOR, "minute_start"])
-        .withColumn("predictions", linear.forecast("values", "model"))
+        .withColumn("predictions", kind.forecast("values", "model"))
         .withColumn("errors", F.zip_with("predictions", "truth", lambda ours, true: ours - true))
     )
 
@@ -159,3 +160,16 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sqrt(mean_of("errors", lambda error: error * error)).alias("rmse"),
         mean_of("truth", lambda value: F.abs(value - last_value)).alias("naive_mae"),
     )
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of forecasting each full minute from the one before, by the model then in force."""
+    models = usable_models(load(spark, data_dir, "model_store"), LIVE_BUCKET)
+    return backtest(load(spark, data_dir, "actual_values"), models)
+
+
+def lstm_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of forecasting each full minute from the one before, by the network then stored."""
+    networks = usable_networks(load(spark, data_dir, "lstm_models"))
+    scores = backtest(load(spark, data_dir, "actual_values"), networks, LSTM)
+    return scores.withColumnRenamed("model_id", "network_id")
