@@ -77,7 +77,7 @@ class SeriesOrder:
 
     The cuts only spread the work and never change a result, so they may be measured on a cheaper
     form of the data, such as lines that are not parsed yet. Keys and order columns must not be
-    null; order columns are numbers or times.
+    null; order columns are numbers, times or short strings.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -150,7 +150,7 @@ class SeriesOrder:
         return totals.select(*self.keys, BLOCK, F.struct(*carries).alias("_carry"))
 
     def _place(self, rows: DataFrame) -> Column:
-        """A struct of numbers that sorts all series, one after the other."""
+        """A struct that sorts all series, one after the other."""
         parts = [F.xxhash64(*self.keys)] + [
             F.unix_micros(name) if rows.schema[name].dataType == TimestampType() else F.col(name)
             for name in self.order
