@@ -54,14 +54,16 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 def matching_positions(left: ColumnOrName, right: ColumnOrName) -> Column:
     """For each hash of ``left`` that ``right`` has too, its position here and its first there."""
-    ours, theirs = as_column(left), as_column(right)
+    ours = as_column(left)
 
-    def match(value: Column, position: Column) -> Column:
-        there = F.get(theirs["positions"], F.array_position(theirs["hashes"], value) - 1)
-        return F.struct(position.alias("left"), there.alias("right"))
+    def pairs(theirs: Column) -> Column:
+        def pair(value: Column, position: Column) -> Column:
+            there = F.get(theirs["positions"], F.array_position(theirs["hashes"], value) - 1)
+            return F.struct(position.alias("left"), there.alias("right"))
 
-    pairs = F.zip_with(ours["hashes"], ours["positions"], match)
-    return F.filter(pairs, lambda pair: pair["right"].isNotNull())
+        return F.zip_with(ours["hashes"], ours["positions"], pair)
+
+    return F.filter(let(as_column(right), pairs), lambda pair: pair["right"].isNotNull())
 
 
 def fingerprint_digest(fingerprint: ColumnOrName) -> Column:

@@ -99,3 +99,16 @@ WITH RECURSIVE docs AS (
 SELECT doc_id, n AS n_shingles, min(node) AS component_id, doc_id = min(node) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
+
+ARCHIVED_PAGES = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+        sha256(coalesce(html, '')) AS payload_digest,
+        if(strlen(html) >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL)
+            AS first
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+    if(first IS NULL, 'response', 'revisit') AS record_type, first AS refers_to
+FROM payloads
+"""
