@@ -4,11 +4,13 @@ import json
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import MIDNIGHT, frame
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import BROKEN_JSON, ODD_SENSOR_JSON
 from wattloom.functions.csv_text import BATCH_CSV, DEVICE_CSV, LEGACY_CSV
+from wattloom.functions.json_text import with_number
 from wattloom.operators.decoding import decode_sensor_messages, good_lines
 from wattloom.schemas import LINES, SENSOR_RECORD, THREE_FIELDS, TIME, VALUE
 from wattloom.streaming import topic_functions
@@ -124,6 +126,21 @@ def test_appliance_messages_get_the_id_and_keep_all_else(spark, data_dir):
         assert ours[-1].count('"sensor_id"') == 1
 
 
+def test_replacing_an_id_leaves_all_other_text_as_it_was(spark):
+    others = f'"big":{"9" * 45},"e":1e999,"t":5.0,"in":{{"a":1,"a":[",}}\\"",{{"sensor_id":2}}]}}'
+    given = f'{{"sensor_id":[7,8],{others},"sensor\\u005fid":"x"}}'
+    texts = frame(spark, "text string", [(given,)])
+    stamped = texts.select(with_number(F.col("text"), "sensor_id", 1))
+    assert rows_of(stamped) == [(f'{{{others},"sensor_id":1}}',)]
+
+
+def test_deep_and_long_extra_fields_are_readable(spark):
+    extras = ["[" * 1200 + "]" * 1200, "1" * 1200]
+    messages = [(f'{{"extra":{extra},"more":{{}},"sensor_id":4}}',) for extra in extras]
+    decoded = decode_sensor_messages(frame(spark, "payload string", messages))
+    assert rows_of(decoded.select("reason", "sensor_id")) == [(None, 4), (None, 4)]
+
+
 def test_upper_case_follows_the_full_unicode_mapping(spark, data_dir):
     _, texts = run_sql("SELECT doc_id, text FROM documents", data_dir)
     result = topic_functions.uppercase_function_stream(spark, data_dir)

@@ -7,11 +7,22 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import ColumnOrName, as_column
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
+}
 # Field names for the parser's own use, which no message is expected to have.
 _CORRUPT = "wattloom_corrupt_record"
 _CHECKSUM = "wattloom_checksum"
 _WHITE_SPACE = " \t\r\n"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = rf'[\[\]{{}},]|(?:{_STRING}|[^"\[\]{{}},]++)++'
+# A control character, which well-formed JSON has only in escaped form.
+_BREAK = "\x1f"
 
 
 def utf8_text(payload: ColumnOrName) -> Column:
@@ -72,20 +83,37 @@ def from_message(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
 def with_number(document: Column, name: str, number: int) -> Column:
     """A well-formed object with a top-level field set to a number.
 
-    The field is added to the text, so all other fields stay as they were written. Only an object
-    that already has the field is taken apart, to remove it first.
+    Any field of that name is cut out of the text and the new one is added at the end, so all other
+    fields stay exactly as they were written.
     """
-    members = F.from_json(document, "map<string, variant>")
-    others = F.filter(F.map_entries(members), lambda member: member["key"] != name)
-    other_texts = F.transform(
-        others, lambda member: _members_text(F.to_json(F.map_from_entries(F.array(member))))
-    )
-    had_field = F.array_contains(F.json_object_keys(document), name)
-    kept = F.coalesce(F.when(had_field, F.array_join(other_texts, ",")), _members_text(document))
+
+    def is_other(member: Column) -> Column:
+        key = F.concat(F.lit("["), F.regexp_extract(member, _STRING, 0), F.lit("]"))
+        return F.get(F.from_json(key, "array<string>"), 0) != name
+
+    members = _members_text(document)
+    # A name can be spelled with escapes, so any backslash calls for a closer look.
+    may_have_field = document.contains(f'"{name}"') | document.contains("\\")
+    others = F.array_join(F.filter(_split_members(members), is_other), ",")
+    kept = F.when(may_have_field, others).otherwise(members)
     pieces = F.array_remove(F.array(kept, F.lit(f'"{name}":{number}')), "")
     return F.concat(F.lit("{"), F.array_join(pieces, ","), F.lit("}"))
 
 
+def _split_members(members: Column) -> Column:
+    """Cut the members of an object at the commas that are in no string, list or inner object."""
+
+    def read(state: Column, token: Column) -> Column:
+        step = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        written = F.when((token == ",") & (state.depth == 0), _BREAK).otherwise(token)
+        text = F.concat(state.text, written)
+        return F.struct((state.depth + step).alias("depth"), text.alias("text"))
+
+    tokens = F.regexp_extract_all(members, F.lit(_TOKEN), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.split(F.aggregate(tokens, start, read).text, _BREAK)
+
+
 def _schema(fields: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in fields.items())
 
