@@ -1,8 +1,9 @@
 """Derives further meters from measured ones by scaling their load."""
 
-from collections.abc import Mapping
-from decimal import Decimal
+from collections.abc import Callable, Mapping
+from decimal import MAX_PREC, ROUND_HALF_EVEN, Context, Decimal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,22 +24,42 @@ BATCH_PROFILES = {2: "0.89", 3: "1.05", 4: "0.96", 5: "1.11"}
 FLOOR_WATTS = 50.0
 TILED_SECONDS = 2400
 
+_SHORT_NUMBER = r"\A[+-]?\d{0,14}(\.\d{0,20})?\z"
 
-def under_profiles(lines: DataFrame, profiles: Mapping[int, str]) -> DataFrame:
-    """Each decoded line once for each ``profile_id``, with its scaled load as ``watts``.
+
+def profile_scaler(
+    lines: DataFrame, profiles: Mapping[int, str]
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives any of these lines once for each ``profile_id``, with its ``watts``.
 
     The product is taken in decimal on the number as written, because a double would move the ties
-    of rounding half to even. That covers 14 digits before the point and 20 after it; a larger
-    number is scaled as a double.
+    of rounding half to even. The rare numbers that are too long for Spark's decimals are scaled in
+    Python, once each, and joined.
     """
     scales = F.map_from_arrays(F.lit(list(profiles)), F.lit(list(map(Decimal, profiles.values()))))
-    exact = F.bround(F.col("as_written") * F.col("scale"), 1)
-    watts = F.coalesce(exact.cast("double"), F.col("value_text").cast("double") * F.col("scale"))
-    return (
-        lines.withColumn("as_written", F.col("value_text").try_cast("decimal(34, 20)"))
-        .select("*", F.explode(scales).alias("profile_id", "scale"))
-        .withColumn("watts", F.greatest(watts, F.lit(FLOOR_WATTS)))
-    )
+    each_profile = F.explode(scales).alias("profile_id", "scale")
+    long = lines.select("value_text").where(~F.col("value_text").rlike(_SHORT_NUMBER)).distinct()
+    has_long = not long.isEmpty()
+
+    def under_profiles(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("as_written", F.col("value_text").try_cast("decimal(34, 20)"))
+        rows = rows.select("*", each_profile)
+        watts = F.bround(F.col("as_written") * F.col("scale"), 1).cast("double")
+        if has_long:
+            exactly = F.arrow_udf(_scale_exactly, "double")("value_text", "scale")
+            products = long.select("*", each_profile).withColumn("exact", exactly).drop("scale")
+            rows = look_up(rows, materialize(products), ["value_text", "profile_id"], "left")
+            watts = F.coalesce("exact", watts)
+        return rows.withColumn("watts", F.greatest(watts, F.lit(FLOOR_WATTS)))
+
+    return under_profiles
+
+
+def _scale_exactly(texts: pa.Array, scales: pa.Array) -> pa.Array:
+    exact = Context(MAX_PREC, ROUND_HALF_EVEN, traps=[])
+    pairs = zip(texts.to_pylist(), scales.to_pylist())
+    products = (exact.multiply(exact.create_decimal(text), scale) for text, scale in pairs)
+    return pa.array([float(exact.quantize(product, Decimal("0.1"))) for product in products])
 
 
 def derive_series(
@@ -48,12 +69,13 @@ def derive_series(
     good = good_lines(lines, DEVICE_CSV)
     base = materialize(last_per_second(good, "line_no", ["value_text"], keys=["device"]))
     as_text = {"timestamp": F.concat(utc_text(TIME), F.lit("+00"))}
-    scaled = under_profiles(by_file(base, TIME).withColumns(as_text), profiles)
+    under_profiles = profile_scaler(base, profiles)
+    scaled = by_file(under_profiles(base), TIME).withColumns(as_text)
     fields = scaled.withColumnsRenamed({"profile_id": "id", "watts": "aprt_power"})
     DeviceCsvExport(lines.sparkSession, path, DEVICE_FILE).write(fields, TIME, "id")
 
     starts = base.groupBy("device").agg(F.min(TIME).alias("start"))
-    return under_profiles(look_up(base, starts, ["device"]).withColumns(as_text), profiles).select(
+    return under_profiles(look_up(base, starts, ["device"]).withColumns(as_text)).select(
         "device",
         "profile_id",
         (F.col(TIME) - F.col("start")).alias("offset_seconds"),
@@ -79,7 +101,7 @@ def tile_series(
     )
     offsets = F.sequence(F.col("row_no") - 1, F.lit(n_points - 1), "n_base")
     points = (
-        under_profiles(by_file(base.join(firsts, "device"), "row_no"), profiles)
+        by_file(profile_scaler(base, profiles)(base.join(firsts, "device")), "row_no")
         .withColumn("offset", F.explode(offsets))
         .withColumns(
             {
