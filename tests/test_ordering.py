@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from wattloom.operators import ordering
-from wattloom.operators.user_functions import WindowFunction, apply_per_minute
+from wattloom.operators.user_functions import LookBack, WindowFold, apply_per_minute
 from wattloom.schemas import READINGS, VALUE
 from wattloom.session import overridden
 
@@ -75,11 +75,27 @@ def test_the_greatest_number_of_blocks_is_still_quick_to_plan(spark):
 def test_a_users_function_can_look_back_across_chunks(spark):
     values = [float(index * index % 101) for index in range(1500)]
     readings = [(seq, "a", 0, 1, value, 30, None) for seq, value in enumerate(values)]
-    lagged_product = WindowFunction(
-        lambda window: F.col(VALUE) * F.lag(VALUE, 3).over(window), F.sum, look_back=3
-    )
+    lagged_product = LookBack(lambda lag: F.col(VALUE) * lag(VALUE, 3), F.sum, look_back=3)
     result = apply_per_minute(
         frame(spark, READINGS, readings), {"total": F.sum(VALUE)}, {"product": lagged_product}
     )
     product = sum(earlier * later for earlier, later in zip(values, values[3:]))
     assert_same_rows(result, [("a", 1, 0, sum(values), product)])
+
+
+def test_a_users_function_cannot_reach_past_its_look_back(spark):
+    too_far = LookBack(lambda lag: lag(VALUE, 2), F.max)
+    with pytest.raises(ValueError, match="does not reach"):
+        apply_per_minute(frame(spark, READINGS, []), {}, {"too_far": too_far})
+
+
+def test_a_users_fold_sees_the_whole_window_in_order(spark):
+    readings = [(seq, "a", 0, 1, 1.0, 30, None) for seq in reversed(range(5000))]
+    total = WindowFold(lambda rows: F.aggregate(rows[VALUE], F.lit(0.0), _plus), _plus)
+    order = WindowFold(lambda rows: rows["arrival_seq"], lambda left, right: F.concat(left, right))
+    result = apply_per_minute(frame(spark, READINGS, readings), {}, {"sum": total, "order": order})
+    assert rows_of(result) == [("a", 1, 0, 5000.0, tuple(range(5000)))]
+
+
+def _plus(left, right):
+    return left + right

@@ -1,43 +1,92 @@
-"""Runs a caller's own aggregates and order-dependent functions over each sensor's minutes."""
+"""Runs a caller's own aggregates and order-dependent functions over each sensor's minutes.
+
+A minute may hold any number of readings, so it is shared between tasks in chunks. Neither kind of
+order-dependent function can tell where the chunks end.
+"""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from wattloom.functions.columns import collect_in_order
 from wattloom.functions.times import minute_of
 from wattloom.operators.ordering import SeriesOrder, position
 from wattloom.operators.series import in_chunks
 from wattloom.schemas import SENSOR, TIME
 
+_MINUTE = [*SENSOR, "window_start"]
+Lag = Callable[[str, int], Column]
+
 
 @dataclass(frozen=True)
-class WindowFunction:
-    """A function of a minute's readings in their order of arrival.
+class LookBack:
+    """A function of each reading and of the few that arrived before it in its minute.
 
-    ``per_reading`` gets a window in that order and may look back ``look_back`` readings over it.
-    ``summarize`` aggregates what it returned. Declaring the look-back is what lets a minute with
-    any number of readings be shared between tasks.
+    ``per_reading`` gets ``lag(column, n)``, which refuses to reach further than ``look_back``
+    readings. ``summarize`` aggregates what it returned.
     """
 
-    per_reading: Callable[[WindowSpec], Column]
+    per_reading: Callable[[Lag], Column]
     summarize: Callable[[str], Column]
     look_back: int = 1
 
+    def lag(self, column: str, n: int) -> Column:
+        if not 0 <= n <= self.look_back:
+            raise ValueError(f"a look-back of {self.look_back} readings does not reach {n} back")
+        return F.lag(column, n).over(Window.partitionBy(*_MINUTE, "chunk_no").orderBy("row_no"))
+
+
+@dataclass(frozen=True)
+class WindowFold:
+    """A function of all of a minute's readings in their order of arrival.
+
+    ``summarize`` turns an array of consecutive readings into a summary. ``merge`` joins the
+    summaries of an earlier and a later stretch into one of the same type, and ``finish`` turns the
+    whole minute's into the result.
+    """
+
+    summarize: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+    finish: Callable[[Column], Column] | None = None
+
 
 def apply_per_minute(
-    readings: DataFrame, aggregates: Mapping[str, Column], functions: Mapping[str, WindowFunction]
+    readings: DataFrame,
+    aggregates: Mapping[str, Column],
+    functions: Mapping[str, LookBack | WindowFold],
 ) -> DataFrame:
     """One row for each sensor and minute, with a column for each aggregate and each function."""
-    minute = [*SENSOR, "window_start"]
-    rows = readings.withColumn("window_start", minute_of(TIME))
+    rows = numbered = readings.withColumn("window_start", minute_of(TIME))
+    folds = {name: item for name, item in functions.items() if isinstance(item, WindowFold)}
+    looks = {name: item for name, item in functions.items() if name not in folds}
     if functions:
-        numbered = SeriesOrder(rows, minute, ["arrival_seq"]).scan(rows, row_no=position())
-        in_order = Window.partitionBy(*minute, "chunk_no").orderBy("row_no")
-        chunks = in_chunks(numbered, max(function.look_back for function in functions.values()))
-        steps = {f"_{name}": function.per_reading(in_order) for name, function in functions.items()}
+        numbered = SeriesOrder(rows, _MINUTE, ["arrival_seq"]).scan(rows, row_no=position())
+    if looks:
+        chunks = in_chunks(numbered, max(look.look_back for look in looks.values()))
+        steps = {f"_{name}": look.per_reading(look.lag) for name, look in looks.items()}
         rows = chunks.withColumns(steps).where("not is_overlap")
-    return rows.groupBy(*minute).agg(
+    minutes = rows.groupBy(*_MINUTE).agg(
+        F.count("*"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        *(function.summarize(f"_{name}").alias(name) for name, function in functions.items()),
+        *(look.summarize(f"_{name}").alias(name) for name, look in looks.items()),
+    )
+    if folds:
+        minutes = minutes.join(_folded(numbered, readings.columns, folds), _MINUTE)
+    return minutes.select(*_MINUTE, *aggregates, *functions)
+
+
+def _folded(numbered: DataFrame, columns: list[str], folds: Mapping[str, WindowFold]) -> DataFrame:
+    def whole(name: str, fold: WindowFold) -> Column:
+        parts = collect_in_order(name, "chunk_no")
+        return F.aggregate(F.slice(parts, 2, F.size(parts)), parts[0], fold.merge, fold.finish)
+
+    return (
+        in_chunks(numbered, 0)
+        .groupBy(*_MINUTE, "chunk_no")
+        .agg(collect_in_order(F.struct(*columns), "row_no").alias("_readings"))
+        .withColumns({name: fold.summarize(F.col("_readings")) for name, fold in folds.items()})
+        .groupBy(*_MINUTE)
+        .agg(*(whole(name, fold).alias(name) for name, fold in folds.items()))
     )

@@ -10,7 +10,7 @@ from wattloom.functions.times import MINUTE, minute_of
 from wattloom.operators.filters import measured, placed
 from wattloom.operators.ordering import SeriesOrder, min_before, position, running_sum
 from wattloom.operators.series import COUNT_BATCH_ROWS, count_batch_no
-from wattloom.operators.user_functions import WindowFunction, apply_per_minute
+from wattloom.operators.user_functions import LookBack, apply_per_minute
 from wattloom.operators.windows import arrival_bounds, is_late, with_burst, with_watermark
 from wattloom.schemas import SENSOR, TIME, VALUE
 from wattloom.session import materialize
@@ -152,9 +152,7 @@ def running_sum_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_window_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's minutes with their mean and largest jump, as functions that a user supplies."""
-    largest_jump = WindowFunction(
-        per_reading=lambda window: F.abs(F.col(VALUE) - F.lag(VALUE).over(window)), summarize=F.max
-    )
+    largest_jump = LookBack(lambda lag: F.abs(F.col(VALUE) - lag(VALUE, 1)), summarize=F.max)
     return apply_per_minute(
         measured(load(spark, data_dir, "readings")),
         aggregates={"n_readings": F.count(VALUE), "mean_value": F.avg(VALUE)},
