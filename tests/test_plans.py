@@ -65,3 +65,16 @@ def test_a_hot_key_is_split_in_a_join_between_two_aggregations_by_that_key(spark
     with overridden(spark, settings):
         assert not is_split(rows.join(starts, "key"))
         assert is_split(look_up(rows, starts, ["key"]))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("query", [arrivals.idle_gap_batches, arrivals.late_readings])
+def test_a_hot_key_costs_at_most_a_second_scan(spark, sample_dir, query):
+    assert plan_of(query(spark, sample_dir)).count("FileScan") <= 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_scan_for_hot_keys_filters_on_their_names(spark, sample_dir):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(arrivals.late_readings(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(device", plan)

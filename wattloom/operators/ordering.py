@@ -3,10 +3,12 @@
 A plain window sends all rows of a key to one task. Here the keys that hold many rows are first
 cut, along their order, into blocks of about equal size. Each block is scanned on its own and is
 then corrected by what the blocks before it add up to. All other keys form a single block, so data
-without a hot key pays for one count and then runs as a plain window.
+without a hot key pays for one sample and then runs as a plain window.
 """
 
 import json
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,20 +17,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
 from wattloom.functions.columns import ColumnOrName, as_column, evaluated_once
-from wattloom.session import task_count
+from wattloom.session import cached, task_count
 
 HOT_ROWS_SETTING = "spark.wattloom.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 8192
 SAMPLES_PER_BLOCK = 20
+SAMPLES_PER_HOT_KEY = 400
+MIN_SAMPLE = 4000
 
 BLOCK = "_block"
 
 
 @dataclass(frozen=True)
 class Scan:
-    """An aggregate over a series from its start up to ``reach`` rows after the current one."""
+    """An aggregate over a series from its start up to ``reach`` rows after the current one.
+
+    Its value is a number, a time or a struct of a few. Carry the id of anything larger.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -72,12 +79,12 @@ def series_length() -> Scan:
 class SeriesOrder:
     """The order of the rows of each key, with the places at which hot keys are cut.
 
-    Creating one counts the rows of each key in ``rows``. A key is hot if it has more rows than
-    ``spark.wattloom.hotKeyRows`` and more than a quarter of an average task's.
+    Creating one reads the key and order columns of ``rows`` once, for a sample. A key is hot if it
+    seems to have more rows than ``spark.wattloom.hotKeyRows`` and a quarter of an average task's.
 
     The cuts only spread the work and never change a result, so they may be measured on a cheaper
-    form of the data, such as lines that are not parsed yet. Keys and order columns must not be
-    null; order columns are numbers, times or short strings.
+    form of the data, such as lines that are not parsed yet. Keys and order columns are numbers,
+    times or short strings, and must not be null.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -88,21 +95,20 @@ class SeriesOrder:
         spark = rows.sparkSession
         hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         most_blocks = min(BLOCKS_PER_TASK * task_count(spark), MAX_BLOCKS)
-        # The rollup's row for all keys together, with a null series, gives the total.
-        sizes = dict(
-            rows.select(F.xxhash64(*self.keys).alias("series"))
-            .rollup("series")
-            .count()
-            .where(F.col("count") > hot_rows)
-            .orderBy(F.desc("count"))
-            .take(most_blocks + 1)
-        )
-        limit = max(hot_rows, sizes.pop(None, 0) // most_blocks)
-        if hot := {series: size for series, size in sizes.items() if size > limit}:
-            n_rows = sum(hot.values())
-            n_blocks = min(most_blocks, 2 * n_rows // limit)
-            self._is_hot = F.xxhash64(*self.keys).isin(list(hot))
-            self._cuts = self._choose_cuts(rows.where(self._is_hot), n_rows, n_blocks)
+        sample, fraction = self._sample(rows, hot_rows, most_blocks)
+        limit = max(hot_rows * fraction, len(sample) / most_blocks)
+        sizes = Counter(key for _, key in sample)
+        if hot := {key for key, size in sizes.items() if size > limit}:
+            places = sorted(place for place, key in sample if key in hot)
+            self._cuts = places[:: math.ceil(max(limit / 2, len(places) / most_blocks))][1:]
+            # The tests of the single columns reach the scan, where they skip other keys' files.
+            self._is_hot = F.xxhash64(*self.keys).isin(list({place[0] for place in places}))
+            for name, values in zip(self.keys, zip(*hot)):
+                self._is_hot &= _plain(rows, name).isin(list(set(values)))
+
+    @property
+    def has_hot_keys(self) -> bool:
+        return self._is_hot is not None
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column for each scan."""
@@ -129,7 +135,7 @@ class SeriesOrder:
         if self._is_hot is None:
             return scanned
 
-        # One row for each hot key and one for each cut: at most 2 * MAX_BLOCKS to broadcast.
+        # At most 2 * MAX_BLOCKS rows, one for each hot key and cut, of a few numbers each.
         carries = F.broadcast(self._carries(rows.where(self._is_hot), scans))
         merged = {
             name: scan.merge(F.col("_carry")[name], F.col(name)) for name, scan in scans.items()
@@ -151,17 +157,19 @@ class SeriesOrder:
 
     def _place(self, rows: DataFrame) -> Column:
         """A struct that sorts all series, one after the other."""
-        parts = [F.xxhash64(*self.keys)] + [
-            F.unix_micros(name) if rows.schema[name].dataType == TimestampType() else F.col(name)
-            for name in self.order
-        ]
+        parts = [F.xxhash64(*self.keys), *(_plain(rows, name) for name in self.order)]
         return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
 
-    def _choose_cuts(self, hot: DataFrame, n_rows: int, n_blocks: int) -> list[Row]:
-        """Take evenly spaced places from a small sample, as range partitioning does."""
-        fraction = min(1.0, SAMPLES_PER_BLOCK * n_blocks / n_rows)
-        sample = sorted(hot.sample(fraction, seed=0).select(self._place(hot)).collect())
-        return [place for (place,) in sample[:: max(len(sample) // n_blocks, 1)][1:n_blocks]]
+    def _sample(self, rows: DataFrame, hot_rows: int, n_blocks: int) -> tuple[list[Row], float]:
+        """The places and keys of some rows, about as many as the blocks need, and their share."""
+        fraction = min(1.0, SAMPLES_PER_HOT_KEY / max(hot_rows, 1))
+        key = F.struct(*(_plain(rows, name) for name in self.keys))
+        drawn = rows.select(self._place(rows), key).sample(fraction, seed=0)
+        wanted = max(SAMPLES_PER_BLOCK * n_blocks, MIN_SAMPLE)
+        with cached(drawn):
+            kept = min(1.0, wanted / max(n_drawn := drawn.count(), 1))
+            sample = drawn.sample(kept, seed=1).collect() if n_drawn > hot_rows * fraction else []
+        return sample, fraction * kept
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
         """Count the cuts at or before each hot row, by a bisection that stays in generated code."""
@@ -180,6 +188,11 @@ class SeriesOrder:
         return rows.select(*others, evaluated_once(F.col(BLOCK)))
 
 
+def _plain(rows: DataFrame, name: str) -> Column:
+    """A column in a form that passes through the driver unchanged."""
+    return F.unix_micros(name) if rows.schema[name].dataType == TimestampType() else F.col(name)
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.columns import floor_to
 from wattloom.functions.times import MINUTE, minute_of
 from wattloom.operators.joins import look_up
 from wattloom.operators.ordering import SeriesOrder, max_before, min_before, running_max
@@ -89,17 +90,37 @@ def arrival_bounds(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_burst(readings: DataFrame, keys: Sequence[str], gap_ms: int = IDLE_GAP_MS) -> DataFrame:
+def with_burst(
+    readings: DataFrame,
+    keys: Sequence[str],
+    gap_ms: int = IDLE_GAP_MS,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Add ``first_ms``, the arrival that opened the reading's burst.
 
     A burst of a key ends with a pause of more than ``gap_ms``. Unlike ``session_window``, this
-    does not send all rows of a key to one task.
+    does not send all rows of a hot key to one task. No such pause fits inside a stretch of its own
+    length, so the bursts are then found from the stretches' ends, which are stored by ``keep``.
     """
-    arrival = F.col("arrival_ms")
-    follows_pause = F.coalesce(arrival - F.col("_previous_ms") > gap_ms, F.lit(True))
     order = SeriesOrder(readings, keys, ["arrival_ms", "arrival_seq"])
+    if not order.has_hot_keys:
+        return _with_first_arrival(readings, order, "arrival_ms", "arrival_ms", gap_ms)
+
+    readings = readings.withColumn("_stretch", floor_to("arrival_ms", max(gap_ms, 1)))
+    stretch = [*keys, "_stretch"]
+    ends = F.min("arrival_ms").alias("from_ms"), F.max("arrival_ms").alias("to_ms")
+    stretches = keep(readings.groupBy(*stretch).agg(*ends))
+    order = SeriesOrder(stretches, keys, ["_stretch"])
+    bursts = _with_first_arrival(stretches, order, "from_ms", "to_ms", gap_ms)
+    return look_up(readings, keep(bursts.select(*stretch, "first_ms")), stretch).drop("_stretch")
+
+
+def _with_first_arrival(
+    spans: DataFrame, order: SeriesOrder, start: str, end: str, gap_ms: int
+) -> DataFrame:
+    follows_pause = F.coalesce(F.col(start) - F.col("_previous_ms") > gap_ms, F.lit(True))
     return order.scan_in_steps(
-        readings,
-        {"_previous_ms": max_before(arrival)},
-        {"first_ms": running_max(F.when(follows_pause, arrival))},
+        spans,
+        {"_previous_ms": max_before(end)},
+        {"first_ms": running_max(F.when(follows_pause, F.col(start)))},
     ).drop("_previous_ms")
