@@ -53,12 +53,12 @@ def fit_linear_models(series: DataFrame) -> DataFrame:
     ).drop("_train", "_test", "_fit")
 
 
-def fit_networks(series: DataFrame, epochs: int = lstm.MAX_EPOCHS, seed: int = 0) -> DataFrame:
+def fit_networks(series: DataFrame, training: lstm.Training = lstm.Training()) -> DataFrame:
     """Add scaler, LSTM weights and both halves' errors to each series that is long enough."""
     # The rows are small and the work on each is large, so sizing tasks by bytes would give too few.
     tasks = NETWORK_TASKS_PER_CORE * task_count(series.sparkSession)
     halves = _halves(series).repartition(tasks)
-    fitted = halves.withColumn("_fit", lstm.fit("_train", "scaler", epochs, seed))
+    fitted = halves.withColumn("_fit", lstm.fit("_train", "scaler", training))
     return fitted.select(
         "*",
         "_fit.*",
