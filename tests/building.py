@@ -36,6 +36,14 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def add_to_topic(folder: Path, schema: str, rows: list[tuple]) -> None:
+    """Let one more file appear, whole, at the end of a topic."""
+    folder.mkdir(exist_ok=True)
+    name = f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(schema, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
+
+
 def actual_rows(device: str, values, sensor_id: int = 1, start: int = MIDNIGHT, first_id: int = 1):
     """Actuals of consecutive seconds."""
     return [

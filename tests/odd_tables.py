@@ -59,6 +59,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "forecast_values": _stored(random),
         "model_store": _models(random),
         "lstm_models": _networks(random),
+        "lstm_store": _versioned_networks(random),
     }
 
 
@@ -194,3 +195,13 @@ def _networks(random: Random) -> list[tuple]:
         network(5, "Hub", START, scaler=(5.0, 5.0)),
         network(6, "007", START, lengths=(100, 2499, 100, 25)),
     ]
+
+
+def _versioned_networks(random: Random) -> list[tuple]:
+    live = "missingtimestamp"
+    filings = [(live, "initial"), (live, "Initial"), ("batch", "initial")]
+    return [
+        (10 * index + network[0], *network[1:], *filing)
+        for index, filing in enumerate(filings)
+        for network in _networks(random)
+    ]

@@ -52,15 +52,20 @@ def _segments(table: pa.Table, order: str) -> list[pa.Table]:
 
 def crash_and_resume(monkeypatch) -> None:
     """Make each job take one file at a time and fail twice, after either half of its writes."""
-    run = StreamJob.run
+    create, run, crashed = StreamJob.__init__, StreamJob.run, set()
+
+    def create_with_small_batches(job: StreamJob, spark, config) -> None:
+        create(job, spark, replace(config, files_per_batch=1))
 
     def run_with_crashes(job: StreamJob) -> StreamJob:
-        job.config = replace(job.config, files_per_batch=1)
-        process, crashes = job.process, {"0": slice(0, None, 2), "1": slice(1, None, 2)}
+        if job in crashed:
+            return run(job)
+        crashed.add(job)
+        process, crashes = job.process, {0: slice(0, None, 2), 1: slice(1, None, 2)}
 
         def process_in_part(batch) -> None:
             process(batch)
-            if done := crashes.pop(batch.tag.rpartition(".")[2], None):
+            if done := crashes.pop(batch.number, None):
                 for write in batch.writes[done]:
                     write()
                 raise RuntimeError("planned crash")
@@ -75,4 +80,5 @@ def crash_and_resume(monkeypatch) -> None:
                 raise AssertionError("the job ended before all planned crashes")
         return run(job)
 
+    monkeypatch.setattr(StreamJob, "__init__", create_with_small_batches)
     monkeypatch.setattr(StreamJob, "run", run_with_crashes)

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 from wattloom.operators.ordering import HOT_ROWS_SETTING
 from wattloom.session import overridden
-from wattloom.sinks.partitioned import SHARDS_SETTING
+from wattloom.sinks.stores import SHARDS_SETTING
+from wattloom.streaming.state import FOLD_SETTING
 
 QUERIES_AT_A_TIME = 5
 
@@ -21,6 +22,7 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
     settings = {
         HOT_ROWS_SETTING: "10",
         SHARDS_SETTING: "3",
+        FOLD_SETTING: "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with overridden(spark, settings), patch("wattloom.operators.series.CHUNK_ROWS", 600):

@@ -34,6 +34,11 @@ def test_last_reading_wins_and_gaps_get_the_mean(spark):
     assert cleaned.select("actual_id").distinct().count() == 60
 
 
+def test_an_infinite_value_does_not_spread_through_its_minute(spark):
+    rows = [reading(1, 0, 10.0), reading(2, 1, float("inf"))]
+    assert rows_of(clean_history(frame(spark, READINGS, rows)).select(VALUE).distinct()) == [(10,)]
+
+
 def test_a_minute_closes_when_any_sensor_of_its_own_device_reaches_its_end(spark):
     rows = [
         reading(1, 59),

@@ -5,12 +5,14 @@ from statistics import fmean
 import pytest
 
 from tests import brute_force
+from tests.building import add_to_topic
 from tests.comparing import assert_same_rows, records_of, rows_of
 from tests.restarting import as_topics, crash_and_resume
-from wattloom.schemas import PREDICTION, SENSOR, TIME
+from wattloom.schemas import LINES, PREDICTION, SENSOR, TIME, VALUE
 from wattloom.sources.tables import table_path
 from wattloom.streaming.device_run import device_run_end_to_end, run_devices
-from wattloom.streaming.replay import wall_clock_replay_latency
+from wattloom.streaming.errors import ForecastErrors
+from wattloom.streaming.job import StreamConfig
 
 
 def closed_minutes(lines: list[tuple]):
@@ -112,21 +114,42 @@ def test_real_files_replace_the_rows_of_only_their_own_devices(spark, tmp_path):
     assert_same_rows(job.forecasts.read().groupBy("device", PREDICTION).count(), expected)
 
 
-def test_live_replay_publishes_every_line_and_times_the_stored_ones(spark, odd_dir):
-    report = records_of(wall_clock_replay_latency(spark, odd_dir, within_seconds=2))
-    expected = [
-        (device, len(lines), sum(len(on_time) for _, on_time in closed_minutes(lines)))
-        for device, lines in brute_force.file_readings(odd_dir).items()
-    ]
-    assert_same_rows([(r["device"], r["n_published"], r["n_stored"]) for r in report], expected)
-    for row in report:
-        if row["n_stored"]:
-            assert 0 < row["min_delay_ms"] <= row["mean_delay_ms"] <= row["max_delay_ms"]
-
-
-def test_live_replay_sends_one_message_a_second(spark, tables):
-    times = ["00:00:00", *5 * ["00:00:59"], "00:01:00"]
-    lines = [("a", no, f"1,5,2026-04-30 {time}+00") for no, time in enumerate(times, 2)]
-    (row,) = records_of(wall_clock_replay_latency(spark, tables(device_csv_lines=lines), None))
-    assert row["n_stored"] == 6
-    assert row["max_delay_ms"] >= 3000
+def file_lines(device: str, count: int, hour: int = 12) -> list[tuple]:
+    times = (f"2026-04-30 {hour}:{s // 60:02d}:{s % 60:02d}+00" for s in range(count))
+    return [(device, no, f"1,{no * no % 17},{time}") for no, time in enumerate(times, 2)]
+
+
+def test_lines_that_come_between_runs_give_what_one_run_gives(spark, tmp_path):
+    a, b, c = file_lines("a", 700), file_lines("b", 700), file_lines("c", 200)
+    topic, work = tmp_path / "lines", f"{tmp_path}/work"
+    add_to_topic(topic, LINES, a[:100] + b[:130] + c + file_lines("short", 70))
+    assert run_devices(spark, str(topic), work=work).actuals.read().isEmpty()
+    add_to_topic(topic, LINES, a[100:] + b[130:])
+    resumed = run_devices(spark, str(topic), work=work, finish=True)
+    at_once = run_devices(spark, str(topic))
+
+    sizes = resumed.models.read().select("device", "n_rows")
+    assert_same_rows(sizes, [("a", 600), ("b", 600), ("c", 200)])
+    assert rows_of(resumed.skipped.read()) == [("short", 70)]
+    assert resumed.actuals.read().count() == 660 + 660 + 180
+    compared = {"actuals": [TIME, VALUE], "forecasts": [TIME, PREDICTION], "models": ["weights"]}
+    for table, columns in compared.items():
+        tables = (getattr(job, table).read() for job in (resumed, at_once))
+        assert_same_rows(*(rows.select("device", *columns) for rows in tables))
+
+
+def test_errors_follow_a_run_with_a_fast_clock_and_a_late_device(spark, tmp_path):
+    topic, sink = tmp_path / "lines", tmp_path / "tables"
+    following = StreamConfig(f"{sink}/actuals", work=f"{tmp_path}/errors")
+    files = set()
+    for lines in (file_lines("a", 600) + file_lines("fast", 600, 23), file_lines("late", 600)):
+        add_to_topic(topic, LINES, lines)
+        run = run_devices(spark, str(topic), output=str(sink), work=f"{tmp_path}/work")
+        errors = ForecastErrors(spark, following, f"{sink}/forecasts").run().errors.read()
+        assert files < (files := set(run.actuals.read().inputFiles()))
+
+    actuals, forecasts = (spark.read.parquet(f"{sink}/{name}") for name in ("actuals", "forecasts"))
+    assert actuals.select("actual_id").distinct().count() == 3 * 540
+    assert forecasts.select("forecast_id").distinct().count() == 3 * 540
+    ids = ["actual_id", "forecast_id"]
+    assert_same_rows(errors.select(*ids), actuals.join(forecasts, [*SENSOR, TIME]).select(*ids))

@@ -41,11 +41,13 @@ def test_an_export_replaces_the_one_before_and_can_be_replayed(spark, tmp_path):
 
 def test_derived_files_take_halves_to_even_and_keep_the_floor(spark, tmp_path):
     loads = {"65": 56.6, "75": 65.2, "75.00000000000000001": 65.3, "-4": 50.0, "1e20": 8.7e19}
+    loads |= {"75.000000000000000000001": 65.3, "7.5e1": 65.2, "100000000000075": 87000000000065.2}
     lines = [("a", s + 2, f"9,{text},2026-04-30 01:00:0{s}+01") for s, text in enumerate(loads)]
     derive_series(frame(spark, LINES, lines), str(tmp_path), {2: "0.87"})
-    (folder,) = tmp_path.iterdir()
+    (folder,) = tmp_path.glob("export=*")
     written = good_lines(read_lines(spark, str(folder)), DEVICE_CSV).select(*THREE_FIELDS)
-    assert_same_rows(written, [(2, watts, MIDNIGHT + s) for s, watts in enumerate(loads.values())])
+    expected = [(2, watts, MIDNIGHT + s) for s, watts in enumerate(loads.values())]
+    assert_same_rows(written, expected, tolerance=0)
 
 
 def test_snapshot_holds_the_newest_full_batch(spark, tmp_path):

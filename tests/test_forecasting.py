@@ -4,19 +4,20 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.building import actual_rows, frame, model_row
+from tests.building import MIDNIGHT, actual_rows, frame, model_row
 from tests.comparing import assert_same_rows, records_of, rows_of, run_sql
+from wattloom.operators.model_kinds import LSTM
 from wattloom.plans import evaluation, forecasting
-from wattloom.schemas import ACTUALS, MODELS, PREDICTION
+from wattloom.schemas import ACTUALS, MODELS, PREDICTION, TIME, VERSIONED_NETWORKS
 from wattloom.sources.tables import read_table
 
 
-def usable_networks(data_dir: str) -> list[tuple[tuple, dict]]:
+def usable_networks(data_dir: str, table: str = "lstm_models") -> list[tuple[tuple, dict]]:
     """Each network with its sensor, the most preferred last."""
     columns, rows = run_sql(
-        """
+        f"""
         SELECT * EXCLUDE (scaler, uploaded_at), scaler.*, epoch(uploaded_at) AS uploaded
-        FROM lstm_models
+        FROM {table}
         WHERE scaler.data_min + scaler.data_max + dense_bias IS NOT NULL
           AND [list_count(kernel), list_count(recurrent_kernel), list_count(bias),
                list_count(dense_weights)] = [100, 2500, 100, 25]
@@ -118,7 +119,7 @@ def test_forecast_job_options(spark, tmp_path):
 
     def last_steps(**options):
         table = forecasting.forecast_sensors(*inputs, *paths, **options)
-        ids = rows_of(table.read().select("device", "forecast_id"))
+        ids = rows_of(table.read().select("forecast_id"))
         assert len(ids) == len(set(ids))
         return sorted(rows_of(table.read().where("step = 60").select("device", PREDICTION)))
 
@@ -126,3 +127,84 @@ def test_forecast_job_options(spark, tmp_path):
     assert records_of(read_table(spark, paths[1], "device string")) == [{"device": "c"}]
     assert last_steps(devices=["a"], version="initial") == [("a", 70), ("a", 130), ("b", 20)]
     assert last_steps(devices=["a"], empty_first=True) == [("a", 130), ("b", 20)]
+
+
+def test_every_network_version_forecasts_for_itself(spark, odd_dir):
+    expected, histories = [], brute_force.histories(odd_dir)
+    versions = {
+        (network["bucket_name"], *sensor, network["model_version"]): network
+        for sensor, network in usable_networks(odd_dir, "lstm_store")
+    }
+    for version, network in versions.items():
+        times, _, values = zip(*histories[version[1:3]][-60:])
+        for step, prediction in enumerate(brute_force.forecast(network, values)):
+            made = network["network_id"], times[step] + 60, prediction
+            expected.append((*version, step + 1, *made))
+    assert len(versions) == 6
+    assert_same_rows(forecasting.lstm_forecast_by_version(spark, odd_dir), expected)
+
+
+def test_networks_are_chosen_by_bucket_and_version(spark, tmp_path):
+    def constant(watts: int, bucket: str, version: str, scaler=(0.0, 1.0)):
+        lists = ([0.0] * length for length in (100, 2500, 100, 25))
+        return watts, "a", 1, watts, scaler, *lists, float(watts), bucket, version
+
+    live = "missingtimestamp"
+    uploads = [constant(1, live, "v1"), constant(2, live, "initial"), constant(3, "batch", "v1")]
+    store = frame(spark, VERSIONED_NETWORKS, [*uploads, constant(4, live, "broken", None)])
+    actuals = frame(spark, ACTUALS, actual_rows("a", range(60)))
+    paths = f"{tmp_path}/forecasts", f"{tmp_path}/no_model"
+
+    def predicted(**options) -> list[float]:
+        options |= {"kind": LSTM, "empty_first": True}
+        rows = forecasting.forecast_sensors(actuals, store, *paths, **options).read()
+        return sorted(watts for (watts,) in rows_of(rows.where("step = 1").select(PREDICTION)))
+
+    assert predicted() == [1]
+    assert predicted(bucket="batch", version="v1", every_version=True) == [3]
+    assert predicted(bucket=None, every_version=True) == [1, 2, 3]
+    assert rows_of(read_table(spark, paths[1], "model_version string")) == [("broken",)]
+
+
+def test_a_backfill_completes_minutes_once_and_lists_those_without_a_model(spark, tmp_path):
+    rows = actual_rows("a", [10] * 150) + actual_rows("b", [20] * 60, first_id=1000)
+    actuals, models = frame(spark, ACTUALS, rows), frame(spark, MODELS, [model_row(1, "a")])
+    paths = f"{tmp_path}/forecasts", f"{tmp_path}/no_model"
+    forecasting.forecast_sensors(actuals, models, *paths)
+    for _ in range(2):
+        stored = forecasting.backfill_forecasts(actuals, models, *paths).read()
+        assert_same_rows(stored.select(TIME), [(MIDNIGHT + second,) for second in range(60, 210)])
+    assert stored.select("forecast_id").distinct().count() == 150
+    assert rows_of(read_table(spark, paths[1], "device string")) == [("b",)]
+
+
+def test_a_backfill_adds_what_the_model_in_force_would_have_forecast(spark, odd_dir):
+    columns, rows = run_sql(
+        """
+        SELECT (device, sensor_id) AS sensor, model_id, epoch(uploaded_at) AS uploaded, scaler.*,
+            weights, intercept
+        FROM model_store
+        WHERE bucket_name = 'missingtimestamp' AND list_count(weights) = 60
+            AND scaler.data_min + scaler.data_max + intercept IS NOT NULL
+        ORDER BY model_version != 'initial', uploaded_at, model_id
+        """,
+        odd_dir,
+    )
+    models, expected = [dict(zip(columns, row)) for row in rows], []
+    stored = "SELECT device, sensor_id, epoch(sensor_timestamp) FROM forecast_values"
+    made = set(run_sql(f"{stored} WHERE {PREDICTION} IS NOT NULL", odd_dir)[1])
+    for sensor, history in brute_force.histories(odd_dir).items():
+        watts = {time: value for time, _, value in history}
+        for end in {time - time % 60 + 60 for time in watts}:
+            values = [watts.get(time) for time in range(end - 60, end)]
+            in_force = [m for m in models if m["sensor"] == sensor and m["uploaded"] <= end]
+            if in_force and None not in values:
+                predictions = brute_force.forecast(in_force[-1], values)
+                expected += [
+                    (*sensor, time, in_force[-1]["model_id"], prediction)
+                    for time, prediction in enumerate(predictions, end)
+                    if (*sensor, time) not in made
+                ]
+    assert expected
+    added = forecasting.missed_forecast_backfill(spark, odd_dir)
+    assert_same_rows(added.drop("forecast_id"), expected)

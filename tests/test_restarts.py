@@ -1,19 +1,21 @@
 """Batch boundaries, failures and restarts do not change what a streaming job writes."""
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.building import arrow_table
+from tests.building import actual_rows, add_to_topic
 from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.restarting import as_topics, crash_and_resume
 from tests.running import check_together, large_data_paths
 from wattloom.queries import all_queries
-from wattloom.schemas import READINGS
+from wattloom.schemas import ACTUALS, FORECASTS, READINGS
 from wattloom.sources.tables import table_path
 from wattloom.statements import sql_statements
 from wattloom.streaming.archives import DistinctMessageStore
+from wattloom.streaming.errors import ForecastErrors
 from wattloom.streaming.flushes import CoordinatorFlush
 from wattloom.streaming.job import StreamConfig
+from wattloom.streaming.minutes import ReadingRelease
 
 
 @pytest.fixture(scope="module")
@@ -42,19 +44,38 @@ def test_replaying_a_topic_without_the_checkpoint_adds_no_message(spark, odd_dir
 
 def test_a_final_flush_that_is_cut_short_is_not_stored_twice(spark, tmp_path):
     def arrive(ms: int) -> None:
-        rows = [(ms, "a", ms, 1, 1.0, 0, None)]
-        pq.write_table(arrow_table(READINGS, rows), tmp_path / "topic" / f"{ms}.parquet")
+        add_to_topic(tmp_path / "topic", READINGS, [(ms, "a", ms, 1, 1.0, 0, None)])
 
     def crash(*_):
         raise RuntimeError("planned crash")
 
-    (tmp_path / "topic").mkdir()
     config = StreamConfig(f"{tmp_path}/topic", work=f"{tmp_path}/work")
     arrive(0)
     job = CoordinatorFlush(spark, config).run()
-    job.buffers.replace = crash
-    with pytest.raises(RuntimeError, match="planned crash"):
+    job.buffers.write = crash
+    with pytest.raises(StreamingQueryException, match="planned crash"):
         job.finish()
     arrive(5000)
     actuals = CoordinatorFlush(spark, config).run().finish().actuals.read()
     assert_same_rows(actuals.groupBy("cleaned_ms").count(), [(0, 60), (5000, 60)])
+
+
+def test_a_forecast_waits_however_far_others_run_ahead_and_matches_once(spark, tmp_path):
+    config = StreamConfig(f"{tmp_path}/actuals", work=f"{tmp_path}/work")
+    add_to_topic(tmp_path / "forecasts", FORECASTS, [(7, "slow", 1, 0, 12.0)])
+    slow = actual_rows("slow", [10], start=0, first_id=2)
+    for rows in (actual_rows("fast", [1], start=10**6), slow, slow):
+        add_to_topic(tmp_path / "actuals", ACTUALS, rows)
+        job = ForecastErrors(spark, config, f"{tmp_path}/forecasts").run()
+    assert_same_rows(job.errors.read(), [(2, 7, "slow", 1, 0, 10.0, 12.0, 2.0)])
+
+
+def test_a_batch_writes_nothing_for_idle_devices(spark, tmp_path):
+    config = StreamConfig(f"{tmp_path}/topic", work=f"{tmp_path}/work")
+    fleet = [(no, f"meter_{no}", 0, 1, 1.0, 0, None) for no in range(500)]
+    for rows in (fleet, [(500, "meter_3", 0, 1, 1.0, 1, None)]):
+        add_to_topic(tmp_path / "topic", READINGS, rows)
+        job = ReadingRelease(spark, config).run()
+    assert job.windows.waiting.folders.read([1]).count() == 2
+    assert job.windows.waiting.read().count() == 501
+    assert not job.output.has_rows()

@@ -1,4 +1,4 @@
-"""Output tables: atomic, repeatable writes that never remove what an earlier run left."""
+"""Output tables and stream state: repeatable writes that never remove what an earlier run left."""
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import rows_of
+from wattloom.filesystem import FileSystem
 from wattloom.session import overridden
-from wattloom.sinks.partitioned import SHARDS_SETTING, DeviceTable, PeriodTable
-from wattloom.sinks.stores import device_list, reset_devices
-from wattloom.sinks.table import VERSIONS_KEPT, Table
+from wattloom.sinks.stores import (
+    SHARDS_SETTING,
+    by_period,
+    device_list,
+    device_table,
+    reset_devices,
+)
+from wattloom.sinks.table import Table
 from wattloom.sources.tables import read_table
+from wattloom.streaming.state import FOLD_SETTING, State
 
 SCHEMA = "device string, sensor_id bigint, n bigint"
 
@@ -20,18 +27,25 @@ def rows(spark):
     return lambda **values: frame(spark, SCHEMA, [(name, 1, n) for name, n in values.items()])
 
 
-def contents(table: Table, before: str | None = None) -> list[tuple]:
-    return sorted(rows_of(table.read(before).select("device", "n")))
+def pairs(rows) -> list[tuple]:
+    return sorted(rows_of(rows.select("device", "n")))
 
 
-def test_a_tagged_write_is_done_once(spark, tmp_path, rows):
-    table = Table(spark, f"{tmp_path}/table", SCHEMA)
-    assert contents(table) == []
+def contents(table: Table) -> list[tuple]:
+    """The table's rows, which must also be what a plain reader gets."""
+    assert pairs(table.read()) == (found := pairs(table.spark.read.parquet(table.path)))
+    return found
+
+
+def test_a_tagged_write_is_done_once_and_an_empty_one_leaves_nothing(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    assert table.read().isEmpty()
     table.append(rows(a=1), "first")
     table.append(rows(a=2), "first")
     table.append(rows(b=3), "second")
+    table.append(rows(), "third")
     assert contents(table) == [("a", 1), ("b", 3)]
-    assert contents(table, before="second") == [("a", 1)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["write=first", "write=second"]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
@@ -39,57 +53,91 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     table.append(rows(a=1))
     failing = rows(b=2, c=0).repartition(2).withColumn("n", F.expr("2 div n"))
     with pytest.raises(PySparkException):
-        table.replace(failing, "retried")
+        table.replace(failing)
     assert contents(table) == [("a", 1)]
-    table.replace(rows(b=1), "retried")
+    table.replace(rows(b=1))
     assert contents(table) == [("b", 1)]
-
-
-def test_only_this_runs_own_outdated_writes_are_removed(spark, tmp_path, rows):
-    Table(spark, str(tmp_path), SCHEMA).replace(rows(a=0), "earlier_run")
-    table = Table(spark, str(tmp_path), SCHEMA)
-    for n in range(1, 7):
-        table.replace(rows(a=n), f"v{n}")
-    assert table.tags() == ["earlier_run", *(f"v{n}" for n in range(7 - VERSIONS_KEPT, 7))]
-    assert [commit.tag for commit in table.unused()] == ["earlier_run"]
+    (kept,) = tmp_path.glob("_replaced/*")
+    assert pairs(read_table(spark, str(kept), SCHEMA)) == [("a", 1)]
 
 
 def test_appends_upserts_and_resets_in_any_mix(spark, tmp_path, rows):
-    table = DeviceTable(spark, str(tmp_path), SCHEMA, "n")
     with overridden(spark, {SHARDS_SETTING: "5"}):
-        DeviceTable(spark, str(tmp_path), SCHEMA, "n").append(rows(a=1, A=1, b=1, c=1, d=1))
-    assert table.partitioning().name == "shard_of_5"
+        device_table(spark, str(tmp_path), SCHEMA, "n").append(rows(a=1, A=1, b=1, c=1, d=1))
+    table = device_table(spark, str(tmp_path), SCHEMA, "n")
+    assert list(table.partitions) == ["shard_of_5"]
 
     table.append(rows(a=2, b=2))
-    for n in range(3, 8):
-        table.upsert(rows(c=n), ["device"])
+    for n in range(6, 8):
+        table.upsert(rows(c=n, f=n), ["device"])
     reset_devices(table, device_list(spark, ["a", "unknown"]))
     table.append(rows(e=9))
     reset_devices(table, device_list(spark, ["d"]), rows(d=10))
-    assert contents(table) == [("b", 1), ("b", 2), ("c", 7), ("d", 10), ("e", 9)]
-    table.compact()
-    compacted = read_table(spark, str(tmp_path), SCHEMA)
-    assert compacted.count() == 5
-    assert all("-replace-" in file for file in compacted.inputFiles())
+    assert contents(table) == [("b", 1), ("b", 2), ("c", 7), ("d", 10), ("e", 9), ("f", 7)]
+
+    one_device = read_table(spark, str(tmp_path), SCHEMA, ["b"])
+    assert pairs(one_device) == [("b", 1), ("b", 2)]
+    assert len({file.split("/")[-3] for file in one_device.inputFiles()}) == 1
+
+
+def test_a_new_device_rewrites_no_file(spark, tmp_path, rows):
+    with overridden(spark, {SHARDS_SETTING: "1"}):
+        table = device_table(spark, str(tmp_path), SCHEMA, "n")
+    table.append(rows(a=1))
+    files = set(table.read().inputFiles())
+    reset_devices(table, device_list(spark, ["b"]), rows(b=2))
+    table.upsert(rows(c=3), ["device"])
+    assert files < set(table.read().inputFiles())
+
+
+def test_a_merge_that_is_cut_short_is_completed_and_not_done_twice(
+    spark, tmp_path, rows, monkeypatch
+):
+    table = Table(spark, str(tmp_path), SCHEMA, partitions=by_period(F.col("n"), 10))
+    table.append(rows(a=1, b=11))
+    rename = FileSystem.rename
+
+    def fail_with_a_partition_out_of_place(files, source: str, target: str) -> None:
+        if source.endswith("_ready/period_of_10s=10"):
+            raise OSError("planned crash")
+        rename(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned crash"):
+        patch.setattr(FileSystem, "rename", fail_with_a_partition_out_of_place)
+        table.merge(rows(c=2, d=12), lambda stored, new: stored.union(new), "once")
+    table.merge(rows(c=2, d=12), lambda stored, new: stored.union(new), "once")
+    assert contents(table) == [("a", 1), ("b", 11), ("c", 2), ("d", 12)]
 
 
 def test_a_merge_may_not_write_outside_the_partitions_that_it_read(spark, tmp_path, rows):
-    table = PeriodTable(spark, str(tmp_path), SCHEMA, "n", 10)
+    table = Table(spark, str(tmp_path), SCHEMA, partitions=by_period(F.col("n"), 10))
     table.append(rows(a=1, b=11))
     with pytest.raises(ValueError, match="would drop"):
-        table.merge(rows(a=1), lambda stored: rows(c=12))
+        table.merge(rows(a=1), lambda stored, new: rows(c=12))
     assert contents(table) == [("a", 1), ("b", 11)]
 
 
 def test_a_merge_may_not_lose_columns(spark, tmp_path, rows):
-    DeviceTable(spark, str(tmp_path), SCHEMA, "n").append(rows(a=1))
-    narrower = DeviceTable(spark, str(tmp_path), "device string, sensor_id bigint", "sensor_id")
+    device_table(spark, str(tmp_path), SCHEMA, "n").append(rows(a=1))
+    narrower = device_table(spark, str(tmp_path), "device string, sensor_id bigint", "sensor_id")
     with pytest.raises(ValueError, match="stored columns"):
         narrower.upsert(rows(a=2), ["device"])
 
 
-def test_a_folder_with_foreign_files_is_refused(spark, tmp_path, rows):
+@pytest.mark.parametrize("operation", [Table.append, Table.replace])
+def test_a_folder_with_foreign_files_is_refused(spark, tmp_path, rows, operation):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(ValueError, match="did not write"):
-        Table(spark, str(tmp_path), SCHEMA).replace(rows(a=1))
+        operation(Table(spark, str(tmp_path), SCHEMA), rows(a=1))
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_state_keeps_idle_keys_and_removes_only_its_own_outdated_batches(spark, tmp_path, rows):
+    State(spark, str(tmp_path), SCHEMA, ["device"]).write(rows(a=0, idle=0), 0)
+    state = State(spark, str(tmp_path), SCHEMA, ["device"])
+    with overridden(spark, {FOLD_SETTING: "2"}):
+        for n in range(1, 8):
+            state.write(rows(a=n), n)
+    assert pairs(state.read()) == [("a", 7), ("idle", 0)]
+    assert pairs(state.read(before=6, wanted=rows(a=0))) == [("a", 5)]
+    assert [n for n in range(8) if state.folders.has(n)] == [0, 4, 5, 6, 7]

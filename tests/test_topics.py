@@ -1,12 +1,14 @@
 """Jobs wired together by topics, their quarantines, and the command line."""
 
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.building import arrow_table
 from tests.comparing import assert_same_rows, rows_of
 from wattloom import cli
@@ -37,8 +39,12 @@ def test_the_chain_of_single_jobs_stores_what_the_combined_job_stores(spark, odd
 def test_publishing_continues_a_topic_once_for_each_tag(spark, odd_dir, tmp_path):
     paths = table_path(odd_dir, "device_csv_lines"), f"{tmp_path}/topic", f"{tmp_path}/bad"
     for tag in ("monday", "tuesday", "monday"):
-        topic = publish_csv(spark, *paths, devices=["hub"], max_messages=2, tag=tag)
-    assert_same_rows(topic.read().select("message_id"), [(1,), (2,), (3,), (4,)])
+        topic = publish_csv(spark, *paths, devices=["hub", "007"], tag=tag)
+    files = brute_force.file_readings(odd_dir)
+    sent = sorted(rows_of(topic.read().select("device", "message_id", "send_no")))
+    expected = [no + 1 for name in ("007", "hub") for no in range(2 * len(files[name]))]
+    assert [send_no for *_, send_no in sent] == expected
+    assert len({message_id for _, message_id, _ in sent}) == len(sent)
 
 
 def test_window_log_has_the_first_and_last_arrival(spark, tables):
@@ -112,6 +118,7 @@ def test_command_line_from_files_to_forecasts(spark, odd_dir, tmp_path, capsys):
         ["train", csv, models, *only],
         ["retrain", actuals, models],
         ["forecast", actuals, models, forecasts],
+        ["backfill", actuals, models, forecasts],
         ["export", actuals, f"{tmp_path}/export"],
         ["query", "series_summary", odd_dir, "--output", f"{tmp_path}/summary"],
         ["list"],
@@ -122,4 +129,6 @@ def test_command_line_from_files_to_forecasts(spark, odd_dir, tmp_path, capsys):
     counts = read_table(spark, forecasts, FORECASTS).groupBy("sensor_id").count()
     assert_same_rows(counts, [(1, 60), (2, 60)])
     assert spark.read.parquet(f"{tmp_path}/summary").count() > 0
-    assert "gap_fill_backfill: " in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "gap_fill_backfill: " in printed
+    assert re.search(r'\|hub +\|\d+ +\|\{"sensor_id":', printed)

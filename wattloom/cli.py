@@ -9,14 +9,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.csv_text import BATCH_CSV, DEVICE_CSV, LEGACY_CSV
-from wattloom.operators.model_kinds import MODEL_KINDS
+from wattloom.models.lstm import Training
+from wattloom.operators.model_kinds import MODEL_KINDS, ModelKind, lstm_trained_by
 from wattloom.operators.model_lookup import BUCKETS, LIVE_BUCKET
-from wattloom.plans import exports, forecasting, publishing, training
+from wattloom.plans import database_cycle, exports, forecasting, publishing, training
 from wattloom.queries import all_queries
-from wattloom.schemas import ACTUALS, INPUT_TABLES, MODELS, NETWORKS
+from wattloom.schemas import ACTUALS, INPUT_TABLES
 from wattloom.session import build_session, new_folder
 from wattloom.sources.tables import read_table, stream_topic
 from wattloom.streaming.archives import DistinctMessageStore, DocumentSink, TextFileSink
+from wattloom.streaming.coordinator import Coordinator
 from wattloom.streaming.count_batches import CountBatchIngest
 from wattloom.streaming.device_run import DeviceRun, run_devices
 from wattloom.streaming.errors import ForecastErrors
@@ -28,7 +30,6 @@ from wattloom.streaming.minutes import (
     MinuteForecast,
     ReadingRelease,
 )
-from wattloom.streaming.replay import replay_live
 from wattloom.streaming.serving import LatestSeconds, WindowMeans
 from wattloom.streaming.subscriptions import Subscription
 from wattloom.streaming.topic_functions import FunctionJob
@@ -40,6 +41,7 @@ STREAM_JOBS = {
     "release_readings": ReadingRelease,
     "messages_to_actuals": MessagesToActuals,
     "coordinator": CoordinatorFlush,
+    "coordinator_retrain": Coordinator,
     "minute_forecast": MinuteForecast,
     "device_run": DeviceRun,
     "count_batches": CountBatchIngest,
@@ -60,6 +62,7 @@ ARGUMENTS = {
     "csv": {"help": "CSV files named <device>.csv, or a Parquet table of their lines"},
     "topic": {"help": "folder of the topic"},
     "actuals": {"help": "the actuals table"},
+    "forecasts": {"help": "the forecasts table"},
     "models": {"help": "the model store"},
     "output": {"help": "where to write"},
     "config": {"help": "JSON file with 'job', the job's paths, and its 'options'"},
@@ -73,7 +76,11 @@ ARGUMENTS = {
     "--version": {"help": "model version to use in place of the current one"},
     "--empty-first": {"action": "store_true", "help": "empty the devices' forecasts first"},
     "--clock-start-ms": {"type": int, "help": "stamp creation times from this epoch millisecond"},
-    "--within-seconds": {"type": int, "help": "speed up so that no file takes longer than this"},
+    "--every-version": {"action": "store_true", "help": "forecast with each stored version"},
+    "--epochs": {"type": int, "default": Training().epochs},
+    "--learning-rate": {"type": float, "default": Training().learning_rate},
+    "--patience": {"type": int, "help": "stop an LSTM after so many epochs without a gain"},
+    "--finish": {"action": "store_true", "help": "the input has ended: hold nothing back"},
     "--schema": {"choices": INPUT_TABLES, "default": "sensor_messages"},
     "--follow": {"action": "store_true", "help": "keep running after the input is caught up"},
 }
@@ -89,7 +96,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run the whole application over device files: actuals, models and forecasts."""
-    print(run_devices(spark, args.csv, args.devices, args.output, args.work, args.kind).work)
+    folders = (args.output, args.work)
+    print(run_devices(spark, args.csv, args.devices, *folders, args.kind, args.finish).work)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -101,28 +109,32 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and publish each device's initial model from its CSV file."""
     paths = (args.csv, args.models, _set_aside(spark, args))
-    kind, layout = MODEL_KINDS[args.kind], LAYOUTS[args.layout]
+    kind, layout = _trained_kind(args), LAYOUTS[args.layout]
     training.train_initial(spark, *paths, args.bucket, kind, layout, args.devices)
 
 
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Retrain and publish each sensor's model from its latest actuals."""
-    actuals = read_table(spark, args.actuals, ACTUALS)
+    actuals = read_table(spark, args.actuals, ACTUALS, args.devices)
     paths = (args.models, _set_aside(spark, args))
-    training.retrain_latest(actuals, *paths, args.bucket, MODEL_KINDS[args.kind], args.devices)
+    training.retrain_latest(actuals, *paths, args.bucket, _trained_kind(args), args.devices)
 
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
-    """Append each sensor's next 60 seconds, by its linear model, to a forecasts table."""
-    tables = read_table(spark, args.actuals, ACTUALS), read_table(spark, args.models, MODELS)
-    choice = (args.bucket, args.devices, args.version, args.empty_first)
-    forecasting.forecast_sensors(*tables, args.output, _set_aside(spark, args), *choice)
+    """Append each sensor's next 60 seconds, by its stored model, to a forecasts table."""
+    choice = (args.version, args.empty_first, MODEL_KINDS[args.kind], args.every_version)
+    forecasting.forecast_sensors(*_forecasting_inputs(spark, args), args.devices, *choice)
 
 
-def forecast_lstm(spark: SparkSession, args: Namespace) -> None:
-    """Append each sensor's next 60 seconds, by its LSTM network, to a forecasts table."""
-    tables = read_table(spark, args.actuals, ACTUALS), read_table(spark, args.models, NETWORKS)
-    forecasting.forecast_with_networks(*tables, args.output, _set_aside(spark, args), args.devices)
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Add to a forecasts table the forecasts that stored minutes never got."""
+    forecasting.backfill_forecasts(*_forecasting_inputs(spark, args), MODEL_KINDS[args.kind])
+
+
+def cycle(spark: SparkSession, args: Namespace) -> None:
+    """Retrain, forecast and export from two tables of the session's relational database."""
+    tables = database_cycle.database_tables(spark, None, args.actuals, args.forecasts)
+    database_cycle.run_cycle(*tables, args.output, args.devices, MODEL_KINDS[args.kind])
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -135,35 +147,33 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job = configured_job(spark, json.loads(Path(args.config).read_text("utf-8")))
     if args.follow:
         job.start().awaitTermination()
+    elif args.finish:
+        job.finish()
     else:
         job.run()
 
 
-def replay(spark: SparkSession, args: Namespace) -> None:
-    """Replay device files at one message a second and report the true delay until storage."""
-    config = StreamConfig(args.csv, work=args.work, devices=args.devices)
-    _deliver(replay_live(spark, config, args.within_seconds), args.output)
-
-
 def tail(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of each micro-batch of a topic on the console."""
     writer = stream_topic(spark, args.topic, INPUT_TABLES[args.schema]).writeStream
     writer = writer if args.follow else writer.trigger(availableNow=True)
-    options = {"truncate": False, "checkpointLocation": new_folder(spark, "tail")}
-    writer.start(format="console", **options).awaitTermination()
+    printing = writer.foreachBatch(lambda rows, _: rows.show(truncate=False))
+    printing.start(checkpointLocation=new_folder(spark, "tail")).awaitTermination()
 
 
+TRAINING = "--kind --epochs --learning-rate --patience"
+FORECASTING = "actuals models output --bucket --kind --devices --set-aside"
 COMMANDS = {
     query: "name data --output",
-    run: "csv output --kind --work --devices",
+    run: "csv output --kind --work --devices --finish",
     publish: "csv topic --layout --clock-start-ms --devices --set-aside",
-    train: "csv models --bucket --kind --layout --devices --set-aside",
-    retrain: "actuals models --bucket --kind --devices --set-aside",
-    forecast: "actuals models output --bucket --version --empty-first --devices --set-aside",
-    forecast_lstm: "actuals models output --devices --set-aside",
+    train: f"csv models --bucket {TRAINING} --layout --devices --set-aside",
+    retrain: f"actuals models --bucket {TRAINING} --devices --set-aside",
+    forecast: f"{FORECASTING} --version --every-version --empty-first",
+    backfill: FORECASTING,
+    cycle: "actuals forecasts output --kind --devices",
     export: "actuals output",
-    stream: "config --follow",
-    replay: "csv --within-seconds --work --devices --output",
+    stream: "config --follow --finish",
     tail: "topic --schema --follow",
 }
 
@@ -196,6 +206,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _trained_kind(args: Namespace) -> ModelKind:
+    if args.kind != "lstm":
+        return MODEL_KINDS[args.kind]
+    return lstm_trained_by(Training(args.epochs, args.learning_rate, args.patience))
+
+
+def _forecasting_inputs(spark: SparkSession, args: Namespace) -> tuple:
+    actuals = read_table(spark, args.actuals, ACTUALS, args.devices)
+    models = read_table(spark, args.models, MODEL_KINDS[args.kind].schema, args.devices)
+    return actuals, models, args.output, _set_aside(spark, args), args.bucket
+
+
 def _set_aside(spark: SparkSession, args: Namespace) -> str:
     path = args.set_aside or new_folder(spark, "set_aside")
     print(f"What cannot be used is listed in {path}")

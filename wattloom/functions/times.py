@@ -45,6 +45,15 @@ def utc_seconds(text: Column) -> Column:
     return (text.try_cast("timestamp_ntz") - _epoch()).cast("bigint")
 
 
+def to_utc_clock(timestamp: ColumnOrName) -> Column:
+    """An instant as the time, without a zone, that a clock in UTC shows."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), _epoch())
+
+
+def from_utc_clock(clock: ColumnOrName) -> Column:
+    return F.timestamp_seconds((as_column(clock) - _epoch()).cast("decimal(20, 6)"))
+
+
 def seconds_seen(seconds: ColumnOrName) -> Column:
     """Aggregate the epoch seconds of one minute into a bit set: bit ``n`` stands for second ``n``.
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from wattloom.functions.times import MINUTE, minute_of
 from wattloom.schemas import CREATED, SENSOR, TIME, VALUE
 
+# The low bits of a stored row's id, which tell the 60 rows of a minute apart.
+ROW_BITS = 6
+
 
 def last_per_second(
     rows: DataFrame,
@@ -35,8 +38,9 @@ def clean_minutes(
     """One row for each key and minute of placed readings.
 
     The minute counts as cleaned at the greatest ``clock`` among its readings. Read the result with
-    :func:`to_actuals` or :func:`minute_values`.
+    :func:`to_actuals` or :func:`minute_values`. A value too large for a double counts as null.
     """
+    readings = readings.withColumn(VALUE, F.when(F.abs(VALUE) < float("inf"), F.col(VALUE)))
     seconds = last_per_second(
         readings, position, [VALUE, CREATED], F.max(clock).alias("cleaned_ms"), keys=keys
     )
@@ -89,7 +93,7 @@ def row_id(position: Column, index: Column) -> Column:
 
     It rises with the position, needs no counter, and comes out the same when a task is run again.
     """
-    return F.shiftleft(position.cast("bigint"), 6).bitwiseOR(index.cast("bigint"))
+    return F.shiftleft(position.cast("bigint"), ROW_BITS).bitwiseOR(index.cast("bigint"))
 
 
 def _seconds_of_a_minute() -> Column:

@@ -1,7 +1,8 @@
 """The kinds of forecaster, behind one interface, so that the jobs can run with either."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from wattloom.functions.columns import ColumnOrName, all_present
 from wattloom.models import linear, lstm
 from wattloom.models.arrays import LAGS
 from wattloom.operators.training import fit_linear_models, fit_networks
-from wattloom.schemas import MODELS, NETWORKS
+from wattloom.schemas import MODELS, VERSIONED_NETWORKS
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,7 @@ class ModelKind:
     @property
     def fields(self) -> tuple[str, ...]:
         """What a forecast needs to know of a stored model."""
-        return "model_version", "scaler", *self.list_lengths, self.bias
+        return "bucket_name", "model_version", "scaler", *self.list_lengths, self.bias
 
     def is_usable(self) -> Column:
         """Whether a stored model has both scaler bounds, its bias and whole lists without nulls."""
@@ -38,10 +39,15 @@ class ModelKind:
 
 LINEAR = ModelKind(MODELS, {"weights": LAGS}, "intercept", fit_linear_models, linear.forecast)
 LSTM = ModelKind(
-    f"{NETWORKS}, model_id bigint, bucket_name string, model_version string",
+    f"{VERSIONED_NETWORKS}, model_id bigint",
     lstm.LIST_LENGTHS,
     "dense_bias",
     fit_networks,
     lstm.forecast,
 )
 MODEL_KINDS = {"linear": LINEAR, "lstm": LSTM}
+
+
+def lstm_trained_by(training: lstm.Training) -> ModelKind:
+    """The LSTM with other training settings than the default ones."""
+    return replace(LSTM, fit=partial(fit_networks, training=training))

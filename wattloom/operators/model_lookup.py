@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.schedule import INITIAL_VERSION
-from wattloom.operators.model_kinds import LINEAR, LSTM, ModelKind
+from wattloom.operators.joins import look_up
+from wattloom.operators.model_kinds import LINEAR, ModelKind
 from wattloom.operators.ordering import SeriesOrder, running_max
 from wattloom.schemas import SENSOR
 
@@ -22,16 +23,33 @@ def checked_bucket(bucket: str) -> str:
     return bucket
 
 
+def uploads_of(models: DataFrame, bucket: str | None, version: str | None = None) -> DataFrame:
+    """The uploads of one bucket or of both, and of one version or of all.
+
+    A network's ``network_id`` serves as its ``model_id``. A log of networks that names no buckets
+    and versions counts as the live bucket, with a single version.
+    """
+    if "network_id" in models.columns:
+        absent = {"bucket_name", "model_version"}.difference(models.columns)
+        models = models.withColumns({name: F.lit(None).cast("string") for name in sorted(absent)})
+        models = models.withColumn("model_id", F.col("network_id"))
+        models = models.fillna({"bucket_name": LIVE_BUCKET})
+    buckets = BUCKETS if bucket is None else [checked_bucket(bucket)]
+    wanted = models.where(F.col("bucket_name").isin(*buckets))
+    return wanted if version is None else wanted.where(F.col("model_version") == version)
+
+
 def usable_models(
-    models: DataFrame, bucket: str, version: str | None = None, kind: ModelKind = LINEAR
+    models: DataFrame, bucket: str | None, version: str | None = None, kind: ModelKind = LINEAR
 ) -> DataFrame:
-    usable = models.where((F.col("bucket_name") == checked_bucket(bucket)) & kind.is_usable())
-    return usable if version is None else usable.where(F.col("model_version") == version)
+    return uploads_of(models, bucket, version).where(kind.is_usable())
 
 
-def current_models(usable: DataFrame, keys: Sequence[str] = SENSOR) -> DataFrame:
+def current_models(
+    usable: DataFrame, keys: Sequence[str] = SENSOR, kind: ModelKind = LINEAR
+) -> DataFrame:
     """Each key's preferred ``model``: retrained before initial, then the latest upload."""
-    return usable.groupBy(*keys).agg(F.max(_ranked(LINEAR.fields)).alias("model"))
+    return usable.groupBy(*keys).agg(F.max(_ranked(kind.fields)).alias("model"))
 
 
 def device_models(models: DataFrame, bucket: str, kind: ModelKind = LINEAR) -> DataFrame:
@@ -44,41 +62,33 @@ def device_models(models: DataFrame, bucket: str, kind: ModelKind = LINEAR) -> D
     )
 
 
-def usable_networks(networks: DataFrame) -> DataFrame:
-    """The usable networks of a log that need not have versions, as uploads of a single one."""
-    names = {"model_id": F.col("network_id"), "model_version": F.lit(None).cast("string")}
-    return networks.where(LSTM.is_usable()).withColumns(names)
-
-
-def current_networks(networks: DataFrame) -> DataFrame:
-    """Each sensor's latest usable network, as ``model``."""
-    latest = F.max(_ranked(LSTM.fields)).alias("model")
-    return usable_networks(networks).groupBy(*SENSOR).agg(latest)
-
-
 def with_model_in_force(
     rows: DataFrame, usable: DataFrame, at: Column, fields: Sequence[str] = LINEAR.fields
 ) -> DataFrame:
     """Add the sensor's preferred ``model`` among those uploaded up to the timestamp ``at``.
 
-    Uploads and rows are put on one timeline and the best upload so far is carried along it. A
-    range join would instead pair each row with every earlier upload of its sensor.
+    Uploads and rows are put on one timeline and the rank of the best upload so far is carried along
+    it. A range join would instead pair each row with every earlier upload of its sensor. The
+    models themselves are joined last, so their weights are never sorted or carried.
     """
     uploads = usable.select(
         *SENSOR,
         F.col("uploaded_at").alias("_at"),
         F.lit(0).alias("_is_row"),
-        _ranked(fields).alias("_upload"),
+        _ranked([]).alias("_rank"),
     )
     timeline = rows.withColumns({"_at": at, "_is_row": F.lit(1)}).unionByName(
         uploads, allowMissingColumns=True
     )
-    return (
+    chosen = (
         SeriesOrder(timeline, SENSOR, ["_at", "_is_row"])
-        .scan(timeline, model=running_max("_upload"))
+        .scan(timeline, _best=running_max("_rank"))
         .where(F.col("_is_row") == 1)
-        .select(*rows.columns, "model")
+        .select(*rows.columns, F.col("_best.model_id").alias("_model_id"))
     )
+    model = _ranked(fields).alias("model")
+    models = usable.select(*SENSOR, F.col("model_id").alias("_model_id"), model)
+    return look_up(chosen, models, [*SENSOR, "_model_id"], "left").select(*rows.columns, "model")
 
 
 def _ranked(fields: Sequence[str]) -> Column:

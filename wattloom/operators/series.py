@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wattloom.functions.columns import collect_in_order, quotient
 from wattloom.functions.csv_text import CsvLayout
 from wattloom.functions.schedule import RETRAIN_HOURS, is_trigger, slot_version
-from wattloom.functions.times import MINUTE, minute_of
+from wattloom.functions.times import MINUTE, minute_of, truncated
 from wattloom.models.arrays import LAGS
+from wattloom.operators.cleaning import last_per_second
 from wattloom.operators.decoding import good_lines
 from wattloom.operators.filters import measured
 from wattloom.operators.ordering import SeriesOrder, first_rows, position, series_length
@@ -63,6 +64,18 @@ def latest_values(actuals: DataFrame, count: int) -> DataFrame:
     )
 
 
+def full_minutes(actuals: DataFrame) -> DataFrame:
+    """The 60 ``values`` of each stored minute that has a value for every second."""
+    return (
+        last_per_second(measured(actuals), "actual_id", [VALUE])
+        .groupBy(*SENSOR, truncated(TIME, MINUTE).alias("minute_start"))
+        .agg(
+            collect_in_order(VALUE, TIME).alias("values"), F.max("actual_id").alias("last_position")
+        )
+        .where(F.size("values") == MINUTE)
+    )
+
+
 def in_chunks(numbered: DataFrame, overlap: int) -> DataFrame:
     """Add ``chunk_no``, and repeat the last ``overlap`` rows of each chunk in the next one.
 

@@ -18,8 +18,7 @@ from wattloom.operators.model_lookup import (
 from wattloom.operators.ordering import SeriesOrder, running_max
 from wattloom.schemas import MODELS, SENSOR, TIME, VALUE
 from wattloom.session import materialize, new_folder, side_by_side
-from wattloom.sinks.partitioned import DeviceTable
-from wattloom.sinks.stores import SENSOR_VERSION
+from wattloom.sinks.stores import SENSOR_VERSION, device_table
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import load
 
@@ -29,16 +28,17 @@ def apply_uploads(
 ) -> Table:
     """Merge uploads into a catalog that holds the latest usable upload of each version.
 
-    Uploads may be applied in any order and in any portions. A portion is applied once per ``tag``.
+    Uploads may be applied in any order and in any portions. A portion that was stopped can be
+    applied again under the same ``tag`` without being counted twice.
     """
     spark = uploads.sparkSession
-    catalog = DeviceTable(spark, catalog_path, f"{MODELS}, n_uploads bigint", "model_version")
+    catalog = device_table(spark, catalog_path, f"{MODELS}, n_uploads bigint", "model_version")
     usable = uploads.where(LINEAR.is_usable()).withColumn("n_uploads", F.lit(1))
 
-    def keep_latest(stored: DataFrame) -> DataFrame:
+    def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
         upload = F.struct("uploaded_at", "model_id", "scaler", "weights", "intercept")
         return (
-            stored.unionByName(usable.select(*stored.columns))
+            stored.unionByName(new.select(*stored.columns))
             .groupBy(*SENSOR_VERSION)
             .agg(F.max(upload).alias("latest"), F.sum("n_uploads").alias("n_uploads"))
             .select(*SENSOR_VERSION, "latest.*", "n_uploads")

@@ -3,26 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.columns import collect_in_order, evaluated_once
+from wattloom.functions.columns import evaluated_once
 from wattloom.functions.scaling import scaler
 from wattloom.functions.schedule import INITIAL_VERSION
-from wattloom.functions.times import MINUTE, plus_seconds, truncated
+from wattloom.functions.times import MINUTE, plus_seconds
 from wattloom.models import linear
 from wattloom.models.arrays import LAGS
-from wattloom.operators.cleaning import last_per_second
-from wattloom.operators.filters import measured
 from wattloom.operators.joins import look_up
 from wattloom.operators.model_kinds import LINEAR, LSTM, ModelKind
 from wattloom.operators.model_lookup import (
     LIVE_BUCKET,
     current_models,
     usable_models,
-    usable_networks,
     with_model_in_force,
 )
-from wattloom.operators.series import TEST, TRAIN, half_chunks, lag_chunks, numbered_history
+from wattloom.operators.series import (
+    TEST,
+    TRAIN,
+    full_minutes,
+    half_chunks,
+    lag_chunks,
+    numbered_history,
+)
 from wattloom.operators.training import MIN_ROWS
-from wattloom.schemas import SENSOR, TIME, VALUE
+from wattloom.schemas import SENSOR
 from wattloom.session import materialize, new_folder, task_count
 from wattloom.sinks.stores import scalers_table
 from wattloom.sinks.table import Table
@@ -121,16 +125,6 @@ def bucket_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def full_minutes(actuals: DataFrame) -> DataFrame:
-    """The 60 ``values`` of each stored minute that has a value for every second."""
-    return (
-        last_per_second(measured(actuals), "actual_id", [VALUE])
-        .groupBy(*SENSOR, truncated(TIME, MINUTE).alias("minute_start"))
-        .agg(collect_in_order(VALUE, TIME).alias("values"))
-        .where(F.size("values") == MINUTE)
-    )
-
-
 def backtest(actuals: DataFrame, usable: DataFrame, kind: ModelKind = LINEAR) -> DataFrame:
     """Forecast from each full minute by the model then in force, and score it on the next one."""
     minutes = materialize(full_minutes(actuals))
@@ -170,6 +164,6 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lstm_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of forecasting each full minute from the one before, by the network then stored."""
-    networks = usable_networks(load(spark, data_dir, "lstm_models"))
+    networks = usable_models(load(spark, data_dir, "lstm_models"), LIVE_BUCKET, kind=LSTM)
     scores = backtest(load(spark, data_dir, "actual_values"), networks, LSTM)
     return scores.withColumnRenamed("model_id", "network_id")

@@ -1,6 +1,6 @@
 """Forecasts the next 60 seconds with stored models and appends them to the forecasts table.
 
-A sensor or device without a usable model holds up nothing: it is listed at ``no_model_path``.
+Whatever lacks a usable model holds up nothing: it is listed at ``no_model_path``.
 """
 
 from collections.abc import Sequence
@@ -10,24 +10,26 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import collect_in_order
 from wattloom.functions.csv_text import BATCH_CSV
+from wattloom.functions.times import MINUTE, minute_of, plus_seconds, seconds_seen
 from wattloom.models.arrays import LAGS
-from wattloom.operators.cleaning import row_id
-from wattloom.operators.filters import of_devices
-from wattloom.operators.forecasting import forecast_rows, without_model
+from wattloom.operators.filters import measured, of_devices
+from wattloom.operators.forecasting import forecasts_after, without_model
 from wattloom.operators.joins import look_up
 from wattloom.operators.model_kinds import LINEAR, LSTM, ModelKind
 from wattloom.operators.model_lookup import (
     BATCH_BUCKET,
+    BUCKETS,
     LIVE_BUCKET,
     current_models,
-    current_networks,
     device_models,
+    uploads_of,
     usable_models,
+    with_model_in_force,
 )
-from wattloom.operators.series import count_batch_no, latest_values, numbered_lines
+from wattloom.operators.series import count_batch_no, full_minutes, latest_values, numbered_lines
 from wattloom.schemas import PREDICTION, SENSOR, TIME, VALUE
-from wattloom.session import cached, new_folder, side_by_side, task_count
-from wattloom.sinks.stores import device_list, forecasts_table, reset_devices
+from wattloom.session import new_folder, side_by_side, staged
+from wattloom.sinks.stores import SENSOR_VERSION, device_list, forecasts_table, reset_devices
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import load
 
@@ -37,34 +39,33 @@ def forecast_sensors(
     models: DataFrame,
     forecasts_path: str,
     no_model_path: str,
-    bucket: str = LIVE_BUCKET,
+    bucket: str | None = LIVE_BUCKET,
     devices: Sequence[str] | None = None,
     version: str | None = None,
     empty_first: bool = False,
+    kind: ModelKind = LINEAR,
+    every_version: bool = False,
 ) -> Table:
-    """Forecast from each sensor's latest 60 actuals, with its current model or a named version."""
+    """Forecast from each sensor's latest 60 actuals, with its current model or a named version.
+
+    With ``every_version``, each version that is asked for gives a forecast of its own, and no other
+    stands in for one that cannot be loaded. A bucket of None asks for both.
+    """
     spark = actuals.sparkSession
-    chosen = current_models(usable_models(of_devices(models, devices), bucket, version))
-    inputs = _latest_minute(of_devices(actuals, devices)).join(chosen, list(SENSOR), "left")
+    uploads = uploads_of(of_devices(models, devices), bucket, version)
+    inputs = latest_values(of_devices(actuals, devices), LAGS).where(F.size("values") == LAGS)
+    if every_version and version is None:
+        inputs = look_up(uploads.select(*SENSOR_VERSION).distinct(), inputs, SENSOR)
+    elif every_version:
+        buckets = F.explode(F.lit([bucket] if bucket else list(BUCKETS)))
+        inputs = inputs.withColumns({"model_version": F.lit(version), "bucket_name": buckets})
+
+    keys = SENSOR_VERSION if every_version else SENSOR
+    chosen = current_models(uploads.where(kind.is_usable()), keys, kind)
+    forecasts = forecasts_table(spark, forecasts_path)
     if empty_first:
-        emptied = actuals if devices is None else device_list(spark, devices)
-        reset_devices(forecasts_table(spark, forecasts_path), emptied)
-    return _append(inputs, LINEAR, SENSOR, forecasts_path, no_model_path)
-
-
-def forecast_with_networks(
-    actuals: DataFrame,
-    networks: DataFrame,
-    forecasts_path: str,
-    no_model_path: str,
-    devices: Sequence[str] | None = None,
-) -> Table:
-    """Forecast from each sensor's latest 60 actuals with its latest LSTM network."""
-    chosen = current_networks(of_devices(networks, devices))
-    inputs = _latest_minute(of_devices(actuals, devices)).join(chosen, list(SENSOR), "left")
-    # The rows are small and the work on each is large, so sizing tasks by bytes would give too few.
-    inputs = inputs.repartition(task_count(actuals.sparkSession))
-    return _append(inputs, LSTM, SENSOR, forecasts_path, no_model_path)
+        reset_devices(forecasts, actuals if devices is None else device_list(spark, devices))
+    return _append(look_up(inputs, chosen, keys, "left"), kind, keys, forecasts, no_model_path)
 
 
 def forecast_count_batches(
@@ -83,26 +84,42 @@ def forecast_count_batches(
         .where(F.size("values") == LAGS)
     )
     inputs = look_up(batches, device_models(models, BATCH_BUCKET), ["device"], "left")
-    return _append(inputs, LINEAR, ["device"], forecasts_path, no_model_path)
+    forecasts = forecasts_table(lines.sparkSession, forecasts_path)
+    return _append(inputs, LINEAR, ["device"], forecasts, no_model_path)
 
 
-def _latest_minute(actuals: DataFrame) -> DataFrame:
-    return latest_values(actuals, LAGS).where(F.size("values") == LAGS)
+def backfill_forecasts(
+    actuals: DataFrame,
+    models: DataFrame,
+    forecasts_path: str,
+    no_model_path: str,
+    bucket: str = LIVE_BUCKET,
+    kind: ModelKind = LINEAR,
+) -> Table:
+    """Add the forecasts that full stored minutes never got, made with the model then in force.
+
+    A second that has a forecast keeps it, so a second run, or one after a stop, adds only the rest.
+    """
+    forecasts, seconds = forecasts_table(actuals.sparkSession, forecasts_path), F.unix_seconds(TIME)
+    made = (
+        measured(forecasts.read(), PREDICTION)
+        .groupBy(*SENSOR, (minute_of(seconds) - MINUTE).alias("window_start"))
+        .agg(seconds_seen(seconds).alias("steps_made"))
+    )
+    minutes = full_minutes(actuals).withColumn("window_start", F.unix_seconds("minute_start"))
+    missed = minutes.join(made, [*SENSOR, "window_start"], "left").fillna({"steps_made": 0})
+    with staged(missed.where(F.bit_count("steps_made") < MINUTE)) as incomplete:
+        usable, end = usable_models(models, bucket, kind=kind), plus_seconds("minute_start", MINUTE)
+        inputs = with_model_in_force(incomplete, usable, end, kind.fields)
+        return _append(inputs, kind, [*SENSOR, "minute_start"], forecasts, no_model_path)
 
 
 def _append(
-    inputs: DataFrame,
-    kind: ModelKind,
-    keys: Sequence[str],
-    forecasts_path: str,
-    no_model_path: str,
+    inputs: DataFrame, kind: ModelKind, keys: Sequence[str], forecasts: Table, no_model_path: str
 ) -> Table:
     spark = inputs.sparkSession
-    forecasts = forecasts_table(spark, forecasts_path)
-    # A forecast that is made again from the same inputs must get a higher id than the first one.
-    forecast_id = F.col("forecast_id") + row_id(F.lit(len(forecasts.tags())), F.lit(0))
-    with cached(inputs):
-        rows = forecast_rows(inputs, kind).withColumn("forecast_id", forecast_id)
+    with staged(inputs) as inputs:
+        rows = forecasts_after(forecasts.read(), inputs, kind)
         lacking = without_model(inputs).select(*keys).distinct()
         side_by_side(
             spark,
@@ -127,14 +144,41 @@ def forecast_next_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def lstm_forecast_next_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's next 60 seconds, from its latest 60 actuals and its stored LSTM network."""
     actuals, networks = load(spark, data_dir, "actual_values"), load(spark, data_dir, "lstm_models")
-    forecasts = forecast_with_networks(actuals, networks, *_new_tables(spark))
+    forecasts = forecast_sensors(actuals, networks, *_new_tables(spark), kind=LSTM)
     network_id = F.col("model_id").alias("network_id")
     return forecasts.read().select(*SENSOR, "step", TIME, network_id, PREDICTION)
 
 
+def lstm_forecast_by_version(
+    spark: SparkSession,
+    data_dir: str,
+    bucket: str | None = None,
+    devices: Sequence[str] | None = None,
+    version: str | None = None,
+) -> DataFrame:
+    """Each sensor's next 60 seconds by every version of its LSTM network, in both buckets."""
+    tables = load(spark, data_dir, "actual_values"), load(spark, data_dir, "lstm_store")
+    forecasts = forecast_sensors(
+        *tables, *_new_tables(spark), bucket, devices, version, kind=LSTM, every_version=True
+    )
+    network_id = F.col("model_id").alias("network_id")
+    return forecasts.read().select(*SENSOR_VERSION, "step", network_id, TIME, PREDICTION)
+
+
 def count_batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """60 predictions from every full batch of 60 lines, by the device's model for batch files."""
     lines, models = load(spark, data_dir, "batch_csv_lines"), load(spark, data_dir, "model_store")
     forecasts = forecast_count_batches(lines, models, *_new_tables(spark))
     batch_no = F.col("input_position").alias("batch_no")
     return forecasts.read().select("device", batch_no, "step", TIME, "model_id", PREDICTION)
+
+
+def missed_forecast_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts added to a copy of the stored ones, for minutes that never got them."""
+    forecasts_path, no_model_path = _new_tables(spark)
+    copy = forecasts_table(spark, forecasts_path)
+    copy.append(load(spark, data_dir, "forecast_values").unionByName(copy.read(), True))
+    actuals, models = load(spark, data_dir, "actual_values"), load(spark, data_dir, "model_store")
+    forecasts = backfill_forecasts(actuals, models, forecasts_path, no_model_path).read()
+    added = forecasts.where(F.col("model_id").isNotNull())
+    return added.select(*SENSOR, TIME, "forecast_id", "model_id", PREDICTION)

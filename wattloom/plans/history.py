@@ -8,16 +8,15 @@ from wattloom.functions.times import DAY
 from wattloom.operators.cleaning import clean_minutes, last_per_second, to_actuals
 from wattloom.operators.filters import placed
 from wattloom.schemas import ACTUALS, CREATED, FORECASTS, SENSOR, TIME, VALUE
-from wattloom.session import new_folder, side_by_side
-from wattloom.sinks.partitioned import DeviceTable, PeriodTable
-from wattloom.sinks.stores import reset_devices
+from wattloom.session import new_folder, side_by_side, staged
+from wattloom.sinks.stores import by_device, by_period, device_table, reset_devices
+from wattloom.sinks.table import Table
 from wattloom.sources.tables import load
 
 MERGED_SECONDS = """
     device string, sensor_id bigint, sensor_timestamp timestamp, sensor_energy_value double,
     merge_action string
 """
-WRITERS_PER_DAY = 8
 
 
 def clean_history(readings: DataFrame) -> DataFrame:
@@ -25,13 +24,14 @@ def clean_history(readings: DataFrame) -> DataFrame:
     return to_actuals(clean_minutes(placed(readings)))
 
 
-def merged_seconds_table(spark: SparkSession, path: str) -> PeriodTable:
-    """A table that holds each sensor and second once, partitioned by UTC day."""
-    return PeriodTable(spark, path, MERGED_SECONDS, TIME, DAY, WRITERS_PER_DAY)
+def merged_seconds_table(spark: SparkSession, path: str) -> Table:
+    """A table that holds each sensor and second once, in folders by device shard and UTC day."""
+    partitions = by_device(spark, path) | by_period(F.unix_seconds(TIME), DAY)
+    return Table(spark, path, MERGED_SECONDS, [*SENSOR, TIME], partitions)
 
 
-def merge_readings(table: PeriodTable, readings: DataFrame, tag: str | None = None) -> None:
-    """Clean readings and insert or update their seconds, rewriting only the days they fall in."""
+def merge_readings(table: Table, readings: DataFrame) -> None:
+    """Clean readings and insert or update their seconds. Only their partitions are rewritten."""
     changes = clean_history(readings).select(*SENSOR, TIME, F.struct(VALUE).alias("change"))
     unchanged = F.col("change").isNull()
     outcome = {
@@ -40,14 +40,15 @@ def merge_readings(table: PeriodTable, readings: DataFrame, tag: str | None = No
         .when(F.col("merge_action").isNull(), "inserted")
         .otherwise("updated"),
     }
-    table.merge(
-        placed(readings).select(F.timestamp_seconds(TIME).alias(TIME)),
-        lambda stored: stored.join(changes, [*SENSOR, TIME], "full").withColumns(outcome),
-        tag,
-    )
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.join(new, [*SENSOR, TIME], "full").withColumns(outcome)
+
+    with staged(changes) as cleaned:
+        table.merge(cleaned, combine)
 
 
-def restart_devices(actuals: DeviceTable, forecasts: DeviceTable, readings: DataFrame) -> None:
+def restart_devices(actuals: Table, forecasts: Table, readings: DataFrame) -> None:
     """Start afresh every device that occurs in ``readings``, even if none of its rows is usable.
 
     A table that does not exist yet is created.
@@ -84,8 +85,8 @@ def actuals_minute_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_restart_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored tables hold for each device after those with new readings are restarted."""
     folder = new_folder(spark, "restart")
-    actuals = DeviceTable(spark, f"{folder}/actuals", ACTUALS)
-    forecasts = DeviceTable(spark, f"{folder}/forecasts", FORECASTS)
+    actuals = device_table(spark, f"{folder}/actuals", ACTUALS)
+    forecasts = device_table(spark, f"{folder}/forecasts", FORECASTS)
     side_by_side(
         spark,
         lambda: actuals.append(load(spark, data_dir, "actual_values")),

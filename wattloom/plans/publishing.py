@@ -5,21 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.columns import quotient
 from wattloom.functions.csv_text import BATCH_CSV, DEVICE_CSV, LEGACY_CSV, CsvLayout
 from wattloom.functions.json_text import from_message, to_message
 from wattloom.functions.names import topic_name
 from wattloom.operators.decoding import decode_lines, rejected
 from wattloom.operators.filters import of_devices
 from wattloom.operators.joins import look_up
+from wattloom.operators.numbering import POSITIONS_PER_DEVICE, log_position, number_new_devices
 from wattloom.operators.series import numbered_lines
 from wattloom.schemas import CREATED, SENSOR_MESSAGES, SENSOR_RECORD, THREE_FIELDS
-from wattloom.session import new_folder, side_by_side
+from wattloom.session import materialize, new_folder, side_by_side
 from wattloom.sinks.stores import BAD_LINES
 from wattloom.sinks.table import Table
 from wattloom.sources.csv_files import read_lines
 from wattloom.sources.tables import table_path
 
-PUBLISHED = f"{SENSOR_MESSAGES}, topic string, line_no bigint"
+PUBLISHED = f"{SENSOR_MESSAGES}, topic string, line_no bigint, send_no bigint"
 MS_PER_MESSAGE = 1000
 # Where the ready-made query starts its replay clock: 2026-04-29 12:00:00 UTC.
 REPLAY_START_MS = 1_777_464_000_000
@@ -33,34 +35,34 @@ def publish_csv(
     layout: CsvLayout = DEVICE_CSV,
     clock_start_ms: int | None = None,
     devices: Sequence[str] | None = None,
-    max_messages: int | None = None,
     tag: str | None = None,
 ) -> Table:
     """Append each file's good lines, in order, to its device's topic and quarantine the others.
 
-    A message's id is its place in its device's topic, from 1. With ``clock_start_ms``, messages
-    carry a creation time from a clock that advances one second for each, without any waiting.
-    ``max_messages`` cuts each file short, for a trial. Publishing again under the same ``tag`` adds
-    nothing.
+    ``send_no`` is a message's place in its device's topic, from 1. Its id rises with that, and no
+    message of another device has it. With ``clock_start_ms``, messages carry a creation time from a
+    clock that advances one second for each, without any waiting. Publishing again under the same
+    ``tag`` adds nothing.
     """
     lines = of_devices(read_lines(spark, csv_path), devices)
     sent_ms = F.lit(clock_start_ms or 0) + F.col("row_no") * MS_PER_MESSAGE
     stamp = [] if clock_start_ms is None else [sent_ms.alias(CREATED)]
-    messages = numbered_lines(lines, layout).withColumns(
+    topic = Table(spark, topic_path, PUBLISHED, ["topic", "message_id"])
+    ends = topic.read().groupBy("device").agg(
+        quotient(F.max("message_id"), POSITIONS_PER_DEVICE).alias("device_no"),
+        F.max("send_no").alias("n_sent"),
+    )
+    senders = ends.unionByName(number_new_devices(lines, ends), allowMissingColumns=True)
+    send_no = F.zeroifnull("n_sent") + F.col("row_no")
+    messages = look_up(numbered_lines(lines, layout), materialize(senders), ["device"]).withColumns(
         {
-            "message_id": F.col("row_no"),
+            "send_no": send_no,
+            "message_id": log_position(send_no),
             "arrival_ms": sent_ms,
             "payload": to_message(*THREE_FIELDS, *stamp),
             "topic": topic_name("device"),
         }
     )
-    if max_messages is not None:
-        messages = messages.where(F.col("row_no") <= max_messages)
-    topic = Table(spark, topic_path, PUBLISHED, ["topic", "message_id"])
-    if topic.tags():
-        ends = topic.read().groupBy("device").agg(F.max("message_id").alias("last_id"))
-        message_id = F.zeroifnull("last_id") + F.col("row_no")
-        messages = look_up(messages, ends, ["device"], "left").withColumn("message_id", message_id)
     quarantine = Table(spark, quarantine_path, BAD_LINES)
     side_by_side(
         spark,
@@ -77,8 +79,8 @@ def _published(
     folder = new_folder(spark, "publish")
     paths = (csv_path, f"{folder}/topic", f"{folder}/quarantine")
     messages = publish_csv(spark, *paths, layout, clock_start_ms).read()
-    send_no, fields = F.col("message_id").alias("send_no"), from_message("payload", SENSOR_RECORD)
-    return messages.select("device", "line_no", send_no, fields, "payload")
+    fields = from_message("payload", SENSOR_RECORD)
+    return messages.select("device", "line_no", "send_no", fields, "payload")
 
 
 def device_csv_publish(spark: SparkSession, data_dir: str) -> DataFrame:

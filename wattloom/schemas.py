@@ -40,6 +40,7 @@ NETWORKS = f"""
     kernel array<float>, recurrent_kernel array<float>, bias array<float>,
     dense_weights array<float>, dense_bias float
 """
+VERSIONED_NETWORKS = f"{NETWORKS}, bucket_name string, model_version string"
 
 INPUT_TABLES = {
     "readings": READINGS,
@@ -54,4 +55,5 @@ INPUT_TABLES = {
     "forecast_values": FORECASTS,
     "model_store": MODELS,
     "lstm_models": NETWORKS,
+    "lstm_store": VERSIONED_NETWORKS,
 }

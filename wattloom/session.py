@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattloom.filesystem import FileSystem
 
@@ -60,6 +62,12 @@ def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
     return spark.range(1, numPartitions=1).withColumns(columns).select(*columns)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that Catalyst knows to be empty, and so drops from any plan."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows that are costly to compute and needed more than once, and read them back.
 

@@ -12,20 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from wattloom.functions.times import from_utc_clock, to_utc_clock
 from wattloom.session import new_folder, runs_in_one_process
+from wattloom.sinks.folders import checked_tag
 
 SETTINGS_PREFIX = "spark.wattloom.database."
 WRITE_ATTEMPTS = 3
 ROWS_PER_CALL = "10000"
 TAG_COLUMN = "write_tag"
 
-# A time is kept as epoch microseconds: JDBC moves a TIMESTAMP through the local time zones of both
-# ends, which shifts instants and merges those of a daylight-saving change.
+# A time is kept without a zone, as a clock in UTC shows it, whatever the session's zone is.
 SQL_TYPES = {
     "int": "INTEGER",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
-    "timestamp": "BIGINT",
+    "timestamp": "TIMESTAMP",
     "string": "TEXT",
 }
 
@@ -66,14 +67,18 @@ class DatabaseTable:
         self._times = [item.name for item in self.schema if item.dataType == TimestampType()]
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table anew, with the id as its primary key, and fill it.
+        """Create the table anew, with the id as its primary key, and fill it."""
+        if self._exists():
+            self._execute(f"DROP TABLE {self.name}")
+        self._create(f"PRIMARY KEY ({self._id})")
+        self.insert(rows)
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows with new ids to a table that has the id as its primary key.
 
         A task that is lost just after its commit runs again and trips over the key. The load then
         goes on with the rows that the table still lacks.
         """
-        if self._exists():
-            self._execute(f"DROP TABLE {self.name}")
-        self._create(f"PRIMARY KEY ({self._id})")
         missing = rows = rows.select(*self.schema.names)
         for attempts_left in reversed(range(WRITE_ATTEMPTS)):
             try:
@@ -90,8 +95,7 @@ class DatabaseTable:
         The tag is stored with the rows. If a failure left too few or too many under it, they are
         taken out and written again.
         """
-        if not re.fullmatch(r"[\w.-]{1,100}", tag):
-            raise ValueError(f"a tag may hold letters, digits, '_', '.' and '-', not {tag!r}")
+        tag = checked_tag(tag)
         if not self._exists():
             self._create(f"{TAG_COLUMN} VARCHAR(100) NOT NULL")
             index = f"{self.name.replace('.', '_')}_{TAG_COLUMN}"
@@ -110,7 +114,7 @@ class DatabaseTable:
         """Scan the table in ranges of its id. Filters on the result run in the database."""
         limits = f"SELECT MIN({self._id}) AS low, MAX({self._id}) AS high FROM {self.name}"
         low, high = self._fetch(limits)
-        rows = self.spark.read.option("fetchsize", ROWS_PER_CALL).jdbc(
+        rows = self.spark.read.options(fetchsize=ROWS_PER_CALL, preferTimestampNTZ=True).jdbc(
             self.database.url,
             self.name,
             column=self._id,
@@ -119,11 +123,11 @@ class DatabaseTable:
             numPartitions=self.database.connections,
             properties=dict(self.database.login),
         )
-        rows = rows.withColumns({name: F.timestamp_micros(name) for name in self._times})
+        rows = rows.withColumns({name: from_utc_clock(name) for name in self._times})
         return rows.select(*(F.col(name).alias(name) for name in self.schema.names))
 
     def _insert(self, rows: DataFrame) -> None:
-        rows = rows.withColumns({name: F.unix_micros(name) for name in self._times})
+        rows = rows.withColumns({name: to_utc_clock(name) for name in self._times})
         # Each connection fills its own stretch of the key's index, so none waits for another.
         ranges = rows.repartitionByRange(self.database.connections, self._id)
         writer = ranges.sortWithinPartitions(self._id).write.option("batchsize", ROWS_PER_CALL)
@@ -140,11 +144,18 @@ class DatabaseTable:
         return f"{column.name} {kind}" + ("" if column.nullable else " NOT NULL")
 
     def _exists(self) -> bool:
-        try:
-            self._execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
-        except Py4JJavaError:
-            return False
-        return True
+        with self._statement() as statement:
+            connection = statement.getConnection()
+            catalog = connection.getMetaData()
+            name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name
+            name = name.lower() if catalog.storesLowerCaseIdentifiers() else name
+            schema, _, table = name.rpartition(".")
+            # In these patterns an underscore stands for any character, so the name is compared too.
+            found = catalog.getTables(None, schema or connection.getSchema(), table, None)
+            while found.next():
+                if found.getString("TABLE_NAME") == table:
+                    return True
+        return False
 
     def _fetch(self, query: str) -> tuple:
         """The first row of a small query."""

@@ -1,38 +1,64 @@
 """The tables that several jobs share: actuals, forecasts, models and quarantines."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.filesystem import FileSystem
+from wattloom.functions.columns import floor_to
 from wattloom.functions.names import table_name
 from wattloom.functions.times import now_ms
-from wattloom.operators.joins import look_up
 from wattloom.operators.model_kinds import LINEAR, ModelKind
-from wattloom.schemas import ACTUALS, FORECASTS, LINES, SCALER, SENSOR, SENSOR_MESSAGES
+from wattloom.schemas import ACTUALS, FORECASTS, LINES, SCALER, SENSOR, SENSOR_MESSAGES, TIME
 from wattloom.session import one_row
-from wattloom.sinks.partitioned import DeviceTable
 from wattloom.sinks.table import Table
 
+SHARDS_SETTING = "spark.wattloom.shards"
+DEFAULT_SHARDS = 16
+
 TRAINING_REPORT = "n_rows bigint, train_rmse double, test_rmse double"
+FORECAST_ORIGIN = """
+    input_position bigint, step int, bucket_name string, model_version string, model_id bigint
+"""
 BAD_LINES = f"{LINES}, reason string"
 BAD_MESSAGES = f"{SENSOR_MESSAGES}, reason string"
 SENSOR_VERSION = ("bucket_name", *SENSOR, "model_version")
 DEVICE_VERSION = ("bucket_name", "device", "model_version")
 
 
-def actuals_table(spark: SparkSession, path: str) -> DeviceTable:
-    return DeviceTable(spark, path, f"{ACTUALS}, cleaned_ms bigint")
+def by_device(spark: SparkSession, path: str) -> dict[str, Column]:
+    """The partition that keeps all rows of a device in one of a fixed number of shards.
+
+    A folder for each of millions of devices would swamp the file system. A new table gets
+    ``spark.wattloom.shards`` shards, and keeps that number in the names of its folders.
+    """
+    stored = re.match(r"shard_of_(\d+)=", FileSystem(spark, path).first_name(path))
+    shards = int(stored[1] if stored else spark.conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS)))
+    return {f"shard_of_{shards}": F.pmod(F.xxhash64(table_name("device")), F.lit(shards))}
+
+
+def by_period(seconds: Column, length: int) -> dict[str, Column]:
+    """The partition by periods of time, with which a merge of new rows leaves history alone."""
+    return {f"period_of_{length}s": floor_to(seconds, length)}
+
 
+def device_table(spark: SparkSession, path: str, schema: str, then_by: str = TIME) -> Table:
+    return Table(spark, path, schema, [*SENSOR, then_by], by_device(spark, path))
 
-def forecasts_table(spark: SparkSession, path: str) -> DeviceTable:
+
+def actuals_table(spark: SparkSession, path: str) -> Table:
+    return device_table(spark, path, f"{ACTUALS}, cleaned_ms bigint")
+
+
+def forecasts_table(spark: SparkSession, path: str) -> Table:
     """Forecasts with their origin: the input's place in its log, the step and the model."""
-    origin = "input_position bigint, step int, model_id bigint, model_version string"
-    return DeviceTable(spark, path, f"{FORECASTS}, {origin}")
+    return device_table(spark, path, f"{FORECASTS}, {FORECAST_ORIGIN}")
 
 
-def models_table(spark: SparkSession, path: str, kind: ModelKind = LINEAR) -> DeviceTable:
-    return DeviceTable(spark, path, f"{kind.schema}, {TRAINING_REPORT}", "uploaded_at")
+def models_table(spark: SparkSession, path: str, kind: ModelKind = LINEAR) -> Table:
+    return device_table(spark, path, f"{kind.schema}, {TRAINING_REPORT}", "uploaded_at")
 
 
 def scalers_table(spark: SparkSession, path: str) -> Table:
@@ -51,22 +77,10 @@ def device_list(spark: SparkSession, devices: Sequence[str]) -> DataFrame:
     return one_row(spark, device=F.explode(F.lit(list(devices)).cast("array<string>")))
 
 
-def reset_devices(
-    table: DeviceTable, devices: DataFrame, new_rows: DataFrame | None = None
-) -> None:
-    """Empty the stored rows of some devices and, in the same write, add their ``new_rows``.
+def reset_devices(table: Table, devices: DataFrame, new_rows: DataFrame | None = None) -> None:
+    """Empty the stored rows of some devices and add their ``new_rows``.
 
     Devices whose names are equal in lower case share their stored rows and are emptied together.
-    Only the shards of these devices are rewritten.
+    For a device without stored rows, no file is rewritten.
     """
-    if new_rows is None and not table.tags():
-        return
-    devices = devices.select("device").distinct()
-    names = devices.select(table_name("device").alias("_name"))
-
-    def rewrite(stored: DataFrame) -> DataFrame:
-        named = stored.withColumn("_name", table_name("device"))
-        kept = look_up(named, names, ["_name"], "anti").drop("_name")
-        return kept if new_rows is None else kept.unionByName(new_rows.select(*kept.columns))
-
-    table.merge(devices, rewrite)
+    table.replace_matching([table_name("device")], devices.select("device"), new_rows)

@@ -1,23 +1,25 @@
-"""Output tables: Parquet folders that can be appended to and replaced."""
+"""Output tables: partitioned Parquet folders, whose current rows any Spark reader gets."""
 
-from collections.abc import Collection, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.sinks.commits import APPEND, MERGE, REPLACE, Commit, CommitFolder
+from wattloom.session import no_rows
+from wattloom.sinks.folders import PartitionFolders, checked_tag
 
-VERSIONS_KEPT = 3
+WRITE = "write"
 
 
 class Table:
     """A table with a declared schema. It reads as empty until it is first written.
 
-    Every write is all or nothing, and is done only once for each ``tag``. Nothing is overwritten
-    in place, so a write that is stopped leaves the table as it was. A table that is only appended
-    to is also a topic: any Spark reader or stream can follow its folder.
+    Rows lie in folders by ``partitions``, whole numbers that are computed from them, and within
+    these in a folder ``write=<tag>`` for each write that had rows there. A write that is done again
+    under its tag skips the partitions that have it. A table that is only appended to is also a
+    topic, which a stream can follow.
 
     Files are sorted by ``order``, so that Parquet statistics lead a reader straight to the rows of
     one device or topic.
@@ -29,80 +31,130 @@ class Table:
         path: str,
         schema: str | StructType,
         order: Sequence[str] = (),
+        partitions: Mapping[str, Column] | None = None,
         file_format: str = "parquet",
     ):
         self.spark = spark
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = declared.toNullable()
-        self.order = order
-        self.file_format = file_format
-        self._log = CommitFolder(spark, path)
-        self.path = self._log.path
+        self.order, self.partitions, self.file_format = order, partitions or {}, file_format
+        self._folders = PartitionFolders(spark, path)
+        self._depth = max(len(self.partitions), 1)
+        self.path = self._folders.path
 
-    def tags(self) -> list[str]:
-        """The tags of the finished writes, oldest first."""
-        return [commit.tag for commit in self._log.commits()]
+    def has_rows(self) -> bool:
+        return bool(self._folders.files.first_name(self.path))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or those that were there before the write with the given tag."""
-        commits = list(takewhile(lambda commit: commit.tag != before, self._log.commits()))
-        return self._scan(self._live_folders(commits))
+    def read(self) -> DataFrame:
+        return self._scan([""]).drop(WRITE)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        self._log.commit(APPEND, tag, lambda folder: self._write(rows, folder))
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
-        self._log.commit(REPLACE, tag, lambda folder: self._write(rows, folder))
-        self._log.discard_own(self.unused())
+    def read_around(self, rows: DataFrame, without: str | None = None) -> DataFrame:
+        """The partitions that some rows fall in, but for one write. No other folder is listed."""
+        stored = self._scan(self._partitions_of(rows) if self.has_rows() else [])
+        return stored.where(~F.col(WRITE).eqNullSafe(without)).drop(WRITE)
 
-    def compact(self) -> None:
-        """Fold all writes into one. A stream that follows the folder would see the rows again."""
-        self.replace(self.read())
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        self._folders.finish_replacing(self._depth)
+        self._folders.add(len(self.partitions) + 1, partial(self._write, rows, tag))
 
-    def unused(self) -> list[Commit]:
-        """The writes that none of the latest versions reads.
+    def replace(self, rows: DataFrame) -> None:
+        self._folders.finish_replacing(self._depth)
+        self._folders.replace(self._depth, partial(self._write, rows, None))
 
-        A long-running job removes those that it made itself. Those of earlier runs are left to
-        whoever owns the folder.
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        tag: str | None = None,
+    ) -> None:
+        """Replace the partitions that the changes fall in by ``combine(stored, changes)``.
+
+        Each partition changes whole or not at all. With a tag, a merge that was stopped can be run
+        again, before any other, even if combining twice would do harm.
+        """
+        self._folders.finish_replacing(self._depth)
+        if not self.has_rows():
+            first_rows = combine(self.read(), changes)
+            self._folders.replace(self._depth, partial(self._write, first_rows, tag))
+            return
+        touched = self._partitions_of(changes)
+        if not (tag and self._present([f"{name}/{WRITE}={tag}" for name in touched])):
+            self._rewrite(touched, lambda stored: combine(stored, changes), tag)
+
+    def replace_matching(
+        self, keys: Sequence[Column], unwanted: DataFrame, new_rows: DataFrame | None = None
+    ) -> None:
+        """Take out the rows that agree with an unwanted row in all keys, and add new ones.
+
+        Only the partitions that hold such rows are rewritten. Doing it again gives the same table,
+        provided that the new rows are among the unwanted ones.
         """
-        commits = self._log.commits()
-        if len(commits) <= VERSIONS_KEPT:
-            return []
-        oldest_version = commits[: len(commits) - VERSIONS_KEPT + 1]
-        in_use = set(self._live_folders(oldest_version).values())
-        return [commit for commit in oldest_version if commit not in in_use]
-
-    def _live_folders(
-        self, commits: Sequence[Commit], partitions: Collection[str] | None = None
-    ) -> dict[str, Commit]:
-        """The folders whose rows no later write has replaced, each with the write it is from."""
-        live: dict[str, Commit] = {}
-        rewritten: set[str] = set()
-        for commit in reversed(commits):
-            if commit.kind != MERGE and partitions is None and not rewritten:
-                live[commit.folder] = commit
-            else:
-                present = set(self._log.files.names(commit.folder))
-                wanted = present if partitions is None else present.intersection(partitions)
-                live.update({f"{commit.folder}/{name}": commit for name in wanted - rewritten})
-                if commit.kind == MERGE:
-                    rewritten |= present
-            if commit.kind == REPLACE:
-                break
-        return live
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.load(sorted(folders), self.file_format)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = self._conformed(rows)
+        self._folders.finish_replacing(self._depth)
+        named = {f"_key{index}": key for index, key in enumerate(keys)}
+        gone = unwanted.withColumns(named).select(*named).distinct()
+
+        def matching(rows: DataFrame, how: str) -> DataFrame:
+            return rows.withColumns(named).join(gone, list(named), how).select(*self.schema.names)
+
+        affected = []
+        if self.has_rows():
+            affected = self._partitions_of(matching(self.read_around(unwanted), "semi"))
+        added = no_rows(self.spark, self.schema) if new_rows is None else new_rows
+        added, is_affected = added.select(*self.schema.names), self._partition().isin(affected)
+        self._rewrite(affected, lambda old: matching(old, "anti").union(added.where(is_affected)))
+        if new_rows is not None:
+            self._check_columns()
+            self.append(added.where(~is_affected))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put the rows in place of all stored rows with the same keys."""
+        self.replace_matching([F.col(key) for key in keys], rows, rows)
+
+    def _rewrite(
+        self,
+        partitions: Sequence[str],
+        change: Callable[[DataFrame], DataFrame],
+        tag: str | None = None,
+    ) -> None:
+        if partitions:
+            self._check_columns()
+            rows = change(self._scan(partitions).drop(WRITE))
+            self._folders.replace(self._depth, partial(self._write, rows, tag), partitions)
+
+    def _check_columns(self) -> None:
+        """Refuse to change rows with a schema that is not theirs, such as another model kind's."""
+        path = self.path
+        while "=" in (name := self._folders.files.first_name(path)):
+            path = f"{path}/{name}"
+        stored = self.spark.read.parquet(f"{path}/{name}").columns if name else []
+        if lost := set(stored) - set(self.schema.names):
+            raise ValueError(f"a merge would drop the stored columns {sorted(lost)}")
+
+    def _partition(self) -> Column:
+        folders = (F.concat(F.lit(f"{name}="), value) for name, value in self.partitions.items())
+        return F.concat_ws("/", *folders)
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """Folder names, of which Spark's writers and readers also hold one for each partition."""
+        return [name for (name,) in rows.select(self._partition()).distinct().collect()]
+
+    def _present(self, partitions: Sequence[str]) -> list[str]:
+        folders = (f"{self.path}/{name}" for name in sorted(partitions))
+        return list(filter(self._folders.files.first_name, folders))
+
+    def _scan(self, partitions: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(WRITE, "string")
+        if not (folders := self._present(partitions)):
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.load(folders, self.file_format).select(*schema.names)
+
+    def _write(self, rows: DataFrame, tag: str | None, folder: str) -> None:
+        rows = rows.select(*self.schema.names).to(self.schema)
+        rows = rows.withColumns({**self.partitions, WRITE: F.lit(checked_tag(tag))})
+        if self.partitions:
+            # Rebalancing splits a partition that is too large for one task and joins small ones.
+            rows = rows.hint("rebalance", *self.partitions)
         if self.order:
-            rows = rows.sortWithinPartitions(*self.order)
-        rows.write.save(folder, self.file_format)
+            rows = rows.sortWithinPartitions(*self.partitions, WRITE, *self.order)
+        rows.write.save(folder, self.file_format, partitionBy=[*self.partitions, WRITE])

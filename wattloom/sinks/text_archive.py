@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wattloom.functions.columns import quotient
 from wattloom.functions.names import device_of_file, file_name
 from wattloom.operators.joins import look_up
-from wattloom.sinks.commits import APPEND, CommitFolder
 from wattloom.sinks.device_csv import few_listing_tasks
+from wattloom.sinks.folders import PartitionFolders, checked_tag
 from wattloom.sinks.named_files import RECEIPTS, write_named_files
 
 DEFAULT_PREFIX = "test-out"
@@ -16,7 +16,7 @@ FILE_BYTES = 32 * 2**20
 
 
 class TextArchive:
-    """Files ``<path>/<write>/device=<name>/<prefix><n><suffix>``, with URL-encoded device names.
+    """Files ``<path>/write=<tag>/device=<name>/<prefix><n><suffix>``, with URL-encoded names.
 
     Texts follow each other without a separator, so each write also keeps their count in
     ``_receipts``.
@@ -34,7 +34,7 @@ class TextArchive:
             raise ValueError(f"{prefix!r} and {suffix!r} do not make a plain, visible file name")
         self.spark = spark
         self.prefix, self.suffix, self.file_bytes = prefix, suffix, file_bytes
-        self._log = CommitFolder(spark, path)
+        self._folders = PartitionFolders(spark, path)
 
     def append(self, texts: DataFrame, tag: str | None = None) -> None:
         """Add each ``text`` to a file of its ``device``; a large device gets many files."""
@@ -51,15 +51,16 @@ class TextArchive:
         turns = texts.withColumn("turn", F.xxhash64(F.monotonically_increasing_id()))
         dealt = look_up(turns, shares, ["device"])
 
-        def write(folder: str) -> None:
+        def write(staging: str) -> None:
+            folder = f"{staging}/write={checked_tag(tag)}"
             receipts = write_named_files(dealt.withColumn("file", file), folder)
             receipts.write.parquet(f"{folder}/_receipts/counts")
 
-        self._log.commit(APPEND, tag, write)
+        self._folders.add(1, write)
 
     def measure(self) -> DataFrame:
         """Each device's count of texts, and the bytes and characters that its files hold."""
-        folders = [commit.folder for commit in self._log.commits()]
+        folders = [f"{self._folders.path}/{name}" for name in self._folders.partitions(1)]
         with few_listing_tasks(self.spark):
             files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
             receipts = self.spark.read.load(

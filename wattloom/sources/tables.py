@@ -1,10 +1,13 @@
 """Parquet tables and topics, read with their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.filesystem import FileSystem
+from wattloom.operators.filters import of_devices
 from wattloom.schemas import INPUT_TABLES
-from wattloom.sinks.commits import holds_commits
-from wattloom.sinks.table import Table
+from wattloom.sinks.stores import device_list, device_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,11 +19,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read plain Parquet files, or the current rows of a table that one of the jobs wrote."""
-    if holds_commits(spark, path):
-        return Table(spark, path, schema).read()
-    return spark.read.schema(schema).parquet(path)
+def read_table(
+    spark: SparkSession, path: str, schema: str, devices: Sequence[str] | None = None
+) -> DataFrame:
+    """Read Parquet files. For some devices of a table in shards, only their shards are opened."""
+    if devices is not None and FileSystem(spark, path).first_name(path).startswith("shard_of_"):
+        rows = device_table(spark, path, schema).read_around(device_list(spark, devices))
+    else:
+        rows = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    return of_devices(rows, devices)
 
 
 def stream_topic(

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.columns import quotient
 from wattloom.functions.json_text import field_names
+from wattloom.functions.times import HOUR
 from wattloom.operators.decoding import accepted, decode_json, rejected
 from wattloom.schemas import SENSOR_MESSAGES
-from wattloom.sinks.stores import BAD_MESSAGES
+from wattloom.sinks.stores import BAD_MESSAGES, by_period
 from wattloom.sinks.table import Table
 from wattloom.sinks.text_archive import DEFAULT_PREFIX, DEFAULT_SUFFIX, TextArchive
 from wattloom.sources.tables import table_path
@@ -71,22 +73,23 @@ class DistinctMessageStore(StreamJob):
     """Turns at-least-once delivery into a store that holds each message once.
 
     A copy may come at any later time, so the store itself is the memory of what was seen; keeping
-    every id in streaming state as well would double it. Only ids in the range of the batch are
-    read, and Parquet statistics skip the files of all others.
+    every id in streaming state as well would double it. Copies have the same arrival time, so only
+    the batch's hours are listed, and in these Parquet statistics skip the files of other ids.
     """
 
     def __init__(self, spark: SparkSession, config: StreamConfig):
         super().__init__(spark, config)
-        self.store = Table(spark, self.sink_path, SENSOR_MESSAGES)
+        hours = by_period(quotient("arrival_ms", 1000), HOUR)
+        self.store = Table(spark, self.sink_path, SENSOR_MESSAGES, ["message_id"], hours)
 
     def source(self) -> DataFrame:
         return self.topic(SENSOR_MESSAGES)
 
     def process(self, batch: MicroBatch) -> None:
         unseen = batch.rows.distinct()
-        if self.store.tags():
+        if self.store.has_rows():
             low, high = batch.rows.select(F.min("message_id"), F.max("message_id")).first()
-            seen = batch.state(self.store).where(F.col("message_id").between(low, high))
+            seen = self.store.read_around(batch.rows).where(F.col("message_id").between(low, high))
             unseen = unseen.join(seen, ["message_id", "device"], "left_anti")
         batch.write(self.store.append, unseen)
 

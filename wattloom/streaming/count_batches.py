@@ -18,6 +18,8 @@ from wattloom.streaming.job import MicroBatch, StreamConfig
 
 _READING = "sensor_id bigint, sensor_timestamp bigint, sensor_energy_value double"
 BATCHED = f"device string, batch_no bigint, row_no int, {_READING}"
+# The lines of a partial batch, after a line 0 that weighs as much as the device's stored ones.
+HELD = f"device string, line_no bigint, weight bigint, {_READING}"
 
 
 class CountBatchIngest(CsvJob):
@@ -29,16 +31,11 @@ class CountBatchIngest(CsvJob):
         super().__init__(spark, config)
         self.snapshots = snapshots or f"{self.work}/snapshots"
         self.batched = Table(spark, self.sink_path, BATCHED, ["device", "batch_no", "row_no"])
-        self.partial = self.own_table("partial", f"device string, line_no bigint, {_READING}")
-        self.counts = self.own_table("counts", "device string, n_stored bigint")
+        self.held = self.own_state("held", HELD, ["device"])
 
     def process(self, batch: MicroBatch) -> None:
-        lines = self.good_lines(batch, self.lines(batch)).unionByName(batch.state(self.partial))
-        # A device's stored lines enter the numbering as one first row that weighs as much.
-        stored = batch.state(self.counts).select(
-            "device", F.lit(0).alias("line_no"), F.col("n_stored").alias("weight")
-        )
-        rows = lines.withColumn("weight", F.lit(1)).unionByName(stored, allowMissingColumns=True)
+        new = self.good_lines(batch, self.lines(batch)).withColumn("weight", F.lit(1))
+        rows = new.unionByName(batch.state(self.held, new))
         numbered = batch.cache(
             SeriesOrder(rows, ["device"], ["line_no"])
             .scan(rows, row_no=running_sum("weight"), n_lines=series_sum("weight"))
@@ -51,8 +48,9 @@ class CountBatchIngest(CsvJob):
         newest = full.where(F.col("row_no") > F.col("n_stored") - COUNT_BATCH_ROWS)
 
         batch.write(self.batched.append, full.withColumns(place))
-        batch.write(self.partial.replace, lines.where(F.col("row_no") > F.col("n_stored")))
-        batch.write(self.counts.replace, numbered.select("device", "n_stored").distinct())
+        partial = lines.where(F.col("row_no") > F.col("n_stored"))
+        stored = numbered.selectExpr("device", "0 AS line_no", "n_stored AS weight").distinct()
+        batch.keep(self.held, partial.unionByName(stored, allowMissingColumns=True))
         batch.writes.append(write_named_files(_as_csv_files(newest), self.snapshots).count)
 
 
@@ -67,5 +65,6 @@ def count_batch_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all full batches of 60, marking the batch that the device's snapshot holds."""
     job = CountBatchIngest(spark, StreamConfig(table_path(data_dir, "batch_csv_lines"))).run()
     in_snapshot = F.col("batch_no") * COUNT_BATCH_ROWS == F.col("n_stored")
-    rows = look_up(job.batched.read(), job.counts.read(), ["device"])
+    counts = job.held.read().where("line_no = 0").selectExpr("device", "weight AS n_stored")
+    rows = look_up(job.batched.read(), counts, ["device"])
     return rows.withColumn("in_snapshot", in_snapshot).drop("n_stored")

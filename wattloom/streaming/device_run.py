@@ -8,42 +8,50 @@ from pyspark.sql import functions as F
 from wattloom.functions.columns import collect_in_order
 from wattloom.functions.csv_text import DEVICE_CSV
 from wattloom.functions.names import table_name
-from wattloom.functions.schedule import RETRAIN_HOURS, is_trigger, slot_version
+from wattloom.functions.schedule import INITIAL_VERSION, RETRAIN_HOURS, is_trigger, slot_version
 from wattloom.functions.times import MINUTE, plus_seconds
 from wattloom.operators.cleaning import clean_minutes, minute_values, to_actuals
 from wattloom.operators.forecasting import forecast_rows
 from wattloom.operators.joins import look_up
 from wattloom.operators.model_kinds import MODEL_KINDS
 from wattloom.operators.model_lookup import LIVE_BUCKET, device_models
+from wattloom.operators.numbering import DEVICE_NUMBERS, log_position, number_new_devices
 from wattloom.operators.ordering import SeriesOrder, first_rows, position, series_length
 from wattloom.operators.series import TRAINING_ROWS
+from wattloom.operators.training import MIN_ROWS
 from wattloom.plans.publishing import MS_PER_MESSAGE
-from wattloom.plans.training import train_on_lines
 from wattloom.schemas import CREATED, PREDICTION, SENSOR, TIME, VALUE
 from wattloom.sinks.stores import (
-    SENSOR_VERSION,
+    DEVICE_VERSION,
     actuals_table,
     as_uploads,
     device_list,
     forecasts_table,
-    models_table,
     reset_devices,
 )
-from wattloom.sources.csv_files import read_lines
+from wattloom.sinks.table import Table
 from wattloom.sources.tables import table_path
+from wattloom.streaming.coordinator import RetrainedModels
 from wattloom.streaming.csv_feed import CsvJob
-from wattloom.streaming.job import MicroBatch, StreamConfig
+from wattloom.streaming.job import END_OF_INPUT, MicroBatch, SignalledJob, StreamConfig
 from wattloom.streaming.minutes import OpenWindows, forecast_inputs
 
 RECENT_MINUTES = "device string, sensor_id bigint, window_start bigint, values array<double>"
+PENDING = """
+    device string, lines array<struct<
+        line_no: bigint, sensor_id: bigint, sensor_energy_value: double, sensor_timestamp: bigint>>
+"""
+_LINE = ("line_no", "sensor_id", VALUE, TIME)
 
 
-class DeviceRun(CsvJob):
+class DeviceRun(CsvJob, SignalledJob):
     """Replays device files: closes and cleans minutes, retrains on schedule and forecasts.
 
-    The sink gets the tables ``actuals``, ``forecasts`` and ``models``. When a run first meets a
-    device, it empties the device's actuals and forecasts and trains its initial model on the file.
-    A file that is too short for a model is listed under ``<work>/skipped`` and is not replayed.
+    The sink gets the tables ``actuals``, ``forecasts``, ``models`` and ``devices``. When a run
+    first meets a device, it empties the device's actuals and forecasts. The lines then wait until
+    600 good ones have come or the input has ended, which a CSV file does with itself and a topic of
+    lines with :meth:`finish`. The initial model is trained on them, and they are released. A device
+    that ends with too few lines for a model is listed in ``skipped``, and its lines wait on.
     """
 
     layout = DEVICE_CSV
@@ -59,65 +67,89 @@ class DeviceRun(CsvJob):
         self.kind, self.hours = MODEL_KINDS[kind], hours
         self.actuals = actuals_table(spark, f"{self.sink_path}/actuals")
         self.forecasts = forecasts_table(spark, f"{self.sink_path}/forecasts")
-        self.models = models_table(spark, f"{self.sink_path}/models", self.kind)
+        self.numbers = Table(spark, f"{self.sink_path}/devices", DEVICE_NUMBERS)
+        self.retrained = RetrainedModels(self, self.kind)
+        self.models = self.retrained.store
+        self.skipped = self.own_table("skipped", "device string, n_rows bigint")
         self.windows = OpenWindows(self)
-        self.begun = self.own_table("devices", "device string")
-        self.recent = self.own_table("recent_minutes", RECENT_MINUTES)
-        self.in_force = self.own_table("retrained_models", self.kind.schema)
+        self.pending = self.own_state("pending", PENDING, ["device"])
+        self.begun = self.own_state("begun", f"{self.kind.schema}, device_no bigint", ["device"])
+        self.recent = self.own_state("recent_minutes", RECENT_MINUTES, SENSOR)
 
     def on_fresh_start(self) -> None:
         if self.config.devices is not None:
             self._empty(device_list(self.spark, self.config.devices))
 
     def process(self, batch: MicroBatch) -> None:
-        raw_lines = self.lines(batch)
-        self._begin_new_devices(batch, raw_lines)
-        initial = device_models(self.models.read(), LIVE_BUCKET, self.kind)
-        lines = look_up(self.good_lines(batch, raw_lines), initial, ["device"], "semi")
+        lines, begun = self._admit(batch)
         # The replay clock advances one second for each line of a file.
         clock = F.col("line_no") * MS_PER_MESSAGE
-        readings = lines.withColumns(
-            {"arrival_seq": F.col("line_no"), "arrival_ms": clock, CREATED: clock}
+        readings = look_up(lines, begun.select("device", "device_no"), ["device"]).withColumns(
+            {"arrival_seq": log_position("line_no"), "arrival_ms": clock, CREATED: clock}
         )
         released = self.windows.release(batch, readings)
         minutes = batch.stage(clean_minutes(released, clock="closed_ms"))
         batch.write(self.actuals.append, to_actuals(minutes))
 
-        inputs = forecast_inputs(minutes, self._retrained_models(batch, minutes), self.kind)
-        inputs = look_up(inputs, initial.withColumnRenamed("model", "initial"), ["device"])
+        histories = self._histories_at_triggers(batch, minutes)
+        retrained = self.retrained.retrain(batch, histories, minutes)
+        initial = device_models(begun, LIVE_BUCKET, self.kind).withColumnRenamed("model", "initial")
+        inputs = look_up(forecast_inputs(minutes, retrained, self.kind), initial, ["device"])
         inputs = inputs.withColumn("model", F.coalesce("model", "initial"))
         batch.write(self.forecasts.append, forecast_rows(inputs, self.kind))
 
+    def _admit(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
+        """The new and the waiting good lines, and those of their devices that have begun."""
+        all_end = END_OF_INPUT in self.take_signals(batch)
+        raw = self.lines(batch)
+        has_ended = F.lit(all_end or raw is not batch.rows)
+        pending = batch.state(self.pending, None if all_end else raw)
+        lines = self.good_lines(batch, raw).select("device", *_LINE)
+        lines = lines.unionByName(pending.select("device", F.inline("lines")))
+        devices = batch.keys_of(raw.select("device").union(pending.select("device")), ["device"])
+
+        waiting = devices.join(self.begun.read(batch.number, devices), "device", "anti")
+        heads = batch.stage(waiting.join(_heads(lines, waiting), "device", "left"))
+        n_rows = F.zeroifnull(F.array_size("lines"))
+        is_ready = (n_rows == TRAINING_ROWS) | (has_ended & (n_rows >= MIN_ROWS))
+        batch.keep(self.pending, heads.withColumn("lines", F.when(~is_ready, F.col("lines"))))
+        too_short = heads.where(has_ended & ~is_ready).withColumn("n_rows", n_rows)
+        batch.write(self.skipped.append, too_short)
+        # Until this state is written the batch has no output, so these steps are safe to do again.
+        if not self.begun.folders.has(batch.number):
+            self._empty_newcomers(batch, devices.join(pending, "device", "anti"))
+            self.begun.write(self._begin(batch, heads.where(is_ready)), batch.number)
+        return lines, batch.cache(self.begun.read(batch.number + 1, devices))
+
     def _empty(self, devices: DataFrame) -> None:
         reset_devices(self.actuals, devices)
         reset_devices(self.forecasts, devices)
 
-    def _begin_new_devices(self, batch: MicroBatch, lines: DataFrame) -> None:
-        """This comes before any output of the new devices, so it is safe to do a second time."""
-        begun = self.begun.read()
-        new = batch.cache(lines.select("device").distinct().join(begun, "device", "anti"))
-        if not new.count():
+    def _empty_newcomers(self, batch: MicroBatch, devices: DataFrame) -> None:
+        if not (self.actuals.has_rows() or self.forecasts.has_rows()) or devices.isEmpty():
             return
-        # A batch holds CSV files whole, but it may hold only the first lines from a table of lines.
-        files = read_lines(self.spark, self.config.source) if lines is batch.rows else lines
         # Rows that this run stored for a namesake in another case must stay.
-        self._empty(_table_names(new).subtract(_table_names(begun)))
-        skipped = f"{self.work}/skipped/{batch.tag}"
-        new_files = look_up(files, new, ["device"], "semi")
-        train_on_lines(new_files, self.models.path, skipped, kind=self.kind)
-        self.begun.append(new)
-
-    def _retrained_models(self, batch: MicroBatch, minutes: DataFrame) -> DataFrame:
-        """Retrain at the batch's trigger minutes; return these models and those in force before."""
-        fitted = self.kind.fit(self._histories_at_triggers(batch, minutes))
-        new = batch.stage(as_uploads(fitted, LIVE_BUCKET, F.col("slot_end")))
-        batch.write(self.models.upsert, new, SENSOR_VERSION)
-
-        earlier = batch.state(self.in_force)
-        models = new.select(*earlier.columns).unionByName(earlier)
-        latest = first_rows(models, SENSOR, [F.desc("uploaded_at")], 1, "recency")
-        batch.write(self.in_force.replace, latest)
-        return models
+        names = batch.keys_of(_table_names(devices), ["device"])
+        namesakes = _table_names(batch.state(self.pending)).join(names, "device", "semi")
+        self._empty(batch.stage(names.join(namesakes, "device", "anti")))
+
+    def _begin(self, batch: MicroBatch, heads: DataFrame) -> DataFrame:
+        """Number some devices, and train and publish their initial models."""
+        if heads.isEmpty():
+            return self.begun.read(before=0)
+        self.numbers.append(number_new_devices(heads, self.numbers.read()))
+
+        series = heads.select(
+            "device",
+            F.lit(INITIAL_VERSION).alias("model_version"),
+            F.col("lines")[VALUE].alias("values"),
+            F.array_distinct("lines.sensor_id").alias("sensor_ids"),
+        )
+        fitted = self.kind.fit(series).withColumn("sensor_id", F.explode("sensor_ids"))
+        uploads = batch.stage(as_uploads(fitted, LIVE_BUCKET))
+        self.models.upsert(uploads, DEVICE_VERSION)
+        one_each = uploads.where(F.col("sensor_id") == F.array_min("sensor_ids"))
+        return one_each.join(self.numbers.read(), "device")
 
     def _histories_at_triggers(self, batch: MicroBatch, minutes: DataFrame) -> DataFrame:
         """Each new trigger minute with the values of the sensor's last ten stored minutes."""
@@ -127,25 +159,32 @@ class DeviceRun(CsvJob):
             minute_values().alias("values"),
             is_trigger("window_start", self.hours).alias("is_due"),
         )
-        history = new.unionByName(batch.state(self.recent), allowMissingColumns=True)
+        history = new.unionByName(batch.state(self.recent, minutes), allowMissingColumns=True)
         order = SeriesOrder(history, SENSOR, ["window_start"])
         numbered = batch.cache(order.scan(history, row_no=position(), n_rows=series_length()))
         row_no, look_back = F.col("row_no"), TRAINING_ROWS // MINUTE - 1
-        batch.write(self.recent.replace, numbered.where(row_no > F.col("n_rows") - look_back))
+        batch.keep(self.recent, numbered.where(row_no > F.col("n_rows") - look_back))
 
         wanted = numbered.where("is_due").select(
             *SENSOR,
             slot_version("window_start").alias("model_version"),
-            F.timestamp_seconds(F.col("window_start") + MINUTE).alias("slot_end"),
+            F.timestamp_seconds(F.col("window_start") + MINUTE).alias("trained_at"),
             F.explode(F.sequence(row_no - look_back, row_no)).alias("row_no"),
         )
         return (
             wanted.join(numbered, [*SENSOR, "row_no"])
-            .groupBy(*SENSOR, "model_version", "slot_end")
+            .groupBy(*SENSOR, "model_version", "trained_at")
             .agg(F.flatten(collect_in_order("values", "row_no")).alias("values"))
         )
 
 
+def _heads(lines: DataFrame, devices: DataFrame) -> DataFrame:
+    """The first good ``lines`` of some devices, as many as a model learns from."""
+    theirs = look_up(lines, devices, ["device"], "semi")
+    first = first_rows(theirs, ["device"], ["line_no"], TRAINING_ROWS, "row_no")
+    return first.groupBy("device").agg(collect_in_order(F.struct(*_LINE), "row_no").alias("lines"))
+
+
 def _table_names(devices: DataFrame) -> DataFrame:
     return devices.select(table_name("device").alias("device"))
 
@@ -157,10 +196,14 @@ def run_devices(
     output: str | None = None,
     work: str | None = None,
     kind: str = "linear",
+    finish: bool = False,
 ) -> DeviceRun:
-    """Run the application over the files of some or all devices; with ``work``, it can resume."""
-    config = StreamConfig(csv_path, sink=output, work=work, devices=devices)
-    return DeviceRun(spark, config, kind).run()
+    """Run the application over the files of some or all devices.
+
+    With ``work`` the run can resume, so a topic of lines counts as ended only with ``finish``.
+    """
+    job = DeviceRun(spark, StreamConfig(csv_path, sink=output, work=work, devices=devices), kind)
+    return job.finish() if finish or work is None else job.run()
 
 
 def device_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

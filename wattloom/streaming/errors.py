@@ -3,60 +3,75 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.times import HOUR, MINUTE, truncated
 from wattloom.operators.filters import measured, of_devices
+from wattloom.operators.joins import look_up
 from wattloom.schemas import ACTUALS, FORECASTS, PREDICTION, SENSOR, TIME, VALUE
+from wattloom.sinks.stores import by_period
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import stream_topic, table_path
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
 
-_SIDES = """
+ERRORS = """
     actual_id bigint, forecast_id bigint, device string, sensor_id bigint,
-    sensor_timestamp timestamp, actual double, prediction double
+    sensor_timestamp timestamp, actual double, prediction double, error double
+"""
+_SEEN = """
+    device string, sensor_id bigint, sensor_timestamp timestamp, is_actual boolean, id bigint,
+    value double
 """
 
 
 class ForecastErrors(StreamJob):
     """Appends the error of each forecast as soon as both it and its actual are there.
 
-    The source is the actuals table. Both tables are read in time order, give or take
-    ``allowed_seconds``, and either may run ahead. A row waits for partners until the other table
-    has moved past its second.
+    The source is the actuals table. Either table or any one device may run ahead by any amount,
+    so no row is ever given up: all are appended to a table by hour, of which a batch reads only the
+    hours and sensors that it touches. A row that comes again because its file was rewritten is
+    recognised there and matched only once.
     """
 
-    def __init__(
-        self, spark: SparkSession, config: StreamConfig, forecasts: str, allowed_seconds: int = 600
-    ):
+    def __init__(self, spark: SparkSession, config: StreamConfig, forecasts: str):
         super().__init__(spark, config)
-        self.forecasts_path, self.allowed_seconds = forecasts, allowed_seconds
-        self.errors = Table(spark, self.sink_path, f"{_SIDES}, error double")
-        self.waiting = self.own_table("waiting", _SIDES)
+        self.forecasts_path = forecasts
+        self.errors = Table(spark, self.sink_path, ERRORS)
+        hours = by_period(F.unix_seconds(TIME), HOUR)
+        self.seen = Table(spark, f"{self.work}/seen", _SEEN, [*SENSOR, TIME], hours)
 
     def source(self) -> DataFrame:
         files_per_batch = self.config.files_per_batch
         forecasts = stream_topic(self.spark, self.forecasts_path, FORECASTS, files_per_batch)
         forecasts = measured(of_devices(forecasts, self.config.devices), PREDICTION)
-        both = measured(self.topic(ACTUALS)).unionByName(forecasts, allowMissingColumns=True)
-        renamed = both.withColumnsRenamed({VALUE: "actual", PREDICTION: "prediction"})
-        return renamed.select(*self.waiting.schema.names)
+        return (
+            measured(self.topic(ACTUALS))
+            .select(*SENSOR, TIME, F.lit(True), "actual_id", VALUE)
+            .union(forecasts.select(*SENSOR, TIME, F.lit(False), "forecast_id", PREDICTION))
+            .toDF(*self.seen.schema.names)
+        )
 
     def process(self, batch: MicroBatch) -> None:
-        rows = batch.rows.withColumn("is_new", F.lit(True)).unionByName(
-            batch.state(self.waiting).withColumn("is_new", F.lit(False))
+        new, earlier = batch.rows, batch.rows.limit(0)
+        if batch.number:
+            earlier = batch.cache(self._seen_around(batch))
+            new = batch.cache(new.join(earlier, new.columns, "anti"))
+        batch.write(self.seen.append, new)
+
+        rows = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+        actuals = rows.where("is_actual").withColumnsRenamed({"id": "actual_id", "value": "actual"})
+        forecasts = rows.where("not is_actual").withColumnsRenamed(
+            {"id": "forecast_id", "value": "prediction", "is_new": "is_new_forecast"}
         )
-        is_actual, second = F.col("actual_id").isNotNull(), [*SENSOR, TIME]
-        actuals = rows.where(is_actual).drop("forecast_id", "prediction").alias("actuals")
-        forecasts = rows.where(~is_actual).drop("actual_id", "actual").alias("forecasts")
-        matches = actuals.join(forecasts, second).where("actuals.is_new or forecasts.is_new")
+        matches = actuals.join(forecasts, [*SENSOR, TIME]).where("is_new or is_new_forecast")
         error = F.col("prediction") - F.col("actual")
         batch.write(self.errors.append, matches.withColumn("error", error))
 
-        seconds = F.unix_seconds(TIME)
-        measured_to, forecast_to = rows.select(
-            F.max(F.when(is_actual, seconds)), F.max(F.when(~is_actual, seconds))
-        ).first()
-        other_side_at = F.when(is_actual, F.lit(forecast_to)).otherwise(F.lit(measured_to))
-        is_passed = F.coalesce(other_side_at > seconds + self.allowed_seconds, F.lit(False))
-        batch.write(self.waiting.replace, rows.where(~is_passed))
+    def _seen_around(self, batch: MicroBatch) -> DataFrame:
+        """What earlier batches brought for the sensors and minutes of this one."""
+        minute = truncated(TIME, MINUTE)
+        touched = batch.keys_of(batch.rows.withColumn(TIME, minute), [*SENSOR, TIME])
+        stored = self.seen.read_around(touched, without=batch.tag).withColumn("minute", minute)
+        wanted = touched.withColumnRenamed(TIME, "minute")
+        return look_up(stored, wanted, [*SENSOR, "minute"], "semi").drop("minute")
 
 
 def forecast_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """The coordinator's ingest: a sensor's records are stored once it falls silent for a second."""
 
-from typing import Self
+from contextlib import suppress
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from wattloom.functions.times import minute_of
 from wattloom.operators.cleaning import clean_minutes, to_actuals
 from wattloom.operators.filters import placed
 from wattloom.operators.joins import look_up
@@ -12,72 +16,94 @@ from wattloom.operators.windows import IDLE_GAP_MS, with_burst
 from wattloom.schemas import READINGS, SENSOR, TIME, VALUE
 from wattloom.sinks.stores import actuals_table, device_list, reset_devices
 from wattloom.sources.tables import read_table, table_path
-from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
+from wattloom.streaming.job import END_OF_INPUT, MicroBatch, SignalledJob, StreamConfig
 
 FLUSH = (*SENSOR, "first_ms")
+SILENCE = "silence"
 
 
-def clean_flushes(bursts: DataFrame) -> DataFrame:
-    """The earliest minute of each burst, cleaned as of the burst's last arrival.
-
-    A flush is stored as a single minute, so its readings of later minutes are lost.
-    """
-    minutes = clean_minutes(bursts, keys=FLUSH)
-    contents = [name for name in minutes.columns if name not in (*FLUSH, "cleaned_ms")]
-    flushes = minutes.groupBy(*FLUSH).agg(
-        F.min_by(F.struct(*contents), "window_start").alias("minute"),
-        F.max("cleaned_ms").alias("cleaned_ms"),
-    )
-    return flushes.select(*FLUSH, "cleaned_ms", "minute.*")
-
-
-class CoordinatorFlush(StreamJob):
+class CoordinatorFlush(SignalledJob):
     """Buffers typed readings, which come in order of ``arrival_ms``, and appends each flush.
 
-    Silence is measured on the topic's own arrival times, not on the wall clock, so a replay gives
-    the same flushes as a live run. Call :meth:`finish` when the input has ended for good.
+    While messages keep coming, a sensor's silence is measured on the topic's own arrival times, so
+    a replay gives the same flushes as a live run. A job that follows the topic also flushes when
+    the whole topic has been silent that long by the wall clock, and :meth:`finish` flushes all.
     """
 
+    default_interval_ms = 500
+
     def __init__(self, spark: SparkSession, config: StreamConfig, gap_ms: int = IDLE_GAP_MS):
         super().__init__(spark, config)
         self.gap_ms = gap_ms
         self.actuals = actuals_table(spark, self.sink_path)
-        self.buffers = self.own_table("buffers", f"{READINGS}, first_ms bigint")
+        self.buffers = self.own_state("buffers", f"{READINGS}, first_ms bigint")
+        self._batches_with_readings = 0
 
     def source(self) -> DataFrame:
         return placed(self.topic(READINGS))
 
     def on_fresh_start(self) -> None:
+        reset_devices(self.actuals, self.devices())
+
+    def devices(self) -> DataFrame:
         if self.config.devices is None:
-            reset_devices(self.actuals, read_table(self.spark, self.config.source, READINGS))
-        else:
-            reset_devices(self.actuals, device_list(self.spark, self.config.devices))
+            return read_table(self.spark, self.config.source, READINGS)
+        return device_list(self.spark, self.config.devices)
+
+    def start(self) -> StreamingQuery:
+        query = super().start()
+        Thread(target=self._signal_silences, args=[query], daemon=True).start()
+        return query
 
     def process(self, batch: MicroBatch) -> None:
-        if self._finish_tag() in self.actuals.tags():
-            self.finish()
-        readings = batch.rows.unionByName(batch.state(self.buffers).drop("first_ms"))
-        flushes = batch.cache(clean_flushes(with_burst(readings, SENSOR, self.gap_ms)))
-        (now_ms,) = flushes.select(F.max("cleaned_ms")).first()
-        is_over = F.lit(now_ms) - F.col("cleaned_ms") > self.gap_ms
-        ongoing = flushes.where(~is_over).select(*FLUSH)
-        buffered = look_up(readings, ongoing, SENSOR).where("arrival_ms >= first_ms")
-        batch.write(self.actuals.append, to_actuals(flushes.where(is_over)))
-        batch.write(self.buffers.replace, buffered)
-
-    def finish(self) -> Self:
-        """Flush whatever is still buffered. If this is cut short, the next batch completes it."""
-        tag, buffered = self._finish_tag(), self.buffers.read()
-        self.actuals.append(to_actuals(clean_flushes(buffered)), tag)
-        self.buffers.replace(buffered.limit(0))
-        return self
-
-    def _finish_tag(self) -> str:
-        return ".".join(["finish", *self.buffers.tags()[-1:]])
+        batch.write(self.actuals.append, to_actuals(self.flushed_minutes(batch)))
+
+    def flushed_minutes(self, batch: MicroBatch) -> DataFrame:
+        """The earliest minute of each burst that is over, cleaned as of the burst's last arrival.
+
+        A flush is stored as a single minute, so its readings of later minutes are lost.
+        """
+        signals, buffered = self.take_signals(batch), batch.state(self.buffers)
+        self._batches_with_readings += None in signals
+        is_cut_off = F.lit(SILENCE in signals)
+        readings = batch.rows.unionByName(buffered.where(~is_cut_off).drop("first_ms"))
+        ongoing = with_burst(readings, SENSOR, self.gap_ms, batch.stage)
+        bursts = batch.cache(
+            ongoing.withColumn("is_closed", F.lit(END_OF_INPUT in signals)).unionByName(
+                buffered.where(is_cut_off).withColumn("is_closed", F.lit(True))
+            )
+        )
+        flushes = batch.stage(
+            bursts.groupBy(*FLUSH).agg(
+                F.max("arrival_ms").alias("flush_ms"),
+                F.min(minute_of(TIME)).alias("first_minute"),
+                F.bool_and("is_closed").alias("is_over"),
+            )
+        )
+        (now_ms,) = flushes.select(F.max("flush_ms")).first()
+        is_over = F.col("is_over") | (F.lit(now_ms) - F.col("flush_ms") > self.gap_ms)
+        batch.keep(self.buffers, look_up(bursts, flushes.where(~is_over), FLUSH, "semi"))
+        flushed = look_up(bursts, flushes.where(is_over), FLUSH)
+        kept = flushed.where(minute_of(TIME) == F.col("first_minute"))
+        return clean_minutes(kept, clock="flush_ms", keys=FLUSH)
+
+    def _signal_silences(self, query: StreamingQuery) -> None:
+        """Signal once each time that the stream has caught up and then stays without readings."""
+        signalled = None
+        # Whoever awaits the query learns of its failure.
+        with suppress(StreamingQueryException):
+            while query.isActive:
+                query.processAllAvailable()
+                seen = self._batches_with_readings
+                query.awaitTermination(max(self.gap_ms, 1) / 1000)
+                query.processAllAvailable()
+                if query.isActive and signalled != seen == self._batches_with_readings:
+                    self.signal(SILENCE)
+                    signalled = seen
 
 
 def coordinator_flush_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned minute for each burst of a sensor, ended by a second of silence."""
-    job = CoordinatorFlush(spark, StreamConfig(table_path(data_dir, "readings"))).run().finish()
+    job = CoordinatorFlush(spark, StreamConfig(table_path(data_dir, "readings"))).finish()
     flush_ms = F.col("cleaned_ms").alias("flush_ms")
     return job.actuals.read().select(*SENSOR, flush_ms, TIME, VALUE, "message_delay")

@@ -8,13 +8,17 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.filesystem import FileSystem
 from wattloom.operators.filters import of_devices
-from wattloom.session import cached, new_folder, side_by_side, staged
+from wattloom.session import cached, new_folder, one_row, side_by_side, staged
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import stream_topic
+from wattloom.streaming.state import State
+
+END_OF_INPUT = "end_of_input"
 
 
 @dataclass(frozen=True)
@@ -38,14 +42,15 @@ class StreamConfig:
 class MicroBatch:
     """The new rows of one trigger, and the writes that a job wants done for them.
 
-    Every write carries the batch's tag, and state is read as it was before that tag. So a batch
+    Every write carries the batch's tag, and state is read as it was before the batch. So a batch
     that is run again after a failure computes the same rows and adds only the writes that are
     missing, whichever those are.
     """
 
-    def __init__(self, rows: DataFrame, tag: str, resources: ExitStack):
-        self.rows = rows
-        self.tag = tag
+    def __init__(self, rows: DataFrame, query_id: str, number: int, resources: ExitStack):
+        self.rows, self.number = rows, number
+        # The query's id lasts as long as its checkpoint, which is as long as batch ids are unique.
+        self.tag = f"{query_id}.{number}"
         self.writes: list[Callable[[], None]] = []
         self._resources = resources
 
@@ -57,9 +62,19 @@ class MicroBatch:
         """Write rows out until the batch is done, which keeps the plans built on them short."""
         return self._resources.enter_context(staged(rows))
 
-    def state(self, table: Table) -> DataFrame:
-        """What the batch before this one left in a table."""
-        return table.read(before=self.tag)
+    def keys_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Distinct keys whose size Spark knows, so that few of them cause no shuffle in a join."""
+        return self.stage(rows.select(*keys).distinct())
+
+    def state(self, state: State, of: DataFrame | None = None) -> DataFrame:
+        """What earlier batches left, for all keys or for those that occur in some rows."""
+        if of is None or self.number == 0:
+            return state.read(self.number)
+        return state.read(self.number, self.keys_of(of, state.keys))
+
+    def keep(self, state: State, rows: DataFrame) -> None:
+        """Queue the new rows of the keys that have changed. Every batch does so for every state."""
+        self.writes.append(partial(state.write, rows, self.number))
 
     def write(self, operation: Callable[..., None], *arguments) -> None:
         """Queue a table operation such as ``table.append``; a batch's writes run side by side."""
@@ -100,25 +115,64 @@ class StreamJob(ABC):
         self._start(availableNow=True).awaitTermination()
         return self
 
+    def finish(self) -> Self:
+        """Process all that the source holds now as the end of the input, holding nothing back."""
+        return self.run()
+
     def topic(self, schema: str, name_column: str = "device") -> DataFrame:
         """The configured source, limited to the configured devices."""
         rows = stream_topic(self.spark, self.config.source, schema, self.config.files_per_batch)
         return of_devices(rows, self.config.devices, name_column)
 
     def own_table(self, name: str, schema: str) -> Table:
-        """A table in the work folder, for state or for a report."""
+        """A table in the work folder, for a report."""
         return Table(self.spark, f"{self.work}/{name}", schema)
 
+    def own_state(self, name: str, schema: str, keys: Sequence[str] = ()) -> State:
+        return State(self.spark, f"{self.work}/state/{name}", schema, keys)
+
+    def _stream(self) -> DataFrame:
+        return self.source()
+
     def _start(self, **trigger) -> StreamingQuery:
         if not FileSystem(self.spark, self.checkpoint).names(f"{self.checkpoint}/offsets"):
             self.on_fresh_start()
-        writer = self.source().writeStream.foreachBatch(self._run_batch)
+        writer = self._stream().writeStream.foreachBatch(self._run_batch)
         return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # The query's id lasts as long as its checkpoint, which is as long as batch ids are unique.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with ExitStack() as resources:
-            batch = MicroBatch(rows, f"{query_id}.{batch_id}", resources)
+            batch = MicroBatch(rows, query_id, batch_id, resources)
             self.process(batch)
             side_by_side(self.spark, *batch.writes)
+
+
+class SignalledJob(StreamJob):
+    """A job that holds rows back until it is told something that no row says, such as their end.
+
+    Signals go through a small topic of their own, which the stream reads beside its source. They
+    thus start a micro-batch, and one that is run again sees the same signals.
+    """
+
+    def signal(self, name: str) -> None:
+        self.own_table("signals", "signal string").append(one_row(self.spark, signal=F.lit(name)))
+
+    def finish(self) -> Self:
+        # The signal must not overtake rows. Without a limit, one batch takes it and all of them.
+        if self.config.files_per_batch:
+            self.run()
+        self.signal(END_OF_INPUT)
+        return self.run()
+
+    def take_signals(self, batch: MicroBatch) -> set[str | None]:
+        """Take the signals out of a batch's rows. None stands for the rows that remain, if any."""
+        rows = batch.cache(batch.rows)
+        batch.rows = rows.where(F.col("signal").isNull()).drop("signal")
+        return {name for (name,) in rows.select("signal").distinct().collect()}
+
+    def _stream(self) -> DataFrame:
+        path = f"{self.work}/signals"
+        FileSystem(self.spark, path).make_folder(path)
+        signals = stream_topic(self.spark, path, "signal string")
+        return self.source().unionByName(signals, allowMissingColumns=True)

@@ -15,6 +15,7 @@ from wattloom.operators.decoding import (
 )
 from wattloom.operators.filters import placed
 from wattloom.operators.forecasting import forecast_rows, without_model
+from wattloom.operators.joins import look_up
 from wattloom.operators.model_kinds import MODEL_KINDS, ModelKind
 from wattloom.operators.model_lookup import LIVE_BUCKET, usable_models, with_model_in_force
 from wattloom.operators.windows import OPEN, RELEASED, arrival_bounds, with_window_status
@@ -45,17 +46,17 @@ class OpenWindows:
     """
 
     def __init__(self, job: StreamJob, allowed_seconds: int = 0):
-        self.table = job.own_table("open_windows", READINGS)
+        self.waiting = job.own_state("open_windows", READINGS, ["device"])
         self.allowed_seconds = allowed_seconds
 
     def release(self, batch: MicroBatch, readings: DataFrame) -> DataFrame:
         """Take in a batch's placed readings; return those of all minutes that are now closed."""
-        waiting = batch.state(self.table)
+        waiting = batch.state(self.waiting, readings)
         # The waiting readings come first, even before a redelivered copy with its old position.
         rows = readings.select(*waiting.columns, F.col("arrival_seq").alias("_position"))
         rows = rows.unionByName(waiting.withColumn("_position", F.lit(BEFORE_ALL_POSITIONS)))
         marked = with_window_status(rows, "_position", self.allowed_seconds, batch.cache)
-        batch.write(self.table.replace, marked.where(F.col("status") == OPEN))
+        batch.keep(self.waiting, marked.where(F.col("status") == OPEN))
         return marked.where(F.col("status") == RELEASED).drop("_position", "status")
 
 
@@ -130,8 +131,8 @@ class ReadingRelease(StreamJob):
 class MinuteForecast(StreamJob):
     """Stores each closed minute and forecasts the next one with the model then in force.
 
-    The sink gets the tables ``actuals`` and ``forecasts``. The model store is read anew for each
-    micro-batch, and minutes that find no model in it are listed in ``no_model``.
+    The sink gets the tables ``actuals`` and ``forecasts``. Each micro-batch looks its own sensors
+    up in the model store anew, and minutes that find no model there are listed in ``no_model``.
     """
 
     def __init__(
@@ -156,7 +157,8 @@ class MinuteForecast(StreamJob):
         released = self.windows.release(batch, batch.rows)
         minutes = batch.stage(clean_minutes(released, clock="closed_ms"))
         store = read_table(self.spark, self.models_path, self.kind.schema)
-        models = usable_models(store, self.bucket, kind=self.kind)
+        uploads = look_up(store, batch.keys_of(minutes, SENSOR), SENSOR, "semi")
+        models = batch.cache(usable_models(uploads, self.bucket, kind=self.kind))
         inputs = batch.cache(forecast_inputs(minutes, models, self.kind))
         batch.write(self.actuals.append, to_actuals(minutes))
         batch.write(self.forecasts.append, forecast_rows(inputs, self.kind))

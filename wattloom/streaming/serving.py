@@ -1,6 +1,9 @@
 """Tables that are revised as readings arrive. No reading is too late for them."""
 
+from abc import abstractmethod
+from collections.abc import Sequence
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +12,14 @@ from wattloom.functions.columns import floor_to
 from wattloom.functions.times import HOUR
 from wattloom.operators.cleaning import last_per_second
 from wattloom.operators.filters import measured, placed
+from wattloom.operators.joins import look_up
 from wattloom.operators.series import latest_rows
 from wattloom.schemas import READINGS, SENSOR, TIME, VALUE
-from wattloom.sinks.partitioned import DeviceTable, PeriodTable
+from wattloom.sinks.stores import by_period, device_table
+from wattloom.sinks.table import Table
 from wattloom.sources.tables import table_path
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
+from wattloom.streaming.state import BATCH, BatchFolders, batches_per_fold
 
 LATEST_SECONDS = """
     device string, sensor_id bigint, recency int, sensor_timestamp bigint, arrival_seq bigint,
@@ -23,39 +29,88 @@ WINDOW_MEANS = """
     device string, sensor_id bigint, window_start bigint, first_timestamp bigint,
     n_readings bigint, mean_value double, value_sum double, first_seq bigint
 """
+WINDOW = (*SENSOR, "window_start")
 
 
-class LatestSeconds(StreamJob):
+class ServingJob(StreamJob):
+    """A job whose sink holds one current row for each key.
+
+    A batch writes only its own revisions. They are merged into the sink every
+    ``spark.wattloom.batchesPerFold`` batches and at the end of a run; :meth:`current` adds those
+    that have come since.
+    """
+
+    schema: str
+    table: Table
+
+    def __init__(self, spark: SparkSession, config: StreamConfig):
+        super().__init__(spark, config)
+        self.revisions = BatchFolders(spark, f"{self.work}/revisions", self.schema)
+
+    @abstractmethod
+    def revise(self, batch: MicroBatch) -> DataFrame:
+        """The rows that a batch offers in place of stored ones."""
+
+    @abstractmethod
+    def choose(self, offered: DataFrame) -> DataFrame:
+        """The current rows among stored and revised ones, of which some may be there twice."""
+
+    def process(self, batch: MicroBatch) -> None:
+        unmerged = self.revisions.since_mark(batch.number)
+        if is_due := len(unmerged) >= batches_per_fold(self.spark):
+            self._merge(unmerged)
+        batch.writes.append(partial(self.revisions.write, self.revise(batch), batch.number, is_due))
+
+    def run(self) -> Self:
+        super().run()
+        self._merge(self.revisions.since_mark())
+        return self
+
+    def current(self) -> DataFrame:
+        return self.choose(self.table.read().union(self._revised(self.revisions.since_mark())))
+
+    def _revised(self, batches: Sequence[int]) -> DataFrame:
+        return self.revisions.read(batches).drop(BATCH)
+
+    def _merge(self, batches: Sequence[int]) -> None:
+        self.table.merge(self._revised(batches), lambda stored, new: self.choose(stored.union(new)))
+
+
+class LatestSeconds(ServingJob):
     """Keeps each sensor's latest seconds, so that a dashboard need not scan the history."""
 
+    schema = LATEST_SECONDS
+
     def __init__(self, spark: SparkSession, config: StreamConfig, count: int = 10):
         super().__init__(spark, config)
         self.count = count
-        self.serving = DeviceTable(spark, self.sink_path, LATEST_SECONDS)
+        self.table = device_table(spark, self.sink_path, LATEST_SECONDS)
 
     def source(self) -> DataFrame:
         return placed(self.topic(READINGS)).select(*SENSOR, TIME, "arrival_seq", VALUE)
 
-    def process(self, batch: MicroBatch) -> None:
-        batch.write(self.serving.merge, batch.rows, partial(self._latest, batch.rows))
+    def revise(self, batch: MicroBatch) -> DataFrame:
+        return self.choose(batch.rows)
 
-    def _latest(self, readings: DataFrame, stored: DataFrame) -> DataFrame:
-        candidates = readings.unionByName(stored.drop("recency"))
-        seconds = last_per_second(candidates, "arrival_seq", [VALUE])
-        return latest_rows(seconds, self.count, "arrival_seq")
+    def choose(self, offered: DataFrame) -> DataFrame:
+        seconds = last_per_second(offered, "arrival_seq", [VALUE])
+        return latest_rows(seconds, self.count, "arrival_seq").select(*self.table.schema.names)
 
 
-class WindowMeans(StreamJob):
+class WindowMeans(ServingJob):
     """Keeps one current row for each short event-time window of each sensor.
 
     Any window may be revised at any time, so streaming state could never let one go. Instead the
-    sink holds sums that merge, and a batch rewrites only the hours that its readings fall in.
+    sink, in folders by hour, holds the sums to which a batch adds its own.
     """
 
+    schema = WINDOW_MEANS
+
     def __init__(self, spark: SparkSession, config: StreamConfig, window_seconds: int = 5):
         super().__init__(spark, config)
         self.window_seconds = window_seconds
-        self.means = PeriodTable(spark, self.sink_path, WINDOW_MEANS, "window_start", HOUR)
+        hours = by_period(F.col("window_start"), HOUR)
+        self.table = Table(spark, self.sink_path, WINDOW_MEANS, WINDOW, hours)
 
     def source(self) -> DataFrame:
         return measured(self.topic(READINGS)).select(
@@ -67,30 +122,34 @@ class WindowMeans(StreamJob):
             F.col("arrival_seq").alias("first_seq"),
         )
 
-    def process(self, batch: MicroBatch) -> None:
-        batch.write(self.means.merge, batch.rows, partial(self._add_up, batch.rows))
-
-    @staticmethod
-    def _add_up(readings: DataFrame, stored: DataFrame) -> DataFrame:
-        return (
-            readings.unionByName(stored.drop("mean_value"))
-            .groupBy(*SENSOR, "window_start")
-            .agg(
-                F.min_by("first_timestamp", "first_seq").alias("first_timestamp"),
-                F.sum("n_readings").alias("n_readings"),
-                F.sum("value_sum").alias("value_sum"),
-                F.min("first_seq").alias("first_seq"),
-            )
-            .withColumn("mean_value", F.col("value_sum") / F.col("n_readings"))
+    def revise(self, batch: MicroBatch) -> DataFrame:
+        parts = batch.rows
+        if batch.number:
+            windows = batch.keys_of(batch.rows, WINDOW)
+            unmerged = self._revised(self.revisions.since_mark(batch.number))
+            stored = self.table.read_around(windows)
+            known = look_up(stored.union(unmerged), windows, WINDOW, "semi")
+            parts = parts.unionByName(self.choose(known).drop("mean_value"))
+        sums = parts.groupBy(*WINDOW).agg(
+            F.min_by("first_timestamp", "first_seq").alias("first_timestamp"),
+            F.sum("n_readings").alias("n_readings"),
+            F.sum("value_sum").alias("value_sum"),
+            F.min("first_seq").alias("first_seq"),
         )
+        return sums.withColumn("mean_value", F.col("value_sum") / F.col("n_readings"))
+
+    def choose(self, offered: DataFrame) -> DataFrame:
+        figures = [name for name in offered.columns if name not in WINDOW]
+        fullest = (F.max_by(name, "n_readings").alias(name) for name in figures)
+        return offered.groupBy(*WINDOW).agg(*fullest)
 
 
 def dashboard_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of each sensor's ten latest seconds."""
-    return LatestSeconds(spark, StreamConfig(table_path(data_dir, "readings"))).run().serving.read()
+    return LatestSeconds(spark, StreamConfig(table_path(data_dir, "readings"))).run().table.read()
 
 
 def five_second_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's five-second means, revised by whatever came late."""
     job = WindowMeans(spark, StreamConfig(table_path(data_dir, "readings"))).run()
-    return job.means.read().drop("value_sum", "first_seq")
+    return job.table.read().drop("value_sum", "first_seq")

@@ -1,5 +1,6 @@
 """Stateless jobs: a function turns each message of one topic into a record of another."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ from wattloom.schemas import (
     USER_MESSAGES,
     VALUE,
 )
-from wattloom.sinks.database import Database, DatabaseTable
+from wattloom.sinks.database import SETTINGS_PREFIX, Database, DatabaseTable
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import table_path
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
@@ -185,6 +186,14 @@ def _output_of(spark: SparkSession, data_dir: str, table: str, function: str) ->
     return FunctionJob(spark, config, function).run().output.read()
 
 
+def _loaded_table(spark: SparkSession, data_dir: str, table: str, function: str) -> DataFrame:
+    """Load a new table of the database that the session names, or else a Parquet table."""
+    has_database = spark.conf.get(f"{SETTINGS_PREFIX}url", None)
+    name = f"{function}_{uuid.uuid4().hex[:12]}" if has_database else None
+    config = StreamConfig(table_path(data_dir, table))
+    return FunctionJob(spark, config, function, database_table=name).run().output.read()
+
+
 def topic_bridge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message, unchanged, on its device's durable topic."""
     forwarded = _output_of(spark, data_dir, "sensor_messages", "bridge")
@@ -229,9 +238,9 @@ def user_overwrite_function_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 def user_table_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable JSON user messages, loaded into a table."""
-    return _output_of(spark, data_dir, "user_messages", "user_table")
+    return _loaded_table(spark, data_dir, "user_messages", "user_table")
 
 
 def sensor_table_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings, loaded into a table whose three fields allow no nulls."""
-    return _output_of(spark, data_dir, "readings", "sensor_table")
+    return _loaded_table(spark, data_dir, "readings", "sensor_table")
