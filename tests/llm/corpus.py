@@ -2,7 +2,10 @@
 
 from random import Random
 
-from tests.building import frame
+import pyarrow.parquet as pq
+
+from tests.building import arrow_table, frame
+from wattloom.llm.tables import CORPUS_TABLES
 
 DOCS = "doc_id bigint, text string"
 ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "12 34 !!", "É é İ ß Σ 漢字 😀", "a\u00a0b\x00c\x1cd"]
@@ -33,6 +36,12 @@ def lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def write_corpus(folder, **tables: list[tuple]) -> str:
+    for name, schema in CORPUS_TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def with_clashing_columns(rows):
     return rows.selectExpr("*", *(f"'x' AS `{name}`" for name in [*CLASHING, "a.b"]))
 

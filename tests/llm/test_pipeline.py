@@ -2,20 +2,11 @@
 
 from random import Random
 
-import pyarrow.parquet as pq
-
 import corpus_pipeline
-from tests.building import arrow_table
 from tests.comparing import records_of, rows_of
-from tests.llm.corpus import edited, prose, with_clashing_columns
+from tests.llm.corpus import edited, prose, with_clashing_columns, write_corpus
 from wattloom.llm.frames import saved
-from wattloom.llm.tables import CORPUS_TABLES, load
-
-
-def write_corpus(folder, **tables: list[tuple]) -> str:
-    for name, schema in CORPUS_TABLES.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
-    return str(folder)
+from wattloom.llm.tables import load
 
 
 def test_each_stage_takes_effect(spark, tmp_path):

@@ -55,16 +55,17 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 def matching_positions(left: ColumnOrName, right: ColumnOrName) -> Column:
     """For each hash of ``left`` that ``right`` has too, its position here and its first there."""
-    ours = as_column(left)
 
-    def pairs(theirs: Column) -> Column:
+    def pairs(both: Column) -> Column:
+        ours, theirs = both[0], both[1]
+
         def pair(value: Column, position: Column) -> Column:
             there = F.get(theirs["positions"], F.array_position(theirs["hashes"], value) - 1)
             return F.struct(position.alias("left"), there.alias("right"))
 
         return F.zip_with(ours["hashes"], ours["positions"], pair)
 
-    return F.filter(let(as_column(right), pairs), lambda pair: pair["right"].isNotNull())
+    return F.filter(let(F.array(left, right), pairs), lambda pair: pair["right"].isNotNull())
 
 
 def fingerprint_digest(fingerprint: ColumnOrName) -> Column:
