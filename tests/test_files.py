@@ -4,6 +4,7 @@ from pathlib import Path
 
 from tests.building import MIDNIGHT, actual_rows, frame
 from tests.comparing import assert_same_rows, rows_of
+from wattloom.filesystem import arrow_location
 from wattloom.functions.csv_text import BATCH_CSV, DEVICE_CSV
 from wattloom.operators.decoding import good_lines
 from wattloom.plans.exports import export_actuals
@@ -73,3 +74,18 @@ def test_text_archive_splits_a_large_device_but_never_a_text(spark, tmp_path):
     assert all(file.name.startswith("raw-") and file.name.endswith(".gz") for file in files)
     assert all(file.read_text("utf-8").replace("<é\n>", "") == "" for file in files)
     assert_same_rows(archive.measure(), [("hub", 100, 500, 400), ("b", 1, 0, 0)])
+
+
+def test_tasks_reach_an_object_store_as_the_session_does():
+    # The keys and addresses are made up.
+    settings = {
+        "fs.s3a.access.key": "user",
+        "fs.s3a.secret.key": "word",
+        "fs.s3a.endpoint.region": "eu-west-1",
+        "fs.s3a.endpoint": "all.example",
+        "fs.s3a.bucket.meters.endpoint": "own.example",
+    }
+    files, path = arrow_location("s3a://meters/raw%20text", settings.get)
+    (options,) = files.__reduce__()[1]
+    assert path == "meters/raw text"
+    assert (options["access_key"], options["endpoint_override"]) == ("user", "own.example")

@@ -1,20 +1,49 @@
 """Folder operations on whichever Hadoop file system a path belongs to."""
 
+from collections.abc import Callable
+from urllib.parse import unquote, urlsplit
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _HIDDEN = ("_", ".")
+# PyArrow's names for Hadoop's S3 settings.
+_S3_OPTIONS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+
+
+def arrow_location(uri: str, setting: Callable[[str], str | None]) -> tuple[fs.FileSystem, str]:
+    """A place as PyArrow reaches it; in S3, with the keys and endpoint that Hadoop is given."""
+    scheme, bucket, path, *_ = urlsplit(uri)
+    if scheme != "s3a":
+        return fs.FileSystem.from_uri(uri)
+    options = {
+        option: setting(f"fs.s3a.bucket.{bucket}.{name}") or setting(f"fs.s3a.{name}")
+        for option, name in _S3_OPTIONS.items()
+    }
+    return fs.S3FileSystem(**options), bucket + unquote(path)
 
 
 class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         self._scala, self._hadoop = spark._jvm.scala, spark._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
-        self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._system = self._path(path).getFileSystem(self._settings)
 
     def uri(self, path: str) -> str:
         """The path with its scheme, so that it means the same place on every machine."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def for_tasks(self, path: str) -> tuple[fs.FileSystem, str]:
+        """A file system that Python code in a task can use, and the path in it."""
+        return arrow_location(self.uri(path), self._settings.get)
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -1,7 +1,6 @@
 """Writes text to files whose names the caller chooses, which Spark's own writers do not allow."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -24,11 +23,9 @@ def write_named_files(texts: DataFrame, folder: str) -> DataFrame:
     its name only once it is complete, so a task that is lost and run again leaves it there once.
     One task writes each file: the caller keeps their size bounded.
     """
-    # The tasks write through Arrow's file systems, which know Hadoop's "s3a" as "s3".
-    root = re.sub(r"^s3a:", "s3:", FileSystem(texts.sparkSession, folder).uri(folder))
+    files, base = FileSystem(texts.sparkSession, folder).for_tasks(folder)
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = ArrowFileSystem.from_uri(root)
         receipts = []
         for name, runs in groupby(_runs(batches), key=lambda run: run[0]):
             count = _write_file(files, f"{base}/{name}", (run for _, run in runs))
