@@ -8,12 +8,12 @@ than ``k`` gives none. Fingerprinting is a map without a shuffle.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import ColumnOrName, as_column
 from wattloom.llm import arrays
-from wattloom.llm.frames import let
 
 GRAM_CHARS = 12
 WINDOW = 21
@@ -56,16 +56,12 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
 def matching_positions(left: ColumnOrName, right: ColumnOrName) -> Column:
     """For each hash of ``left`` that ``right`` has too, its position here and its first there."""
 
-    def pairs(both: Column) -> Column:
-        ours, theirs = both[0], both[1]
+    @F.arrow_udf("array<struct<left: int, right: int>>")
+    def matches(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        found = list(map(_matches, lefts, rights))
+        return arrays.to_lists(pa.concat_arrays(found), arrays.bounds_of(list(map(len, found))))
 
-        def pair(value: Column, position: Column) -> Column:
-            there = F.get(theirs["positions"], F.array_position(theirs["hashes"], value) - 1)
-            return F.struct(position.alias("left"), there.alias("right"))
-
-        return F.zip_with(ours["hashes"], ours["positions"], pair)
-
-    return F.filter(let(F.array(left, right), pairs), lambda pair: pair["right"].isNotNull())
+    return matches(left, right)
 
 
 def fingerprint_digest(fingerprint: ColumnOrName) -> Column:
@@ -73,6 +69,12 @@ def fingerprint_digest(fingerprint: ColumnOrName) -> Column:
     return F.sha2(F.to_json(fingerprint), 256)
 
 
+def _matches(ours: pa.StructScalar, theirs: pa.StructScalar) -> pa.StructArray:
+    places = pc.index_in(ours["hashes"].values, theirs["hashes"].values)
+    positions = [ours["positions"].values, theirs["positions"].values.take(places)]
+    return pa.StructArray.from_arrays(positions, ["left", "right"]).filter(places.is_valid())
+
+
 def _winnow(texts: pa.Array, k: int, window: int) -> pa.StructArray:
     grams, bounds = arrays.ngram_hashes(*arrays.pad_rows(*arrays.code_points(texts), k), k)
     # The padding is greater than any hash, so it is never chosen.
