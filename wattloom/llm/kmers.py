@@ -20,6 +20,8 @@ from wattloom.session import task_count
 # The amounts of text whose k-mers are in a task's memory at once.
 BATCH_BYTES = 8 << 20
 BUCKET_BYTES = 4 << 20
+# Stretches are cut at multiples of this, so that a very long text makes no very large rows.
+STRETCH_KMERS = 8192
 
 # An entry is 40 bits of a hash and the k-mer's place, counted from its list's ``base``.
 _PLACE_BITS = 24
@@ -138,7 +140,10 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, by_list = arrays.from_lists(lists["entries"])
         marks[places + np.repeat(lists["base"].to_numpy(), np.diff(by_list))] = True
 
-        starts, ends, owned = arrays.true_runs(marks, bounds)
+        n_parts = np.diff(bounds) // STRETCH_KMERS + 1
+        cuts = np.repeat(bounds[:-1], n_parts) + STRETCH_KMERS * arrays.ranges(0, n_parts)
+        starts, ends, _ = arrays.true_runs(marks, cuts)
+        owned = np.searchsorted(starts, bounds)
         limits = np.column_stack([starts, ends]) - np.repeat(bounds[:-1], np.diff(owned))[:, None]
         stretches = arrays.to_lists(limits.ravel().astype(np.int32), 2 * owned)
         rows = pa.record_batch({"doc_id": doc_ids, "stretches": stretches})
