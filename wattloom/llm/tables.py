@@ -1,6 +1,7 @@
 """The corpus tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wattloom.sources.tables import table_path
 
@@ -16,7 +17,10 @@ SMALL_FILE_BYTES = 64 << 20
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(CORPUS_TABLES[name]).parquet(table_path(data_dir, name))
+    """A table's declared columns, whichever widths its files have given the numbers."""
+    declared = StructType.fromDDL(CORPUS_TABLES[name])
+    stored = spark.read.parquet(table_path(data_dir, name))
+    return stored.select(*(stored[field.name].cast(field.dataType) for field in declared))
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
