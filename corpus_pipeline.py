@@ -6,17 +6,20 @@ No documents give no rows. From the second stage on, rows without a ``doc_id`` a
 rows that share one, the one with the greatest text stays.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm.decontamination import drop_contaminated
 from wattloom.llm.frames import saved
 from wattloom.llm.near_dedup import drop_near_duplicates
-from wattloom.llm.packing import pack_pieces
+from wattloom.llm.packing import assemble_sequences, pack_pieces
 from wattloom.llm.quality import filter_quality, train_quality_model
 from wattloom.llm.queries import SEQUENCE_TOKENS, document_pieces
 from wattloom.llm.substring_dedup import remove_repeated_passages
 from wattloom.llm.tables import load, load_documents
+from wattloom.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,3 +84,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
