@@ -31,6 +31,14 @@ def one_row_per_id(rows: DataFrame, key: str, *preferring: str) -> DataFrame:
     return first_rows(rows, [key], [F.desc(name) for name in preferring], 1, rank).drop(rank)
 
 
+def beside_texts(per_document: DataFrame) -> DataFrame:
+    """Prepare a narrow table that grows with the corpus for a join with the texts.
+
+    It is never broadcast, and each task hashes its share, so that the texts need not be sorted.
+    """
+    return per_document.hint("shuffle_hash")
+
+
 def unused_name() -> str:
     """A name for a helper column beside a caller's columns."""
     return f"_{uuid.uuid4().hex[:12]}"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
 from wattloom.llm.components import connected_components
-from wattloom.llm.frames import one_row_per_id, saved
+from wattloom.llm.frames import beside_texts, one_row_per_id, saved
 from wattloom.llm.minhash import MinHash, merge_similar, set_digest
 from wattloom.operators.joins import look_up
 from wattloom.session import task_count
@@ -53,7 +53,7 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash()) -> DataF
     distinct_sets = by_set.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     buckets = distinct_sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     members = saved(_neighbourhoods(buckets))
-    candidates = docs.join(members.select("doc_id").distinct(), "doc_id", "semi")
+    candidates = docs.join(beside_texts(members.select("doc_id").distinct()), "doc_id", "semi")
     sets = saved(candidates.mapInArrow(partial(_sets, scheme), _SETS))
     components = _components(members, sets, scheme)
 
@@ -72,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
     """Keep, unchanged, the document with the smallest id of each ``near_duplicate_groups``."""
     docs = one_row_per_id(docs, "doc_id", "text")
     copies = saved(near_duplicate_groups(docs, scheme).where(~F.col("kept")).select("doc_id"))
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
+    return docs.join(beside_texts(copies), docs["doc_id"] == copies["doc_id"], "anti")
 
 
 def _components(members: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
