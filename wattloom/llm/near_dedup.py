@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ from wattloom.session import task_count
 # A block holds about this many documents, or fewer if they have more shingles than given here.
 BLOCK_DOCUMENTS = 1024
 SHINGLES_PER_DOCUMENT = 512
+# At most this many of the most common shingles are sent to every task; the others are joined.
+HOT_SHINGLES = 100_000
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, set_digest binary, bands array<bigint>"
 _SETS = "doc_id bigint, signature array<smallint>, shingles array<bigint>"
@@ -116,23 +119,50 @@ def _prefixes(labelled_sets: DataFrame, scheme: MinHash) -> DataFrame:
     shingle is left out if these are too few, even for the smallest set that has it.
     """
     size, (numerator, denominator) = F.col("n_shingles"), scheme.ratio
-    shingles = labelled_sets.select("doc_id", size, "label", F.explode("shingles").alias("bucket"))
-    stats = shingles.groupBy("bucket").agg(
+    each_shingle = F.explode_outer("shingles").alias("bucket")
+    stats = labelled_sets.select(size, "label", each_shingle).groupBy("bucket").agg(
         F.count("*").alias("frequency"),
         F.min(size).alias("smallest"),
         (F.min("label") < F.max("label")).alias("mixed"),
     )
-    common_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket")
+    stats, common_first = saved(stats.where("mixed")), [F.desc("frequency"), "bucket"]
+    hot = stats.where(F.col("frequency") > BLOCK_DOCUMENTS).sort(*common_first).take(HOT_SHINGLES)
+    trimmed = labelled_sets.withColumn("shingles", _trimmed([row.bucket for row in hot], scheme))
+    trimmed = trimmed.withColumn("n_trimmed", size - F.size("shingles"))
+    shingles = trimmed.select("doc_id", size, "label", "n_trimmed", each_shingle)
+
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(*common_first))
     shared = F.col("most_shared")
     least_union = size + F.greatest("smallest", shared) - shared
     return (
-        look_up(shingles, stats.where("mixed"), ["bucket"])
-        .withColumn("most_shared", F.row_number().over(common_first).cast("long"))
+        look_up(shingles, stats, ["bucket"])
+        .withColumn("most_shared", F.col("n_trimmed") + rank)
         .where(denominator * shared >= numerator * least_union)
-        .select(*shingles.columns)
+        .select("doc_id", size, "label", "bucket")
     )
 
 
+def _trimmed(hot: list[int], scheme: MinHash) -> Column:
+    """The ``shingles`` without those of the most common ones that cannot be in their prefix.
+
+    What a crowd has in common is most of its shingles, so this keeps the hot keys out of the join.
+    """
+    numerator, denominator = scheme.ratio
+
+    @F.arrow_udf("array<bigint>")
+    def trim(sets: pa.Array) -> pa.Array:
+        shingles, bounds = arrays.from_lists(sets)
+        ranks = pc.index_in(shingles, pa.array(hot, pa.int64())).fill_null(len(hot)).to_numpy()
+        kept = []
+        for own in map(slice, bounds, bounds[1:]):
+            n_behind_prefix = (numerator * (own.stop - own.start) - 1) // denominator
+            n_trimmed = min(np.count_nonzero(ranks[own] < len(hot)), n_behind_prefix)
+            kept.append(shingles[own][np.argsort(ranks[own])[n_trimmed:]])
+        return pa.array(kept, pa.list_(pa.int64()))
+
+    return trim("shingles")
+
+
 def _seat_across_blocks(members: DataFrame) -> DataFrame:
     """Tiles of two blocks each, in which all members of a neighbourhood with different labels meet.
 
