@@ -189,7 +189,7 @@ class SeriesOrder:
 
 
 def _plain(rows: DataFrame, name: str) -> Column:
-    """A column in a form that passes through the driver unchanged."""
+    """A column in a form that can be collected and used as a literal unchanged."""
     return F.unix_micros(name) if rows.schema[name].dataType == TimestampType() else F.col(name)
 
 
