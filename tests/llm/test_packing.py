@@ -19,7 +19,8 @@ def test_sequences_hold_every_documents_ids(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "RUN_BYTES", 500)
     monkeypatch.setattr(tokenizing, "LEXICON_BYTES", 9000)
     random, tokenizer = Random(1), load_tokenizer(name)
-    texts = [*ODD_TEXTS, "it 's e \u0301 ΟΣ Σ x<|endoftext|>y", "a " * 63, "a " * 64, "a " * 127]
+    texts = [*ODD_TEXTS, "it 's e \u0301 ΟΣ Σ x<|endoftext|>y", "so, it's. a.b, c!, . ,d;"]
+    texts += ["a " * 63, "a " * 64, "a " * 127]
     texts = with_ids(random, texts + [prose(random, size) for size in [*range(40), 5000]])
     pieces = tokenize_pieces(awkward_documents(spark, texts), tokenizer, 1, 64)
     packed = pack_pieces(pieces, 64, shard_pieces=100)

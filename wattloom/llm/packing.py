@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import collect_in_order
-from wattloom.llm.frames import saved
+from wattloom.llm.frames import beside_texts, saved
 
 SHARD_PIECES = 50_000
 
@@ -51,7 +51,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     zero = F.lit(0).cast("long")
     schema = lengths.select(*_KEY, zero.alias("sequence_id"), zero.alias("offset")).schema
     sharded = lengths.withColumn("shard", F.pmod(F.xxhash64(*_KEY), F.lit(n_shards)))
-    return pieces.join(sharded.groupBy("shard").applyInArrow(pack_shard, schema), _KEY)
+    places = sharded.groupBy("shard").applyInArrow(pack_shard, schema)
+    return pieces.join(beside_texts(places), _KEY)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

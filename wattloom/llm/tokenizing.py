@@ -85,13 +85,33 @@ def _encode_by_word(lexicon: dict, tokenizer: Tokenizer, texts: pa.Array) -> pa.
     """Run the tokenizer only on words that are not in the lexicon yet, which few are."""
     if not lexicon or lexicon["words"].nbytes + lexicon["ids"].nbytes > LEXICON_BYTES:
         lexicon.update(words=texts[:0], ids=_encode(tokenizer, texts[:0]))
-    words, n_known = pc.ascii_split_whitespace(texts), len(lexicon["words"])
+    (words, bounds), n_known = _split(texts, _separate_marks(tokenizer)), len(lexicon["words"])
     # Codes go by first appearance, so the known words keep theirs and new ones follow.
-    coded = pa.concat_arrays([lexicon["words"], words.flatten()]).dictionary_encode()
+    coded = pa.concat_arrays([lexicon["words"], words]).dictionary_encode()
     new_ids = _encode(tokenizer, coded.dictionary[n_known:])
     lexicon.update(words=coded.dictionary, ids=pa.concat_arrays([lexicon["ids"], new_ids]))
     flat, by_word = arrays.from_lists(lexicon["ids"].take(coded.indices[n_known:]))
-    return arrays.to_lists(flat, by_word[words.offsets.to_numpy()])
+    return arrays.to_lists(flat, by_word[bounds])
+
+
+def _separate_marks(tokenizer: Tokenizer) -> list[int]:
+    """The punctuation marks that the tokenizer cuts off a letter before it looks anything up."""
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    marks = set(".,:;!?").difference(added) if tokenizer.pre_tokenizer else ()
+    return [ord(m) for m in marks if len(tokenizer.pre_tokenizer.pre_tokenize_str(f"a{m}")) == 2]
+
+
+def _split(texts: pa.Array, marks: list[int]) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words, ragged. A mark that closes one is cut off, so fewer words are distinct."""
+    words = pc.ascii_split_whitespace(texts)
+    data, offsets = arrays.text_bytes(words.flatten())
+    long = np.flatnonzero(np.diff(offsets) > 1) + 1
+    letter, last = data[offsets[long] - 2], data[offsets[long] - 1]
+    cut = long[(letter >= ord("a")) & (letter <= ord("z")) & np.isin(last, marks)]
+    offsets = np.insert(offsets, cut, offsets[cut] - 1).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    bounds = words.offsets.to_numpy()
+    return parts, bounds + np.searchsorted(cut, bounds, "right")
 
 
 def _pieces(doc_ids: np.ndarray, ids: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
