@@ -10,12 +10,16 @@ from wattloom.operators.ordering import first_rows
 from wattloom.session import materialize, overridden
 
 _DRAWS = 1 << 53
+_WHILE_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and Python both hold on to as much memory as their largest batch has needed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def saved(rows: DataFrame) -> DataFrame:
     """Write rows to the shared checkpoint folder, free the shuffles behind them, read them back."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with overridden(rows.sparkSession, cleanup):
+    with overridden(rows.sparkSession, _WHILE_SAVING):
         return materialize(rows)
 
 

@@ -18,7 +18,7 @@ from wattloom.llm.frames import one_row_per_id
 ID_TYPE = np.dtype("<u4")
 # A worker forgets the words that it has met once they take this much memory.
 LEXICON_BYTES = 48 << 20
-RUN_BYTES = 12 << 20
+RUN_BYTES = 3 << 20
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _TEXTS_AT_ONCE = 4096
@@ -43,7 +43,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity
     if capacity < 1:
         raise ValueError("the capacity must be positive")
     # A worker keeps a broadcast value from task to task, and with it the words that it has met.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
     by_word = _ignores_white_space(tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,6 +55,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity
             for run in arrays.text_runs(batch["text"], RUN_BYTES if by_word else arrays.RUN_BYTES):
                 ids = encode(encoder, batch["text"][run].fill_null(""))
                 yield _pieces(batch["doc_id"][run].to_numpy(), ids, end_id, capacity)
+            pa.default_memory_pool().release_unused()
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     return one_row_per_id(docs, "doc_id", "text").mapInArrow(tokenize, _PIECES)
@@ -81,19 +82,29 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
-def _encode_by_word(lexicon: dict, tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    """Run the tokenizer only on words that are not in the lexicon yet, which few are."""
-    if not lexicon or lexicon["words"].nbytes + lexicon["ids"].nbytes > LEXICON_BYTES:
-        lexicon.update(words=texts[:0], ids=_encode(tokenizer, texts[:0]))
-    (words, bounds), n_known = _split(texts, _separate_marks(tokenizer)), len(lexicon["words"])
-    # Codes go by first appearance, so the known words keep theirs and new ones follow.
-    coded = pa.concat_arrays([lexicon["words"], words]).dictionary_encode()
-    new_ids = _encode(tokenizer, coded.dictionary[n_known:])
-    lexicon.update(words=coded.dictionary, ids=pa.concat_arrays([lexicon["ids"], new_ids]))
-    flat, by_word = arrays.from_lists(lexicon["ids"].take(coded.indices[n_known:]))
+def _encode_by_word(lexicon: list, tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    words, bounds = _split(texts, _separate_marks(tokenizer))
+    coded = words.dictionary_encode()
+    ids = _look_up(lexicon, tokenizer, coded.dictionary).take(coded.indices)
+    flat, by_word = arrays.from_lists(ids)
     return arrays.to_lists(flat, by_word[bounds])
 
 
+def _look_up(lexicon: list[pa.Table], tokenizer: Tokenizer, words: pa.Array) -> pa.ChunkedArray:
+    """The ids of distinct words. The tokenizer runs only on those that the lexicon lacks."""
+
+    def entries(new: pa.Array) -> pa.Table:
+        return pa.table({"word": new, "ids": _encode(tokenizer, new)})
+
+    if sum(part.nbytes for part in lexicon) > LEXICON_BYTES:
+        lexicon.clear()
+    known = pa.concat_tables([entries(words[:0]), *lexicon])
+    known = known.filter(pc.is_in(known["word"], words))
+    lexicon.append(entries(words.filter(pc.invert(pc.is_in(words, known["word"])))))
+    needed = pa.concat_tables([known, lexicon[-1]])
+    return needed["ids"].take(pc.index_in(words, needed["word"]))
+
+
 def _separate_marks(tokenizer: Tokenizer) -> list[int]:
     """The punctuation marks that the tokenizer cuts off a letter before it looks anything up."""
     added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
