@@ -7,6 +7,7 @@ import pytest
 from tests.building import frame
 from tests.comparing import records_of, rows_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, awkward_documents, edited, prose, with_ids, words_of
+from tests.test_plans import plan_of
 from wattloom.llm import de_bruijn, kmers
 from wattloom.llm.substring_dedup import remove_repeated_passages
 
@@ -71,6 +72,11 @@ def test_paths_are_cut_only_where_the_graph_branches(spark):
     ]
 
 
+def test_a_filter_on_the_result_does_not_cut_the_texts_twice(spark):
+    result = remove_repeated_passages(frame(spark, DOCS, [(1, "a b")])).where("n_removed = 0")
+    assert plan_of(result).count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(spark, rows):
     result = remove_repeated_passages(frame(spark, DOCS, rows))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.columns import evaluated_once
 from wattloom.operators.ordering import first_rows
 from wattloom.session import materialize, overridden
 
@@ -49,9 +50,12 @@ def unused_name() -> str:
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add the fields of a struct as columns, replacing columns of the same names."""
+    """Add the fields of a struct as columns, replacing columns of the same names.
+
+    The struct is computed once, even if the caller goes on to filter by its fields.
+    """
     name = unused_name()
-    rows = rows.withColumn(name, result)
+    rows = rows.select("*", evaluated_once(result.alias(name)))
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

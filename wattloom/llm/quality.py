@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
-from wattloom.llm.frames import lottery_cutoff, lottery_number
+from wattloom.llm.frames import lottery_cutoff, lottery_number, with_fields
 from wattloom.session import staged
 
 CHARACTER_NGRAMS = (2, 4)
@@ -66,7 +66,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A null or empty text has no n-grams and scores 0.5. Repeated rows stay, with equal scores.
     """
-    return docs.withColumn("score", _scorer(model)("text"))
+    return with_fields(docs, F.struct(_scorer(model)("text").alias("score")))
 
 
 def filter_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
