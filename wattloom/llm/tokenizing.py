@@ -1,6 +1,7 @@
 """Turns documents into pieces of token ids that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -18,10 +19,11 @@ from wattloom.llm.frames import one_row_per_id
 ID_TYPE = np.dtype("<u4")
 # A worker forgets the words that it has met once they take this much memory.
 LEXICON_BYTES = 48 << 20
-RUN_BYTES = 3 << 20
+RUN_BYTES = 4 << 20
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_TEXTS_AT_ONCE = 4096
+_IDS = pa.list_(pa.uint32())
+_TEXTS_AT_ONCE = 512
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -73,7 +75,7 @@ def _ignores_white_space(tokenizer: Tokenizer) -> bool:
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    parts = [pa.array([], pa.list_(pa.uint32()))]
+    parts = [pa.array([], _IDS)]
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         some = texts[first : first + _TEXTS_AT_ONCE].to_pylist()
         ids = [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
@@ -94,7 +96,12 @@ def _look_up(lexicon: list[pa.Table], tokenizer: Tokenizer, words: pa.Array) ->
     """The ids of distinct words. The tokenizer runs only on those that the lexicon lacks."""
 
     def entries(new: pa.Array) -> pa.Table:
-        return pa.table({"word": new, "ids": _encode(tokenizer, new)})
+        is_plain = pc.and_(pc.match_substring_regex(new, r"\A[a-z]+\z"), _takes_plain(tokenizer))
+        plain, others = new.filter(is_plain), new.filter(pc.invert(is_plain))
+        tokens = map(tokenizer.model.tokenize, plain.to_pylist())
+        plain_ids = pa.array(([token.id for token in word] for word in tokens), _IDS)
+        ids = pa.concat_arrays([plain_ids, _encode(tokenizer, others)])
+        return pa.table({"word": pa.concat_arrays([plain, others]), "ids": ids})
 
     if sum(part.nbytes for part in lexicon) > LEXICON_BYTES:
         lexicon.clear()
@@ -105,6 +112,15 @@ def _look_up(lexicon: list[pa.Table], tokenizer: Tokenizer, words: pa.Array) ->
     return needed["ids"].take(pc.index_in(words, needed["word"]))
 
 
+def _takes_plain(tokenizer: Tokenizer) -> bool:
+    """Whether words of a to z reach the model unchanged, so that the steps before it can go."""
+    if any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return False
+    words = [*string.ascii_lowercase, 8 * string.ascii_lowercase]
+    direct = [[token.id for token in tokenizer.model.tokenize(word)] for word in words]
+    return direct == _encode(tokenizer, pa.array(words)).to_pylist()
+
+
 def _separate_marks(tokenizer: Tokenizer) -> list[int]:
     """The punctuation marks that the tokenizer cuts off a letter before it looks anything up."""
     added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
