@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import quotient
-from wattloom.llm.frames import let
-from wattloom.operators.ordering import SeriesOrder, position, running_sum
+from wattloom.llm.frames import beside_texts, let
+from wattloom.operators.ordering import SeriesOrder, position, running_max, running_sum
 
 BEGIN, END, PROMPT, END_PROMPT = "<s>", "</s>", "[INST]", "[/INST]"
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -25,6 +25,7 @@ TOKENS_AROUND_TURN = 6
 # A conversation is gathered in sections of this many turns, and a section begins a new span.
 SECTION_TURNS = 512
 
+_ORDER = ["unnumbered", "number", "role", "opening", "checksum"]
 _ANSWER = f"{BEGIN}{ASSISTANT}\n"
 _CONTROL_AFTER_BRACKET = r"(?=\\*+(?:/?s>|/?INST\]))"
 
@@ -58,30 +59,36 @@ def format_conversations(
     first, if that has the role ``system``.
 
     A null role or text is empty. Rows without a turn come last, and rows with the same turn go by
-    role and text. Repeated rows are all turns. Rows without a ``conv_id`` are left out.
+    role, by how their texts begin, and by a checksum. Repeated rows are all turns. Rows without a
+    ``conv_id`` are left out.
     """
     if not 0 <= history_turns <= SECTION_TURNS:
         raise ValueError(f"history_turns must be from 0 to {SECTION_TURNS}")
-    numbered = _with_prefix_sums(turns, count_tokens)
+    rows = _written(turns, count_tokens)
     index = F.col("turn.index")
     reached = [quotient(index + ahead, SECTION_TURNS) for ahead in (0, history_turns)]
     is_history = index < F.col("section") * SECTION_TURNS
     sections = (
-        numbered.withColumn("section", F.explode(F.array_distinct(F.array(*reached))))
+        _with_prefix_sums(rows)
+        .withColumn("section", F.explode(F.array_distinct(F.array(*reached))))
         .groupBy("conv_id", "section")
         .agg(
             F.sort_array(F.collect_list("turn")).alias("turns"),
             F.count_if(is_history).cast("int").alias("n_history"),
+            F.bool_or("has_system").alias("has_system"),
         )
         .where(F.size("turns") > F.col("n_history"))
     )
-    systems = numbered.where("turn.is_system").select("conv_id", F.col("turn").alias("system"))
+    earliest = F.min(F.struct(*_ORDER, "written", "n_tokens")).alias("system")
+    systems = rows.where(F.col("role") == SYSTEM).groupBy("conv_id").agg(earliest)
 
     spans = _spans(budget, history_turns, history_tokens)
-    windows = sections.join(systems, "conv_id", "left").select(
-        "conv_id", F.inline(F.transform(spans, _window))
+    return (
+        sections.join(beside_texts(systems), "conv_id", "left")
+        .withColumn("system", F.when(F.col("has_system"), F.col("system")))
+        .select("conv_id", F.inline(F.transform(spans, _window)))
+        .withColumn("over_budget", F.col("n_tokens") > budget)
     )
-    return windows.withColumn("over_budget", F.col("n_tokens") > budget)
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -104,31 +111,33 @@ def read_windows(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"turns": turns, "targets": F.transform("loss_mask", target)})
 
 
-def _with_prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each ``turn`` as written, with the tokens and characters of its conversation up to it."""
+def _written(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Each turn in the template, with its tokens and the short columns that order it."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    order = {
-        "unnumbered": F.col("turn").isNull().cast("int"),
-        "number": F.coalesce("turn", F.lit(0)),
-        "role": role,
-        "opening": F.substring(text, 1, 64),
-        "digest": F.md5(text),
-    }
     prompt = F.format_string(f"{BEGIN}%s\n{PROMPT}%s{END_PROMPT}{END}", escape(role), escape(text))
     answer = F.format_string(f"{_ANSWER}%s{END}", escape(text))
-    rows = turns.where(F.col("conv_id").isNotNull()).select(
+    return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        *(column.alias(name) for name, column in order.items()),
+        F.col("turn").isNull().cast("int").alias("unnumbered"),
+        F.coalesce("turn", F.lit(0)).alias("number"),
+        role.alias("role"),
+        F.substring(text, 1, 64).alias("opening"),
+        F.crc32(text).alias("checksum"),
         F.when(role == ASSISTANT, answer).otherwise(prompt).alias("written"),
         (count_tokens(text) + TOKENS_AROUND_TURN).alias("n_tokens"),
     )
-    summed = SeriesOrder(rows, ["conv_id"], list(order)).scan(
-        rows,
-        place=position(),
-        tokens_through=running_sum("n_tokens"),
-        chars_through=running_sum(F.length("written")),
-    )
+
+
+def _with_prefix_sums(rows: DataFrame) -> DataFrame:
+    """Each ``turn`` with the tokens and characters of its conversation up to it."""
+    sums = {
+        "place": position(),
+        "tokens_through": running_sum("n_tokens"),
+        "chars_through": running_sum(F.length("written")),
+    }
     is_system = (F.col("place") == 1) & (F.col("role") == SYSTEM)
+    opening = {"has_system": running_max(is_system)}
+    summed = SeriesOrder(rows, ["conv_id"], _ORDER).scan_in_steps(rows, sums, opening)
     # The system turn is charged to every window, and so not to the span that it begins.
     own_tokens = F.when(is_system, 0).otherwise(F.col("n_tokens"))
     turn = F.struct(
@@ -141,13 +150,13 @@ def _with_prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]
         (F.col("role") == ASSISTANT).alias("is_answer"),
         "written",
     )
-    return summed.select("conv_id", turn.alias("turn"))
+    return summed.select("conv_id", "has_system", turn.alias("turn"))
 
 
 def _spans(budget: int, history_turns: int, history_tokens: int) -> Column:
     """For each window of a section, the first turn shown, and the first and last of its own."""
     turns = F.col("turns")
-    room = budget - F.coalesce("system.tokens_through", F.lit(0))
+    room = budget - F.coalesce("system.n_tokens", F.lit(0))
 
     def tokens(first: Column, last: Column) -> Column:
         return turns[last].tokens_through - turns[first].tokens_before
@@ -192,5 +201,5 @@ def _window(span: Column) -> Column:
         (first - span.shown + (system != "").cast("int")).alias("n_repeated"),
         F.concat(system, F.array_join(shown.written, "")).alias("text"),
         F.transform(answers, target).alias("loss_mask"),
-        (n_tokens + F.coalesce("system.tokens_through", F.lit(0))).alias("n_tokens"),
+        (n_tokens + F.coalesce("system.n_tokens", F.lit(0))).alias("n_tokens"),
     )
