@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import arrays, de_bruijn
-from wattloom.llm.frames import let, one_row_per_id, saved, unused_name, with_fields
+from wattloom.llm.frames import beside_texts, let, one_row_per_id, saved, unused_name, with_fields
 from wattloom.llm.kmers import repeated_stretches
 
 WINDOW_WORDS = 20
@@ -47,19 +47,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         runs = arrays.text_runs(texts)
         return pa.concat_arrays([_cut(texts[run], spans[run], window) for run in runs])
 
-    return with_fields(docs.join(repeats, "doc_id", "left"), cut("text", name)).drop(name)
+    joined = docs.join(beside_texts(repeats), "doc_id", "left")
+    return with_fields(joined, cut("text", name)).drop(name)
 
 
 def repeated_windows(docs: DataFrame, k: int) -> DataFrame:
     """For each ``doc_id`` that has any, the spans of k-mers that are not their first occurrence."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     stretches = saved(repeated_stretches(docs, k))
     words = F.regexp_extract_all("text", F.lit(_WORD), 0)
     limits = de_bruijn.spans_between(F.col("stretches"), 2)
-    walks = (
-        docs.select("doc_id", "text")
-        .join(stretches, "doc_id")
-        .select("doc_id", de_bruijn.paths(words, limits, F.lit(0), k))
-    )
+    involved = docs.join(beside_texts(stretches), "doc_id")
+    walks = involved.select("doc_id", de_bruijn.paths(words, limits, F.lit(0), k))
     ends = F.array("start", F.col("start") + F.col("n_edges"))
     sources = (
         de_bruijn.compact(walks, k)
