@@ -25,7 +25,7 @@ GRAM_WORDS = 6
 # Up to 4 MB. Beyond some millions of fingerprints the filter lets more through to the join.
 MAX_FILTER_SLOTS = 1 << 19
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 _LOW_HALF = (1 << 32) - 1
 
 
@@ -115,10 +115,13 @@ def _starts(n_items: Column, length: Column | int) -> Column:
 def _placed_hashes(words: Column, k: Column | int) -> Column:
     """For each k-gram, a number with its hash in the upper half and its place in the lower."""
 
-    def placed(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(F.slice(words, start + 1, k)), 32) + start
+    def grams(word_hashes: Column) -> Column:
+        def placed(start: Column) -> Column:
+            return F.shiftleft(F.xxhash64(F.slice(word_hashes, start + 1, k)), 32) + start
 
-    return F.transform(_starts(F.size(words), k), placed)
+        return F.transform(_starts(F.size(words), k), placed)
+
+    return let(F.transform(words, lambda word: F.xxhash64(word)), grams)
 
 
 def _fingerprint(placed_hash: Column) -> Column:
