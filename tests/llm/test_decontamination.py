@@ -49,6 +49,16 @@ def test_every_occurrence_of_every_window_is_found(spark, monkeypatch, k, filter
     assert sorted(rows_of(report)) == sorted(expected_report(*doc, items) for doc in texts.items())
 
 
+def test_a_prompt_that_all_items_share_and_a_document_keeps_repeating(spark):
+    # Pairing every place with every item would give 400 million rows.
+    prompt, n = "a b c d e f g h i j ", 20_000
+    items = spark.range(n).selectExpr("id AS item_id", f"'{prompt}' AS text")
+    docs = frame(spark, DOCS, [(1, prompt * n), (2, "clean")])
+    report = find_contamination(docs, items).selectExpr("n_hit", "size(hits)", "size(item_ids)")
+    assert sorted(rows_of(report)) == [(0, 0, 0), (10 * n, n, n)]
+    assert rows_of(drop_contaminated(docs, items)) == [(2, "clean")]
+
+
 def test_only_contaminated_documents_are_dropped(spark):
     docs = awkward_documents(spark, {1: "a leaked answer", 2: "a clean and longer text", 3: None})
     kept = drop_contaminated(docs, frame(spark, ITEMS, [(1, "Leaked answer.")]))

@@ -45,10 +45,21 @@ def find_contamination(
     share one the greatest text counts. With an empty benchmark all documents are clean.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
-    word_counts, occurrences = _occurrences(docs, benchmark, window, k)
-    found = occurrences.groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "length"))).alias("hits"),
-        F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+    windows = _benchmark_windows(benchmark, window, k)
+    word_counts, occurrences = _occurrences(docs, windows, k)
+    # Places meet items once for each document and window, however often either repeats it.
+    places = occurrences.groupBy("doc_id", "window").agg(
+        F.collect_set(F.struct("start", "length")).alias("hits")
+    )
+    places = saved(places)
+    items = look_up(places.drop("hits"), windows.select("window", "item_id"), ["window"])
+    found = (
+        places.unionByName(items, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(
+            F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
+            F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+        )
     )
     hits = F.coalesce("hits", F.array())
     covered = F.transform(hits, lambda hit: F.sequence(hit.start, hit.start + hit.length - 1))
@@ -67,24 +78,20 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep, unchanged and once for each id, the documents that ``find_contamination`` clears."""
     docs = one_row_per_id(docs, "doc_id", "text")
-    _, occurrences = _occurrences(docs.select("doc_id", "text"), benchmark, window, k)
+    windows = _benchmark_windows(benchmark, window, k)
+    _, occurrences = _occurrences(docs.select("doc_id", "text"), windows, k)
     contaminated = saved(occurrences.select("doc_id").distinct())
     return docs.join(contaminated, docs["doc_id"] == contaminated["doc_id"], "anti")
 
 
-def _occurrences(
-    docs: DataFrame, benchmark: DataFrame, window: int, k: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each document's number of words, and each place where it has a window of an item."""
-    if min(window, k) < 1:
-        raise ValueError("a window and a gram have at least one word")
-    windows = saved(_benchmark_windows(benchmark, window, k))
+def _occurrences(docs: DataFrame, windows: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's number of words, and each place where it has one of the windows."""
     # At most one row for each length up to that of a full window.
     sizes = dict(windows.groupBy("length").agg(F.count_distinct("fingerprint")).collect())
     may_occur = _bloom_filter(windows, sum(sizes.values()))
 
     def scan(words: Column) -> Column:
-        seeds = [_seeds(words, length, k, may_occur) for length in sorted(sizes) or [window]]
+        seeds = [_seeds(words, length, k, may_occur) for length in sorted(sizes) or [k]]
         return F.struct(F.size(words).alias("n_words"), F.concat(*seeds).alias("seeds"))
 
     scanned = saved(docs.select("doc_id", let(_words(), scan).alias("scan")))
@@ -95,9 +102,10 @@ def _occurrences(
     extended = hits.withColumn("shift", shift).select(
         "doc_id",
         (F.col("context_start") + F.col("shift")).alias("start"),
+        "length",
         F.array_join(F.slice("context", F.col("shift") + 1, F.col("length")), " ").alias("window"),
     )
-    occurrences = extended.join(windows.select("window", "length", "item_id"), "window")
+    occurrences = look_up(extended, windows.select("window").distinct(), ["window"], "semi")
     return scanned.select("doc_id", "scan.n_words"), occurrences
 
 
@@ -129,18 +137,23 @@ def _fingerprint(placed_hash: Column) -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int, k: int) -> DataFrame:
+    """Each item's distinct windows, with their lengths and fingerprints."""
+    if min(window, k) < 1:
+        raise ValueError("a window and a gram have at least one word")
+
     def windows_of(words: Column) -> Column:
         length = F.greatest(F.least(F.size(words), F.lit(window)), F.lit(1))
         return F.transform(_starts(F.size(words), length), lambda i: F.slice(words, i + 1, length))
 
     windows = benchmark.select("item_id", F.explode(let(_words(), windows_of)).alias("words"))
     smallest = F.array_min(_placed_hashes(F.col("words"), F.least(F.size("words"), F.lit(k))))
-    return windows.select(
+    described = windows.select(
         "item_id",
         F.size("words").alias("length"),
         _fingerprint(smallest).alias("fingerprint"),
         F.array_join("words", " ").alias("window"),
-    ).distinct()
+    )
+    return saved(described.distinct())
 
 
 def _seeds(words: Column, length: int, k: int, may_occur: Callable[[Column], Column]) -> Column:
