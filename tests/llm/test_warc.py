@@ -8,6 +8,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 import zstandard
+from pyarrow import fs
 from pyspark.errors import PythonException
 
 from tests.building import frame
@@ -95,6 +96,15 @@ def test_one_record_is_read_without_the_other_frames_of_its_bundle(spark, tmp_pa
         read_archive(spark, folder).collect()
 
 
+def test_tasks_reach_bundles_through_the_sessions_file_system(spark, tmp_path, monkeypatch):
+    (tmp_path / "bucket").mkdir()
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr("wattloom.filesystem.arrow_location", lambda *_: (store, "bucket"))
+    folder = write(spark, tmp_path / "archive")
+    assert any((tmp_path / "bucket").glob("*.warc.zst"))
+    assert read_archive(spark, folder).count() == len(PAGES)
+
+
 def test_an_empty_archive_is_readable_and_not_overwritten(spark, tmp_path):
     write_archive(frame(spark, SCHEMA, []), str(tmp_path))
     assert read_archive(spark, str(tmp_path)).isEmpty()

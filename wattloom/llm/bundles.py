@@ -5,8 +5,8 @@ the Zstandard seekable format, which other decoders skip. An archive is a folder
 Parquet index from each record's identifier to its bundle, its frame and its offset in that frame.
 
 The index decides what an archive holds. Spark commits it last, so a bundle that a lost task left
-behind is never read. Tasks reach bundles through PyArrow; pass a ``filesystem`` where the
-environment's own credentials and endpoints do not serve.
+behind is never read. Tasks reach bundles through PyArrow, in S3 with the session's keys and endpoint;
+pass a ``filesystem`` where neither these nor the environment's own serve.
 """
 
 import hashlib
@@ -52,13 +52,13 @@ def write_bundles(
     if files.exists(f"{folder}/index"):
         raise FileExistsError(f"{folder} holds an archive already")
     files.make_folder(f"{folder}/bundles")
-    uri = files.uri(f"{folder}/bundles")
+    place = _locate(records.sparkSession, folder, filesystem)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frames = _group(chain.from_iterable(batch.to_pylist() for batch in batches), frame_bytes)
         for first in frames:
             numbered = zip(range(bundle_frames), chain([first], frames))
-            yield _write_bundle(*_locate(uri, filesystem), suffix, numbered)
+            yield _write_bundle(*place, suffix, numbered)
 
     records.select("record_id", "record").mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
 
@@ -72,12 +72,12 @@ def read_bundles(
 ) -> DataFrame:
     """The ``record_id`` and ``record`` for rows of the index. Only their frames are read."""
     spark = index.sparkSession
-    uri = FileSystem(spark, folder).uri(f"{folder}/bundles")
+    read = partial(_read, *_locate(spark, folder, filesystem))
     neighbours = F.floor(F.col("frame") / FRAMES_READ_TOGETHER)
     return (
         index.repartition(task_count(spark), "bundle", neighbours)
         .sortWithinPartitions("bundle", "frame", "offset")
-        .mapInArrow(partial(_read, uri, filesystem), "record_id string, record binary")
+        .mapInArrow(read, "record_id string, record binary")
     )
 
 
@@ -93,10 +93,14 @@ def frame_bounds(file: pa.NativeFile) -> np.ndarray:
     return bounds_of(np.frombuffer(file.read_at(size, table_end - size), "<u4")[::n_fields])
 
 
-def _locate(uri: str, filesystem: fs.FileSystem | None) -> tuple[fs.FileSystem, str]:
+def _locate(
+    spark: SparkSession, folder: str, filesystem: fs.FileSystem | None
+) -> tuple[fs.FileSystem, str]:
+    """The file system through which tasks reach an archive's bundles, and their folder in it."""
+    files = FileSystem(spark, folder)
     if filesystem is None:
-        return fs.FileSystem.from_uri(uri)
-    parts = urlsplit(uri)
+        return files.for_tasks(f"{folder}/bundles")
+    parts = urlsplit(files.uri(f"{folder}/bundles"))
     bucket = "" if filesystem.type_name == "hdfs" else parts.netloc
     return filesystem, bucket + unquote(parts.path)
 
@@ -138,9 +142,8 @@ def _write_bundle(
 
 
 def _read(
-    uri: str, filesystem: fs.FileSystem | None, batches: Iterator[pa.RecordBatch]
+    files: fs.FileSystem, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files, folder = _locate(uri, filesystem)
     decompressor = zstandard.ZstdDecompressor()
     wanted = chain.from_iterable(batch.to_pylist() for batch in batches)
     for bundle, in_bundle in groupby(wanted, lambda row: row["bundle"]):
