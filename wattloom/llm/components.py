@@ -7,20 +7,21 @@ before the shuffle, and a join in which Spark splits hot keys, so no task holds
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.frames import saved
+from wattloom.llm.frames import Save, saved
 from wattloom.operators.joins import look_up
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, save: Save = saved) -> DataFrame:
     """From edges in two columns, each ``node`` with the smallest node it reaches as ``parent``.
 
     Those smallest nodes get no row. Loops, repeated edges and edges with a null change nothing.
+    ``save`` writes the edges after each pair of steps, which cuts their lineage.
     """
     ends = edges.columns
     directed = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = saved(directed.where("node > parent").distinct())
+    edges = save(directed.where("node > parent").distinct())
     while not _forms_stars(edges):
-        edges = saved(_small_star(_large_star(edges)).distinct())
+        edges = save(_small_star(_large_star(edges)).distinct())
     return edges
 
 

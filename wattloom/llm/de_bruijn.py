@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
-from wattloom.llm.frames import let, saved
+from wattloom.llm.frames import Save, let, saved
 from wattloom.operators.joins import look_up
 
 _VISITS = "doc_id bigint, start int, step int, node bigint, edge_in bigint, edge_out bigint"
@@ -48,13 +48,13 @@ def spans_between(points: Column, step: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.size(points) - 2, F.lit(step)), span)
 
 
-def compact(walks: DataFrame, k: int) -> DataFrame:
+def compact(walks: DataFrame, k: int, save: Save = saved) -> DataFrame:
     """Each unitig of the graph that the walks span, at its earliest source coordinates.
 
     Unitigs count as the same only if their words are. Nodes are known by their hashes, and two that
     collide merely become a junction.
     """
-    walks = saved(_earliest(walks))
+    walks = save(_earliest(walks))
     visits = walks.mapInArrow(partial(_visits, k), _VISITS)
     branches = [F.min(edge) != F.max(edge) for edge in ("edge_in", "edge_out")]
     nodes = visits.groupBy("node").agg((branches[0] | branches[1]).alias("is_junction"))

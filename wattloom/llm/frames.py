@@ -1,14 +1,17 @@
 """DataFrame steps that several operators share. None of them runs Python in a task."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import evaluated_once
 from wattloom.operators.ordering import first_rows
-from wattloom.session import materialize, overridden
+from wattloom.session import materialize, overridden, staged
+
+Save = Callable[[DataFrame], DataFrame]
 
 _DRAWS = 1 << 53
 _WHILE_SAVING = {
@@ -24,6 +27,18 @@ def saved(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def scratch() -> Iterator[Save]:
+    """Like ``saved``, for tables that are needed only within a block and are removed at its end."""
+    with ExitStack() as tables:
+
+        def save(rows: DataFrame) -> DataFrame:
+            with overridden(rows.sparkSession, _WHILE_SAVING):
+                return tables.enter_context(staged(rows))
+
+        yield save
+
+
 def one_row_per_id(rows: DataFrame, key: str, *preferring: str) -> DataFrame:
     """Leave out rows without an id; of rows that share one, keep the greatest in ``preferring``.
 

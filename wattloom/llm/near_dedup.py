@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
 from wattloom.llm.components import connected_components
-from wattloom.llm.frames import beside_texts, one_row_per_id, saved
+from wattloom.llm.frames import Save, beside_texts, one_row_per_id, saved, scratch
 from wattloom.llm.minhash import MinHash, merge_similar, set_digest
 from wattloom.operators.joins import look_up
 from wattloom.session import task_count
@@ -55,10 +55,11 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash()) -> DataF
 
     distinct_sets = by_set.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     buckets = distinct_sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    members = saved(_neighbourhoods(buckets))
-    candidates = docs.join(beside_texts(members.select("doc_id").distinct()), "doc_id", "semi")
-    sets = saved(candidates.mapInArrow(partial(_sets, scheme), _SETS))
-    components = _components(members, sets, scheme)
+    with scratch() as save:
+        members = save(_neighbourhoods(buckets))
+        candidates = docs.join(beside_texts(members.select("doc_id").distinct()), "doc_id", "semi")
+        sets = save(candidates.mapInArrow(partial(_sets, scheme), _SETS))
+        components = saved(_components(members, sets, scheme, save))
 
     originals = by_set.agg(F.min("doc_id").alias("node")).join(components, "node", "left")
     roots = originals.select("set_digest", F.coalesce("parent", "node").alias("root"))
@@ -78,25 +79,27 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
     return docs.join(beside_texts(copies), docs["doc_id"] == copies["doc_id"], "anti")
 
 
-def _components(members: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
+def _components(members: DataFrame, sets: DataFrame, scheme: MinHash, save: Save) -> DataFrame:
     sizes = members.groupBy("pivot").agg(_blocks_for(F.sum(_weight())).alias("n_blocks"))
     members = look_up(members, sizes, ["pivot"])
     every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     own_block = F.array(_block_among(F.col("n_blocks")))
     tiles = F.when(F.col("doc_id") == F.col("pivot"), every_block).otherwise(own_block)
     seats = members.select("pivot", "doc_id", F.col("doc_id").alias("label"), F.explode(tiles))
-    components = connected_components(_links(seats.withColumnRenamed("col", "tile"), sets, scheme))
+    links = _links(seats.withColumnRenamed("col", "tile"), sets, scheme)
+    components = connected_components(links, save)
 
     crowded = members.where("n_blocks > 1").join(components, F.expr("doc_id = node"), "left")
     labelled = crowded.withColumn("label", F.coalesce("parent", "doc_id"))
-    unsettled = saved(_mixed(labelled, "pivot").select("doc_id", "n_shingles", "label").distinct())
+    unsettled = save(_mixed(labelled, "pivot").select("doc_id", "n_shingles", "label").distinct())
     if unsettled.isEmpty():
         return components
-    prefixes = saved(_prefixes(unsettled.join(sets, "doc_id"), scheme))
-    rivals = saved(_neighbourhoods(_mixed(prefixes, "bucket")))
+    prefixes = save(_prefixes(unsettled.join(sets, "doc_id"), scheme, save))
+    rivals = save(_neighbourhoods(_mixed(prefixes, "bucket")))
     if rivals.isEmpty():
         return components
-    return connected_components(components.union(_links(_seat_across_blocks(rivals), sets, scheme)))
+    links = _links(_seat_across_blocks(rivals), sets, scheme)
+    return connected_components(components.union(links), save)
 
 
 def _neighbourhoods(buckets: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def _mixed(rows: DataFrame, key: str) -> DataFrame:
     return look_up(rows, keys, [key], "semi")
 
 
-def _prefixes(labelled_sets: DataFrame, scheme: MinHash) -> DataFrame:
+def _prefixes(labelled_sets: DataFrame, scheme: MinHash, save: Save) -> DataFrame:
     """Rare shingles, as buckets, such that similar sets with different labels share one.
 
     Such sets can only share shingles that occur under several labels. If one of these is the rarest
@@ -125,7 +128,7 @@ def _prefixes(labelled_sets: DataFrame, scheme: MinHash) -> DataFrame:
         F.min(size).alias("smallest"),
         (F.min("label") < F.max("label")).alias("mixed"),
     )
-    stats, common_first = saved(stats.where("mixed")), [F.desc("frequency"), "bucket"]
+    stats, common_first = save(stats.where("mixed")), [F.desc("frequency"), "bucket"]
     hot = stats.where(F.col("frequency") > BLOCK_DOCUMENTS).sort(*common_first).take(HOT_SHINGLES)
     trimmed = labelled_sets.withColumn("shingles", _trimmed([row.bucket for row in hot], scheme))
     trimmed = trimmed.withColumn("n_trimmed", size - F.size("shingles"))

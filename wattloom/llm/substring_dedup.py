@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import arrays, de_bruijn
-from wattloom.llm.frames import beside_texts, let, one_row_per_id, saved, unused_name, with_fields
+from wattloom.llm.frames import (
+    Save,
+    beside_texts,
+    let,
+    one_row_per_id,
+    saved,
+    scratch,
+    unused_name,
+    with_fields,
+)
 from wattloom.llm.kmers import repeated_stretches
 
 WINDOW_WORDS = 20
@@ -40,7 +49,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         raise ValueError("a window has at least two words")
     docs = one_row_per_id(docs, "doc_id", "text")
     name = unused_name()
-    repeats = saved(repeated_windows(docs, window)).withColumnRenamed("repeats", name)
+    with scratch() as save:
+        repeats = saved(repeated_windows(docs, window, save)).withColumnRenamed("repeats", name)
 
     @F.arrow_udf(_RESULT)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -51,17 +61,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     return with_fields(joined, cut("text", name)).drop(name)
 
 
-def repeated_windows(docs: DataFrame, k: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, k: int, save: Save = saved) -> DataFrame:
     """For each ``doc_id`` that has any, the spans of k-mers that are not their first occurrence."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    stretches = saved(repeated_stretches(docs, k))
+    stretches = save(repeated_stretches(docs, k))
     words = F.regexp_extract_all("text", F.lit(_WORD), 0)
     limits = de_bruijn.spans_between(F.col("stretches"), 2)
     involved = docs.join(beside_texts(stretches), "doc_id")
     walks = involved.select("doc_id", de_bruijn.paths(words, limits, F.lit(0), k))
     ends = F.array("start", F.col("start") + F.col("n_edges"))
     sources = (
-        de_bruijn.compact(walks, k)
+        de_bruijn.compact(walks, k, save)
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list(ends)).alias("sources"))
     )
