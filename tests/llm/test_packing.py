@@ -1,9 +1,11 @@
 """Pieces and sequences give back exactly the tokenizer's ids, and the packing is tight."""
 
+import string
 from itertools import groupby
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.building import frame
@@ -11,7 +13,7 @@ from tests.comparing import records_of, rows_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, awkward_documents, prose, with_ids
 from wattloom.llm import tokenizing
 from wattloom.llm.packing import arrange, assemble_sequences, pack_pieces
-from wattloom.llm.tokenizing import ID_TYPE, load_tokenizer, tokenize_pieces
+from wattloom.llm.tokenizing import ID_TYPE, WordEncoder, load_tokenizer, tokenize_pieces
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -38,6 +40,21 @@ def test_sequences_hold_every_documents_ids(spark, monkeypatch, name):
     assert sorted(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("lexicon_bytes", [0, 1 << 20])
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(monkeypatch, lexicon_bytes):
+    monkeypatch.setattr(tokenizing, "LEXICON_BYTES", lexicon_bytes)
+    random, tokenizer = Random(3), load_tokenizer("word_bpe_49k.json")
+    # Made-up scraps: marks, contractions, special tokens, and letters that combine or change case.
+    scraps = [*string.printable, *"ΣςİßẞǅÅ\u212b\u0301\u0338\u00a0\u2003\u1100\u1161\x00漢😀"]
+    scraps += ["'s", "'LL", "n't", "<|endoftext|>", "<|ENDOFTEXT|>", *20 * "ae ", "word", "Été"]
+    every_letter = [f"{chr(code)} x{chr(code)}, {2 * chr(code)}É" for code in range(0x600)]
+    mixed = [["".join(random.choices(scraps, k=n % 30)) for n in range(900)] for _ in range(3)]
+    encode = WordEncoder(tokenizer, [])
+    for texts in [[""], [" "], every_letter, *mixed]:
+        expected = [one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_large_pieces_pair_up_and_small_ones_take_the_tightest_gap():
     places = arrange([70, 60, 50, 45, 40, 34, 30, 33 - 28, 4], 100)
     assert places == [(0, 0), (1, 0), (2, 0), (2, 50), (1, 60), (3, 0), (0, 70), (2, 95), (3, 34)]

@@ -24,6 +24,8 @@ RUN_BYTES = 4 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _IDS = pa.list_(pa.uint32())
 _TEXTS_AT_ONCE = 512
+# Latin, Greek and Cyrillic. Unicode normalization joins no two of these letters into one.
+_ALPHABETS = range(0x530)
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -44,18 +46,19 @@ def tokenize_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity
     """
     if capacity < 1:
         raise ValueError("the capacity must be positive")
+    by_word = _ignores_white_space(tokenizer)
+    run_bytes = RUN_BYTES if by_word else arrays.RUN_BYTES
     # A worker keeps a broadcast value from task to task, and with it the words that it has met.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
-    by_word = _ignores_white_space(tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark has a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, lexicon = shared.value
-        encode = partial(_encode_by_word, lexicon) if by_word else _encode
+        encode = WordEncoder(encoder, lexicon) if by_word else partial(_encode, encoder)
         for batch in batches:
-            for run in arrays.text_runs(batch["text"], RUN_BYTES if by_word else arrays.RUN_BYTES):
-                ids = encode(encoder, batch["text"][run].fill_null(""))
+            for run in arrays.text_runs(batch["text"], run_bytes):
+                ids = encode(batch["text"][run].fill_null(""))
                 yield _pieces(batch["doc_id"][run].to_numpy(), ids, end_id, capacity)
             pa.default_memory_pool().release_unused()
 
@@ -63,6 +66,46 @@ def tokenize_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity
     return one_row_per_id(docs, "doc_id", "text").mapInArrow(tokenize, _PIECES)
 
 
+class WordEncoder:
+    """Encodes texts word by word, for a tokenizer that ignores white space.
+
+    ``lexicon`` gathers the words that have been met, with their ids, so each is encoded once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, lexicon: list[pa.Table]):
+        self._tokenizer, self._lexicon = tokenizer, lexicon
+        self._letters, self._marks = _plain_letters(tokenizer), _separate_marks(tokenizer)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        words, bounds = _split(texts, self._marks)
+        coded = words.dictionary_encode()
+        flat, by_word = arrays.from_lists(self._look_up(coded.dictionary).take(coded.indices))
+        return arrays.to_lists(flat, by_word[bounds])
+
+    def _look_up(self, words: pa.Array) -> pa.ChunkedArray:
+        """The ids of distinct words. The tokenizer runs only on those that the lexicon lacks."""
+        if sum(part.nbytes for part in self._lexicon) > LEXICON_BYTES:
+            self._lexicon.clear()
+        known = pa.concat_tables([self._entries(words[:0]), *self._lexicon])
+        places = pc.index_in(known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        self._lexicon.append(self._entries(words.take(missing)))
+        needed = pa.concat_tables([known.filter(places.is_valid()), self._lexicon[-1]])
+        return needed["ids"].take(np.argsort(np.concatenate([found, missing])))
+
+    def _entries(self, words: pa.Array) -> pa.Table:
+        """Words with their ids. Those of plain letters go straight to the tokenizer's model."""
+        rest = pc.utf8_trim(words, "".join(map(chr, self._letters)))
+        is_plain = pc.binary_length(rest).to_numpy() == 0
+        spelled = (word.translate(self._letters) for word in words.filter(is_plain).to_pylist())
+        tokens = map(self._tokenizer.model.tokenize, spelled)
+        plain_ids = pa.array(([token.id for token in word] for word in tokens), _IDS)
+        ids = pa.concat_arrays([plain_ids, _encode(self._tokenizer, words.filter(~is_plain))])
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain_ids) + np.cumsum(~is_plain))
+        return pa.table({"word": words, "ids": ids.take(places - 1)})
+
+
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are those of its words, one after the other."""
     added = tokenizer.get_added_tokens_decoder().values()
@@ -84,61 +127,49 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
-def _encode_by_word(lexicon: list, tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    words, bounds = _split(texts, _separate_marks(tokenizer))
-    coded = words.dictionary_encode()
-    ids = _look_up(lexicon, tokenizer, coded.dictionary).take(coded.indices)
-    flat, by_word = arrays.from_lists(ids)
-    return arrays.to_lists(flat, by_word[bounds])
+def _model_inputs(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The parts of a text as they reach the tokenizer's model."""
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    if not tokenizer.pre_tokenizer:
+        return [text]
+    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
-def _look_up(lexicon: list[pa.Table], tokenizer: Tokenizer, words: pa.Array) -> pa.ChunkedArray:
-    """The ids of distinct words. The tokenizer runs only on those that the lexicon lacks."""
-
-    def entries(new: pa.Array) -> pa.Table:
-        is_plain = pc.and_(pc.match_substring_regex(new, r"\A[a-z]+\z"), _takes_plain(tokenizer))
-        plain, others = new.filter(is_plain), new.filter(pc.invert(is_plain))
-        tokens = map(tokenizer.model.tokenize, plain.to_pylist())
-        plain_ids = pa.array(([token.id for token in word] for word in tokens), _IDS)
-        ids = pa.concat_arrays([plain_ids, _encode(tokenizer, others)])
-        return pa.table({"word": pa.concat_arrays([plain, others]), "ids": ids})
-
-    if sum(part.nbytes for part in lexicon) > LEXICON_BYTES:
-        lexicon.clear()
-    known = pa.concat_tables([entries(words[:0]), *lexicon])
-    known = known.filter(pc.is_in(known["word"], words))
-    lexicon.append(entries(words.filter(pc.invert(pc.is_in(words, known["word"])))))
-    needed = pa.concat_tables([known, lexicon[-1]])
-    return needed["ids"].take(pc.index_in(words, needed["word"]))
-
-
-def _takes_plain(tokenizer: Tokenizer) -> bool:
-    """Whether words of a to z reach the model unchanged, so that the steps before it can go."""
+def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model sees each letter that never splits a word and is the same anywhere in it."""
     if any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
-        return False
-    words = [*string.ascii_lowercase, 8 * string.ascii_lowercase]
-    direct = [[token.id for token in tokenizer.model.tokenize(word)] for word in words]
-    return direct == _encode(tokenizer, pa.array(words)).to_pylist()
+        return {}
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, _ALPHABETS)):
+        seen = "".join(_model_inputs(tokenizer, letter))
+        if _model_inputs(tokenizer, f"{letter}a{letter}{letter}") == [f"{seen}a{seen}{seen}"]:
+            spellings[ord(letter)] = seen
+    return spellings
 
 
 def _separate_marks(tokenizer: Tokenizer) -> list[int]:
     """The punctuation marks that the tokenizer cuts off a letter before it looks anything up."""
     added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    marks = set(".,:;!?").difference(added) if tokenizer.pre_tokenizer else ()
-    return [ord(m) for m in marks if len(tokenizer.pre_tokenizer.pre_tokenize_str(f"a{m}")) == 2]
+    parts = partial(_model_inputs, tokenizer)
+
+    def is_separate(mark: str) -> bool:
+        return all(parts(f"a{end}") == ["a", *parts(end)] for end in (mark, 2 * mark, f"{mark}s"))
+
+    return [ord(mark) for mark in string.punctuation if mark not in added and is_separate(mark)]
 
 
 def _split(texts: pa.Array, marks: list[int]) -> tuple[pa.Array, np.ndarray]:
-    """The texts' words, ragged. A mark that closes one is cut off, so fewer words are distinct."""
+    """The texts' words, ragged. They are cut between a letter and a mark, so fewer are distinct."""
     words = pc.ascii_split_whitespace(texts)
     data, offsets = arrays.text_bytes(words.flatten())
-    long = np.flatnonzero(np.diff(offsets) > 1) + 1
-    letter, last = data[offsets[long] - 2], data[offsets[long] - 1]
-    cut = long[(letter >= ord("a")) & (letter <= ord("z")) & np.isin(last, marks)]
-    offsets = np.insert(offsets, cut, offsets[cut] - 1).astype(np.int32)
+    cuts = np.flatnonzero(np.isin(np.arange(256), marks)[data])
+    places, before = np.searchsorted(offsets, cuts), data[cuts - 1]
+    after_letter = (offsets[places] != cuts) & (before >= ord("a")) & (before <= ord("z"))
+    places, cuts = places[after_letter], cuts[after_letter]
+    offsets = np.insert(offsets, places, cuts).astype(np.int32)
     parts = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
     bounds = words.offsets.to_numpy()
-    return parts, bounds + np.searchsorted(cut, bounds, "right")
+    return parts, bounds + np.searchsorted(places, bounds, "right")
 
 
 def _pieces(doc_ids: np.ndarray, ids: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
