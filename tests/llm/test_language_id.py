@@ -43,6 +43,25 @@ def test_gradients_match_finite_differences():
             part[place] += 1e-6
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("scale", [1, 3000])
+def test_probabilities_follow_the_equations_of_a_gated_recurrent_unit(scale):
+    random = np.random.default_rng(1)
+    network = gru.Network(*(part.astype(float) for part in gru.new_network(3, 4, random)))
+    network.inputs[:] *= scale
+    symbols, logits = random.integers(0, 256, 9), np.zeros((9, 3))
+    for direction, times in enumerate([range(9), reversed(range(9))]):
+        state = np.zeros(4)
+        for time in times:
+            entering = network.inputs[:, direction, symbols[time]]
+            recalled = state @ network.recurrent[:, direction]
+            update, reset = (1 + np.tanh((entering + recalled)[:2] / 2)) / 2
+            state = update * state + (1 - update) * np.tanh(entering[2] + reset * recalled[2])
+            logits[time] += network.output[direction] @ state
+    expected = np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+    assert gru.class_probabilities(network, symbols[:, None])[..., 0] == pytest.approx(expected)
+
+
 def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark, model):
     random = Random(2)
     expected = [(prose(random, 12, letters), lang) for lang, letters in ALPHABETS.items()] * 2

@@ -95,29 +95,37 @@ def _input_rows(symbols: np.ndarray) -> np.ndarray:
 def _states(network: Network, rows: np.ndarray, tape: list | None = None) -> np.ndarray:
     """The zero state and the state after each symbol. ``tape`` gets what the gradients need."""
     units = network.inputs.shape[-1]
-    # sigmoid(x) = (1 + tanh(x / 2)) / 2, and the inner halving is done once, on the weights.
-    halves = np.array([0.5, 0.5, 1], network.inputs.dtype)[:, None, None, None]
-    inputs, recurrent = (network.inputs * halves).reshape(3, -1, units), network.recurrent * halves
+    # sigmoid(x) = 1 / (1 + exp(-x)) and tanh(x) = 2 / (1 + exp(-2x)) - 1, since NumPy's exp takes
+    # half the time of its tanh. The inner factors are applied once, to the weights.
+    inner = np.array([-1, -1, -2], network.inputs.dtype)[:, None, None, None]
+    inputs, recurrent = (network.inputs * inner).reshape(3, -1, units), network.recurrent * inner
     states = np.empty((len(rows) + 1, *rows.shape[1:], units), inputs.dtype)
     states[0] = 0
     for row, before, after in zip(rows, states, states[1:]):
         gates, recalled = inputs.take(row, axis=1), before @ recurrent
         switches, candidate = gates[:2], gates[2]
         switches += recalled[:2]
-        np.tanh(switches, out=switches)
-        switches += 1
-        switches *= 0.5
+        _squash(switches, 1)
         recalled[2] *= gates[1]
         candidate += recalled[2]
-        np.tanh(candidate, out=candidate)
+        _squash(candidate, 2)
+        candidate -= 1
         np.subtract(before, candidate, out=after)
         after *= gates[0]
         after += candidate
         if tape is not None:
-            tape.append((gates, recalled[2]))
+            tape.append((gates, recalled[2] / inner[2]))
     return states
 
 
+def _squash(values: np.ndarray, height: int) -> None:
+    """``height / (1 + exp(values))`` in place. An overflow gives the right limit, 0."""
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    np.divide(height, values, out=values)
+
+
 def _softmax(network: Network, states: np.ndarray) -> np.ndarray:
     directed = network.output @ states.swapaxes(2, 3)
     logits = directed[:, 0] + directed[::-1, 1] + network.bias
