@@ -1,16 +1,20 @@
 """Cleans readings onto a grid of 60 seconds a minute.
 
 The last reading of a second wins, even if its value is null, and a second without a value gets
-the mean of its minute. The winners are picked by an aggregation that combines before the shuffle,
-so neither a chatty sensor nor a stuck clock overloads a task, and a minute has at most 60 entries.
+the mean of its minute. Gathered readings are cleaned in the task that holds them. Among all others
+the winners are picked by an aggregation that combines before the shuffle, so neither a chatty
+sensor nor a stuck clock overloads a task, and a minute has at most 60 entries.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.columns import ColumnOrName
 from wattloom.functions.times import MINUTE, minute_of
+from wattloom.operators.ordering import Split, gather
 from wattloom.schemas import CREATED, SENSOR, TIME, VALUE
 
 # The low bits of a stored row's id, which tell the 60 rows of a minute apart.
@@ -29,8 +33,13 @@ def last_per_second(
     return rows.groupBy(*keys, TIME).agg(F.max(position).alias(position), *winners, *aggregates)
 
 
+def by_minute(rows: DataFrame, keys: Sequence[str] = SENSOR, seconds: ColumnOrName = TIME) -> Split:
+    """Gather placed rows by their keys and their minute, which is added as ``window_start``."""
+    return gather(rows.withColumn("window_start", minute_of(seconds)), [*keys, "window_start"])
+
+
 def clean_minutes(
-    readings: DataFrame,
+    readings: DataFrame | Split,
     position: str = "arrival_seq",
     clock: str = "arrival_ms",
     keys: Sequence[str] = SENSOR,
@@ -39,16 +48,26 @@ def clean_minutes(
 
     The minute counts as cleaned at the greatest ``clock`` among its readings. Read the result with
     :func:`to_actuals` or :func:`minute_values`. A value too large for a double counts as null.
+    Readings that are gathered already come with their ``window_start`` and are not shuffled again.
     """
+    clean = partial(_clean_part, position=position, clock=clock, minute=[*keys, "window_start"])
+    if isinstance(readings, Split):
+        return readings.each(partial(clean, gathered=True), clean).union()
+    return clean(readings)
+
+
+def _clean_part(
+    readings: DataFrame, position: str, clock: str, minute: Sequence[str], gathered: bool = False
+) -> DataFrame:
     readings = readings.withColumn(VALUE, F.when(F.abs(VALUE) < float("inf"), F.col(VALUE)))
     seconds = last_per_second(
-        readings, position, [VALUE, CREATED], F.max(clock).alias("cleaned_ms"), keys=keys
+        readings, position, [VALUE, CREATED], F.max(clock).alias("cleaned_ms"), keys=minute
     )
     entry = F.struct(F.pmod(TIME, F.lit(MINUTE)).cast("int"), F.struct(VALUE, CREATED))
-    # The seconds of a minute now lie in different tasks, so there is nothing to combine before the
-    # next shuffle, and plain rows move faster than one-entry lists.
-    minute = [*keys, "window_start"]
-    seconds = seconds.withColumn("window_start", minute_of(TIME)).repartition(*minute)
+    if not gathered:
+        # The seconds of a minute now lie in different tasks, so there is nothing to combine before
+        # the next shuffle, and plain rows move faster than one-entry lists.
+        seconds = seconds.repartition(*minute)
     return seconds.groupBy(*minute).agg(
         F.map_from_entries(F.collect_list(entry)).alias("winners"),
         F.avg(VALUE).alias("mean_value"),

@@ -1,24 +1,27 @@
 """The coordinator's ingest: a sensor's records are stored once it falls silent for a second."""
 
 from contextlib import suppress
+from functools import partial
 from threading import Thread
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.functions.times import minute_of
-from wattloom.operators.cleaning import clean_minutes, to_actuals
+from wattloom.operators.cleaning import clean_minutes
 from wattloom.operators.filters import placed
 from wattloom.operators.joins import look_up
+from wattloom.operators.ordering import gather
 from wattloom.operators.windows import IDLE_GAP_MS, with_burst
 from wattloom.schemas import READINGS, SENSOR, TIME, VALUE
-from wattloom.sinks.stores import actuals_table, device_list, reset_devices
+from wattloom.sinks.stores import actuals_table, append_minutes, device_list, reset_devices
 from wattloom.sources.tables import read_table, table_path
 from wattloom.streaming.job import END_OF_INPUT, MicroBatch, SignalledJob, StreamConfig
 
 FLUSH = (*SENSOR, "first_ms")
+BUFFER = (*SENSOR, "is_cut_off")
 SILENCE = "silence"
 
 
@@ -56,7 +59,7 @@ class CoordinatorFlush(SignalledJob):
         return query
 
     def process(self, batch: MicroBatch) -> None:
-        batch.write(self.actuals.append, to_actuals(self.flushed_minutes(batch)))
+        batch.write(append_minutes, self.actuals, batch.stage(self.flushed_minutes(batch)))
 
     def flushed_minutes(self, batch: MicroBatch) -> DataFrame:
         """The earliest minute of each burst that is over, cleaned as of the burst's last arrival.
@@ -65,28 +68,39 @@ class CoordinatorFlush(SignalledJob):
         """
         signals, buffered = self.take_signals(batch), batch.state(self.buffers)
         self._batches_with_readings += None in signals
-        is_cut_off = F.lit(SILENCE in signals)
-        readings = batch.rows.unionByName(buffered.where(~is_cut_off).drop("first_ms"))
-        ongoing = with_burst(readings, SENSOR, self.gap_ms, batch.stage)
-        bursts = batch.cache(
-            ongoing.withColumn("is_closed", F.lit(END_OF_INPUT in signals)).unionByName(
-                buffered.where(is_cut_off).withColumn("is_closed", F.lit(True))
-            )
+        readings = batch.rows.withColumn("is_cut_off", F.lit(False)).unionByName(
+            buffered.drop("first_ms").withColumn("is_cut_off", F.lit(SILENCE in signals))
         )
-        flushes = batch.stage(
-            bursts.groupBy(*FLUSH).agg(
-                F.max("arrival_ms").alias("flush_ms"),
-                F.min(minute_of(TIME)).alias("first_minute"),
-                F.bool_and("is_closed").alias("is_over"),
-            )
-        )
-        (now_ms,) = flushes.select(F.max("flush_ms")).first()
-        is_over = F.col("is_over") | (F.lit(now_ms) - F.col("flush_ms") > self.gap_ms)
-        batch.keep(self.buffers, look_up(bursts, flushes.where(~is_over), FLUSH, "semi"))
-        flushed = look_up(bursts, flushes.where(is_over), FLUSH)
-        kept = flushed.where(minute_of(TIME) == F.col("first_minute"))
+        is_over = F.lit(True)
+        if END_OF_INPUT not in signals:
+            (now_ms,) = readings.select(F.max("arrival_ms")).first()
+            is_over = F.col("is_closed") | (F.lit(now_ms) - F.col("flush_ms") > self.gap_ms)
+
+        sensors = gather(readings.where(F.col("device").isNotNull()), SENSOR)
+        bursts = sensors.each(self._with_flush, partial(self._with_hot_flush, batch))
+        batch.keep(self.buffers, bursts.where(~is_over).union())
+        kept = bursts.where(is_over & (minute_of(TIME) == F.col("window_start")))
         return clean_minutes(kept, clock="flush_ms", keys=FLUSH)
 
+    def _with_flush(self, readings: DataFrame) -> DataFrame:
+        """Describe each reading's flush, within the task that holds its sensor."""
+        arrival = F.col("arrival_ms")
+        in_order = Window.partitionBy(*BUFFER).orderBy(arrival)
+        pause = arrival - F.lag(arrival).over(in_order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*FLUSH)
+        return (
+            readings.withColumn("first_ms", F.when(pause.isNull() | (pause > self.gap_ms), arrival))
+            .withColumn("first_ms", F.max("first_ms").over(so_far))
+            .withColumns({name: total.over(whole) for name, total in _flush_totals().items()})
+        )
+
+    def _with_hot_flush(self, batch: MicroBatch, readings: DataFrame) -> DataFrame:
+        """The same for sensors whose readings, even of one burst, must stay spread over tasks."""
+        bursts = batch.cache(with_burst(readings, BUFFER, self.gap_ms, batch.stage))
+        totals = (total.alias(name) for name, total in _flush_totals().items())
+        return look_up(bursts, batch.stage(bursts.groupBy(*FLUSH).agg(*totals)), FLUSH)
+
     def _signal_silences(self, query: StreamingQuery) -> None:
         """Signal once each time that the stream has caught up and then stays without readings."""
         signalled = None
@@ -102,6 +116,14 @@ class CoordinatorFlush(SignalledJob):
                     signalled = seen
 
 
+def _flush_totals() -> dict[str, Column]:
+    return {
+        "flush_ms": F.max("arrival_ms"),
+        "window_start": F.min(minute_of(TIME)),
+        "is_closed": F.bool_and("is_cut_off"),
+    }
+
+
 def coordinator_flush_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned minute for each burst of a sensor, ended by a second of silence."""
     job = CoordinatorFlush(spark, StreamConfig(table_path(data_dir, "readings"))).finish()

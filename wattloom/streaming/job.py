@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.filesystem import FileSystem
 from wattloom.operators.filters import of_devices
-from wattloom.session import cached, new_folder, one_row, side_by_side, staged
+from wattloom.session import COMPACT_PARQUET, cached, new_folder, one_row, side_by_side, staged
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import stream_topic
 from wattloom.streaming.state import State
@@ -60,7 +60,7 @@ class MicroBatch:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write rows out until the batch is done, which keeps the plans built on them short."""
-        return self._resources.enter_context(staged(rows))
+        return self._resources.enter_context(staged(rows, **COMPACT_PARQUET))
 
     def keys_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Distinct keys whose size Spark knows, so that few of them cause no shuffle in a join."""
