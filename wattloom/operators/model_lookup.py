@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.columns import ColumnOrName, as_column
 from wattloom.functions.schedule import INITIAL_VERSION
 from wattloom.operators.joins import look_up
 from wattloom.operators.model_kinds import LINEAR, ModelKind
@@ -63,17 +64,23 @@ def device_models(models: DataFrame, bucket: str, kind: ModelKind = LINEAR) -> D
 
 
 def with_model_in_force(
-    rows: DataFrame, usable: DataFrame, at: Column, fields: Sequence[str] = LINEAR.fields
+    rows: DataFrame,
+    usable: DataFrame,
+    at: Column,
+    fields: Sequence[str] = LINEAR.fields,
+    since: ColumnOrName = "uploaded_at",
 ) -> DataFrame:
     """Add the sensor's preferred ``model`` among those uploaded up to the timestamp ``at``.
 
     Uploads and rows are put on one timeline and the rank of the best upload so far is carried along
     it. A range join would instead pair each row with every earlier upload of its sensor. The
     models themselves are joined last, so their weights are never sorted or carried.
+
+    ``since`` is the time from which a model counts as uploaded.
     """
     uploads = usable.select(
         *SENSOR,
-        F.col("uploaded_at").alias("_at"),
+        as_column(since).alias("_at"),
         F.lit(0).alias("_is_row"),
         _ranked([]).alias("_rank"),
     )

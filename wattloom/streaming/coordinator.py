@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.schedule import INITIAL_VERSION, RETRAIN_HOURS, is_trigger, slot_version
 from wattloom.functions.times import MINUTE
-from wattloom.models.arrays import LAGS
-from wattloom.operators.cleaning import minute_values, to_actuals
+from wattloom.models.arrays import HORIZON, LAGS
+from wattloom.operators.cleaning import minute_values
 from wattloom.operators.forecasting import spread_predictions, with_predictions, without_model
 from wattloom.operators.joins import look_up
 from wattloom.operators.model_kinds import MODEL_KINDS, ModelKind
@@ -23,9 +23,11 @@ from wattloom.operators.ordering import first_rows
 from wattloom.operators.recent import RECENT, with_latest_values
 from wattloom.operators.windows import IDLE_GAP_MS
 from wattloom.schemas import SENSOR
+from wattloom.session import COMPACT_PARQUET, tasks_for
 from wattloom.sinks.stores import (
     SENSOR_VERSION,
     actuals_table,
+    append_minutes,
     as_uploads,
     forecasts_table,
     models_table,
@@ -37,6 +39,7 @@ from wattloom.streaming.flushes import CoordinatorFlush
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
 
 FLUSHES = "device string, sensor_id bigint, flush_ms bigint"
+BEFORE_ALL_MICROS = -(2**63)
 
 
 class RetrainedModels:
@@ -88,7 +91,9 @@ class Coordinator(CoordinatorFlush):
         self.retrained = RetrainedModels(self, self.kind)
         model = ", ".join(self.retrained.store.schema[f].simpleString() for f in self.kind.fields)
         logged = f"{FLUSHES}, model struct<{model}>, predictions array<double>"
-        self.flushes = Table(spark, f"{self.sink_path}/flushes", logged)
+        self.flushes = Table(
+            spark, f"{self.sink_path}/flushes", logged, write_options=COMPACT_PARQUET
+        )
         self.no_model = self.own_table("no_model", FLUSHES)
         self.recent = self.own_state("recent_values", RECENT, SENSOR)
 
@@ -98,8 +103,9 @@ class Coordinator(CoordinatorFlush):
 
     def process(self, batch: MicroBatch) -> None:
         minutes = batch.stage(self.flushed_minutes(batch).where(F.col("mean_value").isNotNull()))
-        batch.write(self.actuals.append, to_actuals(minutes))
-        flushes = self._with_history(batch, minutes)
+        batch.write(append_minutes, self.actuals, minutes)
+        n_flushes = minutes.count()
+        flushes = self._with_history(batch, minutes, n_flushes)
 
         flushed_at = F.timestamp_millis("flush_ms")
         histories = flushes.where("wants_history").select(
@@ -116,30 +122,39 @@ class Coordinator(CoordinatorFlush):
             F.slice("times", -LAGS, LAGS).cast("array<timestamp>").alias("times"),
             F.slice("values", -LAGS, LAGS).alias("values"),
         )
-        inputs = with_model_in_force(inputs, retrained, flushed_at, self.kind.fields)
-        inputs = look_up(inputs, self._initial(batch, minutes), SENSOR, "left")
-        inputs = batch.stage(inputs.withColumn("model", F.coalesce("model", "initial")))
+        inputs = self._with_model(inputs, flushed_at, retrained, self._initial(batch, minutes))
+        lacking = batch.stage(without_model(inputs).select(*self.no_model.schema.names))
 
-        forecast = batch.cache(with_predictions(inputs.drop("initial"), self.kind))
-        lacking = without_model(inputs).select(*self.no_model.schema.names)
-        batch.write(self.forecasts.append, spread_predictions(forecast))
+        arranged = self.forecasts.arrange(inputs, HORIZON * n_flushes, *SENSOR, "flush_ms")
+        forecast = batch.cache(with_predictions(arranged, self.kind).drop("values"))
+        batch.write(self.forecasts.append_arranged, spread_predictions(forecast))
         batch.write(self.flushes.append, forecast.unionByName(lacking, allowMissingColumns=True))
         batch.write(self.no_model.append, lacking)
 
-    def _with_history(self, batch: MicroBatch, minutes: DataFrame) -> DataFrame:
+    def _with_model(
+        self, inputs: DataFrame, at: Column, retrained: DataFrame, initial: DataFrame
+    ) -> DataFrame:
+        """Look both kinds up at once: an initial model counts from the start, whenever it came."""
+        models = initial.withColumn("since", F.timestamp_micros(F.lit(BEFORE_ALL_MICROS)))
+        later = retrained.select(*initial.columns, F.col("uploaded_at").alias("since"))
+        return with_model_in_force(inputs, models.union(later), at, self.kind.fields, "since")
+
+    def _with_history(self, batch: MicroBatch, minutes: DataFrame, n_flushes: int) -> DataFrame:
         """Each flush with the ``times`` and ``values`` of its sensor's latest actuals."""
         start = F.col("window_start")
         additions = minutes.select(
             *SENSOR,
             F.col("cleaned_ms").alias("flush_ms"),
-            F.sequence(start, start + MINUTE - 1).alias("times"),
             minute_values().alias("values"),
             is_trigger(start, self.hours).alias("wants_history"),
             start,
             "last_position",
         )
         earlier = batch.state(self.recent, minutes)
-        followed = batch.stage(with_latest_values(additions.unionByName(earlier, True)))
+        tasks = tasks_for(self.spark, MINUTE * n_flushes)
+        gathered = additions.unionByName(earlier, True).repartition(tasks, *SENSOR)
+        times = F.coalesce("times", F.sequence(start, start + MINUTE - 1))
+        followed = batch.stage(with_latest_values(gathered.withColumn("times", times)))
         batch.keep(self.recent, followed.where("is_last"))
         return followed.where(start.isNotNull())
 
@@ -147,7 +162,8 @@ class Coordinator(CoordinatorFlush):
         store = read_table(self.spark, self.initial_models, self.kind.schema)
         wanted = look_up(store, batch.keys_of(minutes, SENSOR), SENSOR, "semi")
         initial = usable_models(wanted, LIVE_BUCKET, INITIAL_VERSION, self.kind)
-        return current_models(initial, kind=self.kind).withColumnRenamed("model", "initial")
+        current = current_models(initial, kind=self.kind).select(*SENSOR, "model.*")
+        return batch.stage(current.drop("is_retrained"))
 
 
 def coordinator_retrain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
