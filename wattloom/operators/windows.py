@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import floor_to
 from wattloom.functions.times import MINUTE, minute_of
+from wattloom.operators.cleaning import by_minute
 from wattloom.operators.joins import look_up
-from wattloom.operators.ordering import SeriesOrder, max_before, min_before, running_max
+from wattloom.operators.ordering import SeriesOrder, Split, max_before, min_before, running_max
 from wattloom.schemas import SENSOR, TIME
 from wattloom.session import materialize
 
@@ -33,9 +34,20 @@ def with_window_status(
     A device's minute is closed by the first reading, of any of its sensors, whose time is at least
     ``allowed_seconds`` past the minute's end. Adds ``window_start``, ``status`` and ``closed_ms``,
     the arrival time of the closing reading.
+    """
+    return gathered_with_status(readings, position, allowed_seconds, keep).union()
+
+
+def gathered_with_status(
+    readings: DataFrame,
+    position: str = "arrival_seq",
+    allowed_seconds: int = 0,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> Split:
+    """:func:`with_window_status`, with the readings left gathered by device and minute.
 
-    The readings are never sorted: it is enough to know the first arrival of each device and minute.
-    That much smaller table is used twice, so it is stored by ``keep``.
+    They are never put in order of arrival: it is enough to know the first arrival of each device
+    and minute. That much smaller table is used more than once, so it is stored by ``keep``.
     """
     if allowed_seconds < 0:
         raise ValueError(f"the allowed disorder cannot be negative: {allowed_seconds}")
@@ -62,9 +74,14 @@ def with_window_status(
         .when(F.col(position) < F.col("_closer.position"), RELEASED)
         .otherwise(LATE)
     )
-    return look_up(readings, closers, ["device", "window_start"]).select(
-        *readings.columns, status.alias("status"), F.col("_closer.ms").alias("closed_ms")
+    keys = ["device", "window_start"]
+    marks = status.alias("status"), F.col("_closer.ms").alias("closed_ms")
+    parts = by_minute(readings, ["device"])
+    beside = closers.repartition(parts.n_tasks, *keys).hint("shuffle_hash")
+    joined = parts.each(
+        lambda rows: rows.join(beside, keys), lambda rows: look_up(rows, closers, keys)
     )
+    return joined.each(lambda rows: rows.select(*readings.columns, *marks))
 
 
 def with_watermark(readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from wattloom.functions.columns import all_present
 from wattloom.functions.times import MINUTE, minute_of, seconds_seen
 from wattloom.operators.filters import measured, placed
 from wattloom.operators.ordering import SeriesOrder, max_before
-from wattloom.operators.windows import LATE, with_window_status
+from wattloom.operators.windows import LATE, gathered_with_status
 from wattloom.schemas import SENSOR, TIME, VALUE
 from wattloom.session import materialize
 from wattloom.sources.tables import load
@@ -58,16 +58,8 @@ def _highest_bit(bits: Column) -> Column:
 
 def mean_fill_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong the mean fill was, judged by the true values that came too late to be stored."""
-    readings = with_window_status(measured(load(spark, data_dir, "readings")))
-    late, arrival = F.col("status") == LATE, F.col("arrival_seq")
-    seconds = readings.groupBy(*SENSOR, TIME).agg(
-        F.max_by(VALUE, F.when(~late, arrival)).alias("stored"),
-        F.max_by(VALUE, F.when(late, arrival)).alias("late"),
-    )
-    minutes = seconds.groupBy(*SENSOR, minute_of(TIME)).agg(
-        F.avg("stored").alias("fill"),
-        F.collect_list(F.when(F.col("stored").isNull(), F.col("late"))).alias("recovered"),
-    )
+    readings = gathered_with_status(measured(load(spark, data_dir, "readings")))
+    minutes = readings.each(_fills_and_recovered).union()
     error = F.abs(F.col("fill") - F.col("truth"))
     return (
         minutes.where(all_present("fill"))
@@ -79,3 +71,16 @@ def mean_fill_error(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(error).alias("max_error"),
         )
     )
+
+
+def _fills_and_recovered(readings: DataFrame) -> DataFrame:
+    """Each minute's ``fill``, and the late values of the seconds that got it, as ``recovered``."""
+    late, arrival = F.col("status") == LATE, F.col("arrival_seq")
+    seconds = readings.groupBy(*SENSOR, "window_start", TIME).agg(
+        F.max_by(VALUE, F.when(~late, arrival)).alias("stored"),
+        F.max_by(VALUE, F.when(late, arrival)).alias("late"),
+    )
+    return seconds.groupBy(*SENSOR, "window_start").agg(
+        F.avg("stored").alias("fill"),
+        F.collect_list(F.when(F.col("stored").isNull(), F.col("late"))).alias("recovered"),
+    )
