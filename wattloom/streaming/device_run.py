@@ -10,8 +10,7 @@ from wattloom.functions.csv_text import DEVICE_CSV
 from wattloom.functions.names import table_name
 from wattloom.functions.schedule import INITIAL_VERSION, RETRAIN_HOURS, is_trigger, slot_version
 from wattloom.functions.times import MINUTE, plus_seconds
-from wattloom.operators.cleaning import clean_minutes, minute_values, to_actuals
-from wattloom.operators.forecasting import forecast_rows
+from wattloom.operators.cleaning import minute_values
 from wattloom.operators.joins import look_up
 from wattloom.operators.model_kinds import MODEL_KINDS
 from wattloom.operators.model_lookup import LIVE_BUCKET, device_models
@@ -24,6 +23,7 @@ from wattloom.schemas import CREATED, PREDICTION, SENSOR, TIME, VALUE
 from wattloom.sinks.stores import (
     DEVICE_VERSION,
     actuals_table,
+    append_minutes,
     as_uploads,
     device_list,
     forecasts_table,
@@ -34,7 +34,7 @@ from wattloom.sources.tables import table_path
 from wattloom.streaming.coordinator import RetrainedModels
 from wattloom.streaming.csv_feed import CsvJob
 from wattloom.streaming.job import END_OF_INPUT, MicroBatch, SignalledJob, StreamConfig
-from wattloom.streaming.minutes import OpenWindows, forecast_inputs
+from wattloom.streaming.minutes import OpenWindows, append_forecasts, forecast_inputs
 
 RECENT_MINUTES = "device string, sensor_id bigint, window_start bigint, values array<double>"
 PENDING = """
@@ -87,16 +87,15 @@ class DeviceRun(CsvJob, SignalledJob):
         readings = look_up(lines, begun.select("device", "device_no"), ["device"]).withColumns(
             {"arrival_seq": log_position("line_no"), "arrival_ms": clock, CREATED: clock}
         )
-        released = self.windows.release(batch, readings)
-        minutes = batch.stage(clean_minutes(released, clock="closed_ms"))
-        batch.write(self.actuals.append, to_actuals(minutes))
+        minutes = self.windows.release_cleaned(batch, readings)
+        batch.write(append_minutes, self.actuals, minutes)
 
         histories = self._histories_at_triggers(batch, minutes)
         retrained = self.retrained.retrain(batch, histories, minutes)
         initial = device_models(begun, LIVE_BUCKET, self.kind).withColumnRenamed("model", "initial")
         inputs = look_up(forecast_inputs(minutes, retrained, self.kind), initial, ["device"])
-        inputs = inputs.withColumn("model", F.coalesce("model", "initial"))
-        batch.write(self.forecasts.append, forecast_rows(inputs, self.kind))
+        inputs = batch.cache(inputs.withColumn("model", F.coalesce("model", "initial")))
+        batch.write(append_forecasts, self.forecasts, inputs, self.kind)
 
     def _admit(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
         """The new and the waiting good lines, and those of their devices that have begun."""

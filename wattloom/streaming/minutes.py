@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wattloom.functions.json_text import from_message, to_message
 from wattloom.functions.names import SINK_SUFFIX, topic_name
 from wattloom.functions.times import MINUTE
-from wattloom.operators.cleaning import clean_minutes, minute_values, to_actuals
+from wattloom.models.arrays import HORIZON
+from wattloom.operators.cleaning import clean_minutes, minute_values
 from wattloom.operators.decoding import (
     accepted,
     decode_placed_messages,
@@ -18,7 +19,8 @@ from wattloom.operators.forecasting import forecast_rows, without_model
 from wattloom.operators.joins import look_up
 from wattloom.operators.model_kinds import MODEL_KINDS, ModelKind
 from wattloom.operators.model_lookup import LIVE_BUCKET, usable_models, with_model_in_force
-from wattloom.operators.windows import OPEN, RELEASED, arrival_bounds, with_window_status
+from wattloom.operators.ordering import Split
+from wattloom.operators.windows import OPEN, RELEASED, arrival_bounds, gathered_with_status
 from wattloom.schemas import (
     PREDICTION,
     READINGS,
@@ -28,7 +30,7 @@ from wattloom.schemas import (
     TIME,
     VALUE,
 )
-from wattloom.sinks.stores import BAD_MESSAGES, actuals_table, forecasts_table
+from wattloom.sinks.stores import BAD_MESSAGES, actuals_table, append_minutes, forecasts_table
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import read_table, table_path
 from wattloom.streaming.job import MicroBatch, StreamConfig, StreamJob
@@ -51,13 +53,20 @@ class OpenWindows:
 
     def release(self, batch: MicroBatch, readings: DataFrame) -> DataFrame:
         """Take in a batch's placed readings; return those of all minutes that are now closed."""
+        return self._close(batch, readings).union().drop("_position", "status")
+
+    def release_cleaned(self, batch: MicroBatch, readings: DataFrame) -> DataFrame:
+        """Like :meth:`release`, but return the closed minutes cleaned, and staged."""
+        return batch.stage(clean_minutes(self._close(batch, readings), clock="closed_ms"))
+
+    def _close(self, batch: MicroBatch, readings: DataFrame) -> Split:
         waiting = batch.state(self.waiting, readings)
         # The waiting readings come first, even before a redelivered copy with its old position.
         rows = readings.select(*waiting.columns, F.col("arrival_seq").alias("_position"))
         rows = rows.unionByName(waiting.withColumn("_position", F.lit(BEFORE_ALL_POSITIONS)))
-        marked = with_window_status(rows, "_position", self.allowed_seconds, batch.cache)
-        batch.keep(self.waiting, marked.where(F.col("status") == OPEN))
-        return marked.where(F.col("status") == RELEASED).drop("_position", "status")
+        marked = gathered_with_status(rows, "_position", self.allowed_seconds, batch.cache)
+        batch.keep(self.waiting, marked.where(F.col("status") == OPEN).union())
+        return marked.where(F.col("status") == RELEASED)
 
 
 class MessageWindowJob(StreamJob):
@@ -72,10 +81,12 @@ class MessageWindowJob(StreamJob):
         return raw_only_if_rejected(decode_placed_messages(self.topic(SENSOR_MESSAGES)), "payload")
 
     def released(self, batch: MicroBatch) -> DataFrame:
+        return self.windows.release(batch, self.readings(batch))
+
+    def readings(self, batch: MicroBatch) -> DataFrame:
         messages = batch.cache(batch.rows)
         batch.write(self.quarantine.append, rejected(messages))
-        readings = accepted(messages).withColumnRenamed("message_id", "arrival_seq")
-        return self.windows.release(batch, readings)
+        return accepted(messages).withColumnRenamed("message_id", "arrival_seq")
 
 
 class MessageRelease(MessageWindowJob):
@@ -109,8 +120,8 @@ class MessagesToActuals(MessageWindowJob):
         self.actuals = actuals_table(spark, self.sink_path)
 
     def process(self, batch: MicroBatch) -> None:
-        minutes = clean_minutes(self.released(batch), clock="closed_ms")
-        batch.write(self.actuals.append, to_actuals(minutes))
+        minutes = self.windows.release_cleaned(batch, self.readings(batch))
+        batch.write(append_minutes, self.actuals, minutes)
 
 
 class ReadingRelease(StreamJob):
@@ -154,14 +165,13 @@ class MinuteForecast(StreamJob):
         return placed(self.topic(READINGS))
 
     def process(self, batch: MicroBatch) -> None:
-        released = self.windows.release(batch, batch.rows)
-        minutes = batch.stage(clean_minutes(released, clock="closed_ms"))
+        minutes = self.windows.release_cleaned(batch, batch.rows)
         store = read_table(self.spark, self.models_path, self.kind.schema)
         uploads = look_up(store, batch.keys_of(minutes, SENSOR), SENSOR, "semi")
         models = batch.cache(usable_models(uploads, self.bucket, kind=self.kind))
         inputs = batch.cache(forecast_inputs(minutes, models, self.kind))
-        batch.write(self.actuals.append, to_actuals(minutes))
-        batch.write(self.forecasts.append, forecast_rows(inputs, self.kind))
+        batch.write(append_minutes, self.actuals, minutes)
+        batch.write(append_forecasts, self.forecasts, inputs, self.kind)
         batch.write(self.no_model.append, without_model(inputs))
 
 
@@ -174,6 +184,14 @@ def forecast_inputs(minutes: DataFrame, models: DataFrame, kind: ModelKind) -> D
     return with_model_in_force(inputs, models, minute_end, kind.fields)
 
 
+def append_forecasts(
+    forecasts: Table, inputs: DataFrame, kind: ModelKind, tag: str | None = None
+) -> None:
+    """Forecast from cached :func:`forecast_inputs` in the tasks that write the predictions."""
+    arranged = forecasts.arrange(inputs, HORIZON * inputs.count(), *SENSOR, "window_start")
+    forecasts.append_arranged(forecast_rows(arranged, kind), tag)
+
+
 def minute_window_release_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-time JSON messages of every closed minute, as read from the devices' sinks."""
     job = MessageRelease(spark, StreamConfig(table_path(data_dir, "sensor_messages"))).run()
