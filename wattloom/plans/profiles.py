@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.csv_text import BATCH_CSV, DEVICE_CSV
 from wattloom.functions.times import utc_seconds, utc_text
-from wattloom.operators.cleaning import last_per_second
+from wattloom.operators.cleaning import by_minute, last_per_second
 from wattloom.operators.decoding import good_lines
 from wattloom.operators.joins import look_up
 from wattloom.operators.series import numbered_lines
@@ -66,15 +66,17 @@ def derive_series(
     lines: DataFrame, path: str, profiles: Mapping[int, str] = DEVICE_PROFILES
 ) -> DataFrame:
     """Write a scaled copy of each device file for each profile, and return the rows written."""
-    good = good_lines(lines, DEVICE_CSV)
-    base = materialize(last_per_second(good, "line_no", ["value_text"], keys=["device"]))
+    good, minute = by_minute(good_lines(lines, DEVICE_CSV), ["device"]), ["device", "window_start"]
+    last = good.each(lambda rows: last_per_second(rows, "line_no", ["value_text"], keys=minute))
+    base = materialize(last.union().select("device", TIME, "value_text"))
     as_text = {"timestamp": F.concat(utc_text(TIME), F.lit("+00"))}
     under_profiles = profile_scaler(base, profiles)
     scaled = by_file(under_profiles(base), TIME).withColumns(as_text)
     fields = scaled.withColumnsRenamed({"profile_id": "id", "watts": "aprt_power"})
     DeviceCsvExport(lines.sparkSession, path, DEVICE_FILE).write(fields, TIME, "id")
 
-    starts = base.groupBy("device").agg(F.min(TIME).alias("start"))
+    # A hash join holds only the starts, where a merge join would sort all lines of a device.
+    starts = base.groupBy("device").agg(F.min(TIME).alias("start")).hint("shuffle_hash")
     return under_profiles(look_up(base, starts, ["device"]).withColumns(as_text)).select(
         "device",
         "profile_id",
@@ -100,8 +102,9 @@ def tile_series(
         "device", F.col(TIME).alias("start"), F.col("n_rows").alias("n_base")
     )
     offsets = F.sequence(F.col("row_no") - 1, F.lit(n_points - 1), "n_base")
+    n_lines = firsts.count() * len(profiles) * n_points
     points = (
-        by_file(profile_scaler(base, profiles)(base.join(firsts, "device")), "row_no")
+        by_file(profile_scaler(base, profiles)(base.join(firsts, "device")), "row_no", n_lines)
         .withColumn("offset", F.explode(offsets))
         .withColumns(
             {
