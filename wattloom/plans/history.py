@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.names import table_name
 from wattloom.functions.times import DAY
-from wattloom.operators.cleaning import clean_minutes, last_per_second, to_actuals
+from wattloom.operators.cleaning import by_minute, clean_minutes, last_per_second, to_actuals
 from wattloom.operators.filters import placed
+from wattloom.operators.ordering import Split
 from wattloom.schemas import ACTUALS, CREATED, FORECASTS, SENSOR, TIME, VALUE
-from wattloom.session import new_folder, side_by_side, staged
+from wattloom.session import new_folder, side_by_side, staged, tasks_for
 from wattloom.sinks.stores import by_device, by_period, device_table, reset_devices
 from wattloom.sinks.table import Table
 from wattloom.sources.tables import load
@@ -19,7 +20,7 @@ MERGED_SECONDS = """
 """
 
 
-def clean_history(readings: DataFrame) -> DataFrame:
+def clean_history(readings: DataFrame | Split) -> DataFrame:
     """Actuals for every minute that has a reading, however late it came."""
     return to_actuals(clean_minutes(placed(readings)))
 
@@ -32,7 +33,8 @@ def merged_seconds_table(spark: SparkSession, path: str) -> Table:
 
 def merge_readings(table: Table, readings: DataFrame) -> None:
     """Clean readings and insert or update their seconds. Only their partitions are rewritten."""
-    changes = clean_history(readings).select(*SENSOR, TIME, F.struct(VALUE).alias("change"))
+    seconds = clean_history(by_minute(placed(readings)))
+    changes = seconds.select(*SENSOR, TIME, F.struct(VALUE).alias("change"))
     unchanged = F.col("change").isNull()
     outcome = {
         VALUE: F.when(unchanged, F.col(VALUE)).otherwise(F.col("change")[VALUE]),
@@ -42,10 +44,13 @@ def merge_readings(table: Table, readings: DataFrame) -> None:
     }
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.join(new, [*SENSOR, TIME], "full").withColumns(outcome)
+        keys, n_rows = [*SENSOR, TIME], stored.count() + new.count()
+        tasks = tasks_for(table.spark, n_rows)
+        merged = stored.repartition(tasks, *keys).join(new.repartition(tasks, *keys), keys, "full")
+        return table.arrange(merged.withColumns(outcome), n_rows, *keys)
 
     with staged(changes) as cleaned:
-        table.merge(cleaned, combine)
+        table.merge(cleaned, combine, arranged=True)
 
 
 def restart_devices(actuals: Table, forecasts: Table, readings: DataFrame) -> None:
@@ -76,8 +81,11 @@ def gap_fill_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def actuals_minute_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored actuals, each second once, after freshly cleaned minutes are merged in."""
     table = merged_seconds_table(spark, new_folder(spark, "merged_seconds"))
-    stored = last_per_second(placed(load(spark, data_dir, "actual_values")), "actual_id", [VALUE])
-    table.replace(stored.withColumn("merge_action", F.lit("kept")))
+    actuals = placed(load(spark, data_dir, "actual_values"))
+    stored = by_minute(actuals, seconds=F.unix_seconds(TIME)).each(
+        lambda rows: last_per_second(rows, "actual_id", [VALUE], keys=[*SENSOR, "window_start"])
+    )
+    table.replace(stored.union().withColumn("merge_action", F.lit("kept")))
     merge_readings(table, load(spark, data_dir, "readings"))
     return table.read()
 
