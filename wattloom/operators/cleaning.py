@@ -53,7 +53,7 @@ def clean_minutes(
     clean = partial(_clean_part, position=position, clock=clock, minute=[*keys, "window_start"])
     if isinstance(readings, Split):
         return readings.each(partial(clean, gathered=True), clean).union()
-    return clean(readings)
+    return clean(readings.withColumn("window_start", minute_of(TIME)))
 
 
 def _clean_part(
