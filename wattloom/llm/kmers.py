@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
+from wattloom.llm.frames import small_batches
 from wattloom.session import task_count
 
 # The amounts of text whose k-mers are in a task's memory at once.
@@ -40,7 +41,8 @@ def repeated_stretches(docs: DataFrame, k: int) -> DataFrame:
     occurrences are included. A hash collision can add a k-mer and never hides one. The ids must be
     unique and not null.
     """
-    (size,) = docs.select(F.sum(F.octet_length("text"))).first()
+    with small_batches(docs.sparkSession):
+        (size,) = docs.select(F.sum(F.octet_length("text"))).first()
     n_buckets = min(max((size or 0) // BUCKET_BYTES, 2 * task_count(docs.sparkSession)), _PLACES)
     return (
         docs.select("doc_id", "text")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
-from wattloom.llm.frames import lottery_cutoff, lottery_number, with_fields
+from wattloom.llm.frames import lottery_cutoff, lottery_number, small_batches, with_fields
 from wattloom.session import staged
 
 CHARACTER_NGRAMS = (2, 4)
@@ -118,7 +118,7 @@ def _sample(
         .agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
         .where(F.octet_length("text") <= max_bytes)
     )
-    with staged(with_texts) as sample:
+    with small_batches(docs.sparkSession), staged(with_texts) as sample:
         sizes = sorted(sample.select("draw", F.octet_length("text").alias("size")).collect())
         n_fitting = np.searchsorted(np.cumsum([row.size for row in sizes]), max_bytes, "right")
         last_draw = sizes[n_fitting - 1].draw if n_fitting else -1.0
