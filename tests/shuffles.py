@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from tests.building import MIDNIGHT
@@ -18,27 +19,36 @@ class Shuffled:
 @contextmanager
 def shuffled_rows(spark: SparkSession) -> Iterator[Shuffled]:
     """The counts for the jobs of a block, filled in when it ends."""
-    before, shuffled = max(_stages(spark), default=-1), Shuffled()
+    before, shuffled = max(_jobs(spark), default=-1), Shuffled()
     yield shuffled
     store = spark.sparkContext._jsc.sc().statusStore()
-    for number in _stages(spark):
-        if number > before:
-            stage = store.lastStageAttempt(number)
-            shuffled.rows += stage.shuffleWriteRecords()
-            tasks = store.taskList(number, stage.attemptId(), stage.numTasks()).iterator()
-            while tasks.hasNext():
-                if (metrics := tasks.next().taskMetrics()).isDefined():
-                    read = metrics.get().shuffleReadMetrics().recordsRead()
-                    shuffled.most_in_a_task = max(shuffled.most_in_a_task, read)
-
-
-def _stages(spark: SparkSession) -> set[int]:
+    jobs = [job for number, job in _jobs(spark).items() if number > before]
+    for number in {number for job in jobs for number in _stages(spark, job)}:
+        stage = store.lastStageAttempt(number)
+        shuffled.rows += stage.shuffleWriteRecords()
+        tasks = store.taskList(number, stage.attemptId(), stage.numTasks()).iterator()
+        while tasks.hasNext():
+            if (metrics := tasks.next().taskMetrics()).isDefined():
+                read = metrics.get().shuffleReadMetrics().recordsRead()
+                shuffled.most_in_a_task = max(shuffled.most_in_a_task, read)
+
+
+def _jobs(spark: SparkSession) -> dict[int, JavaObject]:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
-    jobs, numbers = context.statusStore().jobsList(None).iterator(), set()
+    jobs, by_number = context.statusStore().jobsList(None).iterator(), {}
     while jobs.hasNext():
-        numbers.update(map(int, jobs.next().stageIds().mkString(" ").split()))
-    return numbers
+        job = jobs.next()
+        by_number[job.jobId()] = job
+    return by_number
+
+
+def _stages(spark: SparkSession, job: JavaObject) -> set[int]:
+    """A long session forgets skipped stages first, however new. Only these may be missing."""
+    numbers = set(map(int, job.stageIds().mkString(" ").split()))
+    kept = set(filter(spark.sparkContext.statusTracker().getStageInfo, numbers))
+    assert len(numbers - kept) <= job.numSkippedStages(), "a stage that ran has no statistics"
+    return kept
 
 
 def minute_bursts(n_devices: int, n_minutes: int) -> list[tuple]:
