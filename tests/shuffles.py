@@ -26,7 +26,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[Shuffled]:
     for number in {number for job in jobs for number in _stages(spark, job)}:
         stage = store.lastStageAttempt(number)
         shuffled.rows += stage.shuffleWriteRecords()
-        tasks = store.taskList(number, stage.attemptId(), stage.numTasks()).iterator()
+        tasks = store.taskList(number, stage.attemptId(), stage.numTasks() or 1).iterator()
         while tasks.hasNext():
             if (metrics := tasks.next().taskMetrics()).isDefined():
                 read = metrics.get().shuffleReadMetrics().recordsRead()

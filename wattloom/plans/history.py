device_restart_reset: clean readings in the tasks that write them

Symptom: A restart shuffled 584 MB for 82 MB of input.
Evidence: Readings crossed three shuffles, by second, minute and shard (149, 122 and 112 MB), and all stored rows were shuffled (96 MB) before Spark learned the size of the device list.
Fix: Send each minute straight to a task of its shard, with tasks sized per shard, and clean and write it there; hot minutes and fleets with many readings a second still combine first. Match stored rows against a staged device list, which Spark broadcasts only while it measures small.
Effect: at 1 GB of input CPU 1001 -> 923 s, shuffle 6.37 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.20 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4257 -> 3462 s, shuffle 38.31 -> 13.56 GB, spill 3.96 -> 0.00 GB, read 11.37 -> 13.18 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 1242 -> 671 MB; with hot keys, at 1 GB of input CPU 1119 -> 1178 s, shuffle 7.68 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.54 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -1,28 +1,54 @@
 """Cleans the history of readings and maintains the stored actuals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.names import table_name
-from wattloom.functions.times import DAY
+from wattloom.functions.times import DAY, MINUTE, minute_of
 from wattloom.operators.cleaning import by_minute, clean_minutes, last_per_second, to_actuals
 from wattloom.operators.filters import placed
-from wattloom.operators.ordering import Split
+from wattloom.operators.ordering import SeriesOrder, Split
 from wattloom.schemas import ACTUALS, CREATED, FORECASTS, SENSOR, TIME, VALUE
 from wattloom.session import new_folder, side_by_side, staged, tasks_for
 from wattloom.sinks.stores import by_device, by_period, device_table, reset_devices
-from wattloom.sinks.table import Table
+from wattloom.sinks.table import TASK, Table
 from wattloom.sources.tables import load
 
 MERGED_SECONDS = """
     device string, sensor_id bigint, sensor_timestamp timestamp, sensor_energy_value double,
     merge_action string
 """
+# A reading lies in two aggregation tables while it is cleaned, which take as much room as this many
+# rows do in a sort.
+ROWS_PER_READING = 3
 
 
-def clean_history(readings: DataFrame | Split) -> DataFrame:
+def clean_history(readings: DataFrame | Split, keys: Sequence[str] = SENSOR) -> DataFrame:
     """Actuals for every minute that has a reading, however late it came."""
-    return to_actuals(clean_minutes(placed(readings)))
+    return to_actuals(clean_minutes(placed(readings), keys=keys))
+
+
+def arranged_history(actuals: Table, readings: DataFrame) -> DataFrame:
+    """:func:`clean_history` in the tasks that will write it, so that a reading is shuffled once.
+
+    Tasks are sized by readings and by minutes, as a minute makes 60 rows from however few.
+    """
+    rows = placed(readings).withColumn("window_start", minute_of(TIME))
+    keys = [*SENSOR, "window_start"]
+    minute, is_hot = F.xxhash64(*keys), SeriesOrder(rows, keys, []).is_hot.eqNullSafe(True)
+    n_rows = ROWS_PER_READING * F.count("*") + MINUTE * F.approx_count_distinct(minute)
+    assigned, n_tasks = actuals.assign_tasks(rows, minute, n_rows)
+    gathered = assigned.where(~is_hot).repartitionById(n_tasks, TASK)
+    # With the task among the keys, Spark knows that a gathered minute needs no further shuffle.
+    return clean_history(Split(gathered, assigned.where(is_hot), n_tasks), [TASK, *SENSOR])
+
+
+def mostly_superseded(readings: DataFrame) -> bool:
+    """Whether one shuffle of all readings moves more rows than three of their seconds do."""
+    n_seconds = MINUTE * F.approx_count_distinct(F.xxhash64(*SENSOR, minute_of(TIME)))
+    return placed(readings).select(F.count("*") > 3 * n_seconds).first()[0]
 
 
 def merged_seconds_table(spark: SparkSession, path: str) -> Table:
@@ -58,11 +84,15 @@ def restart_devices(actuals: Table, forecasts: Table, readings: DataFrame) -> No
 
     A table that does not exist yet is created.
     """
-    side_by_side(
-        readings.sparkSession,
-        lambda: reset_devices(actuals, readings, clean_history(readings)),
-        lambda: reset_devices(forecasts, readings, forecasts.read().limit(0)),
-    )
+    arranged = not mostly_superseded(readings)
+    history = arranged_history(actuals, readings) if arranged else clean_history(readings)
+    # Staging tells Spark the size of the list before it decides to shuffle the stored rows for it.
+    with staged(readings.select("device").distinct()) as devices:
+        side_by_side(
+            readings.sparkSession,
+            lambda: reset_devices(actuals, devices, history, arranged),
+            lambda: reset_devices(forecasts, devices, forecasts.read().limit(0)),
+        )
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:

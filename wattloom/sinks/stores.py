@@ -88,10 +88,13 @@ def device_list(spark: SparkSession, devices: Sequence[str]) -> DataFrame:
     return one_row(spark, device=F.explode(F.lit(list(devices)).cast("array<string>")))
 
 
-def reset_devices(table: Table, devices: DataFrame, new_rows: DataFrame | None = None) -> None:
+def reset_devices(
+    table: Table, devices: DataFrame, new_rows: DataFrame | None = None, arranged: bool = False
+) -> None:
     """Empty the stored rows of some devices and add their ``new_rows``.
 
     Devices whose names are equal in lower case share their stored rows and are emptied together.
-    For a device without stored rows, no file is rewritten.
+    For a device without stored rows, no file is rewritten. Set ``arranged`` if the new rows already
+    lie in the tasks that are to write them.
     """
-    table.replace_matching([table_name("device")], devices.select("device"), new_rows)
+    table.replace_matching([table_name("device")], devices.select("device"), new_rows, arranged)

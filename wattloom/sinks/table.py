@@ -1,8 +1,10 @@
 """Output tables: partitioned Parquet folders, whose current rows any Spark reader gets."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +13,8 @@ from wattloom.session import no_rows, tasks_for
 from wattloom.sinks.folders import PartitionFolders, Writer, checked_tag
 
 WRITE = "write"
+TASK = "_task"
+_TASK_RANGES = pa.schema({"_partition": pa.int64(), "_first": pa.int32(), "_count": pa.int32()})
 
 
 class Table:
@@ -67,6 +71,26 @@ class Table:
         tasks = tasks_for(self.spark, n_rows)
         return packed.repartitionByRange(tasks, *self.partitions.values(), *order)
 
+    def assign_tasks(self, rows: DataFrame, group: Column, n_rows: Column) -> tuple[DataFrame, int]:
+        """Add the ``TASK`` that is to write what becomes of each row; also say how many there are.
+
+        Unlike :meth:`arrange`, this suits rows of which some are merged and others are spread. A
+        partition gets the tasks that its aggregate ``n_rows`` calls for, and a ``group`` of its
+        rows gets one of these. What is broadcast has a row for each partition.
+        """
+        located = rows.withColumn("_partition", F.xxhash64(F.struct(*self.partitions.values())))
+        sizes = dict(located.groupBy("_partition").agg(n_rows).collect())
+        total, ranges, n_tasks = sum(sizes.values()), [], 0
+        task_size = total / tasks_for(self.spark, total)
+        for partition, size in sorted(sizes.items()):
+            count = math.ceil(size / task_size)
+            ranges.append({"_partition": partition, "_first": n_tasks, "_count": count})
+            n_tasks += count
+        tasks = F.broadcast(self.spark.createDataFrame(pa.Table.from_pylist(ranges, _TASK_RANGES)))
+        task = (F.col("_first") + F.pmod(F.hash(group), "_count")).alias(TASK)
+        assigned = located.join(tasks, "_partition", "left").select(task, *rows.columns)
+        return assigned, max(n_tasks, 1)
+
     def append_arranged(self, rows: DataFrame, tag: str | None = None) -> None:
         """Append rows from the tasks that they lie in, without a shuffle."""
         self._add(partial(self._write, rows, tag, rebalance=False))
@@ -99,29 +123,45 @@ class Table:
             self._rewrite(touched, lambda stored: combine(stored, changes), tag, arranged)
 
     def replace_matching(
-        self, keys: Sequence[Column], unwanted: DataFrame, new_rows: DataFrame | None = None
+        self,
+        keys: Sequence[Column],
+        unwanted: DataFrame,
+        new_rows: DataFrame | None = None,
+        arranged: bool = False,
     ) -> None:
         """Take out the rows that agree with an unwanted row in all keys, and add new ones.
 
         Only the partitions that hold such rows are rewritten. Doing it again gives the same table,
-        provided that the new rows are among the unwanted ones.
+        provided that the new rows are among the unwanted ones. Set ``arranged`` if they already
+        lie in the tasks that are to write them.
         """
         self._folders.finish_replacing(self._depth)
         named = {f"_key{index}": key for index, key in enumerate(keys)}
         gone = unwanted.withColumns(named).select(*named).distinct()
 
         def matching(rows: DataFrame, how: str) -> DataFrame:
-            return rows.withColumns(named).join(gone, list(named), how).select(*self.schema.names)
+            return rows.join(gone, list(named), how).drop(*named)
 
         affected = []
         if self.has_rows():
-            affected = self._partitions_of(matching(self.read_around(unwanted), "semi"))
+            # A key enters the join once, however many stored rows it has.
+            stored = self.read_around(unwanted).withColumns(named)
+            places = stored.select(*named, self._partition().alias("_folder")).distinct()
+            affected = self._partitions_of(matching(places, "semi"), "_folder")
         added = no_rows(self.spark, self.schema) if new_rows is None else new_rows
         added, is_affected = added.select(*self.schema.names), self._partition().isin(affected)
-        self._rewrite(affected, lambda old: matching(old, "anti").union(added.where(is_affected)))
+
+        def replaced(old: DataFrame) -> DataFrame:
+            kept = matching(old.withColumns(named), "anti")
+            if arranged:
+                kept = kept.withColumns(self.partitions).hint("rebalance", *self.partitions)
+            return kept.select(*self.schema.names).union(added.where(is_affected))
+
+        self._rewrite(affected, replaced, arranged=arranged)
         if new_rows is not None:
             self._check_columns()
-            self.append(added.where(~is_affected))
+            append = self.append_arranged if arranged else self.append
+            append(added.where(~is_affected))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put the rows in place of all stored rows with the same keys."""
@@ -157,9 +197,9 @@ class Table:
         folders = (F.concat(F.lit(f"{name}="), value) for name, value in self.partitions.items())
         return F.concat_ws("/", *folders)
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
+    def _partitions_of(self, rows: DataFrame, column: str | None = None) -> list[str]:
         """Folder names, of which Spark's writers and readers also hold one for each partition."""
-        return [name for (name,) in rows.select(self._partition()).distinct().collect()]
+        return [name for (name,) in rows.select(column or self._partition()).distinct().collect()]
 
     def _present(self, partitions: Sequence[str]) -> list[str]:
         folders = (f"{self.path}/{name}" for name in sorted(partitions))
