@@ -13,6 +13,7 @@ from tests.building import MIDNIGHT
 @dataclass
 class Shuffled:
     rows: int = 0
+    bytes: int = 0
     most_in_a_task: int = 0
 
 
@@ -26,6 +27,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[Shuffled]:
     for number in {number for job in jobs for number in _stages(spark, job)}:
         stage = store.lastStageAttempt(number)
         shuffled.rows += stage.shuffleWriteRecords()
+        shuffled.bytes += stage.shuffleWriteBytes()
         tasks = store.taskList(number, stage.attemptId(), stage.numTasks() or 1).iterator()
         while tasks.hasNext():
             if (metrics := tasks.next().taskMetrics()).isDefined():

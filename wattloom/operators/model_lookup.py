lstm_forecast_by_version: shuffle a network's weights once

Symptom: Forecasting with every stored version shuffled 276 MB for 39 MB of input.
Evidence: The weights crossed four shuffles of 60 to 64 MB: to be chosen, joined, numbered and dealt out again. The numbering read all of them in one task.
Fix: Look up and number the inputs by the chosen model's id alone, then send the inputs to the tasks that hold the chosen networks and predict there. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 827 -> 847 s, shuffle 2.76 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.60 GB, longest task 43 -> 6 s, peak JVM execution memory of a task 370 -> 235 MB; at 6 GB of input CPU 3551 -> 3488 s, shuffle 16.71 -> 5.63 GB, spill 0.21 -> 0.00 GB, read 4.73 -> 3.61 GB, longest task 224 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 907 -> 792 s, shuffle 2.72 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.62 GB, longest task 44 -> 6 s, peak JVM execution memory of a task 337 -> 235 MB.

@@ -53,6 +53,11 @@ def current_models(
     return usable.groupBy(*keys).agg(F.max(_ranked(kind.fields)).alias("model"))
 
 
+def current_ranks(usable: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``model`` that :func:`current_models` picks, with its id and rank but no weights."""
+    return usable.groupBy(*keys).agg(F.max(_ranked([])).alias("model"))
+
+
 def device_models(models: DataFrame, bucket: str, kind: ModelKind = LINEAR) -> DataFrame:
     """Each device's initial ``model``, for jobs that forecast a file whatever sensors it holds."""
     lowest_sensor_first = F.struct(F.bitwise_not("sensor_id"), "uploaded_at", "model_id")

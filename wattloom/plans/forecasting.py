@@ -21,6 +21,7 @@ from wattloom.operators.model_lookup import (
     BUCKETS,
     LIVE_BUCKET,
     current_models,
+    current_ranks,
     device_models,
     uploads_of,
     usable_models,
@@ -54,18 +55,23 @@ def forecast_sensors(
     spark = actuals.sparkSession
     uploads = uploads_of(of_devices(models, devices), bucket, version)
     inputs = latest_values(of_devices(actuals, devices), LAGS).where(F.size("values") == LAGS)
+    keys, usable = SENSOR_VERSION if every_version else SENSOR, uploads.where(kind.is_usable())
+    # Only ranks are looked up, and the weights joined last. Ranks too grow with the fleet.
+    ranks = current_ranks(usable, keys).hint("merge")
     if every_version and version is None:
-        inputs = look_up(uploads.select(*SENSOR_VERSION).distinct(), inputs, SENSOR)
+        versions = look_up(uploads.select(*keys).distinct(), ranks, keys, "left")
+        inputs = look_up(versions, inputs, SENSOR)
     elif every_version:
         buckets = F.explode(F.lit([bucket] if bucket else list(BUCKETS)))
         inputs = inputs.withColumns({"model_version": F.lit(version), "bucket_name": buckets})
+        inputs = look_up(inputs, ranks, keys, "left")
+    else:
+        inputs = look_up(inputs, ranks, keys, "left")
 
-    keys = SENSOR_VERSION if every_version else SENSOR
-    chosen = current_models(uploads.where(kind.is_usable()), keys, kind)
     forecasts = forecasts_table(spark, forecasts_path)
     if empty_first:
         reset_devices(forecasts, actuals if devices is None else device_list(spark, devices))
-    return _append(look_up(inputs, chosen, keys, "left"), kind, keys, forecasts, no_model_path)
+    return _append(inputs, kind, keys, forecasts, no_model_path, current_models(usable, keys, kind))
 
 
 def forecast_count_batches(
@@ -115,11 +121,16 @@ def backfill_forecasts(
 
 
 def _append(
-    inputs: DataFrame, kind: ModelKind, keys: Sequence[str], forecasts: Table, no_model_path: str
+    inputs: DataFrame,
+    kind: ModelKind,
+    keys: Sequence[str],
+    forecasts: Table,
+    no_model_path: str,
+    models: DataFrame | None = None,
 ) -> Table:
     spark = inputs.sparkSession
     with staged(inputs) as inputs:
-        rows = forecasts_after(forecasts.read(), inputs, kind)
+        rows = forecasts_after(forecasts.read(), inputs, kind, models)
         lacking = without_model(inputs).select(*keys).distinct()
         side_by_side(
             spark,
