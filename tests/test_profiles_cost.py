@@ -1,11 +1,14 @@
-"""How many rows a task holds while device series are derived."""
+"""How many rows are moved and held while device series are derived, and what odd lines give."""
 
 from datetime import UTC, datetime
 
-from tests.building import MIDNIGHT
-from tests.comparing import rows_of
+from pyspark.sql import functions as F
+
+from tests.building import MIDNIGHT, frame
+from tests.comparing import assert_same_rows, rows_of
 from tests.shuffles import shuffled_rows
-from wattloom.plans.profiles import derive_device_series
+from wattloom.plans.profiles import derive_device_series, derive_series
+from wattloom.schemas import LINES
 from wattloom.session import ROWS_PER_TASK_SETTING, overridden
 
 
@@ -20,3 +23,39 @@ def test_a_long_file_makes_more_tasks_and_not_larger_ones(spark, tables):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Sort" not in derived._jdf.queryExecution().executedPlan().toString()
         assert len(rows_of(derived)) == 4 * len(lines)
+
+
+def test_a_line_is_parsed_once_and_its_copies_are_not_shuffled(spark, tmp_path):
+    times = (datetime.fromtimestamp(MIDNIGHT + second, UTC) for second in range(1000))
+    lines = [("a", no, f"1,100,{time:%Y-%m-%d %H:%M:%S}+00") for no, time in enumerate(times, 2)]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    watched = frame(spark, LINES, lines).withColumn("line_text", counted("line_text"))
+    with shuffled_rows(spark) as shuffled:
+        derive_series(watched, str(tmp_path))
+    assert reads.value == len(lines)
+    assert shuffled.rows < 2.1 * len(lines)
+
+
+def test_files_stay_in_order_with_nulls_repeats_and_long_numbers(spark, tmp_path, as_if_large):
+    # The broken lines are made up for this test.
+    lines = [
+        ("a b", 2, "1,7.5e1,2026-04-30 00:00:02+00"),
+        *2 * [("a b", 3, "1,1,2026-04-30 00:00:00+00")],
+        ("a b", 4, "1,100,2026-04-30 01:00:00+01"),
+        ("a b", 5, None),
+        ("a b", 6, ""),
+        ("a b", 7, "1,1e999,2026-04-30 00:00:03+00"),
+        ("a b", None, "1,100,2026-04-30 00:00:04+00"),
+        (None, 2, "1,100,2026-04-30 00:00:05+00"),
+    ]
+    derived = derive_series(frame(spark, LINES, lines), str(tmp_path), {3: "1.065", 2: "0.87"})
+    expected = [(2, 0, 87.0), (3, 0, 106.5), (2, 2, 65.2), (3, 2, 79.9)]
+    assert_same_rows(derived.drop("timestamp_text"), [("a b", *row) for row in expected], 0)
+    files = sorted(tmp_path.glob("export=current/device=a+b/*.csv"))
+    written = [line for file in files for line in file.read_text().splitlines()[1:]]
+    assert written == [f"{no},{watts},2026-04-30 00:00:0{at}+00" for no, at, watts in expected]
+
+
+def test_no_lines_give_no_series(spark, tables):
+    assert derive_device_series(spark, tables()).isEmpty()

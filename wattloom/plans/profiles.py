derive_device_series: do a line's work once, not once per profile

Symptom: Deriving the four scaled series took 4901 CPU seconds a GB.
Evidence: Lines were copied for each profile before the file shuffle, so 5.8 million rows instead of 1.5 million were joined, sampled, shuffled and given a time text and folder name. The hot-key sample also parsed every line a second time.
Fix: Stage the parsed lines, join long numbers by line, and make the profile copies only in the tasks that write them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 958 -> 699 s, shuffle 1.03 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.58 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 4756 -> 3193 s, shuffle 6.26 -> 3.45 GB, spill 3.88 -> 0.00 GB, read 3.60 -> 3.51 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 1177 -> 739 MB; with hot keys, at 1 GB of input CPU 951 -> 981 s, shuffle 1.03 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.58 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -1,6 +1,6 @@
 """Derives further meters from measured ones by scaling their load."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from decimal import MAX_PREC, ROUND_HALF_EVEN, Context, Decimal
 
 import pyarrow as pa
@@ -12,9 +12,10 @@ from wattloom.functions.times import utc_seconds, utc_text
 from wattloom.operators.cleaning import by_minute, last_per_second
 from wattloom.operators.decoding import good_lines
 from wattloom.operators.joins import look_up
+from wattloom.operators.ordering import Step
 from wattloom.operators.series import numbered_lines
 from wattloom.schemas import TIME, VALUE
-from wattloom.session import materialize, new_folder
+from wattloom.session import materialize, new_folder, staged
 from wattloom.sinks.device_csv import BATCH_FILE, DEVICE_FILE, DeviceCsvExport, by_file
 from wattloom.sources.tables import load
 
@@ -27,32 +28,31 @@ TILED_SECONDS = 2400
 _SHORT_NUMBER = r"\A[+-]?\d{0,14}(\.\d{0,20})?\z"
 
 
-def profile_scaler(
-    lines: DataFrame, profiles: Mapping[int, str]
-) -> Callable[[DataFrame], DataFrame]:
-    """A function that gives any of these lines once for each ``profile_id``, with its ``watts``.
+def profile_scaler(lines: DataFrame, profiles: Mapping[int, str]) -> tuple[DataFrame, Step]:
+    """The lines, ready to scale, and a step that gives each with its ``watts`` by ``profile_id``.
 
     The product is taken in decimal on the number as written, because a double would move the ties
     of rounding half to even. The rare numbers that are too long for Spark's decimals are scaled in
-    Python, once each, and joined.
+    Python, once each, and joined here. The step itself moves no rows, so apply it last.
     """
-    scales = F.map_from_arrays(F.lit(list(profiles)), F.lit(list(map(Decimal, profiles.values()))))
-    each_profile = F.explode(scales).alias("profile_id", "scale")
-    long = lines.select("value_text").where(~F.col("value_text").rlike(_SHORT_NUMBER)).distinct()
-    has_long = not long.isEmpty()
+    ids, scales = F.lit(list(profiles)), [F.lit(Decimal(scale)) for scale in profiles.values()]
+    each_profile = F.explode(F.map_from_arrays(ids, F.array(*scales))).alias("profile_id", "scale")
+    watts = F.bround(F.col("as_written") * F.col("scale"), 1).cast("double")
+    is_long = ~F.col("value_text").rlike(_SHORT_NUMBER)
+    with staged(lines.select("value_text").where(is_long).distinct()) as long:
+        if not long.isEmpty():
+            exactly = F.arrow_udf(_scale_exactly, "double")
+            products = F.array(*(exactly("value_text", scale) for scale in scales))
+            exact = materialize(long.withColumn("exact", F.map_from_arrays(ids, products)))
+            lines = look_up(lines, exact, ["value_text"], "left")
+            watts = F.coalesce(F.col("exact")[F.col("profile_id")], watts)
 
     def under_profiles(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("as_written", F.col("value_text").try_cast("decimal(34, 20)"))
         rows = rows.select("*", each_profile)
-        watts = F.bround(F.col("as_written") * F.col("scale"), 1).cast("double")
-        if has_long:
-            exactly = F.arrow_udf(_scale_exactly, "double")("value_text", "scale")
-            products = long.select("*", each_profile).withColumn("exact", exactly).drop("scale")
-            rows = look_up(rows, materialize(products), ["value_text", "profile_id"], "left")
-            watts = F.coalesce("exact", watts)
         return rows.withColumn("watts", F.greatest(watts, F.lit(FLOOR_WATTS)))
 
-    return under_profiles
+    return lines, under_profiles
 
 
 def _scale_exactly(texts: pa.Array, scales: pa.Array) -> pa.Array:
@@ -66,18 +66,27 @@ def derive_series(
     lines: DataFrame, path: str, profiles: Mapping[int, str] = DEVICE_PROFILES
 ) -> DataFrame:
     """Write a scaled copy of each device file for each profile, and return the rows written."""
-    good, minute = by_minute(good_lines(lines, DEVICE_CSV), ["device"]), ["device", "window_start"]
-    last = good.each(lambda rows: last_per_second(rows, "line_no", ["value_text"], keys=minute))
-    base = materialize(last.union().select("device", TIME, "value_text"))
+    # Gathering reads its rows at least twice, and parsing them costs more than staging them.
+    parsed = good_lines(lines, DEVICE_CSV).select("device", "line_no", TIME, "value_text")
+    with staged(parsed) as parsed:
+        good, minute = by_minute(parsed, ["device"]), ["device", "window_start"]
+        last = good.each(lambda rows: last_per_second(rows, "line_no", ["value_text"], keys=minute))
+        base = materialize(last.union().select("device", TIME, "value_text"))
     as_text = {"timestamp": F.concat(utc_text(TIME), F.lit("+00"))}
-    under_profiles = profile_scaler(base, profiles)
-    scaled = by_file(under_profiles(base), TIME).withColumns(as_text)
-    fields = scaled.withColumnsRenamed({"profile_id": "id", "watts": "aprt_power"})
-    DeviceCsvExport(lines.sparkSession, path, DEVICE_FILE).write(fields, TIME, "id")
+    scalable, under_profiles = profile_scaler(base, profiles)
+
+    def as_fields(rows: DataFrame) -> DataFrame:
+        return under_profiles(rows).withColumnsRenamed({"profile_id": "id", "watts": "aprt_power"})
+
+    # A line is moved, and its time and folder are spelled out, once for all profiles.
+    lines_and_copies = (1 + len(profiles)) * base.count()
+    in_files = by_file(scalable, TIME, lines_and_copies).withColumns(as_text)
+    export = DeviceCsvExport(lines.sparkSession, path, DEVICE_FILE)
+    export.write(in_files, TIME, "id", spread=as_fields)
 
     # A hash join holds only the starts, where a merge join would sort all lines of a device.
     starts = base.groupBy("device").agg(F.min(TIME).alias("start")).hint("shuffle_hash")
-    return under_profiles(look_up(base, starts, ["device"]).withColumns(as_text)).select(
+    return under_profiles(look_up(scalable, starts, ["device"]).withColumns(as_text)).select(
         "device",
         "profile_id",
         (F.col(TIME) - F.col("start")).alias("offset_seconds"),
@@ -103,8 +112,9 @@ def tile_series(
     )
     offsets = F.sequence(F.col("row_no") - 1, F.lit(n_points - 1), "n_base")
     n_lines = firsts.count() * len(profiles) * n_points
+    scalable, under_profiles = profile_scaler(base, profiles)
     points = (
-        by_file(profile_scaler(base, profiles)(base.join(firsts, "device")), "row_no", n_lines)
+        by_file(under_profiles(scalable.join(firsts, "device")), "row_no", n_lines)
         .withColumn("offset", F.explode(offsets))
         .withColumns(
             {
